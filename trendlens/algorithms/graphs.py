@@ -1,0 +1,208 @@
+"""Graph algorithms on a table of edges with the columns `source`, `target` and `weight`.
+
+An undirected graph lists each edge in both directions. Edges are read many times, so they should
+come from a saved table. Each algorithm saves its state as it goes, so plans stay short and a lost
+executor costs only the current step. The edges of a hub are split over several tasks.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendlens.algorithms.skew import HotKeys, salted_join
+from trendlens.sources.scratch import Scratch
+
+STEPS_PER_SAVE = 8
+SWEEPS_PER_LEVEL = 4
+
+Send = Callable[[DataFrame], DataFrame]
+
+
+def pagerank(
+    edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """The weighted PageRank `rank` of every `node` on an edge.
+
+    A node's rank is 1 - `damping`, plus `damping` times what it receives. Each node hands its
+    rank out in proportion to the weights of its edges. Iteration ends when no rank changes by more
+    than `tolerance` * (1 - `damping`), which bounds every rank's relative error by `tolerance`.
+    """
+    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
+        edges.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    saved = scratch.save(
+        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.lit(1.0).alias("rank"))
+    )
+
+    def step(ranks: DataFrame, nodes: DataFrame) -> DataFrame:
+        shares = ranks.select("node", (F.col("rank") / F.col("outflow")).alias("share"))
+        received = send(shares).select(
+            F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("received")
+        )
+        return (
+            received.unionByName(nodes.select("node", "outflow", "rank"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.max("outflow").alias("outflow"),
+                (1 - damping + damping * F.zeroifnull(F.sum("received"))).alias("rank"),
+                F.max("rank").alias("previous"),
+            )
+        )
+
+    unsettled = F.abs(F.col("rank") - F.col("previous")) > tolerance * (1 - damping)
+    with _messages(edges) as send:
+        while True:
+            ranks = saved
+            for _ in range(STEPS_PER_SAVE - 1):
+                ranks = step(ranks, saved)
+            saved = scratch.advance(saved, step(ranks, ranks))
+            if saved.where(unsettled).isEmpty():
+                return saved.select("node", "rank")
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every `node` that can be reached from the seeds, its `hops` and its `nearest` seed.
+
+    This is a breadth-first search from all seeds at once. Of equally near seeds, the least wins.
+    """
+    start = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
+    levels = [scratch.save(start.distinct())]
+    with _messages(edges) as send:
+        while not levels[-1].isEmpty():
+            frontier = (
+                send(levels[-1])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(len(levels)).alias("hops"), F.min("nearest").alias("nearest"))
+                .join(scratch.union(levels), "node", "left_anti")
+            )
+            levels.append(scratch.save(frontier))
+    return scratch.union(levels)
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """A `label` for every `node` of an undirected graph, equal for nodes that a path joins.
+
+    In each pass, every node joins whichever of itself and its neighbours comes first in a new
+    pseudo-random order, and the groups become the nodes of a smaller graph. Even a long chain
+    takes a logarithmic number of passes, and finished components cost nothing further.
+    """
+    groupings: list[DataFrame] = []
+    graph = scratch.save(edges)
+    while not groupings or not graph.isEmpty():
+        candidates = graph.select("source", F.explode(F.array("source", "target")).alias("label"))
+        first = F.min_by("label", F.xxhash64(F.lit(len(groupings)), "label"))
+        labels = candidates.groupBy(F.col("source").alias("node")).agg(first.alias("label"))
+        groupings.append(scratch.save(labels))
+        smaller = _contract(graph, groupings[-1]).where(F.col("source") != F.col("target"))
+        graph = scratch.advance(graph, smaller)
+    return _compose(groupings, scratch)
+
+
+def communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.01) -> DataFrame:
+    """A `label` for every `node` of an undirected graph, equal within densely linked groups.
+
+    This is the Louvain method: nodes move to the neighbouring group that raises modularity most,
+    the groups become the nodes of a smaller graph, and so on until a level gains less than
+    `min_gain`. A level that loses modularity is not used.
+    """
+    groupings: list[DataFrame] = []
+    graph, quality = edges, modularity(edges)
+    while True:
+        labels = _move_nodes(graph, scratch)
+        graph = scratch.save(_contract(graph, labels))
+        gain = modularity(graph) - quality
+        quality += gain
+        if gain > 0 or not groupings:
+            groupings.append(labels)
+        if gain < min_gain:
+            return _compose(groupings, scratch)
+
+
+def modularity(edges: DataFrame) -> float:
+    """The modularity of an undirected graph whose nodes are the groups; 0 without edges."""
+    weight = F.col("weight").cast("double")
+    inside, total, squares = (
+        edges.groupBy("source")
+        .agg(
+            F.sum(F.when(F.col("source") == F.col("target"), weight)).alias("inside"),
+            F.sum(weight).alias("strength"),
+        )
+        .agg(F.sum("inside"), F.sum("strength"), F.sum(F.col("strength") ** 2))
+        .first()
+    )
+    return (inside or 0) / total - squares / total**2 if total else 0.0
+
+
+@contextmanager
+def _messages(edges: DataFrame) -> Iterator[Send]:
+    """Yield a function that joins one row per `node` to that node's outgoing edges.
+
+    The edges are partitioned, sorted and cached once, so a step shuffles only the node rows.
+    """
+    edges = edges.withColumnRenamed("source", "node")
+    hubs = HotKeys(edges, ["node"])
+    keys = hubs.salted_keys
+    laid_out = hubs.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda nodes: laid_out.join(hubs.replicate(nodes).hint("merge"), keys)
+    finally:
+        laid_out.unpersist()
+
+
+def _move_nodes(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """One level of the Louvain method, starting with every node in a group of its own."""
+    nodes = scratch.save(
+        edges.groupBy(F.col("source").alias("node"))
+        .agg(F.sum("weight").cast("double").alias("strength"))
+        .withColumn("label", F.col("node"))
+    )
+    total = nodes.agg(F.sum("strength")).first()[0] or 1.0
+    incoming = edges.where(F.col("source") != F.col("target"))
+    incoming = salted_join(incoming, nodes.selectExpr("node as target", "strength"), ["target"])
+
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
+    gain = F.zeroifnull("weight") - F.col("strength") * others / total
+    best = F.max_by("label", F.struct(gain, F.col("is_own"), F.xxhash64("label")))
+    own = F.max(F.when(F.col("is_own"), F.col("label")))
+    with _messages(incoming) as send:
+        for sweep in range(SWEEPS_PER_LEVEL):
+            volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
+            members = salted_join(nodes, volumes, ["label"])
+            offers = send(members.drop("strength")).selectExpr(
+                "target as node", "strength", "label", "volume", "weight"
+            )
+            # Some nodes sit each sweep out; otherwise two neighbours could swap groups forever.
+            sits_out = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(4)) == 0
+            moved = (
+                offers.unionByName(members.withColumn("is_own", F.lit(True)), True)
+                .groupBy("node", "strength", "label", "volume")
+                .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+                .groupBy("node", "strength")
+                .agg(F.when(sits_out, own).otherwise(best).alias("label"))
+            )
+            nodes = scratch.advance(nodes, moved)
+    return nodes.select("node", "label")
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The undirected graph between the groups that `labels` puts the nodes in."""
+    hubs = HotKeys(edges, ["source"])
+    labels = labels.withColumnRenamed("node", "source")
+
+    def relabel_and_turn(graph: DataFrame) -> DataFrame:
+        return hubs.join(graph, labels).selectExpr("target as source", "label as target", "weight")
+
+    relabelled = relabel_and_turn(relabel_and_turn(edges))
+    return relabelled.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _compose(groupings: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Follow each node of the first grouping through the later ones, as far as they know it."""
+    labels = groupings[-1]
+    for finer in reversed(groupings[:-1]):
+        coarser = labels.selectExpr("node as label", "label as final")
+        joined = salted_join(finer, coarser, ["label"], "left")
+        labels = scratch.save(joined.select("node", F.coalesce("final", "label").alias("label")))
+    return labels

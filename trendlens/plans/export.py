@@ -1,0 +1,10 @@
+"""Export the trend store and the keyword history for readers outside Spark."""
+
+from trendlens.sources.json_files import write_documents
+from trendlens.sources.store import Store
+
+
+def export_store(store: Store, output: str) -> None:
+    """Write every row of both tables as JSON, into the new subfolders `trends` and `keywords`."""
+    write_documents(store.trends.read(), f"{output}/trends")
+    write_documents(store.keywords.read(), f"{output}/keywords")
