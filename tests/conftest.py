@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from trendlens.algorithms import pairs, skew
 from trendlens.operators import keyword_history, translation
 
@@ -43,6 +44,22 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of awkward rows."""
+    data_dir = tmp_path_factory.mktemp("odd")
+    write_odd_tables(data_dir)
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    data_dir = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_dir)
+    return str(data_dir)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small tables take the paths made for large, skewed ones."""

@@ -2,8 +2,11 @@
 
 import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendlens.schemas import POSTS, TABLES
+from trendlens.sources.folders import Folder
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
 
@@ -59,7 +63,31 @@ def add_file(data_dir: Path, name: str, rows: list[dict]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+    MESSAGE = "stopped by the test"
+
+
+@contextmanager
+def stop_at_write(table_folder: str, finished: bool = False) -> Iterator[None]:
+    """Stop a job once it has written data to a folder: just before the write counts, or after."""
+    touch = Folder.touch
+
+    def stopping_touch(folder: Folder, name: str) -> None:
+        stops = Path(folder.path).name == table_folder
+        if finished or not stops:
+            touch(folder, name)
+        if stops:
+            raise Stopped(Stopped.MESSAGE)
+
+    with mock.patch.object(Folder, "touch", stopping_touch):
+        yield
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -91,6 +119,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
         if isinstance(a, float) and isinstance(b, float):
             close = math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)
             return close or (math.isnan(a) and math.isnan(b))
+        if isinstance(a, dict) and isinstance(b, dict):
+            return a.keys() == b.keys() and all(same(a[key], b[key]) for key in a)
         return a == b
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):

@@ -1,9 +1,13 @@
-"""Aggregates for figures that read as 0, not null, when there is nothing to add up."""
+"""Adding up engagement.
+
+Engagement comes from outside, so one absurd value can push a sum beyond 64 bits. Throughout the
+library such a sum counts as missing (`try_sum`) rather than stopping every job that reads the post.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def sum_or_zero(value: Column | str) -> Column:
-    """The sum of the non-null values, or 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    """The sum of the non-null values, or 0 if that is missing."""
+    return F.coalesce(F.try_sum(value), F.lit(0))

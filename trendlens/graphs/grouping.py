@@ -1,85 +1,17 @@
-"""Graph algorithms on a table of edges with the columns `source`, `target` and `weight`.
+"""Grouping the nodes of an undirected graph: connected components and communities.
 
-An undirected graph lists each edge in both directions. Edges are read many times, so they should
-come from a saved table. Each algorithm saves its state as it goes, so plans stay short and a lost
-executor costs only the current step. The edges of a hub are split over several tasks.
+Both work in levels. Nodes are put into groups, and the groups are the nodes of the next level.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import HotKeys, salted_join
+from trendlens.graphs.messages import messages
 from trendlens.sources.scratch import Scratch
 
-STEPS_PER_SAVE = 8
 SWEEPS_PER_LEVEL = 4
 
-Send = Callable[[DataFrame], DataFrame]
-
-
-def pagerank(
-    edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """The weighted PageRank `rank` of every `node` on an edge.
-
-    A node's rank is 1 - `damping`, plus `damping` times what it receives. Each node hands its
-    rank out in proportion to the weights of its edges. Iteration ends when no rank changes by more
-    than `tolerance` * (1 - `damping`), which bounds every rank's relative error by `tolerance`.
-    """
-    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    saved = scratch.save(
-        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.lit(1.0).alias("rank"))
-    )
-
-    def step(ranks: DataFrame, nodes: DataFrame) -> DataFrame:
-        shares = ranks.select("node", (F.col("rank") / F.col("outflow")).alias("share"))
-        received = send(shares).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("received")
-        )
-        return (
-            received.unionByName(nodes.select("node", "outflow", "rank"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outflow").alias("outflow"),
-                (1 - damping + damping * F.zeroifnull(F.sum("received"))).alias("rank"),
-                F.max("rank").alias("previous"),
-            )
-        )
-
-    unsettled = F.abs(F.col("rank") - F.col("previous")) > tolerance * (1 - damping)
-    with _messages(edges) as send:
-        while True:
-            ranks = saved
-            for _ in range(STEPS_PER_SAVE - 1):
-                ranks = step(ranks, saved)
-            saved = scratch.advance(saved, step(ranks, ranks))
-            if saved.where(unsettled).isEmpty():
-                return saved.select("node", "rank")
-
-
-def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every `node` that can be reached from the seeds, its `hops` and its `nearest` seed.
-
-    This is a breadth-first search from all seeds at once. Of equally near seeds, the least wins.
-    """
-    start = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
-    levels = [scratch.save(start.distinct())]
-    with _messages(edges) as send:
-        while not levels[-1].isEmpty():
-            frontier = (
-                send(levels[-1])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(len(levels)).alias("hops"), F.min("nearest").alias("nearest"))
-                .join(scratch.union(levels), "node", "left_anti")
-            )
-            levels.append(scratch.save(frontier))
-    return scratch.union(levels)
-
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """A `label` for every `node` of an undirected graph, equal for nodes that a path joins.
@@ -135,22 +67,6 @@ def modularity(edges: DataFrame) -> float:
     return (inside or 0) / total - squares / total**2 if total else 0.0
 
 
-@contextmanager
-def _messages(edges: DataFrame) -> Iterator[Send]:
-    """Yield a function that joins one row per `node` to that node's outgoing edges.
-
-    The edges are partitioned, sorted and cached once, so a step shuffles only the node rows.
-    """
-    edges = edges.withColumnRenamed("source", "node")
-    hubs = HotKeys(edges, ["node"])
-    keys = hubs.salted_keys
-    laid_out = hubs.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        yield lambda nodes: laid_out.join(hubs.replicate(nodes).hint("merge"), keys)
-    finally:
-        laid_out.unpersist()
-
-
 def _move_nodes(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """One level of the Louvain method, starting with every node in a group of its own."""
     nodes = scratch.save(
@@ -166,7 +82,7 @@ def _move_nodes(edges: DataFrame, scratch: Scratch) -> DataFrame:
     gain = F.zeroifnull("weight") - F.col("strength") * others / total
     best = F.max_by("label", F.struct(gain, F.col("is_own"), F.xxhash64("label")))
     own = F.max(F.when(F.col("is_own"), F.col("label")))
-    with _messages(incoming) as send:
+    with messages(incoming) as send:
         for sweep in range(SWEEPS_PER_LEVEL):
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
             members = salted_join(nodes, volumes, ["label"])

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.algorithms import graphs
-from trendlens.algorithms.pairs import count_pairs
+from trendlens.algorithms.pairs import both_ways, count_pairs
 from trendlens.algorithms.skew import lookup_join, salted_join
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
+from trendlens.graphs.grouping import communities
+from trendlens.graphs.pagerank import pagerank
+from trendlens.graphs.search import nearest_seeds
 from trendlens.sources.scratch import Scratch
 
 
@@ -54,19 +56,19 @@ class KeywordGraph:
     def centrality(self) -> DataFrame:
         """Each linked keyword's number of links, their summed weight and its PageRank."""
         edges = self._edges()
-        ranks = graphs.pagerank(edges, self._scratch)
+        ranks = pagerank(edges, self._scratch)
         return _degrees(edges).join(ranks.selectExpr("node as word", "rank as centrality"), "word")
 
     def hops_from(self, keywords: DataFrame) -> DataFrame:
         """Every word that links lead to from a table of `keyword`s, and the nearest of those."""
         seeds = keywords.selectExpr("keyword as node")
-        reached = graphs.nearest_seeds(self._edges(), seeds, self._scratch)
+        reached = nearest_seeds(self._edges(), seeds, self._scratch)
         return reached.withColumnRenamed("node", "word")
 
     def communities(self) -> DataFrame:
         """Each linked keyword with its community, which is named after its strongest word."""
         edges = self._edges()
-        labels = graphs.communities(edges, self._scratch).withColumnRenamed("node", "word")
+        labels = communities(edges, self._scratch).withColumnRenamed("node", "word")
         words = self._scratch.save(_degrees(edges).join(labels, "word"))
         groups = words.groupBy("label").agg(
             F.min_by("word", F.struct(-F.col("strength"), "word")).alias("community"),
@@ -76,8 +78,7 @@ class KeywordGraph:
         return salted_join(words, groups, ["label"]).drop("label")
 
     def _edges(self) -> DataFrame:
-        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "target")
-        return self._scratch.save(self._pairs.select(both_ways, F.col("together").alias("weight")))
+        return self._scratch.save(both_ways(self._pairs))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

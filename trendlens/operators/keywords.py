@@ -40,7 +40,7 @@ def keyword_counts(
     return (
         keyword_tokens(posts.select(*within, "title", "engagement.score"), rule)
         .groupBy(*within, "word")
-        .agg(F.count("*").alias("frequency"), F.sum("score").alias("total_engagement"))
+        .agg(F.count("*").alias("frequency"), F.try_sum("score").alias("total_engagement"))
     )
 
 
@@ -49,7 +49,9 @@ def topic_keyword_counts(topics: DataFrame, rule: KeywordRule = DEFAULT_RULE) ->
     return (
         keyword_tokens(topics, rule)
         .groupBy("word")
-        .agg(F.sum("mentions").alias("frequency"), F.sum("total_score").alias("total_engagement"))
+        .agg(
+            F.sum("mentions").alias("frequency"), F.try_sum("total_score").alias("total_engagement")
+        )
     )
 
 

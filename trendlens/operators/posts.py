@@ -70,7 +70,7 @@ def latest_sightings(posts: DataFrame) -> DataFrame:
         .select(
             "last.*",
             "sightings",
-            (F.col("last.engagement.score") - F.col("first_score")).alias("score_gain"),
+            F.try_subtract("last.engagement.score", "first_score").alias("score_gain"),
         )
     )
 

@@ -104,7 +104,7 @@ def scheduled_keywords(
     counts = (
         look_backs.join(keyword_counts(stretches, rule, within=["slot", "at"]))
         .groupBy("run_id", "as_of", "word")
-        .agg(*[F.sum(name).alias(name) for name in ("frequency", "total_engagement")])
+        .agg(*[F.try_sum(name).alias(name) for name in ("frequency", "total_engagement")])
     )
     return top_keywords(counts, k, within=["run_id", "as_of"])
 

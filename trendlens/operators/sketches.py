@@ -77,6 +77,8 @@ def frequent_keywords(
         .withColumn("group", _merge_group())
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Grouping by a constant gives no row, rather than an error, if there is no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(leaders).alias("word", "frequency"), "total")
         .where(F.col("frequency") * one_in > F.col("total"))

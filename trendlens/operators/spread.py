@@ -7,11 +7,11 @@ per title therefore grow with the number of sources or subreddits, never with a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.graphs import pagerank
 from trendlens.algorithms.pairs import count_pairs
 from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.times import whole_seconds_between
+from trendlens.graphs.pagerank import pagerank
 from trendlens.operators.posts import having
 from trendlens.operators.trends import significant
 from trendlens.settings import MIN_MENTIONS

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.graphs import connected_components
+from trendlens.algorithms.pairs import both_ways
 from trendlens.algorithms.skew import salted_join
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
+from trendlens.graphs.grouping import connected_components
 from trendlens.operators.posts import having
 from trendlens.sources.scratch import Scratch
 
@@ -67,12 +68,8 @@ def _links(titles: DataFrame, min_shared: int, rule: KeywordRule, scratch: Scrat
         .agg(F.min("node").alias("first"), F.count("*").alias("titles"))
         .where(F.col("titles") > 1)
     )
-    both_ways = F.stack(F.lit(2), "node", "first", "first", "node").alias("source", "target")
-    return (
-        salted_join(cores, shared, _HALVES)
-        .where(F.col("node") != F.col("first"))
-        .select(both_ways, F.lit(1).alias("weight"))
-    )
+    links = salted_join(cores, shared, _HALVES).where(F.col("node") != F.col("first"))
+    return both_ways(links.groupBy("first", "node").count().toDF("a", "b", "together"))
 
 
 def _word_hash(word: Column, half: str) -> Column:

@@ -69,7 +69,7 @@ def source_category_totals(posts: DataFrame) -> DataFrame:
             F.when(grouped_by == "", "all").otherwise(grouped_by).alias("level"),
             F.sum("count").alias("count"),
             F.count_distinct("title").alias("topics"),
-            F.sum("total_engagement").alias("total_engagement"),
+            sum_or_zero("total_engagement").alias("total_engagement"),
         )
         .select("level", *dimensions, "count", "topics", "total_engagement")
     )

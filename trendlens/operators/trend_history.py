@@ -90,7 +90,7 @@ def _hourly_runs(posts: DataFrame, hours: int, min_mentions: int, scoring: Scori
     one row per title and hour first; everything after that shares one shuffle by title.
     """
     hour, run = F.col("hour"), F.col("run")
-    seen = [F.sum(F.when(run <= hour + hours, F.col(name))).alias(name) for name in TOTALS]
+    seen = [F.try_sum(F.when(run <= hour + hours, F.col(name))).alias(name) for name in TOTALS]
     runs = (
         having(posts, "timestamp", "title")
         .groupBy("title", hour_number("timestamp").alias("hour"))

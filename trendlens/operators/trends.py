@@ -22,14 +22,14 @@ def engagement_totals() -> list[Column]:
     """The aggregates over posts from which a trend score is computed."""
     return [
         F.count("*").alias("mentions"),
-        F.sum("engagement.score").alias("total_score"),
-        F.sum("engagement.num_comments").alias("total_comments"),
+        F.try_sum("engagement.score").alias("total_score"),
+        F.try_sum("engagement.num_comments").alias("total_comments"),
     ]
 
 
 def merged_totals() -> list[Column]:
     """The aggregates that add up `engagement_totals` of smaller groups."""
-    return [F.sum(name).alias(name) for name in TOTALS]
+    return [F.try_sum(name).alias(name) for name in TOTALS]
 
 
 def topic_metrics(posts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -159,8 +159,8 @@ def sweep_settings(
         return F.struct(
             F.lit(hours).alias("window_hours"),
             F.count_if(inside).alias("mentions"),
-            F.sum(F.when(inside, F.col("engagement.score"))).alias("total_score"),
-            F.sum(F.when(inside, F.col("engagement.num_comments"))).alias("total_comments"),
+            F.try_sum(F.when(inside, F.col("engagement.score"))).alias("total_score"),
+            F.try_sum(F.when(inside, F.col("engagement.num_comments"))).alias("total_comments"),
         )
 
     windows, minimums = sorted(set(windows)), sorted(set(minimums))

@@ -65,9 +65,8 @@ def detect(store: Store, settings: Settings, name: str | None = None) -> Detecti
     finally:
         topics.unpersist()
     keywords = top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS)
-    report = DetectionReport(post_count, leaders, keywords.collect())
-    logger.info("detection as of %s: %s", settings.as_of.isoformat(), report)
-    return report
+    logger.info("detection %s saw %d posts", name, post_count)
+    return DetectionReport(post_count, leaders, keywords.collect())
 
 
 def upsert_trends(store: Store, records: DataFrame, settings: Settings, name: str) -> None:

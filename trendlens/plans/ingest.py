@@ -23,6 +23,9 @@ class IngestReport(NamedTuple):
     inserted: int
     quarantined: int
 
+    def __str__(self) -> str:
+        return f"{self.inserted} posts inserted, {self.quarantined} lines quarantined"
+
 
 def store_lines(lines: DataFrame, store: Store, name: str) -> None:
     """Append the readable lines as posts, quarantine the rest, and leave a receipt per batch.
@@ -56,13 +59,13 @@ def ingest(inbox: str, store: Store, layout: str = "posts") -> IngestReport:
     start_ingest(stream_inbox(store.spark, inbox, layout), store).awaitTermination()
     after = _receipt_totals(store)
     report = IngestReport(after.inserted - before.inserted, after.quarantined - before.quarantined)
-    logger.info("inserted %d posts and quarantined %d lines", *report)
+    logger.info("ingested %s: %s", inbox, report)
     return report
 
 
 def receipts_by_batch(store: Store) -> DataFrame:
     """One receipt per collector batch, also where its lines arrived in several parts."""
-    figures = [F.sum(name).alias(name) for name in ("inserted", "quarantined", "total_score")]
+    figures = [sum_or_zero(name).alias(name) for name in (*IngestReport._fields, "total_score")]
     return store.receipts.read().groupBy("batch_id").agg(*figures)
 
 

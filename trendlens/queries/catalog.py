@@ -11,6 +11,7 @@ from trendlens.queries import (
     estimates,
     history,
     keywords,
+    learning,
     networks,
     posts,
     spread,
@@ -30,6 +31,7 @@ _MODULES = (
     spread,
     networks,
     estimates,
+    learning,
     streams,
 )
 

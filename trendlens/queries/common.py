@@ -42,8 +42,8 @@ POST_KEYWORDS = f"""(
 
 KEYWORD_FIGURES = "count(*) AS frequency, sum(engagement.score)::BIGINT AS total_engagement"
 
-SCORE = """((4 * sum(engagement.score) + 150 * count(*)
-    + 15 * sum(engagement.num_comments))::DOUBLE / 1000)"""
+SCORE = """((4 * try_cast(sum(engagement.score) AS BIGINT)::HUGEINT + 150 * count(*)
+    + 15 * try_cast(sum(engagement.num_comments) AS BIGINT)::HUGEINT)::DOUBLE / 1000)"""
 
 STATUS = """CASE WHEN trend_score >= 10 THEN 'viral' WHEN trend_score >= 5 THEN 'rising'
     WHEN trend_score >= 2 THEN 'emerging' ELSE 'normal' END"""
@@ -86,6 +86,10 @@ def _json_metric(field: str, sql_type: str) -> str:
         THEN try_cast(document ->> {path} AS {sql_type}) END"""
 
 
+# DuckDB also reads NaN, Infinity and trailing commas, which are not JSON.
+_IS_STANDARD = r"""NOT regexp_matches(
+    regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]')"""
+
 # Every feed line with its typed fields; `document` is null where the line is unreadable.
 FEED_LINES = f"""(
     SELECT *, document ->> '$.source' AS source, document ->> '$.subreddit' AS subreddit,
@@ -97,6 +101,6 @@ FEED_LINES = f"""(
            document ->> '$.category' AS category, {_json_time("collected_at")} AS collected_at
     FROM (
         SELECT line_id, batch_id, received_at,
-               CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT'
+               CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' AND {_IS_STANDARD}
                     THEN payload END AS document
         FROM post_feed))"""

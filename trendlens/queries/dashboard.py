@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import serving, translation, trend_store
 from trendlens.plans.dashboard import refresh_dashboard
-from trendlens.plans.export import export_store
+from trendlens.plans.transfer import export_store
 from trendlens.queries.common import AS_OF, IS_ACTIVE, SNAPSHOT, working_store
 from trendlens.queries.volume import HOURLY_TIMELINE_SQL
 from trendlens.schemas import KEYWORD_HISTORY, TRENDS

@@ -65,7 +65,7 @@ GROUP BY title HAVING mentions >= 5
 def stream_timeline(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Keep the 24-hour timeline current as posts arrive."""
     posts = stream_table(spark, data_dir, "posts")
-    return live_tables.timeline(posts, new_folder(spark, "timeline"), settings).finish()
+    return live_tables.Timeline(spark, new_folder(spark, "timeline"), settings).catch_up(posts)
 
 
 STREAM_TIMELINE_SQL = HOURLY_TIMELINE_SQL
@@ -74,7 +74,7 @@ STREAM_TIMELINE_SQL = HOURLY_TIMELINE_SQL
 def stream_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the posts per source and per category current as posts arrive."""
     posts = stream_table(spark, data_dir, "posts")
-    return live_tables.distributions(posts, new_folder(spark, "distributions")).finish()
+    return live_tables.Distributions(spark, new_folder(spark, "distributions")).catch_up(posts)
 
 
 STREAM_DISTRIBUTIONS_SQL = """
@@ -93,7 +93,7 @@ def stream_sliding_trends(
 ) -> DataFrame:
     """Score topics over look-backs that advance every hour, as posts arrive."""
     posts = stream_table(spark, data_dir, "posts")
-    return live_tables.sliding_trends(posts, new_folder(spark, "sliding-trends"), settings).finish()
+    return live_tables.SlidingTrends(spark, new_folder(spark, "trends"), settings).catch_up(posts)
 
 
 STREAM_SLIDING_TRENDS_SQL = f"""
@@ -107,7 +107,7 @@ def stream_keyword_counts(
 ) -> DataFrame:
     """Keep each hour's top keywords current as posts arrive."""
     posts = stream_table(spark, data_dir, "posts")
-    return live_tables.hourly_keywords(posts, new_folder(spark, "keywords"), settings).finish()
+    return live_tables.HourlyKeywords(spark, new_folder(spark, "words"), settings).catch_up(posts)
 
 
 STREAM_KEYWORD_COUNTS_SQL = f"""
@@ -122,7 +122,7 @@ WHERE timestamp IS NOT NULL GROUP BY hour_start, word QUALIFY rank <= 50
 def stream_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each post on once, however often it is delivered."""
     posts = stream_table(spark, data_dir, "posts")
-    emitted = live_tables.distinct_posts(posts, new_folder(spark, "distinct-posts")).finish()
+    emitted = live_tables.DistinctPosts(spark, new_folder(spark, "distinct")).catch_up(posts)
     return emitted.select("post_key", "post_id", "title", "timestamp")
 
 
@@ -131,7 +131,7 @@ def stream_topic_bursts(
 ) -> DataFrame:
     """Follow each topic's bursts of activity as posts arrive."""
     posts = stream_table(spark, data_dir, "posts")
-    return live_tables.topic_bursts(posts, new_folder(spark, "bursts"), settings).finish()
+    return live_tables.TopicBursts(spark, new_folder(spark, "bursts"), settings).catch_up(posts)
 
 
 STREAM_TOPIC_BURSTS_SQL = f"""
@@ -152,7 +152,7 @@ FROM bursts GROUP BY title, burst HAVING mentions >= 5
 def stream_trend_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a trend store current from updates that may arrive twice or out of order."""
     updates = stream_table(spark, data_dir, "trend_updates")
-    stored = live_tables.trend_upserts(updates, new_folder(spark, "trend-upserts")).finish()
+    stored = live_tables.TrendUpserts(spark, new_folder(spark, "upserts")).catch_up(updates)
     return stored.select("topic", "update_id", "mentions", "trend_score", "status", "detected_at")
 
 
@@ -165,12 +165,13 @@ def stream_active_trend_posts(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Route arriving posts about active trends to a feed, tagged with their trend."""
-    return live_tables.active_trend_posts(
-        stream_table(spark, data_dir, "posts"),
-        lambda: read_table(spark, data_dir, "trending_topics"),
+    feed = live_tables.ActiveTrendPosts(
+        spark,
         new_folder(spark, "active-posts"),
         settings,
-    ).finish()
+        read_trends=lambda: read_table(spark, data_dir, "trending_topics"),
+    )
+    return feed.catch_up(stream_table(spark, data_dir, "posts"))
 
 
 STREAM_ACTIVE_TREND_POSTS_SQL = f"""

@@ -43,6 +43,8 @@ POSTS = StructType(_fields(post_id=StringType()) + POST_DOCUMENT.fields)
 # batch_id is null for posts that did not come through the inbox.
 STORED_POSTS = StructType(POSTS.fields + _fields(batch_id=LongType(), post_date=DateType()))
 
+KEYED_POSTS = StructType(POSTS.fields + _fields(post_key=StringType()))
+
 POST_FEED = StructType(
     _fields(
         line_id=LongType(), batch_id=LongType(), received_at=TimestampType(), payload=StringType()
@@ -106,19 +108,6 @@ RUN_SCHEDULE = StructType(
     )
 )
 
-BURSTS = StructType(
-    _fields(
-        title=StringType(),
-        first_seen=TimestampType(),
-        last_seen=TimestampType(),
-        mentions=LongType(),
-    )
-)
-
-TAGGED_POSTS = StructType(
-    [POSTS["post_id"], POSTS["title"], POSTS["timestamp"], TRENDS["trend_id"], TRENDS["status"]]
-)
-
 # The input tables, by the name they have in a data folder.
 TABLES = {
     "posts": POSTS,

@@ -1,10 +1,12 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions. The library works with any session and never changes its settings."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(app_name: str = "trendlens") -> SparkSession:
-    """The running session, or a new one. Master and resources come from `spark-submit`."""
+    """The session for the command line. Master and resources come from `spark-submit`."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -12,3 +14,18 @@ def get_session(app_name: str = "trendlens") -> SparkSession:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has other settings.
+
+    Whatever is built on the result runs with those settings; other work does not see them.
+    """
+    original = rows.sparkSession
+    copy = original.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**original.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    # A union belongs to the session of its first part, and an empty part is optimized away.
+    return copy.read.schema(rows.schema).parquet().limit(0).union(rows)

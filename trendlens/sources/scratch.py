@@ -49,13 +49,9 @@ class Scratch:
         paths = [self._folder.path_of(self._saved[table]) for table in tables]
         return self._spark.read.schema(tables[0].schema).parquet(*paths)
 
-    def discard(self, *tables: DataFrame) -> None:
-        """Remove tables that `save` returned and that nothing will read again."""
-        for table in tables:
-            self._folder.remove(self._saved.pop(table))
-
-    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
-        """Save the next state of an iteration and discard the one it was computed from."""
+    def advance(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Save the next state of an iteration, and remove the previous one that was saved here."""
         table = self.save(rows)
-        self.discard(previous)
+        if previous is not None:
+            self._folder.remove(self._saved.pop(previous))
         return table

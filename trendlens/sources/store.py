@@ -118,9 +118,9 @@ class KeyedTable(Table):
             rows = rows.withColumn("_age", F.rank().over(newest)).where(F.col("_age") == 1)
         return rows.select(self._schema.names)
 
-    def upsert(self, rows: DataFrame, name: str) -> None:
-        """Replace the stored rows of the keys in `rows`, which holds one version of each key."""
-        self.append(rows, name)
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Upsert: `rows` holds one version of each of its keys, which supersedes the stored one."""
+        super().append(rows, name)
         if len(self.log.current()) >= self._max_writes:
             self.compact()
 

@@ -1,16 +1,16 @@
 """Tables that follow a stream of posts or trend updates.
 
-Each function starts a query that keeps a table in the folder `path`, together with its progress,
-and resumes from there when it is started again. `every` is as in `for_each_batch`. A small result
-is replaced after each batch; a large one gets only the rows that the batch changed.
+A small result is replaced after each batch. A large one gets only the rows that the batch changed.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trendlens.functions.times import hour_number, hour_start
 from trendlens.operators import summaries
@@ -19,7 +19,7 @@ from trendlens.operators.keywords import keyword_counts, top_keywords
 from trendlens.operators.posts import having, recent_posts, with_post_key
 from trendlens.operators.trend_store import latest_updates, tag_active_posts
 from trendlens.operators.trends import engagement_totals, significant, with_score
-from trendlens.schemas import BURSTS, TAGGED_POSTS, TREND_UPDATES
+from trendlens.schemas import KEYED_POSTS, TREND_UPDATES
 from trendlens.settings import Settings
 from trendlens.sources.store import KeyedTable, Table
 from trendlens.streaming.runner import for_each_batch
@@ -28,143 +28,200 @@ from trendlens.streaming.runner import for_each_batch
 COPY_LANES = 256
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A running query, and a function that reads its result as it stands."""
+class LiveTable(ABC):
+    """A table in the folder `path`, which also holds the progress of the query that keeps it.
 
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
+    One process follows the stream, and any number of others can read the table meanwhile.
 
-    def finish(self) -> DataFrame:
-        """Wait for the query to end, and return the result."""
-        self.query.awaitTermination()
+    Attributes:
+        source: The input table whose rows the stream carries.
+        schema: The columns that are stored.
+        keys: If given, a batch's rows replace the stored rows with the same keys.
+        version: If given, they do so only if they are not lower in this column.
+        mode: The stream's output mode. In `complete`, a batch replaces the whole table.
+    """
+
+    source: ClassVar[str] = "posts"
+    schema: ClassVar[StructType | str]
+    keys: ClassVar[tuple[str, ...]] = ()
+    version: ClassVar[str | None] = None
+    mode: ClassVar[str] = "append"
+
+    def __init__(self, spark: SparkSession, path: str, settings: Settings | None = None) -> None:
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        self._settings = settings or Settings()
+        self._checkpoint = f"{path}/checkpoint"
+        self._table = (
+            KeyedTable(spark, f"{path}/table", schema, self.keys, self.version)
+            if self.keys
+            else Table(spark, f"{path}/table", schema)
+        )
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume keeping the table current. `every` is as in `for_each_batch`."""
+        rows = self._from_stream(stream)
+        return for_each_batch(rows, self._write, self._checkpoint, every, self.mode)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Work off what has arrived, and return the table."""
+        self.follow(stream).awaitTermination()
         return self.read()
 
+    def read(self) -> DataFrame:
+        """The table after the last finished batch."""
+        return self._table.read()
+
+    @abstractmethod
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that runs as a streaming query."""
+
+    def _from_batch(self, batch: DataFrame) -> DataFrame:
+        """The part of the work that runs on each batch of that query."""
+        return batch
+
+    def _write(self, batch: DataFrame, number: int) -> None:
+        name = f"batch-{number}"
+        if self._table.log.find(name):
+            # Spark saves a batch's state only while its rows are read, so read them once more.
+            batch.write.format("noop").mode("append").save()
+            return
+        write = self._table.replace if self.mode == "complete" else self._table.append
+        write(self._from_batch(batch), name)
+        self._table.log.prune()
+
+
+class Timeline(LiveTable):
+    """Posts and summed score per hour, from a day before the settings' `as_of` on."""
+
+    schema = "hour string, count bigint, total_score bigint"
+    mode = "complete"
+
+    def read(self) -> DataFrame:
+        """The hours that have a post, oldest first."""
+        return super().read().orderBy("hour")
 
-def timeline(
-    posts: DataFrame, path: str, settings: Settings, every: str | None = None
-) -> LiveTable:
-    """Posts and summed score per hour, from a day before `settings.as_of` on."""
-    totals = summaries.hourly_totals(recent_posts(posts, settings.as_of, summaries.TIMELINE_HOURS))
-    table = Table(posts.sparkSession, f"{path}/table", totals.schema)
-    query = _follow(totals, table, table.replace, path, every, "complete")
-    return LiveTable(query, lambda: table.read().orderBy("hour"))
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        recent = recent_posts(stream, self._settings.as_of, summaries.TIMELINE_HOURS)
+        return summaries.hourly_totals(recent)
 
 
-def distributions(posts: DataFrame, path: str, every: str | None = None) -> LiveTable:
+class Distributions(LiveTable):
     """Posts and summed score per source and per category, over all time."""
-    totals = summaries.distributions(posts)
-    table = Table(posts.sparkSession, f"{path}/table", totals.schema)
-    return LiveTable(_follow(totals, table, table.replace, path, every, "complete"), table.read)
 
+    schema = "dimension string, label string, count bigint, total_engagement bigint"
+    mode = "complete"
 
-def sliding_trends(
-    posts: DataFrame, path: str, settings: Settings, every: str | None = None
-) -> LiveTable:
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        return summaries.distributions(stream)
+
+
+class SlidingTrends(LiveTable):
     """The trends of the look-backs that end at every full hour."""
-    window = F.window("timestamp", f"{settings.window_hours} hours", "1 hour")
-    topics = having(posts, "title").groupBy(window, "title").agg(*engagement_totals())
-    trends = with_score(significant(topics, settings.min_mentions), settings.scoring).select(
-        F.col("window.end").alias("window_end"), "title", "mentions", "trend_score", "status"
-    )
-    table = KeyedTable(posts.sparkSession, f"{path}/table", trends.schema, ["window_end", "title"])
-    return LiveTable(_follow(trends, table, table.upsert, path, every, "update"), table.read)
-
-
-def hourly_keywords(
-    posts: DataFrame, path: str, settings: Settings, every: str | None = None
-) -> LiveTable:
-    """Each hour's top keywords. All counts are kept, since a late post can lift any word."""
-    dated = having(posts, "timestamp")
-    dated = dated.withColumn("hour_start", hour_start(hour_number("timestamp")))
-    counts = keyword_counts(dated, settings.keywords, within=["hour_start"])
-    table = KeyedTable(posts.sparkSession, f"{path}/table", counts.schema, ["hour_start", "word"])
-    return LiveTable(
-        _follow(counts, table, table.upsert, path, every, "update"),
-        lambda: top_keywords(table.read(), settings.keywords_per_run, within=["hour_start"]),
+
+    schema = (
+        "window_end timestamp, title string, mentions bigint, trend_score double, status string"
     )
+    keys = ("window_end", "title")
+    mode = "update"
 
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        settings = self._settings
+        window = F.window("timestamp", f"{settings.window_hours} hours", "1 hour")
+        topics = having(stream, "title").groupBy(window, "title").agg(*engagement_totals())
+        trends = with_score(significant(topics, settings.min_mentions), settings.scoring)
+        return trends.withColumn("window_end", F.col("window.end"))
 
-def distinct_posts(posts: DataFrame, path: str, every: str | None = None) -> LiveTable:
+
+class HourlyKeywords(LiveTable):
+    """Keyword counts per hour. All are stored, since a late post can lift any word to the top."""
+
+    schema = "hour_start timestamp, word string, frequency bigint, total_engagement bigint"
+    keys = ("hour_start", "word")
+    mode = "update"
+
+    def read(self) -> DataFrame:
+        """Each hour's top keywords."""
+        return top_keywords(super().read(), self._settings.keywords_per_run, ["hour_start"])
+
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        dated = having(stream, "timestamp")
+        dated = dated.withColumn("hour_start", hour_start(hour_number("timestamp")))
+        return keyword_counts(dated, self._settings.keywords, within=["hour_start"])
+
+
+class DistinctPosts(LiveTable):
     """Each post once, whole and with its `post_key`, however often it is delivered.
 
     Dropping duplicates from a stream combines nothing before its shuffle. It is therefore done
     within lanes first, so that one task gets at most `COPY_LANES` copies of a much repeated post.
     """
-    firsts = (
-        with_post_key(posts)
-        .withColumn("lane", F.pmod(F.xxhash64("post_id"), F.lit(COPY_LANES)))
-        .dropDuplicates(["post_key", "lane"])
-        .drop("lane")
-        .dropDuplicates(["post_key"])
-    )
-    table = Table(posts.sparkSession, f"{path}/table", firsts.schema)
-    return LiveTable(_follow(firsts, table, table.append, path, every), table.read)
 
+    schema = KEYED_POSTS
+
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        return (
+            with_post_key(stream)
+            .withColumn("lane", F.pmod(F.xxhash64("post_id"), F.lit(COPY_LANES)))
+            .dropDuplicates(["post_key", "lane"])
+            .drop("lane")
+            .dropDuplicates(["post_key"])
+        )
 
-def topic_bursts(
-    posts: DataFrame, path: str, settings: Settings, every: str | None = None
-) -> LiveTable:
-    """Each title's bursts, with their velocity.
+
+class TopicBursts(LiveTable):
+    """Each title's bursts.
 
     The table itself is the state, small bursts included, because a late post can join any two.
     A session window without a watermark would write all sessions again after every batch.
     """
-    table = KeyedTable(posts.sparkSession, f"{path}/table", BURSTS, ["title"])
 
-    def extend(batch: DataFrame, name: str) -> None:
-        table.upsert(extend_bursts(table.read(), batch), name)
+    schema = "title string, first_seen timestamp, last_seen timestamp, mentions bigint"
+    keys = ("title",)
 
-    return LiveTable(
-        _follow(posts.select("title", "timestamp"), table, extend, path, every),
-        lambda: notable_bursts(table.read(), settings.min_mentions),
-    )
+    def read(self) -> DataFrame:
+        """The bursts with enough mentions, and their velocity."""
+        return notable_bursts(super().read(), self._settings.min_mentions)
+
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        return stream.select("title", "timestamp")
+
+    def _from_batch(self, batch: DataFrame) -> DataFrame:
+        return extend_bursts(self._table.read(), batch)
 
 
-def trend_upserts(updates: DataFrame, path: str, every: str | None = None) -> LiveTable:
+class TrendUpserts(LiveTable):
     """Per topic, the update with the highest `update_id`, in whatever order updates arrive."""
-    table = KeyedTable(
-        updates.sparkSession, f"{path}/table", TREND_UPDATES, ["topic"], version="update_id"
-    )
 
-    def upsert(batch: DataFrame, name: str) -> None:
-        table.upsert(latest_updates(batch), name)
+    source = "trend_updates"
+    schema = TREND_UPDATES
+    keys = ("topic",)
+    version = "update_id"
 
-    return LiveTable(_follow(updates, table, upsert, path, every), table.read)
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        return stream.select(TREND_UPDATES.names)
 
+    def _from_batch(self, batch: DataFrame) -> DataFrame:
+        return latest_updates(batch)
 
-def active_trend_posts(
-    posts: DataFrame,
-    read_trends: Callable[[], DataFrame],
-    path: str,
-    settings: Settings,
-    every: str | None = None,
-) -> LiveTable:
-    """A feed of the posts about active trends. The trend store is read anew for each batch."""
-    table = Table(posts.sparkSession, f"{path}/table", TAGGED_POSTS)
 
-    def route(batch: DataFrame, name: str) -> None:
-        table.append(tag_active_posts(batch, read_trends(), settings.as_of), name)
+class ActiveTrendPosts(LiveTable):
+    """A feed of the posts about active trends. `read_trends` is called anew for each batch."""
 
-    headlines = posts.select("post_id", "title", "timestamp")
-    return LiveTable(_follow(headlines, table, route, path, every), table.read)
+    schema = "post_id string, title string, timestamp timestamp, trend_id string, status string"
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: Settings | None = None,
+        *,
+        read_trends: Callable[[], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, settings)
+        self._read_trends = read_trends
 
-def _follow(
-    rows: DataFrame,
-    table: Table,
-    write: Callable[[DataFrame, str], None],
-    path: str,
-    every: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    def write_once(batch: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
-        if table.log.find(name):
-            # Spark saves a batch's state only while its rows are read, so read them once more.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, name)
-            table.log.prune()
+    def _from_stream(self, stream: DataFrame) -> DataFrame:
+        return stream.select("post_id", "title", "timestamp")
 
-    return for_each_batch(rows, write_once, f"{path}/checkpoint", every, mode)
+    def _from_batch(self, batch: DataFrame) -> DataFrame:
+        return tag_active_posts(batch, self._read_trends(), self._settings.as_of)
