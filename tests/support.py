@@ -75,12 +75,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_write(table_folder: str, finished: bool = False) -> Iterator[None]:
-    """Stop a job once it has written data to a folder: just before the write counts, or after."""
+def stop_at_write(*folders: str, finished: bool = False) -> Iterator[None]:
+    """Stop a job once it has written to one of the folders: just before that counts, or after."""
     touch = Folder.touch
 
     def stopping_touch(folder: Folder, name: str) -> None:
-        stops = Path(folder.path).name == table_folder
+        stops = Path(folder.path).name in folders
         if finished or not stops:
             touch(folder, name)
         if stops:

@@ -83,8 +83,10 @@ def test_a_store_from_import_to_export(run, spark, tmp_path, odd_dir):
     cycle = run("cycle", *store, "--inbox", inbox, "--output", tmp_path / "dashboard", *AS_OF)
     assert "0 posts inserted" in cycle
     run("export", *store, "--output", tmp_path / "export")
+    run("latest", *store, "--output", tmp_path / "latest")
 
     assert Store(spark, str(tmp_path / "store")).posts.read().count() == 905
+    assert spark.read.parquet(str(tmp_path / "latest")).where("url = 'hot'").count() == 1
     exported = spark.read.json(str(tmp_path / "export" / "trends"))
     assert exported.where("topic = 'Comet sighted'").count() == 1
 

@@ -94,7 +94,7 @@ def test_search_prefers_fewer_hops_then_the_lesser_seed(spark, scratch):
     chain = edge_table(spark, undirected([(n, n + 1, 1) for n in range(6)] + [(50, 51, 1)]))
     seeds = frame(spark, [{"node": node} for node in (6, 0, 0, 99)], "node bigint")
     assert_same_rows(
-        rows_of(nearest_seeds(chain, seeds, scratch)),
+        rows_of(nearest_seeds(chain, seeds.selectExpr("node", "node as nearest"), scratch)),
         [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 2, 6), (5, 1, 6), (6, 0, 6), (99, 0, 99)],
     )
 

@@ -10,7 +10,7 @@ from tests.support import NOW, Stopped, assert_same_rows, frame, post, rows_of,
 from trendlens.functions.times import DAY
 from trendlens.plans.backfill import backfill_keywords, backfill_trends
 from trendlens.plans.cycle import run_cycle
-from trendlens.plans.dashboard import current_refresh, refresh_dashboard
+from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import apply_updates, detect
 from trendlens.plans.ingest import ingest
 from trendlens.plans.transfer import export_store
@@ -116,12 +116,13 @@ def test_a_cycle_stopped_at_each_write_ends_like_a_clean_one(spark, store, tmp_p
         return restarted
 
     tables = ("posts", "quarantine", "receipts", "trends", "keywords")
-    for folder in (*tables, "dashboard"):
-        with stop_at_write(folder), pytest.raises(Exception, match=Stopped.MESSAGE):
+    for done in range(len(tables) + 1):
+        blocked = stop_at_write(*tables[done:], "dashboard")
+        with blocked, pytest.raises(Exception, match=Stopped.MESSAGE):
             restart()
-        assert current_refresh(spark, output) is None
+        assert Dashboard(spark, output).current() is None
     assert_same_tables(restart(), store, *tables)
-    (stats,) = documents(f"{current_refresh(spark, output)}/stats")
+    (stats,) = documents(f"{Dashboard(spark, output).current()}/stats")
     assert stats["total_documents"] == store.posts.read().count()
 
 
@@ -143,11 +144,11 @@ def test_a_stopped_backfill_keeps_the_old_tables_and_resumes(spark, store, tmp_p
 
 def test_a_new_refresh_replaces_the_previous_one(spark, store, tmp_path):
     output = str(tmp_path / "dashboard")
-    refresh_dashboard(store, NOW - DAY, output)
-    refresh_dashboard(store, NOW, output)
+    Dashboard(spark, output).refresh(store, NOW - DAY)
+    Dashboard(spark, output).refresh(store, NOW)
     panels = {
         panel.name: documents(panel)
-        for panel in Path(current_refresh(spark, output)).iterdir()
+        for panel in Path(Dashboard(spark, output).current()).iterdir()
         if panel.is_dir()
     }
     assert panels.keys() == {"stats", "trending", "keywords", "timeline", "sources", "categories"}

@@ -51,6 +51,12 @@ def test_without_a_hot_key_nothing_is_salted(spark):
     assert hot.scatter(rows) is rows and hot.replicate(rows) is rows
 
 
+def test_nearby_copies_are_dropped_but_no_key_is_lost(spark):
+    rows = spark.range(9000, numPartitions=2).withColumn("key", F.expr("if(id % 3 = 0, null, id)"))
+    kept = Counter(row.key for row in skew.drop_nearby_copies(rows, "key").collect())
+    assert kept == {None: 2} | {number: 1 for number in range(9000) if number % 3}
+
+
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, how):
@@ -70,7 +76,7 @@ def test_running_total_equals_adding_up_all_earlier_rows(spark):
         for key, at, _ in dated
     }
     totals = running_total(frame(spark, rows, EVENTS), "key", "at", amount="id")
-    assert_same_rows(rows_of(totals), list(expected))
+    assert set(rows_of(totals)) == expected
 
 
 @pytest.mark.usefixtures("either_size")

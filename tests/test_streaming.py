@@ -16,6 +16,8 @@ from tests.support import (
     run_sql,
     stop_at_write,
 )
+from trendlens.plans.cycle import start_cycle
+from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.ingest import receipts_by_batch, start_ingest
 from trendlens.queries import streams
 from trendlens.schemas import POSTS
@@ -43,7 +45,8 @@ def run_with_stops(spark, data_dir, source, folder, start):
     run()
     for part, finished in ((1, False), (2, True)):
         add_file(data_dir, source, rows[part::3])
-        with stop_at_write(folder, finished), pytest.raises(Exception, match=Stopped.MESSAGE):
+        stopping = stop_at_write(folder, finished=finished)
+        with stopping, pytest.raises(Exception, match=Stopped.MESSAGE):
             run()
         run()
 
@@ -108,6 +111,32 @@ def test_analysis_after_stops(spark, tmp_path, odd_dir):
     assert history.count() == history.select("entry_id").distinct().count() == 3 * 50
 
 
+def test_live_cycle_after_stops(spark, tmp_path, odd_dir):
+    opened = partial(Store, spark, str(tmp_path / "store"), start_from=odd_dir)
+    output = str(tmp_path / "dashboard")
+    run_with_stops(
+        spark,
+        tmp_path,
+        "post_feed",
+        "trends",
+        lambda lines: start_cycle(lines, opened(), output, SETTINGS),
+    )
+    store = opened()
+    assert_holds(receipts_by_batch(store), streams.STREAM_INGEST_SQL, odd_dir)
+    assert len(store.trends.log.finished()) == len(store.keywords.log.finished()) == 3
+    stats = spark.read.json(f"{Dashboard(spark, output).current()}/stats").first()
+    assert stats.total_documents == store.posts.read().count()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, odd_dir):
+    before = spark.conf.getAll
+    table = live_tables.SlidingTrends(spark, str(tmp_path))
+    query = table.follow(stream_table(spark, odd_dir, "posts"))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_analysis_waits_for_a_collection_time(spark, tmp_path):
     add_file(tmp_path, "posts", [post("Solar grid", collected_at=None) for _ in range(6)])
     assert streams.stream_analysis(spark, str(tmp_path)).collect() == []

@@ -17,12 +17,17 @@ _VERSION = "_version"
 
 
 def running_total(changes: DataFrame, key: str, at: str, amount: str) -> DataFrame:
-    """One row per key and non-null instant, with the `total` of its amounts up to that instant."""
-    steps = changes.where(F.col(at).isNotNull()).groupBy(key, at).agg(F.sum(amount).alias(amount))
+    """For each key and non-null instant, the `total` of the key's amounts up to that instant.
+
+    An instant with several changes may be listed several times, each with the same total.
+    """
     hot_keys = HotKeys(changes, [key])
-    steps = steps.withColumn(_SLICE, _slice(hot_keys, at))
+    steps = changes.where(F.col(at).isNotNull()).withColumn(_SLICE, _slice(hot_keys, at))
     if hot_keys:
-        steps = _stack(steps, _openings(steps, key, amount, F.sum))
+        # Time cannot separate rows that share an instant, so those of hot keys are added up first.
+        hot, cold = steps.where(hot_keys.parts() > 1), steps.where(hot_keys.parts() == 1)
+        merged = hot.groupBy(key, _SLICE, at).agg(F.sum(amount).alias(amount))
+        steps = _stack(cold, _stack(merged, _openings(hot, key, amount, F.sum)))
     so_far = Window.partitionBy(key, _SLICE).orderBy(F.asc_nulls_first(at))
     totals = steps.select(key, at, F.sum(amount).over(so_far).alias("total"))
     return totals.where(F.col(at).isNotNull())

@@ -1,11 +1,13 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Staying balanced when one key holds a large share of the rows.
 
-Everything here measures its input with a Spark job before it builds a plan, so pass tables that
-are cheap to read twice: scans, or results saved to scratch space.
+The joins measure their input with a Spark job before they build a plan, so pass tables that are
+cheap to read twice: scans, or results saved to scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,20 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch, without a shuffle or any state.
+
+    Dropping duplicates from a stream combines nothing before its shuffle, so all copies of a hot
+    key would meet in one task. After this step, that task gets one copy per batch.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
     """Whether a table, measured as JSON text, has at most that size."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from trendlens.plans.backfill import backfill_keywords, backfill_trends
-from trendlens.plans.cycle import run_cycle
-from trendlens.plans.dashboard import refresh_dashboard
+from trendlens.plans.cycle import run_cycle, start_cycle
+from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import apply_updates, detect
 from trendlens.plans.ingest import ingest, start_ingest
-from trendlens.plans.transfer import export_store, import_tables
+from trendlens.plans.transfer import export_latest_posts, export_store, import_tables
 from trendlens.queries.catalog import all_queries
 from trendlens.session import get_session
 from trendlens.settings import Settings, load_settings
@@ -44,12 +44,17 @@ def _detect(args: argparse.Namespace) -> None:
 
 def _serve(args: argparse.Namespace) -> None:
     """Publish the dashboard's six answers as JSON."""
-    print(refresh_dashboard(_store(args), args.settings.as_of, args.output))
+    print(Dashboard(get_session(), args.output).refresh(_store(args), args.settings.as_of))
 
 
 def _cycle(args: argparse.Namespace) -> None:
     """Ingest, detect and serve, in that order."""
-    print(*run_cycle(args.inbox, _store(args), args.output, args.settings, args.layout), sep="\n")
+    store = _store(args)
+    if args.every:
+        lines = stream_inbox(store.spark, args.inbox, args.layout)
+        start_cycle(lines, store, args.output, args.settings, args.every).awaitTermination()
+    else:
+        print(*run_cycle(args.inbox, store, args.output, args.settings, args.layout), sep="\n")
 
 
 def _upsert(args: argparse.Namespace) -> None:
@@ -70,6 +75,11 @@ def _export(args: argparse.Namespace) -> None:
     export_store(_store(args), args.output)
 
 
+def _latest(args: argparse.Namespace) -> None:
+    """Write a copy of the post store that has only the last sighting of each post."""
+    export_latest_posts(_store(args), args.output)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite each stored table as few, large files."""
     _store(args).compact()
@@ -153,10 +163,11 @@ _COMMANDS = {
     "ingest": (_ingest, ("--store", "--inbox", "--layout", "--every")),
     "detect": (_detect, ("--store", *_SETTINGS)),
     "serve": (_serve, ("--store", "--output", *_SETTINGS)),
-    "cycle": (_cycle, ("--store", "--inbox", "--layout", "--output", *_SETTINGS)),
+    "cycle": (_cycle, ("--store", "--inbox", "--layout", "--output", "--every", *_SETTINGS)),
     "upsert": (_upsert, ("--store", "--data", "--name", *_SETTINGS)),
     "backfill": (_backfill, ("--store", "--data", "--name", *_SETTINGS)),
     "export": (_export, ("--store", "--output")),
+    "latest": (_latest, ("--store", "--output")),
     "compact": (_compact, ("--store",)),
     "analyze": (_analyze, ("--store", "--data", "--every", *_SETTINGS)),
     "follow": (_follow, ("table", "--data", "--output", "--every", *_SETTINGS)),
@@ -168,6 +179,7 @@ _COMMANDS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="trendlens", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log the report of every step")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -186,5 +198,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         except (OSError, TypeError, ValueError) as error:
             parser.error(f"bad settings: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("trendlens").setLevel(logging.INFO)
+    logging.getLogger("trendlens").setLevel(logging.INFO if args.verbose else logging.WARNING)
     args.handler(args)

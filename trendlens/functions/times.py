@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = timedelta(minutes=1)
@@ -31,6 +31,18 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def moment_at(epoch_micros: int) -> datetime:
+    """The moment that many microseconds after the epoch, or else the earliest that Python has."""
+    earliest = micros(datetime.min.replace(tzinfo=UTC) - EPOCH)
+    return EPOCH + timedelta(microseconds=max(epoch_micros, earliest))
+
+
+def latest_moment(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest value of a timestamp column, if it has any. This runs a Spark job."""
+    latest = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if latest is None else moment_at(latest)
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division toward negative infinity, which times before 1970 need."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -12,8 +12,6 @@ STOP_WORDS = tuple(
     "have has had new this that".split()
 )
 
-_ASCII_WORD = "a-z0-9_"
-
 
 def split_words(text: Column | str) -> Column:
     """The lower-cased text, cut at each space. Punctuation stays attached, empty pieces stay."""
@@ -22,17 +20,18 @@ def split_words(text: Column | str) -> Column:
 
 def ascii_words(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_ASCII_WORD}]+"), 0)
+    # In Java, \w means just these characters, and is much faster than listing them.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
 
 
 def ascii_words_and_gaps(text: Column | str) -> Column:
     """`ascii_words` and what lies between them; joined, they give the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_ASCII_WORD}]+|[^{_ASCII_WORD}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+|\W+"), 0)
 
 
 def is_ascii_word(text: Column) -> Column:
     """Whether the text is one of the runs that `ascii_words` can return."""
-    return text.rlike(rf"\A[{_ASCII_WORD}]+\z")
+    return text.rlike(r"\A[a-z0-9_]+\z")
 
 
 def plain_text(text: Column | str) -> Column:

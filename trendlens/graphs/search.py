@@ -10,10 +10,11 @@ from trendlens.sources.scratch import Scratch
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
     """Every `node` that can be reached from the seeds, its `hops` and its `nearest` seed.
 
-    The search starts from all seeds at once. Of equally near seeds, the least wins. Only the
-    nodes that were just reached send, and each node is written once.
+    A seed is a `node` with a name in the column `nearest`; of equally near seeds, the least name
+    wins. The search starts from all seeds at once. Only the nodes that were just reached send,
+    and each node is written once.
     """
-    start = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
+    start = seeds.select("node", F.lit(0).alias("hops"), "nearest")
     levels = [scratch.save(start.distinct())]
     with messages(edges) as send:
         while not levels[-1].isEmpty():

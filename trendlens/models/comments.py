@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.times import as_utc
 from trendlens.models.features import is_missing, log_above_zero, log_below_zero
+from trendlens.operators.posts import flatten_engagement
+from trendlens.sources.scratch import Scratch
 
 # Sources and categories are hashed into this many inputs, so the model's size is fixed.
 LABEL_INPUTS = 256
 # Predictions stay within what a 64-bit count can be.
 MAX_LOG_COMMENTS = 43.0
 
+_INPUTS = ("source", "category", "score", "upvote_ratio")
+
 
 def predict_comments(posts: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the posts before a time whose comments are known, and predict all other posts.
@@ -22,20 +26,24 @@ def predict_comments(posts: DataFrame, train_before: datetime) -> DataFrame:
     The model is a ridge regression on ln(1 + comments), which is solved in one pass.
     """
     is_example = (F.col("comments") >= 0) & (F.col("timestamp") < as_utc(train_before))
-    posts = posts.withColumn("comments", F.col("engagement.num_comments"))
+    posts = flatten_engagement(posts)
     examples, others = posts.where(is_example), posts.where(~is_example.eqNullSafe(True))
     if examples.isEmpty():
         return others.select("post_id", "comments", F.lit(0.0).alias("predicted"))
 
-    regression = LinearRegression(solver="normal", regParam=1e-3)
-    model = regression.fit(_with_features(examples).withColumn("label", F.log1p("comments")))
+    # Posts with equal inputs become one weighted example, so the fit has little to read.
+    examples = examples.groupBy(*_INPUTS).agg(
+        F.avg(F.log1p("comments")).alias("label"), F.count("*").alias("weight")
+    )
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    model = regression.fit(_with_features(Scratch(posts.sparkSession, "comments").save(examples)))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_COMMENTS))
     scored = model.transform(_with_features(others))
     return scored.select("post_id", "comments", F.expm1(estimate).alias("predicted"))
 
 
 def _with_features(posts: DataFrame) -> DataFrame:
-    score, ratio = F.col("engagement.score"), F.col("engagement.upvote_ratio")
+    score, ratio = F.col("score"), F.col("upvote_ratio")
     ratio = F.when(ratio.between(0, 1), ratio)
     numbers = {
         "upvotes": log_above_zero(score),

@@ -16,60 +16,71 @@ class KeywordGraph:
     """Keywords that at least `min_together` posts hold together; each counts once per post.
 
     A word in fewer posts than that can have no link, so such words are removed before any pair is
-    formed. This is exact, and it makes even a very long title of rare words cheap.
+    formed. This is exact, and it makes even a very long title of rare words cheap. The remaining
+    words are numbered, since numbers are much cheaper to pair and shuffle than text.
     """
 
     def __init__(
         self, posts: DataFrame, min_together: int = 5, rule: KeywordRule = DEFAULT_RULE
     ) -> None:
         self._scratch = Scratch(posts.sparkSession, "keyword-graph")
-        words = (
+        self._titles = self._scratch.save_numbered(
             posts.groupBy("title")
             .agg(F.count("*").alias("weight"))
-            .select("*", F.posexplode(rule.keyword_set("title")).alias("offset", "word"))
+            .select("weight", rule.keyword_set("title").alias("words")),
+            "title_id",
         )
-        self._vocabulary = self._scratch.save(
-            words.groupBy("word").agg(
-                F.sum("weight").alias("posts"),
-                F.sum(F.when(F.col("offset") == 0, F.col("weight"))).alias("posts_led"),
-            )
-        )
-        self._common = self._vocabulary.where(F.col("posts") >= min_together)
+        uses = self._titles.select("title_id", "weight", F.explode("words").alias("word"))
+        counts = uses.groupBy("word").agg(F.sum("weight").alias("posts"))
+        common = counts.where(F.col("posts") >= min_together)
+        self._words = self._scratch.save_numbered(common, "node")
         baskets = (
-            lookup_join(words, self._common.select("word"), ["word"], "left_semi")
-            .groupBy("title", "weight")
-            .agg(F.collect_list("word").alias("items"))
+            lookup_join(uses, self._words.drop("posts"), ["word"])
+            .groupBy("title_id", "weight")
+            .agg(F.collect_list("node").alias("items"))
         )
         self._pairs = count_pairs(baskets).where(F.col("together") >= min_together)
 
     def pairs(self) -> DataFrame:
         """Each link with its `lift`: how much more often its words meet than by chance."""
-        pairs = self._pairs.withColumnsRenamed({"a": "word_a", "b": "word_b"})
-        for side in "ab":
-            counts = self._common.selectExpr(f"word as word_{side}", f"posts as posts_{side}")
-            pairs = lookup_join(pairs, counts, [f"word_{side}"])
-        # Every post with a keyword has exactly one first keyword.
-        all_posts = self._vocabulary.agg(F.sum("posts_led").cast("double")).scalar()
-        by_chance = F.col("posts_a").cast("double") * F.col("posts_b")
-        return pairs.withColumn("lift", F.col("together") * all_posts / by_chance)
+        pairs = self._pairs
+        for end in "ab":
+            words = self._words.select("node", F.struct("word", "posts"))
+            pairs = lookup_join(pairs, words.toDF(end, f"at_{end}"), [end])
+        first, second = F.least("at_a", "at_b"), F.greatest("at_a", "at_b")
+        with_keywords = self._titles.where(F.size("words") > 0)
+        all_posts = with_keywords.agg(F.sum("weight").cast("double")).scalar()
+        by_chance = first["posts"].cast("double") * second["posts"]
+        return pairs.select(
+            first["word"].alias("word_a"),
+            second["word"].alias("word_b"),
+            "together",
+            first["posts"].alias("posts_a"),
+            second["posts"].alias("posts_b"),
+            (F.col("together") * all_posts / by_chance).alias("lift"),
+        )
 
     def centrality(self) -> DataFrame:
         """Each linked keyword's number of links, their summed weight and its PageRank."""
         edges = self._edges()
-        ranks = pagerank(edges, self._scratch)
-        return _degrees(edges).join(ranks.selectExpr("node as word", "rank as centrality"), "word")
+        ranks = pagerank(edges, self._scratch).withColumnRenamed("rank", "centrality")
+        return self._linked_words(edges).join(ranks, "node").drop("node")
 
     def hops_from(self, keywords: DataFrame) -> DataFrame:
-        """Every word that links lead to from a table of `keyword`s, and the nearest of those."""
-        seeds = keywords.selectExpr("keyword as node")
-        reached = nearest_seeds(self._edges(), seeds, self._scratch)
-        return reached.withColumnRenamed("node", "word")
+        """The words of a table of `keyword`s, and every word that links lead to from them.
+
+        `nearest` is the given keyword that takes the fewest `hops`.
+        """
+        seeds = keywords.selectExpr("keyword as word", "0 as hops", "keyword as nearest").distinct()
+        known = seeds.join(self._words, "word").select("node", "nearest")
+        reached = nearest_seeds(self._edges(), known, self._scratch).where(F.col("hops") > 0)
+        return seeds.unionByName(reached.join(self._words, "node").select(seeds.columns))
 
     def communities(self) -> DataFrame:
         """Each linked keyword with its community, which is named after its strongest word."""
         edges = self._edges()
-        labels = communities(edges, self._scratch).withColumnRenamed("node", "word")
-        words = self._scratch.save(_degrees(edges).join(labels, "word"))
+        labels = communities(edges, self._scratch)
+        words = self._scratch.save(self._linked_words(edges).join(labels, "node").drop("node"))
         groups = words.groupBy("label").agg(
             F.min_by("word", F.struct(-F.col("strength"), "word")).alias("community"),
             F.count("*").alias("community_words"),
@@ -80,8 +91,8 @@ class KeywordGraph:
     def _edges(self) -> DataFrame:
         return self._scratch.save(both_ways(self._pairs))
 
-
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("source").alias("word")).agg(
-        F.count("*").alias("links"), F.sum("weight").alias("strength")
-    )
+    def _linked_words(self, edges: DataFrame) -> DataFrame:
+        degrees = edges.groupBy(F.col("source").alias("node")).agg(
+            F.count("*").alias("links"), F.sum("weight").alias("strength")
+        )
+        return self._words.drop("posts").join(degrees, "node")

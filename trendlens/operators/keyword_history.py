@@ -105,4 +105,5 @@ def _numbered_entries(history: DataFrame) -> DataFrame:
         (F.col("runs_before") + F.row_number().over(within_hour)).alias("run_number"),
         F.coalesce(F.lead("run_at").over(within_hour), "first_run_after").alias("next_run_at"),
     )
-    return _entries(history).join(numbered, "run_at")
+    # The history compresses so well that Spark could take it for the smaller side.
+    return _entries(history).join(numbered.hint("shuffle_hash"), "run_at")

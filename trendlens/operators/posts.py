@@ -61,7 +61,8 @@ def latest_sightings(posts: DataFrame) -> DataFrame:
     collection_order = F.struct("collected_at", "post_id")
     return (
         with_post_key(posts)
-        .groupBy("post_key")
+        # This aggregate sorts, and urls all begin alike; a leading hash makes them quick to order.
+        .groupBy(F.xxhash64("post_key"), "post_key")
         .agg(
             F.max_by(F.struct(*posts.columns), collection_order).alias("last"),
             F.min_by("engagement.score", collection_order).alias("first_score"),

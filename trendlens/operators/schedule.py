@@ -1,19 +1,17 @@
 """Replaying a schedule of detection runs over the post history, all runs in one pass."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.ranking import top_k_per_group
 from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
-from trendlens.functions.times import EPOCH, HOUR, floor_div, micros
+from trendlens.functions.times import HOUR, floor_div, micros, moment_at
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
 from trendlens.operators.keywords import keyword_counts, top_keywords
 from trendlens.operators.posts import posts_between
 from trendlens.operators.trends import score_topics, significant, topic_metrics
 from trendlens.settings import KEYWORDS_PER_RUN
+from trendlens.sources.scratch import Scratch
 
 SLOTS_PER_LOOK_BACK = 24
 
@@ -32,7 +30,7 @@ class _LookBacks:
             {"start": F.unix_micros("as_of") - length, "end": F.unix_micros("as_of")}
         )
         first, last, longest = runs.agg(F.min("start"), F.max("end"), F.max(length)).first()
-        self._span = (self._moment(first or 0), self._moment(last or 0))
+        self._span = (moment_at(first or 0), moment_at(last or 0))
         self._slot_length = (longest or micros(HOUR)) // SLOTS_PER_LOOK_BACK
         slots = F.sequence(self._slot(F.col("start")), self._slot(F.col("end") - 1))
         self._runs_by_slot = runs.withColumn("slot", F.explode(slots))
@@ -60,15 +58,14 @@ class _LookBacks:
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Each row once for every run that sees it, with the run's settings."""
-        candidates = lookup_join(rows, self._runs_by_slot, ["slot"])
-        return candidates.where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")))
+        return lookup_join(rows, self._runs_by_slot, ["slot"]).where(_is_seen())
 
     def _slot(self, at: Column) -> Column:
         return floor_div(at, self._slot_length)
 
-    @staticmethod
-    def _moment(at: int) -> datetime:
-        return EPOCH + timedelta(microseconds=at)
+
+def _is_seen() -> Column:
+    return (F.col("at") >= F.col("start")) & (F.col("at") < F.col("end"))
 
 
 def last_detections(
@@ -76,16 +73,25 @@ def last_detections(
 ) -> DataFrame:
     """Each title's figures in the last run that detects it, with that run's id and `as_of`.
 
-    This is what replaying the runs one by one would leave in the trend store.
+    This is what replaying the runs one by one would leave in the trend store. Mentions alone
+    decide which run that is, so the other figures are computed only for the posts it sees.
     """
     look_backs = _LookBacks(schedule)
-    seen = look_backs.join(
-        look_backs.posts(posts, "title", "source", "subreddit", "timestamp", "engagement")
+    run = ("as_of", "run_id", "start", "end")
+    counts = (
+        look_backs.join(look_backs.posts(posts, "title"))
+        .groupBy("title", *run, "min_mentions")
+        .agg(F.count("*").alias("mentions"))
+    )
+    last_runs = Scratch(posts.sparkSession, "schedule").save(
+        significant(counts, F.col("min_mentions"))
+        .groupBy("title")
+        .agg(F.max(F.struct(*run)).alias("run"))
+        .select("title", "run.*")
     )
-    metrics = topic_metrics(seen, within=["run_id", "as_of", "min_mentions"])
-    trends = significant(metrics, F.col("min_mentions"))
-    last = top_k_per_group(trends, ["title"], 1, F.desc("as_of"), F.desc("run_id"))
-    return score_topics(last.drop("rank", "min_mentions"), scoring)
+    candidates = look_backs.posts(posts, "title", "source", "subreddit", "timestamp", "engagement")
+    seen = lookup_join(candidates, last_runs, ["title"]).where(_is_seen())
+    return score_topics(topic_metrics(seen, within=["run_id", "as_of"]), scoring)
 
 
 def scheduled_keywords(

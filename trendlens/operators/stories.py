@@ -24,12 +24,8 @@ def story_clusters(
     that the other lacks. A story is everything that chains of links join.
     """
     scratch = Scratch(posts.sparkSession, "stories")
-    titles = scratch.save(
-        having(posts, "title")
-        .groupBy("title")
-        .agg(F.count("*").alias("mentions"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    counts = having(posts, "title").groupBy("title").agg(F.count("*").alias("mentions"))
+    titles = scratch.save_numbered(counts, "node")
     labels = connected_components(_links(titles, min_shared, rule, scratch), scratch)
     labelled = scratch.save(
         titles.join(labels, "node", "left").select(

@@ -1,6 +1,7 @@
 """Post volume by hour, source and category."""
 
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,23 +56,30 @@ def distributions(posts: DataFrame) -> DataFrame:
 def source_category_totals(posts: DataFrame) -> DataFrame:
     """Posts, distinct titles and score for every combination of day, source and category.
 
-    `level` names the columns that a row is grouped by. Repeated titles are merged before the
-    rows are multiplied by the eight levels.
+    `level` names the columns that a row is grouped by. A cube would shuffle every title once per
+    level to count it. Here each title's rows, one per day, source and category, are brought
+    together first, so it is counted for all levels in place.
     """
     dimensions = ("day", "source", "category")
-    grouped_by = F.concat_ws("+", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
+    levels = [
+        F.struct(
+            F.lit("+".join(kept) or "all").alias("level"),
+            *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in dimensions],
+        )
+        for size in range(len(dimensions) + 1)
+        for kept in combinations(dimensions, size)
+    ]
+    count, engagement = (sum_or_zero(name).alias(name) for name in ("count", "total_engagement"))
     return (
         posts.withColumn("day", utc_date("timestamp"))
         .groupBy(*dimensions, "title")
         .agg(*_volume())
-        .cube(*dimensions)
-        .agg(
-            F.when(grouped_by == "", "all").otherwise(grouped_by).alias("level"),
-            F.sum("count").alias("count"),
-            F.count_distinct("title").alias("topics"),
-            sum_or_zero("total_engagement").alias("total_engagement"),
-        )
-        .select("level", *dimensions, "count", "topics", "total_engagement")
+        .repartition("title")
+        .select(F.inline(F.array(*levels)), "title", "count", "total_engagement")
+        .groupBy("level", *dimensions, "title")
+        .agg(count, engagement)
+        .groupBy("level", *dimensions)
+        .agg(count, F.count("title").alias("topics"), engagement)
     )
 
 

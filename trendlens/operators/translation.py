@@ -70,10 +70,11 @@ def _translate_by_join(rows: DataFrame, column: str, glossary: DataFrame) -> Dat
 def glossary_gaps(posts: DataFrame, glossary: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most frequent title words that the glossary lacks, and their share of all words."""
     words = posts.select(F.explode(ascii_words("title")).alias("word"))
-    counts = words.where(F.col("word").isNotNull()).groupBy("word").count()
-    counts = counts.withColumnRenamed("count", "frequency")
+    counts = words.groupBy("word").agg(F.count("*").alias("frequency"))
     all_words = counts.agg(F.sum("frequency")).scalar()
-    gaps = counts.join(glossary.select(F.col("term").alias("word")), "word", "left_anti")
+    # Spark would move an anti join below the counting, and then count again for the total.
+    looked_up = counts.join(glossary, F.col("word") == F.col("term"), "left")
+    gaps = looked_up.where(F.col("term").isNull()).select(counts.columns)
     ranked = top_k(gaps, k, F.desc("frequency"), "word")
     return ranked.withColumn("share", F.col("frequency") / all_words)
 

@@ -39,7 +39,7 @@ def topic_metrics(posts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     subreddits, not with its posts.
     """
     mentions, total_score, total_comments = engagement_totals()
-    return posts.groupBy(*within, "title").agg(
+    return posts.groupBy("title", *within).agg(
         mentions,
         total_score,
         F.avg("engagement.score").alias("avg_score"),

@@ -1,10 +1,15 @@
 """The full cycle: collect, detect and serve."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from trendlens.plans.dashboard import refresh_dashboard
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from trendlens.functions.times import latest_moment
+from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import DetectionReport, detect
-from trendlens.plans.ingest import IngestReport, ingest
+from trendlens.plans.ingest import IngestReport, ingest, start_ingest
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
 
@@ -26,4 +31,25 @@ def run_cycle(
     """
     ingested = ingest(inbox, store, layout)
     detected = detect(store, settings)
-    return CycleReport(ingested, detected, refresh_dashboard(store, settings.as_of, output))
+    refresh = Dashboard(store.spark, output).refresh(store, settings.as_of)
+    return CycleReport(ingested, detected, refresh)
+
+
+def start_cycle(
+    lines: DataFrame, store: Store, output: str, settings: Settings, every: str | None = None
+) -> StreamingQuery:
+    """Run the cycle for each batch of a stream of delivered lines, to keep the dashboard live.
+
+    A batch's `as_of` is the arrival of its last line, not the clock, so a batch that is handed
+    over again after a stop gives the same result.
+    """
+    dashboard = Dashboard(store.spark, output)
+
+    def detect_and_serve(batch: DataFrame, name: str) -> None:
+        as_of = latest_moment(batch, "received_at")
+        if as_of is not None:
+            detect(store, replace(settings, as_of=as_of), name)
+            dashboard.refresh(store, as_of)
+            store.trends.log.prune()
+
+    return start_ingest(lines, store, every, then=detect_and_serve)

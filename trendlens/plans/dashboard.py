@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.functions.times import as_utc
 from trendlens.operators import serving, summaries
-from trendlens.sources.json_files import write_documents
+from trendlens.sources.json_files import write_folders
 from trendlens.sources.store import Store
 from trendlens.sources.write_log import WriteLog
 
@@ -29,21 +29,24 @@ def dashboard_answers(store: Store, as_of: datetime) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(store: Store, as_of: datetime, output: str) -> str:
-    """Publish a refresh in the output folder and return its path, which has a folder per panel.
+class Dashboard:
+    """The published answers in an output folder. A refresh is a subfolder with one per panel."""
 
-    The refresh replaces the previous one at once when all six answers are written, so a reader
-    never sees a mixture of two.
-    """
-    name = f"refresh-{as_utc(as_of):%Y%m%dT%H%M%S}"
-    with WriteLog(store.spark, output).begin(name, replaces=True) as path:
-        for panel, answer in dashboard_answers(store, as_of).items():
-            write_documents(answer, f"{path}/{panel}")
-    return path
-
-
-def current_refresh(spark: SparkSession, output: str) -> str | None:
-    """The path of the newest complete refresh in an output folder, if there is one."""
-    log = WriteLog(spark, output)
-    refreshes = log.current()
-    return log.path_of(refreshes[-1]) if refreshes else None
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._log = WriteLog(spark, output)
+
+    def refresh(self, store: Store, as_of: datetime) -> str:
+        """Publish a new refresh and return its path.
+
+        It replaces the previous one at once when all six answers are written, so a reader never
+        sees a mixture of two.
+        """
+        with self._log.begin(f"refresh-{as_utc(as_of):%Y%m%dT%H%M%S}", replaces=True) as path:
+            write_folders(store.spark, dashboard_answers(store, as_of), path)
+        self._log.prune()
+        return path
+
+    def current(self) -> str | None:
+        """The path of the newest complete refresh, if there is one."""
+        refreshes = self._log.current()
+        return self._log.path_of(refreshes[-1]) if refreshes else None

@@ -13,6 +13,7 @@ from trendlens.operators.posts import recent_posts
 from trendlens.operators.serving import top_stored_keywords
 from trendlens.operators.trend_store import latest_updates, merge_trends, trend_records
 from trendlens.operators.trends import leaderboard, score_topics, significant, topic_metrics
+from trendlens.session import run_together
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
 
@@ -54,19 +55,26 @@ def detect(store: Store, settings: Settings, name: str | None = None) -> Detecti
     name = name or run_name(settings)
     posts = recent_posts(store.posts.read(), settings.as_of, settings.window_hours)
     topics = topic_metrics(posts).persist()
-    try:
+
+    def store_trends() -> list[Row]:
         trends = score_topics(significant(topics, settings.min_mentions), settings.scoring)
         leaders = leaderboard(trends, REPORTED_TRENDS).collect()
         if leaders:
             upsert_trends(store, trend_records(trends, settings.as_of), settings, name)
+        return leaders
+
+    def store_keywords() -> list[Row]:
+        append_keywords(store, topic_keyword_counts(topics, settings.keywords), settings, name)
+        return top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS).collect()
+
+    try:
         post_count = topics.agg(sum_or_zero("mentions")).first()[0]
-        if post_count:
-            append_keywords(store, topic_keyword_counts(topics, settings.keywords), settings, name)
+        found = run_together(store.spark, store_trends, store_keywords) if post_count else ([], [])
     finally:
         topics.unpersist()
-    keywords = top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS)
-    logger.info("detection %s saw %d posts", name, post_count)
-    return DetectionReport(post_count, leaders, keywords.collect())
+    report = DetectionReport(post_count, *found)
+    logger.info("detection %s: %s", name, report)
+    return report
 
 
 def upsert_trends(store: Store, records: DataFrame, settings: Settings, name: str) -> None:

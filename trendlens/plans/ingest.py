@@ -1,6 +1,7 @@
 """Collect: move delivered lines into the post store, and set the unreadable ones aside."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.ids import stable_id
 from trendlens.operators.feed import batch_receipts, parse_posts, unreadable_lines
+from trendlens.session import run_together
 from trendlens.sources.inbox import stream_inbox
 from trendlens.sources.store import Store
 from trendlens.streaming.runner import for_each_batch
@@ -33,20 +35,30 @@ def store_lines(lines: DataFrame, store: Store, name: str) -> None:
     Nothing is de-duplicated. Each of the three writes happens once per `name`.
     """
     post_id = stable_id(F.lit(name), F.col("batch_id"), F.monotonically_increasing_id())
-    store.posts.append(parse_posts(lines).withColumn("post_id", post_id), name)
-    store.quarantine.append(unreadable_lines(lines), name)
+    run_together(
+        store.spark,
+        lambda: store.posts.append(parse_posts(lines).withColumn("post_id", post_id), name),
+        lambda: store.quarantine.append(unreadable_lines(lines), name),
+    )
     receipts = batch_receipts(store.posts.written_as(name), store.quarantine.written_as(name))
     store.receipts.append(receipts, name)
 
 
-def start_ingest(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Apply `store_lines` to a stream of delivered lines."""
-    return for_each_batch(
-        lines,
-        lambda batch, number: store_lines(batch, store, f"ingest-{number}"),
-        store.checkpoint_path("ingest"),
-        every,
-    )
+def start_ingest(
+    lines: DataFrame,
+    store: Store,
+    every: str | None = None,
+    then: Callable[[DataFrame, str], None] | None = None,
+) -> StreamingQuery:
+    """Store a stream of delivered lines, and `then` pass on each batch with its writes' name."""
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        name = f"ingest-{number}"
+        store_lines(batch, store, name)
+        if then:
+            then(batch, name)
+
+    return for_each_batch(lines, store_batch, store.checkpoint_path("ingest"), every)
 
 
 def ingest(inbox: str, store: Store, layout: str = "posts") -> IngestReport:

@@ -1,6 +1,9 @@
-"""Bringing existing tables into a store, and exporting a store for readers outside Spark."""
+"""Bringing existing tables into a store, and writing copies of it for other readers."""
 
-from trendlens.sources.json_files import write_documents
+from pyspark.sql import DataFrame
+
+from trendlens.operators.posts import latest_sightings
+from trendlens.sources.json_files import write_folders
 from trendlens.sources.store import Store
 from trendlens.sources.tables import read_table
 
@@ -12,7 +15,14 @@ def import_tables(store: Store, data_dir: str, name: str = "import") -> None:
     store.keywords.append(read_table(store.spark, data_dir, "keyword_history"), name)
 
 
+def export_latest_posts(store: Store, output: str) -> DataFrame:
+    """Write the last sighting of each post, whole, as a new date-partitioned table, and read it."""
+    kept = latest_sightings(store.posts.read())
+    kept.write.partitionBy(*store.posts.partition_by).parquet(output)
+    return store.spark.read.schema(kept.schema).parquet(output)
+
+
 def export_store(store: Store, output: str) -> None:
     """Write all trends and keywords as JSON, into the new subfolders `trends` and `keywords`."""
-    write_documents(store.trends.read(), f"{output}/trends")
-    write_documents(store.keywords.read(), f"{output}/keywords")
+    tables = {"trends": store.trends.read(), "keywords": store.keywords.read()}
+    write_folders(store.spark, tables, output)

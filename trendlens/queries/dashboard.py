@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import serving, translation, trend_store
-from trendlens.plans.dashboard import refresh_dashboard
+from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.transfer import export_store
 from trendlens.queries.common import AS_OF, IS_ACTIVE, SNAPSHOT, working_store
 from trendlens.queries.volume import HOURLY_TIMELINE_SQL
@@ -142,8 +142,8 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Publish the dashboard's six answers as JSON, and list every published entry."""
-    output = new_folder(spark, "dashboard")
-    refresh = refresh_dashboard(working_store(spark, data_dir), settings.as_of, output)
+    dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
+    refresh = dashboard.refresh(working_store(spark, data_dir), settings.as_of)
 
     def published(panel: str, schema: str) -> DataFrame:
         documents = spark.read.schema(schema).json(f"{refresh}/{panel}", mode="FAILFAST")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.operators import feed, posts, summaries
 from trendlens.plans.ingest import ingest
+from trendlens.plans.transfer import export_latest_posts
 from trendlens.queries.common import FEED_LINES, IN_LOOK_BACK, SNAPSHOT, look_back, working_store
 from trendlens.settings import Settings
 from trendlens.sources.inbox import deliver
 from trendlens.sources.scratch import new_folder
-from trendlens.sources.store import Table
 from trendlens.sources.tables import read_table
 
 
@@ -118,10 +118,8 @@ RECENT_COUNT_SQL = f"SELECT count(*) AS posts FROM posts WHERE {IN_LOOK_BACK}"
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table with only the last sighting of each post, and list the score each gained."""
-    kept = posts.latest_sightings(read_table(spark, data_dir, "posts"))
-    compacted = Table(spark, new_folder(spark, "latest-posts"), kept.schema)
-    compacted.replace(kept, "latest")
-    return compacted.read().select(
+    compacted = export_latest_posts(working_store(spark, data_dir), new_folder(spark, "latest"))
+    return compacted.select(
         "post_id", "url", "title", "collected_at", "engagement.score", "sightings", "score_gain"
     )
 

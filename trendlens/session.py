@@ -1,7 +1,10 @@
-"""Spark sessions. The library works with any session and never changes its settings."""
+"""Spark sessions. The library works with the caller's session and leaves its settings as found."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +19,16 @@ def get_session(app_name: str = "trendlens") -> SparkSession:
     )
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    Returns their results in order. If any fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session that has other settings.
 

@@ -1,11 +1,15 @@
 """Folders of JSON documents that any JSON parser accepts."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from trendlens.functions.display import finite_column
 from trendlens.functions.times import iso_text
+from trendlens.session import run_together
 
 
 def write_documents(rows: DataFrame, path: str) -> None:
@@ -20,6 +24,12 @@ def write_documents(rows: DataFrame, path: str) -> None:
     rows.select(*map(as_written, rows.schema)).write.json(path, ignoreNullFields=False)
 
 
+def write_folders(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+    """`write_documents` for several tables, each into the subfolder of its name."""
+    writes = [partial(write_documents, rows, f"{path}/{name}") for name, rows in tables.items()]
+    run_together(spark, *writes)
+
+
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back documents written from rows of that schema. Times stay the text they are."""
     fields = [

@@ -1,16 +1,24 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.sources.folders import Folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that does not exist yet and that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/trendlens-{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark).rstrip('/')}/{_unique_name(label)}"
+
+
+def _unique_name(label: str) -> str:
+    return f"trendlens-{label}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,22 +36,29 @@ class Scratch:
     """The intermediate tables of one job.
 
     A saved table has no lineage, survives the loss of any executor, and has a known size, which
-    lets Spark plan the next step well.
+    lets Spark plan the next step well. Results read the tables lazily, so those that are left are
+    removed only when the Python process ends.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, new_folder(spark, label))
+        self._folder = Folder(spark, _shared_root(spark))
+        self._label = label
         self._saved: dict[DataFrame, str] = {}
+        atexit.register(self._remove_saved)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back."""
-        name = uuid.uuid4().hex
+        name = _unique_name(self._label)
         rows.write.parquet(self._folder.path_of(name))
         table = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
         self._saved[table] = name
         return table
 
+    def save_numbered(self, rows: DataFrame, column: str) -> DataFrame:
+        """`save`, with a unique number for each row. Only writing it makes that number stable."""
+        return self.save(rows.withColumn(column, F.monotonically_increasing_id()))
+
     def union(self, tables: list[DataFrame]) -> DataFrame:
         """Saved tables of one schema as a single scan, whose plan does not grow with them."""
         paths = [self._folder.path_of(self._saved[table]) for table in tables]
@@ -55,3 +70,9 @@ class Scratch:
         if previous is not None:
             self._folder.remove(self._saved.pop(previous))
         return table
+
+    def _remove_saved(self) -> None:
+        # If the JVM has already gone, the tables are left to the shared folder's expiry rule.
+        with suppress(Py4JError, OSError):
+            for name in self._saved.values():
+                self._folder.remove(name)

@@ -1,13 +1,12 @@
 """Continuous detection: store each arriving batch of posts, then refresh trends and keywords."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.functions.times import EPOCH
+from trendlens.functions.times import latest_moment
 from trendlens.plans.detection import detect
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
@@ -30,16 +29,11 @@ def start_analysis(
         name = f"stream-{number}"
         store.posts.append(batch, name)
         if as_of is None:
-            as_of = _last_collected(store.posts.read())
+            as_of = latest_moment(store.posts.read(), "collected_at")
         else:
-            as_of = max(as_of, _last_collected(store.posts.written_as(name)) or as_of)
+            as_of = max(as_of, latest_moment(store.posts.written_as(name), "collected_at") or as_of)
         if as_of is not None:
             detect(store, replace(settings, as_of=as_of), name)
             store.trends.log.prune()
 
     return for_each_batch(posts, store_and_detect, store.checkpoint_path("analysis"), every)
-
-
-def _last_collected(posts: DataFrame) -> datetime | None:
-    latest = posts.agg(F.unix_micros(F.max("collected_at"))).first()[0]
-    return None if latest is None else EPOCH + timedelta(microseconds=latest)

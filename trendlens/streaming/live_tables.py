@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from trendlens.algorithms.skew import drop_nearby_copies
 from trendlens.functions.times import hour_number, hour_start
 from trendlens.operators import summaries
 from trendlens.operators.bursts import extend_bursts, notable_bursts
@@ -24,9 +25,6 @@ from trendlens.settings import Settings
 from trendlens.sources.store import KeyedTable, Table
 from trendlens.streaming.runner import for_each_batch
 
-# The copies of one post are spread over this many tasks before they meet.
-COPY_LANES = 256
-
 
 class LiveTable(ABC):
     """A table in the folder `path`, which also holds the progress of the query that keeps it.
@@ -150,22 +148,12 @@ class HourlyKeywords(LiveTable):
 
 
 class DistinctPosts(LiveTable):
-    """Each post once, whole and with its `post_key`, however often it is delivered.
-
-    Dropping duplicates from a stream combines nothing before its shuffle. It is therefore done
-    within lanes first, so that one task gets at most `COPY_LANES` copies of a much repeated post.
-    """
+    """Each post once, whole and with its `post_key`, however often it is delivered."""
 
     schema = KEYED_POSTS
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_post_key(stream)
-            .withColumn("lane", F.pmod(F.xxhash64("post_id"), F.lit(COPY_LANES)))
-            .dropDuplicates(["post_key", "lane"])
-            .drop("lane")
-            .dropDuplicates(["post_key"])
-        )
+        return drop_nearby_copies(with_post_key(stream), "post_key").dropDuplicates(["post_key"])
 
 
 class TopicBursts(LiveTable):
