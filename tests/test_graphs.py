@@ -10,8 +10,9 @@ from tests.support import assert_same_rows, frame, post, rows_of, run_sql
 from trendlens.graphs.grouping import communities, connected_components
 from trendlens.graphs.pagerank import pagerank
 from trendlens.graphs.search import nearest_seeds
-from trendlens.operators.stories import story_clusters
+from trendlens.operators.stories import story_clusters, story_trends
 from trendlens.queries import networks, spread
+from trendlens.queries.common import IN_LOOK_BACK
 from trendlens.sources.scratch import Scratch
 
 LONG_STOP_WORDS = {"with", "from", "were", "been", "being", "have", "this", "that"}
@@ -177,3 +178,25 @@ def test_stories_follow_long_chains_and_survive_a_popular_template(spark):
     found = rows_of(story_clusters(frame(spark, [post(title) for title in titles])))
     assert_same_rows(found, compare_all_titles(titles))
     assert sorted({size for _, _, size, _ in found}) == [1, 60, 201]
+
+
+def test_story_trends_add_up_the_posts_of_each_story(spark, data_dir):
+    columns = "title, engagement.score, engagement.num_comments"
+    recent = f"SELECT {columns} FROM posts WHERE title IS NOT NULL AND {IN_LOOK_BACK}"
+    posts = run_sql(recent, data_dir).to_pandas()
+    story_of = {title: story for title, story, *_ in compare_all_titles(posts.title)}
+    expected = []
+    for _, story in posts.groupby(posts.title.map(story_of)):
+        wordings = Counter(sorted(story.title))
+        score, comments = story[["score", "num_comments"]].sum(min_count=1)
+        points = float(4 * score + 150 * len(story) + 15 * comments) / 1000
+        if len(story) >= 5:
+            figures = (len(wordings), len(story), None if np.isnan(points) else points)
+            expected.append((*wordings.most_common(1)[0], *figures))
+    assert_same_rows(rows_of(networks.story_trends(spark, data_dir).drop("status")), expected)
+
+
+def test_a_story_can_be_a_trend_although_none_of_its_titles_is(spark):
+    titles = ["Team wins final match"] * 3 + ["Final match today team wins"] * 2 + ["Team loses"]
+    found = story_trends(frame(spark, [post(title, score=425, comments=10) for title in titles]))
+    assert rows_of(found) == [("Team wins final match", 3, 2, 5, 10.0, "viral")]

@@ -93,7 +93,7 @@ def test_detection_inserts_updates_and_keeps_topics(spark, empty_store):
 
 def test_an_empty_look_back_writes_nothing(store):
     assert detect(store, replace(SETTINGS, as_of=NOW + 400 * DAY)) == (0, [], [])
-    assert store.trends.log.finished() == store.keywords.log.finished() == []
+    assert store.trends.log.current() == store.keywords.log.current() == []
 
 
 def test_applying_updates_again_changes_nothing_and_ids_stay_unique(spark, store, odd_dir):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import NOW, frame, post
 from trendlens.algorithms.skew import lookup_join
-from trendlens.graphs.messages import messages
+from trendlens.graphs.messages import for_iteration, messages
 from trendlens.operators.posts import recent_posts
 from trendlens.queries.catalog import all_queries
 from trendlens.sources.store import PostTable
@@ -99,6 +99,6 @@ def test_a_table_is_broadcast_only_below_the_size_limit(spark, request):
 
 def test_a_graph_step_shuffles_the_nodes_but_not_the_edges(spark):
     edges = spark.range(200_000).selectExpr("id % 1000 as source", "id as target")
-    with messages(edges) as send:
+    with messages(for_iteration(edges)) as send:
         tree = plan_of(send(spark.range(1000).toDF("node")), "simple")
     assert "Exchange" not in tree[: tree.index("InMemoryTableScan")]

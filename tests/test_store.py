@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def test_pruning_spares_the_previous_state_and_other_processes_writes(spark, tab
     for number in range(1, 5):
         table.replace(pairs(a=number), f"own-{number}")
         table.log.prune()
-    assert [write.name for write in table.log.finished()] == ["foreign", "own-3", "own-4"]
+    left = [folder.name.partition("-replace-")[2] for folder in Path(table.log.path).iterdir()]
+    assert sorted(left) == ["foreign", "own-3", "own-4"]
 
 
 def test_initial_data_counts_until_replaced_and_is_left_alone(spark, tmp_path, pairs):
@@ -108,6 +110,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert saved.count() == 3 and all(file.startswith(shared) for file in saved.inputFiles())
 
 
+def test_scratch_removes_its_own_tables_only(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    foreign = Scratch(spark, "test").save(spark.range(3))
+    with Scratch(spark, "test") as scratch:
+        first = scratch.advance(foreign, foreign)
+        second = scratch.advance(first, first)
+        assert [exists(table) for table in (foreign, first, second)] == [True, False, True]
+    assert exists(foreign) and not exists(second)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -123,7 +123,9 @@ def test_live_cycle_after_stops(spark, tmp_path, odd_dir):
     )
     store = opened()
     assert_holds(receipts_by_batch(store), streams.STREAM_INGEST_SQL, odd_dir)
-    assert len(store.trends.log.finished()) == len(store.keywords.log.finished()) == 3
+    batches = [f"ingest-{number}" for number in range(3)]
+    assert [write.name for write in store.keywords.log.current()] == batches
+    assert all(map(store.trends.log.find, batches))
     stats = spark.read.json(f"{Dashboard(spark, output).current()}/stats").first()
     assert stats.total_documents == store.posts.read().count()
 
@@ -137,6 +139,14 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, odd
     assert spark.conf.getAll == before
 
 
+def test_the_timeline_moves_on_with_its_readers_time(spark, tmp_path):
+    add_file(tmp_path, "posts", [post("Solar", "01:30"), post("Solar", "02:10")])
+    opened = partial(live_tables.Timeline, spark, str(tmp_path / "live"))
+    assert opened(SETTINGS).catch_up(stream_table(spark, str(tmp_path), "posts")).count() == 2
+    later = opened(Settings(as_of=at("2024-01-31T02:05")))
+    assert rows_of(later.read()) == [("2024-01-30 02:00", 1, 10)]
+
+
 def test_analysis_waits_for_a_collection_time(spark, tmp_path):
     add_file(tmp_path, "posts", [post("Solar grid", collected_at=None) for _ in range(6)])
     assert streams.stream_analysis(spark, str(tmp_path)).collect() == []

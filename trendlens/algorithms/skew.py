@@ -25,22 +25,14 @@ class HotKeys:
     """The keys of a table that are too large for one task, and the means to split them.
 
     Keys are counted by their 64-bit hash, so the counting pass shuffles little and returns at
-    most `MAX_PARTS` numbers. An instance is false, and changes nothing, if no key is hot.
+    most `MAX_PARTS` numbers. It is skipped if `known_rows`, the size of the table, is too small
+    for any key to be hot. An instance is false, and changes nothing, if no key is hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], known_rows: int | None = None) -> None:
         self._hash = F.xxhash64(*keys)
-        doublings = F.ceil(F.log2(F.col("count") / ROWS_PER_PART))
-        self._hashes_by_parts = dict(
-            rows.groupBy(self._hash.alias("hash"))
-            .count()
-            .where(F.col("count") > ROWS_PER_PART)
-            .orderBy(F.desc("count"))
-            .limit(MAX_PARTS)
-            .groupBy(F.least(F.pow(F.lit(2), doublings), F.lit(MAX_PARTS)).cast("int"))
-            .agg(F.collect_list("hash"))
-            .collect()
-        )
+        may_be_hot = known_rows is None or known_rows > ROWS_PER_PART
+        self._hashes_by_parts = self._count(rows) if may_be_hot else {}
         self.salted_keys = [*keys, _SALT] if self else list(keys)
 
     def __bool__(self) -> bool:
@@ -72,6 +64,20 @@ class HotKeys:
         joined = null_safe_join(self.scatter(rows), self.replicate(table), self.salted_keys, how)
         return joined.drop(_SALT)
 
+    def _count(self, rows: DataFrame) -> dict[int, list[int]]:
+        """The hashes of the hot keys by their number of parts, which is a power of two."""
+        doublings = F.ceil(F.log2(F.col("count") / ROWS_PER_PART))
+        return dict(
+            rows.groupBy(self._hash.alias("hash"))
+            .count()
+            .where(F.col("count") > ROWS_PER_PART)
+            .orderBy(F.desc("count"))
+            .limit(MAX_PARTS)
+            .groupBy(F.least(F.pow(F.lit(2), doublings), F.lit(MAX_PARTS)).cast("int"))
+            .agg(F.collect_list("hash"))
+            .collect()
+        )
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

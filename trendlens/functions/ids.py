@@ -1,4 +1,4 @@
-"""Identifiers for stored rows."""
+"""Identifiers that are derived from content."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,8 @@ def stable_id(*parts: Column) -> Column:
     """24 hex digits that depend only on `parts`, so a repeated task writes the same ids."""
     text = F.to_json(F.array(*[part.cast("string") for part in parts]))
     return F.left(F.sha2(text, 256), F.lit(24))
+
+
+def text_key(text: Column | str) -> Column:
+    """16 bytes that stand for a text, so that a long text is not repeated beside each word."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))

@@ -3,25 +3,35 @@
 Both work in levels. Nodes are put into groups, and the groups are the nodes of the next level.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import HotKeys, salted_join
-from trendlens.graphs.messages import messages
+from trendlens.graphs.messages import for_iteration, messages
 from trendlens.sources.scratch import Scratch
 
 SWEEPS_PER_LEVEL = 4
 
 
+class _Level(NamedTuple):
+    """The size of a graph, and its modularity if each node is a group."""
+
+    nodes: int
+    weight: float
+    modularity: float
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """A `label` for every `node` of an undirected graph, equal for nodes that a path joins.
+    """A `label` for every `node` on an edge, equal for nodes that a path joins.
 
-    In each pass, every node joins whichever of itself and its neighbours comes first in a new
-    pseudo-random order, and the groups become the nodes of a smaller graph. Even a long chain
-    takes a logarithmic number of passes, and finished components cost nothing further.
+    On each level, every node joins whichever of itself and its neighbours comes first in a new
+    pseudo-random order. Even a long chain takes a logarithmic number of levels, and finished
+    components cost nothing further.
     """
     groupings: list[DataFrame] = []
-    graph = scratch.save(edges)
+    graph = for_iteration(edges)
     while not groupings or not graph.isEmpty():
         candidates = graph.select("source", F.explode(F.array("source", "target")).alias("label"))
         first = F.min_by("label", F.xxhash64(F.lit(len(groupings)), "label"))
@@ -32,80 +42,83 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return _compose(groupings, scratch)
 
 
-def communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.01) -> DataFrame:
-    """A `label` for every `node` of an undirected graph, equal within densely linked groups.
+def communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> DataFrame:
+    """A `label` for every `node` on an edge, equal within densely linked groups.
 
-    This is the Louvain method: nodes move to the neighbouring group that raises modularity most,
-    the groups become the nodes of a smaller graph, and so on until a level gains less than
-    `min_gain`. A level that loses modularity is not used.
+    This is the Louvain method: on each level, nodes move to the neighbouring group that raises
+    modularity most. It ends when a level gains less than `min_gain`; one that loses is not used.
     """
     groupings: list[DataFrame] = []
-    graph, quality = edges, modularity(edges)
+    graph = for_iteration(edges)
+    level = _measure(graph)
+    if not level.nodes:
+        return edges.selectExpr("source as node", "source as label")
     while True:
-        labels = _move_nodes(graph, scratch)
+        labels = _move_nodes(graph, level, scratch)
         graph = scratch.save(_contract(graph, labels))
-        gain = modularity(graph) - quality
-        quality += gain
-        if gain > 0 or not groupings:
+        before, level = level, _measure(graph)
+        if level.modularity > before.modularity or not groupings:
             groupings.append(labels)
-        if gain < min_gain:
+        if level.modularity < before.modularity + min_gain:
             return _compose(groupings, scratch)
 
 
-def modularity(edges: DataFrame) -> float:
-    """The modularity of an undirected graph whose nodes are the groups; 0 without edges."""
+def _measure(edges: DataFrame) -> _Level:
     weight = F.col("weight").cast("double")
-    inside, total, squares = (
+    nodes, total, inside, squares = (
         edges.groupBy("source")
         .agg(
-            F.sum(F.when(F.col("source") == F.col("target"), weight)).alias("inside"),
+            F.sum(F.when(F.col("source") == F.col("target"), weight).otherwise(0)).alias("inside"),
             F.sum(weight).alias("strength"),
         )
-        .agg(F.sum("inside"), F.sum("strength"), F.sum(F.col("strength") ** 2))
+        .agg(F.count("*"), F.sum("strength"), F.sum("inside"), F.sum(F.col("strength") ** 2))
         .first()
     )
-    return (inside or 0) / total - squares / total**2 if total else 0.0
+    return _Level(nodes, total, inside / total - squares / total**2) if nodes else _Level(0, 0, 0)
+
 
+def _move_nodes(edges: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
+    """One level of the Louvain method, starting with every node in a group of its own.
 
-def _move_nodes(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """One level of the Louvain method, starting with every node in a group of its own."""
+    A node's `strength` is the weight of its edges, and a group's `volume` is that of its members.
+    A group gains from a node what links them, less what would link them by chance.
+    """
     nodes = scratch.save(
         edges.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").cast("double").alias("strength"))
+        .agg(F.sum("weight").alias("strength"))
         .withColumn("label", F.col("node"))
     )
-    total = nodes.agg(F.sum("strength")).first()[0] or 1.0
-    incoming = edges.where(F.col("source") != F.col("target"))
-    incoming = salted_join(incoming, nodes.selectExpr("node as target", "strength"), ["target"])
+    links = edges.where(F.col("source") != F.col("target"))
+    links = salted_join(links, nodes.selectExpr("node as target", "strength"), ["target"])
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.zeroifnull("weight") - F.col("strength") * others / total
-    best = F.max_by("label", F.struct(gain, F.col("is_own"), F.xxhash64("label")))
+    gain = F.zeroifnull("weight") - F.col("strength") / level.weight * others
+    best = F.max_by("label", F.struct(gain, "is_own", F.xxhash64("label")))
     own = F.max(F.when(F.col("is_own"), F.col("label")))
-    with messages(incoming) as send:
+    with messages(links) as send:
         for sweep in range(SWEEPS_PER_LEVEL):
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
-            members = salted_join(nodes, volumes, ["label"])
+            members = HotKeys(nodes, ["label"], known_rows=level.nodes).join(nodes, volumes)
             offers = send(members.drop("strength")).selectExpr(
                 "target as node", "strength", "label", "volume", "weight"
             )
+            staying = members.withColumn("is_own", F.lit(True))
             # Some nodes sit each sweep out; otherwise two neighbours could swap groups forever.
             sits_out = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(4)) == 0
-            moved = (
-                offers.unionByName(members.withColumn("is_own", F.lit(True)), True)
+            nodes = scratch.save(
+                offers.unionByName(staying, allowMissingColumns=True)
                 .groupBy("node", "strength", "label", "volume")
                 .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
                 .groupBy("node", "strength")
                 .agg(F.when(sits_out, own).otherwise(best).alias("label"))
             )
-            nodes = scratch.advance(nodes, moved)
-    return nodes.select("node", "label")
+    return nodes
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The undirected graph between the groups that `labels` puts the nodes in."""
     hubs = HotKeys(edges, ["source"])
-    labels = labels.withColumnRenamed("node", "source")
+    labels = labels.selectExpr("node as source", "label")
 
     def relabel_and_turn(graph: DataFrame) -> DataFrame:
         return hubs.join(graph, labels).selectExpr("target as source", "label as target", "weight")
@@ -121,4 +134,4 @@ def _compose(groupings: list[DataFrame], scratch: Scratch) -> DataFrame:
         coarser = labels.selectExpr("node as label", "label as final")
         joined = salted_join(finer, coarser, ["label"], "left")
         labels = scratch.save(joined.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
+    return scratch.read(labels).select("node", "label")

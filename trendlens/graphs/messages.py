@@ -7,18 +7,35 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from trendlens.algorithms.skew import HotKeys
-from trendlens.session import with_settings
+from trendlens.session import shuffle_partitions, with_settings
 
 MIN_EDGES_PER_TASK = 50_000
 
 
+def for_iteration(edges: DataFrame) -> DataFrame:
+    """The edges in a session of their own that suits many similar steps of a known size.
+
+    Re-planning and re-compiling each step would cost more than it could gain. `Scratch.read`
+    brings a saved result back into the caller's session.
+    """
+    most_tasks = shuffle_partitions(edges.sparkSession)
+    tasks = min(most_tasks, math.ceil((edges.count() + 1) / MIN_EDGES_PER_TASK))
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return with_settings(edges, settings)
+
+
 @contextmanager
 def messages(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins one row per `node` to that node's outgoing edges.
 
     The edges are partitioned, sorted and cached once, so no step has to shuffle them.
     """
-    edges = _tuned_for_steps(edges).withColumnRenamed("source", "node")
+    edges = edges.withColumnRenamed("source", "node")
     hubs = HotKeys(edges, ["node"])
     keys = hubs.salted_keys
     laid_out = hubs.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
@@ -26,15 +43,3 @@ def messages(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda nodes: laid_out.join(hubs.replicate(nodes).hint("merge"), keys)
     finally:
         laid_out.unpersist()
-
-
-def _tuned_for_steps(edges: DataFrame) -> DataFrame:
-    """All steps have one plan and a known size, so they are planned and compiled only once."""
-    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, math.ceil((edges.count() + 1) / MIN_EDGES_PER_TASK))
-    settings = {
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return with_settings(edges, settings)

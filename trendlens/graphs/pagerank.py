@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.graphs.messages import messages
+from trendlens.graphs.messages import for_iteration, messages
 from trendlens.sources.scratch import Scratch
 
 STEPS_PER_SAVE = 6
@@ -24,6 +24,7 @@ def pagerank(
     rank out in proportion to the weights of its edges. The error bound holds once a step changes
     no rank by more than `tolerance` * (1 - `damping`).
     """
+    edges = for_iteration(edges)
     ends = edges.select("source", "weight").unionByName(
         edges.select(F.col("target").alias("source")), allowMissingColumns=True
     )
@@ -39,9 +40,9 @@ def pagerank(
                 state = _step(send(state), state.drop("node").columns, before, after, damping)
             saved = scratch.advance(saved, state)
             rank, largest_change = _extrapolate(saved)
-            ranks = saved.select("node", "outflow", rank.alias("rank"))
             if largest_change <= tolerance * (1 - damping):
-                return ranks.drop("outflow")
+                return scratch.read(saved).select("node", rank.alias("rank"))
+            ranks = saved.select("node", "outflow", rank.alias("rank"))
 
 
 def _step(sent: DataFrame, own: list[str], before: str, after: str, damping: float) -> DataFrame:

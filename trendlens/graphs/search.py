@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.graphs.messages import messages
+from trendlens.graphs.messages import for_iteration, messages
 from trendlens.sources.scratch import Scratch
 
 
@@ -16,13 +16,13 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataF
     """
     start = seeds.select("node", F.lit(0).alias("hops"), "nearest")
     levels = [scratch.save(start.distinct())]
-    with messages(edges) as send:
+    with messages(for_iteration(edges)) as send:
         while not levels[-1].isEmpty():
             frontier = (
                 send(levels[-1])
                 .groupBy(F.col("target").alias("node"))
                 .agg((F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest"))
-                .join(scratch.union(levels), "node", "left_anti")
+                .join(scratch.read(*levels), "node", "left_anti")
             )
             levels.append(scratch.save(frontier))
-    return scratch.union(levels)
+    return scratch.read(*levels)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import lookup_join, salted_join
+from trendlens.functions.ids import text_key
 from trendlens.functions.times import as_utc
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, plain_text
 from trendlens.operators.posts import having
@@ -26,13 +27,15 @@ def predict_categories(
     """Learn from the categorised posts before a time, and predict every other titled post."""
     scratch = Scratch(posts.sparkSession, "categories")
     is_example = F.col("category").isNotNull() & (F.col("timestamp") < as_utc(train_before))
-    titled = having(posts, "title").withColumn("text", F.lower("title"))
+    titled = having(posts, "title").withColumn("text", F.lower(F.upper("title")))
     examples = titled.where(is_example).groupBy("text", "category").count()
     others = titled.where(~is_example.eqNullSafe(True)).select("post_id", "category", "text")
 
     model = scratch.save(_train(_words(examples, rule), scratch))
-    predictions = _classify(_words(others.select("text").distinct(), rule), model)
-    return salted_join(others, predictions, ["text"], "left").drop("text")
+    others = others.withColumn("key", text_key("text"))
+    texts = others.select("key", "text").distinct().repartition("key")
+    predictions = _classify(_words(texts, rule), model)
+    return salted_join(others.drop("text"), predictions, ["key"], "left").drop("key")
 
 
 def _words(texts: DataFrame, rule: KeywordRule) -> DataFrame:
@@ -73,9 +76,9 @@ def _train(words: DataFrame, scratch: Scratch) -> DataFrame:
 def _classify(words: DataFrame, model: DataFrame) -> DataFrame:
     score = F.max("log_prior") + F.zeroifnull(F.sum("evidence"))
     return (
-        lookup_join(words, model, ["word"])
-        .groupBy("text", "category")
+        lookup_join(words.select("key", "word"), model, ["word"])
+        .groupBy("key", "category")
         .agg(score.alias("score"))
-        .groupBy("text")
+        .groupBy("key")
         .agg(F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted"))
     )

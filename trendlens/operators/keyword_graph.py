@@ -1,6 +1,6 @@
 """The graph in which two keywords are linked if enough posts have both in their title."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.pairs import both_ways, count_pairs
@@ -33,7 +33,7 @@ class KeywordGraph:
         uses = self._titles.select("title_id", "weight", F.explode("words").alias("word"))
         counts = uses.groupBy("word").agg(F.sum("weight").alias("posts"))
         common = counts.where(F.col("posts") >= min_together)
-        self._words = self._scratch.save_numbered(common, "node")
+        self._words = self._scratch.save(common.withColumn("node", _word_number()))
         baskets = (
             lookup_join(uses, self._words.drop("posts"), ["word"])
             .groupBy("title_id", "weight")
@@ -96,3 +96,9 @@ class KeywordGraph:
             F.count("*").alias("links"), F.sum("weight").alias("strength")
         )
         return self._words.drop("posts").join(degrees, "node")
+
+
+def _word_number() -> Column:
+    """A unique number per word that, like the communities, does not depend on the partitioning."""
+    among_equal_hashes = F.row_number().over(Window.partitionBy(F.hash("word")).orderBy("word"))
+    return among_equal_hashes.cast("bigint") * 2**32 + F.hash("word")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.times import as_utc, hours_before
+from trendlens.functions.times import as_utc, hours_before, utc_date
 from trendlens.settings import WINDOW_HOURS
 
 
@@ -23,10 +23,10 @@ def posts_between(posts: DataFrame, start: datetime, end: datetime | None = None
     """
     start, end = as_utc(start), end and as_utc(end)
     in_time = F.col("timestamp") >= start
-    in_dates = F.col("post_date") >= start.date()
+    in_dates = F.col("post_date") >= utc_date(F.lit(start))
     if end is not None:
         in_time &= F.col("timestamp") < end
-        in_dates &= F.col("post_date") <= end.date()
+        in_dates &= F.col("post_date") <= utc_date(F.lit(end))
     return posts.where(in_time & in_dates if "post_date" in posts.columns else in_time)
 
 

@@ -5,39 +5,73 @@ from pyspark.sql import functions as F
 
 from trendlens.algorithms.pairs import both_ways
 from trendlens.algorithms.skew import salted_join
+from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
 from trendlens.graphs.grouping import connected_components
 from trendlens.operators.posts import having
+from trendlens.operators.trends import engagement_totals, merged_totals, significant, with_score
+from trendlens.settings import MIN_MENTIONS
 from trendlens.sources.scratch import Scratch
 
+MIN_SHARED_KEYWORDS = 4
+
 # Two independent 64-bit hashes make a fingerprint, so that different sets do not collide even
 # among trillions.
 _HALVES = ("high", "low")
 
 
 def story_clusters(
-    posts: DataFrame, min_shared: int = 4, rule: KeywordRule = DEFAULT_RULE
+    posts: DataFrame, min_shared: int = MIN_SHARED_KEYWORDS, rule: KeywordRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each title with its story, which is named after its first title in text order.
 
     Two titles are linked if they share at least `min_shared` keywords and each has at most one
     that the other lacks. A story is everything that chains of links join.
     """
-    scratch = Scratch(posts.sparkSession, "stories")
     counts = having(posts, "title").groupBy("title").agg(F.count("*").alias("mentions"))
-    titles = scratch.save_numbered(counts, "node")
-    labels = connected_components(_links(titles, min_shared, rule, scratch), scratch)
-    labelled = scratch.save(
-        titles.join(labels, "node", "left").select(
-            "title", "mentions", F.coalesce("label", "node").alias("label")
-        )
-    )
-    stories = labelled.groupBy("label").agg(
+    titles = _with_story_label(counts, min_shared, rule)
+    stories = titles.groupBy("label").agg(
         F.min("title").alias("story"),
         F.count("*").alias("story_titles"),
         F.sum("mentions").alias("story_mentions"),
     )
-    return salted_join(labelled.drop("mentions"), stories, ["label"]).drop("label")
+    return salted_join(titles.drop("mentions"), stories, ["label"]).drop("label")
+
+
+def story_trends(
+    posts: DataFrame,
+    min_mentions: int = MIN_MENTIONS,
+    scoring: Scoring = DEFAULT_SCORING,
+    min_shared: int = MIN_SHARED_KEYWORDS,
+    rule: KeywordRule = DEFAULT_RULE,
+) -> DataFrame:
+    """The trends among the posts when a whole story, not an exact title, is the topic.
+
+    `title` is the story's commonest wording. Where its `title_mentions` are below the minimum,
+    detection by exact title misses the story altogether.
+    """
+    totals = having(posts, "title").groupBy("title").agg(*engagement_totals())
+    stories = (
+        _with_story_label(totals, min_shared, rule)
+        .groupBy("label")
+        .agg(
+            F.min_by("title", F.struct(-F.col("mentions"), "title")).alias("title"),
+            F.max("mentions").alias("title_mentions"),
+            F.count("*").alias("wordings"),
+            *merged_totals(),
+        )
+    )
+    trends = with_score(significant(stories, min_mentions), scoring)
+    return trends.drop("label", "total_score", "total_comments")
+
+
+def _with_story_label(titles: DataFrame, min_shared: int, rule: KeywordRule) -> DataFrame:
+    """Add to one row per title a `label` that the titles of a story share."""
+    scratch = Scratch(titles.sparkSession, "stories")
+    nodes = scratch.save_numbered(titles, "node")
+    labels = connected_components(scratch.save(_links(nodes, min_shared, rule, scratch)), scratch)
+    label = F.coalesce("label", "node").alias("label")
+    return scratch.save(nodes.join(labels, "node", "left").select(*titles.columns, label))
 
 
 def _links(titles: DataFrame, min_shared: int, rule: KeywordRule, scratch: Scratch) -> DataFrame:

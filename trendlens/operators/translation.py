@@ -12,6 +12,7 @@ from trendlens.functions.display import (
     fixed_point,
     status_label,
 )
+from trendlens.functions.ids import text_key
 from trendlens.functions.words import ascii_words, ascii_words_and_gaps, is_ascii_word
 
 # A glossary up to this size travels inside the query; a larger one is joined.
@@ -52,19 +53,20 @@ def _translate_inline(text: Column, glossary: DataFrame) -> Column:
 
 def _translate_by_join(rows: DataFrame, column: str, glossary: DataFrame) -> DataFrame:
     """Each distinct text is taken apart, joined to the glossary and put together again."""
+    keyed = rows.withColumn("_key", text_key(column))
     pieces = (
-        rows.select(F.col(column).alias("text"))
+        keyed.select("_key", column)
         .distinct()
-        .select("text", F.posexplode(ascii_words_and_gaps("text")).alias("offset", "term"))
+        .select("_key", F.posexplode(ascii_words_and_gaps(column)).alias("offset", "term"))
     )
     placed = F.struct("offset", F.coalesce("translation", "term").alias("piece"))
     texts = (
         salted_join(pieces, glossary, ["term"], "left")
-        .groupBy(F.col("text").alias(column))
+        .groupBy("_key")
         .agg(F.array_join(F.sort_array(F.collect_list(placed))["piece"], "").alias("_translated"))
     )
-    joined = salted_join(rows, texts, [column], "left")
-    return joined.withColumn(column, F.coalesce("_translated", column)).drop("_translated")
+    joined = salted_join(keyed, texts, ["_key"], "left")
+    return joined.withColumn(column, F.coalesce("_translated", column)).select(rows.columns)
 
 
 def glossary_gaps(posts: DataFrame, glossary: DataFrame, k: int = 100) -> DataFrame:

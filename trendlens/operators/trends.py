@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.ranking import top_k, top_k_per_group
+from trendlens.algorithms.skew import null_safe_join
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.scoring import DEFAULT_SCORING, STATUSES, Scoring, span_hours, velocity
 from trendlens.functions.times import hours_before, utc_date
 from trendlens.functions.words import plain_text
-from trendlens.operators.posts import having, recent_posts
+from trendlens.operators.posts import having, latest_sightings, recent_posts
 from trendlens.settings import MIN_MENTIONS
 
 TOTALS = ("mentions", "total_score", "total_comments")
@@ -134,6 +135,30 @@ def normalized_trends(
     return trends.where(plain_text("title") != "").drop("total_score", "total_comments")
 
 
+def repeat_inflation(
+    posts: DataFrame, min_mentions: int = MIN_MENTIONS, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
+    """Each trend beside what is left of it if every post counts only with its last sighting.
+
+    A collector that fetches a post again adds a mention and the post's whole engagement again.
+    `distinct_status` is null for a topic that is a trend only because of such repeats.
+    """
+
+    def scored(rows: DataFrame) -> DataFrame:
+        topics = with_score(rows.groupBy("title").agg(*engagement_totals()), scoring)
+        return topics.drop("total_score", "total_comments")
+
+    sightings = posts.select("post_id", "url", "collected_at", "title", "engagement")
+    distinct = scored(latest_sightings(sightings)).select(
+        "title",
+        F.col("mentions").alias("distinct_posts"),
+        F.col("trend_score").alias("distinct_score"),
+        F.when(F.col("mentions") >= min_mentions, F.col("status")).alias("distinct_status"),
+    )
+    both = null_safe_join(significant(scored(posts), min_mentions), distinct, ["title"], "left")
+    return both.fillna(0, subset=["distinct_posts"])
+
+
 def top_posts(posts: DataFrame, k: int = 3, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """The `k` best-scoring posts of each trend; of equals, the earliest."""
     candidates = posts.select("title", "post_id", "url", "engagement.score", "timestamp")

@@ -15,6 +15,7 @@ from trendlens.operators.trend_store import latest_updates, merge_trends, trend_
 from trendlens.operators.trends import leaderboard, score_topics, significant, topic_metrics
 from trendlens.session import run_together
 from trendlens.settings import Settings
+from trendlens.sources.scratch import Scratch
 from trendlens.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -54,25 +55,16 @@ def detect(store: Store, settings: Settings, name: str | None = None) -> Detecti
     """
     name = name or run_name(settings)
     posts = recent_posts(store.posts.read(), settings.as_of, settings.window_hours)
-    topics = topic_metrics(posts).persist()
-
-    def store_trends() -> list[Row]:
-        trends = score_topics(significant(topics, settings.min_mentions), settings.scoring)
-        leaders = leaderboard(trends, REPORTED_TRENDS).collect()
-        if leaders:
-            upsert_trends(store, trend_records(trends, settings.as_of), settings, name)
-        return leaders
-
-    def store_keywords() -> list[Row]:
-        append_keywords(store, topic_keyword_counts(topics, settings.keywords), settings, name)
-        return top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS).collect()
-
-    try:
-        post_count = topics.agg(sum_or_zero("mentions")).first()[0]
-        found = run_together(store.spark, store_trends, store_keywords) if post_count else ([], [])
-    finally:
-        topics.unpersist()
-    report = DetectionReport(post_count, *found)
+    report = DetectionReport(0, [], [])
+    with Scratch(store.spark, "detection") as scratch:
+        topics = scratch.save(topic_metrics(posts))
+        if post_count := topics.agg(sum_or_zero("mentions")).first()[0]:
+            leaders, keywords = run_together(
+                store.spark,
+                lambda: _store_trends(store, topics, settings, name),
+                lambda: _store_keywords(store, topics, settings, name),
+            )
+            report = DetectionReport(post_count, leaders, keywords)
     logger.info("detection %s: %s", name, report)
     return report
 
@@ -84,14 +76,24 @@ def upsert_trends(store: Store, records: DataFrame, settings: Settings, name: st
 
 def apply_updates(store: Store, updates: DataFrame, settings: Settings, name: str) -> None:
     """Merge a backlog of trend updates into the trend store; of each topic, the last wins."""
-    records = latest_updates(updates).drop("update_id").persist()
-    try:
-        upsert_trends(store, records, settings, name)
-    finally:
-        records.unpersist()
+    with Scratch(store.spark, "updates") as scratch:
+        upsert_trends(store, scratch.save(latest_updates(updates)), settings, name)
 
 
 def append_keywords(store: Store, counts: DataFrame, settings: Settings, name: str) -> None:
     """Add the most frequent of a run's counted keywords to the keyword history."""
     keywords = top_keywords(counts, settings.keywords_per_run)
     store.keywords.append(keyword_records(keywords, settings.as_of, name), name)
+
+
+def _store_trends(store: Store, topics: DataFrame, settings: Settings, name: str) -> list[Row]:
+    trends = score_topics(significant(topics, settings.min_mentions), settings.scoring)
+    leaders = leaderboard(trends, REPORTED_TRENDS).collect()
+    if leaders:
+        upsert_trends(store, trend_records(trends, settings.as_of), settings, name)
+    return leaders
+
+
+def _store_keywords(store: Store, topics: DataFrame, settings: Settings, name: str) -> list[Row]:
+    append_keywords(store, topic_keyword_counts(topics, settings.keywords), settings, name)
+    return top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS).collect()

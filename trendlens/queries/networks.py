@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.operators import stories
 from trendlens.operators.keyword_graph import KeywordGraph
 from trendlens.operators.keyword_history import latest_keywords
-from trendlens.queries.common import POST_KEYWORDS, SNAPSHOT
+from trendlens.queries.common import POST_KEYWORDS, SNAPSHOT, look_back
 from trendlens.settings import Settings
 from trendlens.sources.tables import read_table
 
@@ -54,3 +54,11 @@ def keyword_communities(
 def story_clusters(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Reworded headlines joined into stories, so that their mentions are no longer split."""
     return stories.story_clusters(read_table(spark, data_dir, "posts"), rule=settings.keywords)
+
+
+def story_trends(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """The trends of the look-back when reworded headlines count as one story."""
+    posts = look_back(spark, data_dir, settings)
+    return stories.story_trends(
+        posts, settings.min_mentions, settings.scoring, rule=settings.keywords
+    )

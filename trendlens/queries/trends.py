@@ -158,6 +158,29 @@ FROM spelled s WHERE topic <> '' GROUP BY topic HAVING mentions >= 5
 """
 
 
+def repeat_inflation(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT
+) -> DataFrame:
+    """How much of each current trend is due to posts that were collected more than once."""
+    posts = look_back(spark, data_dir, settings)
+    return trends.repeat_inflation(posts, settings.min_mentions, settings.scoring)
+
+
+REPEAT_INFLATION_SQL = f"""
+WITH last_sightings AS (
+    SELECT * FROM posts WHERE {IN_LOOK_BACK}
+    QUALIFY url IS NULL OR row_number() OVER (
+        PARTITION BY url ORDER BY collected_at DESC NULLS LAST, post_id DESC) = 1),
+once AS (
+    SELECT title, count(*) AS mentions, {SCORE} AS trend_score,
+           CASE WHEN mentions >= 5 THEN {STATUS} END AS status
+    FROM last_sightings GROUP BY title)
+SELECT t.title, t.mentions, t.trend_score, t.status, coalesce(once.mentions, 0) AS distinct_posts,
+       once.trend_score AS distinct_score, once.status AS distinct_status
+FROM {RECENT_TRENDS} t LEFT JOIN once ON once.title IS NOT DISTINCT FROM t.title
+"""
+
+
 def trend_top_posts(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The three best-scoring posts behind each trend of the look-back."""
     posts = look_back(spark, data_dir, settings)

@@ -19,6 +19,11 @@ def get_session(app_name: str = "trendlens") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to give a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -1,10 +1,14 @@
 """Folders on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, accessed through the Hadoop file system of a Spark session."""
+    """A folder, accessed through the Hadoop file system of a Spark session.
+
+    PySpark has no API of its own for this, so this class is the one place that calls the JVM.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -18,15 +22,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return sorted(match.getName() for match in self._glob(pattern))
-
-    def names_holding(self, pattern: str, file_name: str) -> list[str]:
-        """`names`, but only of subfolders that hold a file of that name."""
-        return sorted(match.getParent().getName() for match in self._glob(f"{pattern}/{file_name}"))
+        matches = self._files.globStatus(self._locate(pattern)) or []
+        return sorted(match.getPath().getName() for match in matches)
 
-    def is_file(self, name: str) -> bool:
-        """Whether an entry is a plain file."""
-        return self._files.getFileStatus(self._locate(name)).isFile()
+    def has_file(self, name: str) -> bool:
+        """Whether there is a plain file of that name."""
+        return self._files.isFile(self._locate(name))
 
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
@@ -36,8 +37,5 @@ class Folder:
         """Remove an entry. Callers pass only entries that they have created themselves."""
         self._files.delete(self._locate(name), True)
 
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
-
-    def _glob(self, pattern: str) -> list:
-        return [status.getPath() for status in self._files.globStatus(self._locate(pattern)) or []]

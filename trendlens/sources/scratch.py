@@ -4,6 +4,7 @@ import atexit
 import tempfile
 import uuid
 from contextlib import suppress
+from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -17,41 +18,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{_unique_name(label)}"
 
 
-def _unique_name(label: str) -> str:
-    return f"trendlens-{label}-{uuid.uuid4().hex}"
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlens-"))
-    return context.getCheckpointDir()
-
-
 class Scratch:
     """The intermediate tables of one job.
 
     A saved table has no lineage, survives the loss of any executor, and has a known size, which
-    lets Spark plan the next step well. Results read the tables lazily, so those that are left are
-    removed only when the Python process ends.
+    lets Spark plan the next step well. The tables are removed at the end of a `with` block. A job
+    whose result still reads them uses no block; they then go when the Python process ends.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, _shared_root(spark))
         self._label = label
+        self._folder = Folder(spark, _shared_root(spark))
         self._saved: dict[DataFrame, str] = {}
-        atexit.register(self._remove_saved)
+        atexit.register(self._remove_all)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        atexit.unregister(self._remove_all)
+        self._remove_all()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back."""
+        """Write the rows, and return them as their session reads them back."""
         name = _unique_name(self._label)
         rows.write.parquet(self._folder.path_of(name))
-        table = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
+        table = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path_of(name))
         self._saved[table] = name
         return table
 
@@ -59,20 +52,35 @@ class Scratch:
         """`save`, with a unique number for each row. Only writing it makes that number stable."""
         return self.save(rows.withColumn(column, F.monotonically_increasing_id()))
 
-    def union(self, tables: list[DataFrame]) -> DataFrame:
-        """Saved tables of one schema as a single scan, whose plan does not grow with them."""
-        paths = [self._folder.path_of(self._saved[table]) for table in tables]
-        return self._spark.read.schema(tables[0].schema).parquet(*paths)
-
     def advance(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-        """Save the next state of an iteration, and remove the previous one that was saved here."""
+        """Save the next state of an iteration, and remove the previous one if it was saved here."""
         table = self.save(rows)
-        if previous is not None:
+        if previous in self._saved:
             self._folder.remove(self._saved.pop(previous))
         return table
 
-    def _remove_saved(self) -> None:
+    def read(self, *tables: DataFrame) -> DataFrame:
+        """Saved tables of one schema as a single scan, in the session of the job."""
+        paths = [self._folder.path_of(self._saved[table]) for table in tables]
+        return self._spark.read.schema(tables[0].schema).parquet(*paths)
+
+    def _remove_all(self) -> None:
         # If the JVM has already gone, the tables are left to the shared folder's expiry rule.
         with suppress(Py4JError, OSError):
-            for name in self._saved.values():
-                self._folder.remove(name)
+            while self._saved:
+                self._folder.remove(self._saved.popitem()[1])
+
+
+def _unique_name(label: str) -> str:
+    return f"trendlens-{label}-{uuid.uuid4().hex}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlens-"))
+    return context.getCheckpointDir()

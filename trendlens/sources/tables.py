@@ -11,6 +11,7 @@ from trendlens.sources.scratch import new_folder
 
 # A backlog is worked off in batches of this size per core, so a stop loses little work.
 BATCH_BYTES_PER_CORE = 512 * 2**20
+REPLAY_FILES_PER_BATCH = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,7 +39,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table in place as a stream: the files it has, then those that are added to it."""
     path = table_path(data_dir, name)
-    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+    if Folder(spark, data_dir).has_file(f"{name}.parquet"):
         # A file stream takes a folder or a pattern, but not the plain path of one file.
         path = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
     return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)
@@ -52,7 +53,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < batches:
         data_dir = new_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / batches)
+        rows_per_file = math.ceil(table.count() / (batches * REPLAY_FILES_PER_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, name))
         table = read_table(spark, data_dir, name)
-    return stream_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches))
+    return stream_table(spark, data_dir, name, round(len(table.inputFiles()) / batches))

@@ -54,19 +54,18 @@ class WriteLog:
         """Where the data of a write lies."""
         return self._folder.path_of(write.subfolder)
 
-    def finished(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        return self._finished(_ANY_WRITE)
-
     def current(self) -> list[Write]:
         """The writes that make up the present state: the newest replacement and all after it."""
-        writes = self.finished()
-        first = max((write.number for write in writes if write.replaces), default=0)
-        return [write for write in writes if write.number >= first]
+        writes = []
+        for write in self._finished_newest_first(_ANY_WRITE):
+            writes.append(write)
+            if write.replaces:
+                break
+        return writes[::-1]
 
     def find(self, name: str) -> Write | None:
         """The finished write of that name, if any, even if it has been replaced since."""
-        candidates = self._finished(f"{_ANY_WRITE}-{_checked(name)}")
+        candidates = self._finished_newest_first(f"{_ANY_WRITE}-{_checked(name)}")
         return next((write for write in candidates if write.name == name), None)
 
     @contextmanager
@@ -88,8 +87,10 @@ class WriteLog:
         while len(replacements) > 1 and self._own[0].number < replacements[-2]:
             self._folder.remove(self._own.pop(0).subfolder)
 
-    def _finished(self, pattern: str) -> list[Write]:
-        return [Write.in_subfolder(entry) for entry in self._folder.names_holding(pattern, _MARKER)]
+    def _finished_newest_first(self, pattern: str) -> Iterator[Write]:
+        for subfolder in reversed(self._folder.names(pattern)):
+            if self._folder.has_file(f"{subfolder}/{_MARKER}"):
+                yield Write.in_subfolder(subfolder)
 
 
 def _checked(name: str) -> str:

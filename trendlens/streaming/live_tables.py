@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendlens.algorithms.skew import drop_nearby_copies
-from trendlens.functions.times import hour_number, hour_start
+from trendlens.functions.times import hour_label, hour_number, hour_number_of, hour_start
 from trendlens.operators import summaries
 from trendlens.operators.bursts import extend_bursts, notable_bursts
 from trendlens.operators.keywords import keyword_counts, top_keywords
@@ -95,8 +95,9 @@ class Timeline(LiveTable):
     mode = "complete"
 
     def read(self) -> DataFrame:
-        """The hours that have a post, oldest first."""
-        return super().read().orderBy("hour")
+        """The hours of the reader's look-back that have a post, oldest first."""
+        first = hour_number_of(self._settings.as_of) - summaries.TIMELINE_HOURS
+        return super().read().where(F.col("hour") >= hour_label(F.lit(first))).orderBy("hour")
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
         recent = recent_posts(stream, self._settings.as_of, summaries.TIMELINE_HOURS)

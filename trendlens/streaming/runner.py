@@ -1,8 +1,11 @@
 """Starting a stream whose batches are written exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
 # Used unless the session sets its own values.
@@ -12,6 +15,10 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A result that is small enough to be written whole after every batch needs few state stores.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STARTING = threading.Lock()
 
 
 def for_each_batch(
@@ -34,13 +41,24 @@ def for_each_batch(
         .trigger(**trigger)
         .foreachBatch(write)
     )
-    # A query copies the session's settings when it starts, so they are needed only until then.
     conf = rows.sparkSession.conf
-    missing = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-    for key in missing:
-        conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    settings = {key: conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _temporarily(conf, settings | (_SMALL_STATE if mode == "complete" else {})):
         return writer.start()
-    finally:
-        for key in missing:
-            conf.unset(key)
+
+
+@contextmanager
+def _temporarily(conf: RuntimeConfig, settings: dict[str, str]) -> Iterator[None]:
+    with _STARTING:
+        previous = {key: conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
