@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from trendlens.algorithms import pairs, skew
-from trendlens.operators import keyword_history, translation
+from tests.support import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -61,11 +60,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Lower the size limits, so that small tables take the paths made for large, skewed ones."""
-    monkeypatch.setattr(skew, "ROWS_PER_PART", 4)
-    monkeypatch.setattr(skew, "MAX_PARTS", 16)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(pairs, "TILE_SIZE", 3)
-    monkeypatch.setattr(translation, "INLINE_GLOSSARY_BYTES", 0)
-    monkeypatch.setattr(keyword_history, "RUNS_PER_STRETCH", 2)
+def as_if_large() -> Iterator[None]:
+    """Run a test with `lowered_limits`."""
+    with lowered_limits():
+        yield

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendlens.algorithms import pairs, skew
+from trendlens.operators import keyword_history, translation
 from trendlens.schemas import POSTS, TABLES
 from trendlens.sources.folders import Folder
 
@@ -68,6 +70,18 @@ def add_file(data_dir: Path, name: str, rows: list[dict]) -> None:
     (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+@contextmanager
+def lowered_limits() -> Iterator[None]:
+    """Lower the size limits, so that small tables take the paths made for large, skewed ones."""
+    with (
+        mock.patch.multiple(skew, ROWS_PER_PART=4, MAX_PARTS=16, BROADCAST_BYTES=0),
+        mock.patch.multiple(pairs, TILE_SIZE=3),
+        mock.patch.multiple(translation, INLINE_GLOSSARY_BYTES=0),
+        mock.patch.multiple(keyword_history, RUNS_PER_STRETCH=4),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

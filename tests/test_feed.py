@@ -8,6 +8,8 @@ import pytest
 from tests.support import assert_same_rows, at, frame, rows_of
 from trendlens.operators import feed
 from trendlens.schemas import POST_FEED
+from trendlens.sources.inbox import deliver, read_inbox
+from trendlens.sources.tables import read_table
 
 
 def lines(spark, payloads):
@@ -132,3 +134,18 @@ def test_schema_drift_tells_text_from_the_value_it_spells(spark):
             ("$", "unreadable", 1),
         ],
     )
+
+
+def test_a_feed_inbox_gives_back_exactly_what_was_delivered(spark, tmp_path, odd_dir):
+    delivered = read_table(spark, odd_dir, "post_feed")
+    deliver(delivered, str(tmp_path))
+    assert_same_rows(rows_of(read_inbox(spark, str(tmp_path), "feed")), rows_of(delivered))
+
+
+def test_plain_json_lines_can_be_read_without_a_store(spark, tmp_path):
+    (tmp_path / "batch.json").write_text('{"title": "Solar"}\r\n{"title":')
+    (tmp_path / "_unfinished.json").write_text('{"title": "Not yet"}')
+    posts = feed.parse_posts(read_inbox(spark, str(tmp_path)))
+    assert rows_of(posts.select("title")) == [("Solar",)]
+    with pytest.raises(ValueError, match="layout"):
+        read_inbox(spark, str(tmp_path), "xml")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,6 +131,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def test_other_settings_stay_out_of_the_callers_session(spark):
+    SparkSession.builder.config("spark.executor.memory", "1g").getOrCreate()
     before = spark.conf.getAll
     tuned = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
     assert tuned.count() == 3 and tuned.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"

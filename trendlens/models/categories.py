@@ -13,7 +13,7 @@ from trendlens.algorithms.skew import lookup_join, salted_join
 from trendlens.functions.ids import text_key
 from trendlens.functions.times import as_utc
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, plain_text
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.sources.scratch import Scratch
 
 # A word's counts are smoothed as if it had been seen as often again, plus this often, spread over
@@ -27,7 +27,7 @@ def predict_categories(
     """Learn from the categorised posts before a time, and predict every other titled post."""
     scratch = Scratch(posts.sparkSession, "categories")
     is_example = F.col("category").isNotNull() & (F.col("timestamp") < as_utc(train_before))
-    titled = having(posts, "title").withColumn("text", F.lower(F.upper("title")))
+    titled = not_null(posts, "title").withColumn("text", F.lower(F.upper("title")))
     examples = titled.where(is_example).groupBy("text", "category").count()
     others = titled.where(~is_example.eqNullSafe(True)).select("post_id", "category", "text")
 

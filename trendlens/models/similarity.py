@@ -14,7 +14,8 @@ from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, plain_text
 from trendlens.sources.scratch import Scratch
 
-# Words that met only once say little about each other.
+# Words that met only once say little about each other. The keywords asked about keep all their
+# contexts nonetheless, so that rare ones get suggestions too.
 MIN_MEETINGS = 2
 # Raising the counts of contexts to this power keeps rare ones from looking too informative.
 CONTEXT_SMOOTHING = 0.75
@@ -28,16 +29,16 @@ def related_words(
     Only words with a context in common are compared, and each only with the given keywords.
     """
     scratch = Scratch(posts.sparkSession, "similarity")
-    vectors = scratch.save(_context_weights(scratch.save(_meetings(posts, rule)), scratch))
+    wanted = scratch.save(keywords.select("keyword", plain_text("keyword").alias("word")))
+    vectors = scratch.save(_context_weights(scratch.save(_meetings(posts, rule)), wanted, scratch))
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    wanted = keywords.select("keyword", plain_text("keyword").alias("word")).join(lengths, "word")
-    wanted = scratch.save(
-        lookup_join(vectors, scratch.save(wanted), ["word"]).selectExpr(
+    own_vectors = scratch.save(
+        lookup_join(vectors, wanted.join(lengths, "word"), ["word"]).selectExpr(
             "keyword", "word as own_word", "context", "weight / length as own_weight"
         )
     )
     products = (
-        lookup_join(vectors, wanted, ["context"])
+        lookup_join(vectors, own_vectors, ["context"])
         .where(F.col("word") != F.col("own_word"))
         .groupBy("keyword", "word")
         .agg(
@@ -59,17 +60,21 @@ def _meetings(posts: DataFrame, rule: KeywordRule) -> DataFrame:
     return both_ways(pairs).toDF("word", "context", "count")
 
 
-def _context_weights(meetings: DataFrame, scratch: Scratch) -> DataFrame:
-    totals = scratch.save(meetings.groupBy("word").agg(F.sum("count").alias("total")))
+def _context_weights(meetings: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each word, the contexts that it has more often than by chance, and by how much."""
+    marks = wanted.select("word", F.lit(True).alias("is_wanted")).distinct()
+    totals = meetings.groupBy("word").agg(F.sum("count").alias("total"))
+    totals = scratch.save(totals.join(marks, "word", "left"))
     smoothed = F.col("total") ** CONTEXT_SMOOTHING
     chances = totals.select(
         F.col("word").alias("context"),
         (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
     )
-    repeated = meetings.where(F.col("count") >= MIN_MEETINGS)
+    is_telling = (F.col("count") >= MIN_MEETINGS) | F.col("is_wanted")
+    telling = lookup_join(meetings, totals, ["word"]).where(is_telling)
     information = F.log(F.col("count") / F.col("total") / F.col("chance"))
     return (
-        lookup_join(lookup_join(repeated, totals, ["word"]), chances, ["context"])
+        lookup_join(telling, chances, ["context"])
         .select("word", "context", information.alias("weight"))
         .where(F.col("weight") > 0)
     )

@@ -11,7 +11,7 @@ from trendlens.algorithms.skew import salted_join
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.times import HOUR, as_utc, micros
 from trendlens.models.features import is_missing, log_above_zero
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import engagement_totals, with_score
 from trendlens.settings import MIN_MENTIONS, WINDOW_HOURS
 from trendlens.sources.scratch import Scratch
@@ -52,7 +52,7 @@ def predict_virality(
 def _openings_and_outcomes(
     posts: DataFrame, hours: int, min_mentions: int, scoring: Scoring
 ) -> DataFrame:
-    posts = having(posts, "title", "timestamp")
+    posts = not_null(posts, "title", "timestamp")
     starts = posts.groupBy("title").agg(F.min("timestamp").alias("first_seen"))
     age = F.unix_micros("timestamp") - F.unix_micros("first_seen")
     titles = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.times import DAY, EPOCH, HOUR, hour_number, hour_number_of, hour_start
-from trendlens.operators.posts import having, posts_between
+from trendlens.operators.posts import not_null, posts_between
 
 # The part of a forecast that follows the category's own trend and rhythm. The rest follows those
 # of all categories together, in which the bursts of single topics weigh less.
@@ -26,7 +26,7 @@ def forecast_volume(posts: DataFrame, day_start: datetime, training_days: int =
     is_training = offset < 0
     day_weight = _trend_weight(F.floor(offset / 24), training_days)
     counts = (
-        posts_between(having(posts, "category"), start - training_days * DAY, start + DAY)
+        posts_between(not_null(posts, "category"), start - training_days * DAY, start + DAY)
         .groupBy("category", F.pmod(offset, F.lit(24)).cast("int").alias("hour"))
         .agg(
             F.count_if(~is_training).alias("actual"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.algorithms.sequences import merge_spans
 from trendlens.functions.times import micros, time_slot
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import significant, with_velocity
 from trendlens.settings import MIN_MENTIONS
 
@@ -22,7 +22,7 @@ def extend_bursts(
     Posts in one slot of `max_pause` always share a burst, so they are merged before the shuffle.
     Even the hottest title then has only one row per slot.
     """
-    posts = having(posts, "timestamp", "title")
+    posts = not_null(posts, "timestamp", "title")
     at = F.unix_micros("timestamp")
     new_spans = (
         posts.groupBy("title", time_slot("timestamp", max_pause).alias("slot"))

@@ -79,7 +79,10 @@ class KeywordGraph:
     def communities(self) -> DataFrame:
         """Each linked keyword with its community, which is named after its strongest word."""
         edges = self._edges()
-        labels = communities(edges, self._scratch)
+        # The root keeps the links of one much repeated title from outweighing all others. Whole
+        # weights add up exactly, in any order.
+        damped = edges.withColumn("weight", F.ceil(10 * F.sqrt("weight")))
+        labels = communities(damped, self._scratch)
         words = self._scratch.save(self._linked_words(edges).join(labels, "node").drop("node"))
         groups = words.groupBy("label").agg(
             F.min_by("word", F.struct(-F.col("strength"), "word")).alias("community"),

@@ -9,6 +9,7 @@ from trendlens.algorithms.sequences import merge_spans
 from trendlens.functions.ids import stable_id
 from trendlens.functions.times import as_utc, floor_div, hour_number
 
+# A keyword's stays are first found within stretches of this many runs, each in a task of its own.
 RUNS_PER_STRETCH = 10_000
 
 
@@ -59,7 +60,11 @@ def streaks(history: DataFrame) -> DataFrame:
         F.col("run_number").alias("end"),
         F.lit(1).alias("size"),
     )
-    stays = merge_spans(merge_spans(stays, ["keyword", "stretch"], gap=1), ["keyword"], gap=1)
+    stays = merge_spans(stays, ["keyword", "stretch"], gap=1)
+    # Only stays at the edge of a stretch can go on in the next, so only they are brought together.
+    at_edge = F.least(F.col("start") % RUNS_PER_STRETCH, (F.col("end") + 1) % RUNS_PER_STRETCH) == 0
+    stays = stays.withColumn("stretch", F.when(~at_edge, F.col("stretch")))
+    stays = merge_spans(stays, ["keyword", "stretch"], gap=1)
     longest = stays.groupBy("keyword").agg(F.max("size").alias("longest_streak"))
     return (
         _entries(history)

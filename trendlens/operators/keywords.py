@@ -10,7 +10,7 @@ from trendlens.algorithms.ranking import top_k, top_k_per_group
 from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.times import hours_before, utc_date
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, split_words
-from trendlens.operators.posts import having, recent_posts
+from trendlens.operators.posts import not_null, recent_posts
 from trendlens.settings import KEYWORDS_PER_RUN, WINDOW_HOURS
 
 
@@ -100,7 +100,7 @@ def daily_phrases(posts: DataFrame, k: int = 50, rule: KeywordRule = DEFAULT_RUL
     )
     previous = F.get("phrases", F.col("offset") - 1)
     counts = (
-        having(posts, "timestamp")
+        not_null(posts, "timestamp")
         .groupBy(utc_date("timestamp").alias("day"), "title")
         .agg(F.count("*").alias("mentions"))
         .withColumn("keywords", keywords)
@@ -120,7 +120,7 @@ def distinctive_keywords(
     posts: DataFrame, k: int = 20, rule: KeywordRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each category's `k` most telling keywords: frequency times its share of the word."""
-    counts = keyword_counts(having(posts, "category"), rule, ["category"])
+    counts = keyword_counts(not_null(posts, "category"), rule, ["category"])
     frequency = F.col("frequency").cast("double")
     weighted = (
         counts.drop("total_engagement")

@@ -9,7 +9,7 @@ from trendlens.functions.times import as_utc, hours_before, utc_date
 from trendlens.settings import WINDOW_HOURS
 
 
-def having(posts: DataFrame, *columns: str) -> DataFrame:
+def not_null(posts: DataFrame, *columns: str) -> DataFrame:
     """The posts in which none of these columns is null. Unlike `dropna`, this reaches the scan."""
     for name in columns:
         posts = posts.where(F.col(name).isNotNull())

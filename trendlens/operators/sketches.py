@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.times import hour_number, hour_start, whole_seconds_between
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
 from trendlens.operators.keywords import keyword_tokens
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import significant
 from trendlens.settings import MIN_MENTIONS
 
@@ -22,7 +22,7 @@ MERGE_GROUPS = 256
 def topic_reach(posts: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """About how many different authors and different posts stand behind each topic."""
     topics = (
-        having(posts, "title")
+        not_null(posts, "title")
         .groupBy("title")
         .agg(
             F.count("*").alias("mentions"),
@@ -40,7 +40,7 @@ def rolling_topics(posts: DataFrame, hours: int = 24) -> DataFrame:
     """
     hour = F.col("hour")
     return (
-        having(posts, "timestamp")
+        not_null(posts, "timestamp")
         .groupBy(hour_number("timestamp").alias("hour"))
         .agg(
             F.count("*").alias("posts"),

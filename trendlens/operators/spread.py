@@ -12,7 +12,7 @@ from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.times import whole_seconds_between
 from trendlens.graphs.pagerank import pagerank
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import significant
 from trendlens.settings import MIN_MENTIONS
 from trendlens.sources.scratch import Scratch
@@ -27,7 +27,7 @@ def cross_source_spread(posts: DataFrame, min_mentions: int = MIN_MENTIONS) -> D
     )
     delay = whole_seconds_between(F.first("first_seen").over(in_order), "first_seen")
     return (
-        having(posts, "title", "source", "timestamp")
+        not_null(posts, "title", "source", "timestamp")
         .groupBy("title", "source")
         .agg(F.count("*").alias("mentions"), F.min("timestamp").alias("first_seen"))
         .withColumns(
@@ -50,7 +50,7 @@ def author_concentration(posts: DataFrame, min_mentions: int = MIN_MENTIONS) ->
     """
     count = F.col("count")
     topics = (
-        having(posts, "title", "author")
+        not_null(posts, "title", "author")
         .groupBy("title", "author")
         .count()
         .groupBy("title")
@@ -68,7 +68,7 @@ def author_concentration(posts: DataFrame, min_mentions: int = MIN_MENTIONS) ->
 def subreddit_overlap(posts: DataFrame) -> DataFrame:
     """For subreddits with topics in common, how many, and what share of their joint topics."""
     baskets = Scratch(posts.sparkSession, "overlap").save(
-        having(posts, "title", "subreddit")
+        not_null(posts, "title", "subreddit")
         .groupBy("title")
         .agg(F.sort_array(F.collect_set("subreddit")).alias("items"))
         .groupBy("items")
@@ -96,7 +96,7 @@ def subreddit_influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     scratch = Scratch(posts.sparkSession, "influence")
     in_order = Window.partitionBy("title").orderBy("first_seen", "subreddit")
     uptake = scratch.save(
-        having(posts, "title", "subreddit", "timestamp")
+        not_null(posts, "title", "subreddit", "timestamp")
         .groupBy("title", "subreddit")
         .agg(F.min("timestamp").alias("first_seen"))
         .withColumn("origin", F.first("subreddit").over(in_order))

@@ -8,7 +8,7 @@ from trendlens.algorithms.skew import salted_join
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
 from trendlens.graphs.grouping import connected_components
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import engagement_totals, merged_totals, significant, with_score
 from trendlens.settings import MIN_MENTIONS
 from trendlens.sources.scratch import Scratch
@@ -28,7 +28,7 @@ def story_clusters(
     Two titles are linked if they share at least `min_shared` keywords and each has at most one
     that the other lacks. A story is everything that chains of links join.
     """
-    counts = having(posts, "title").groupBy("title").agg(F.count("*").alias("mentions"))
+    counts = not_null(posts, "title").groupBy("title").agg(F.count("*").alias("mentions"))
     titles = _with_story_label(counts, min_shared, rule)
     stories = titles.groupBy("label").agg(
         F.min("title").alias("story"),
@@ -50,7 +50,7 @@ def story_trends(
     `title` is the story's commonest wording. Where its `title_mentions` are below the minimum,
     detection by exact title misses the story altogether.
     """
-    totals = having(posts, "title").groupBy("title").agg(*engagement_totals())
+    totals = not_null(posts, "title").groupBy("title").agg(*engagement_totals())
     stories = (
         _with_story_label(totals, min_shared, rule)
         .groupBy("label")

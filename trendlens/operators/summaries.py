@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.times import hour_label, hour_number, hour_start, utc_date
-from trendlens.operators.posts import having, recent_posts
+from trendlens.operators.posts import not_null, recent_posts
 
 TIMELINE_HOURS = 24
 
@@ -95,7 +95,7 @@ def volume_spikes(posts: DataFrame, baseline_hours: int = 24, min_count: int = 5
     squares = F.zeroifnull(F.sum(count * count).over(before))
     spike = F.try_divide(F.col("count") - F.col("baseline_mean"), "baseline_stddev")
     return (
-        having(posts, "timestamp")
+        not_null(posts, "timestamp")
         .groupBy("category", hour_number("timestamp").alias("hour"))
         .count()
         .select(

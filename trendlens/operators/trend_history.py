@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.algorithms.sequences import running_total
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.times import HOUR, hour_number, hour_start, micros
-from trendlens.operators.posts import having
+from trendlens.operators.posts import not_null
 from trendlens.operators.trends import TOTALS, engagement_totals, significant, with_score
 from trendlens.settings import MIN_MENTIONS, WINDOW_HOURS
 
@@ -68,7 +68,7 @@ def first_detection(
     """
     leaves_at = F.timestamp_micros(F.unix_micros("timestamp") + micros(hours * HOUR) + 1)
     steps = F.stack(F.lit(2), "timestamp", F.lit(1), leaves_at, F.lit(-1))
-    changes = having(posts, "timestamp", "title").select("title", steps.alias("at", "change"))
+    changes = not_null(posts, "timestamp", "title").select("title", steps.alias("at", "change"))
     level = F.col("total")
     return (
         running_total(changes, key="title", at="at", amount="change")
@@ -92,7 +92,7 @@ def _hourly_runs(posts: DataFrame, hours: int, min_mentions: int, scoring: Scori
     hour, run = F.col("hour"), F.col("run")
     seen = [F.try_sum(F.when(run <= hour + hours, F.col(name))).alias(name) for name in TOTALS]
     runs = (
-        having(posts, "timestamp", "title")
+        not_null(posts, "timestamp", "title")
         .groupBy("title", hour_number("timestamp").alias("hour"))
         .agg(*engagement_totals())
         .withColumn("all_mentions", F.sum("mentions").over(Window.partitionBy("title")))

@@ -13,7 +13,7 @@ from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.scoring import DEFAULT_SCORING, STATUSES, Scoring, span_hours, velocity
 from trendlens.functions.times import hours_before, utc_date
 from trendlens.functions.words import plain_text
-from trendlens.operators.posts import having, latest_sightings, recent_posts
+from trendlens.operators.posts import latest_sightings, not_null, recent_posts
 from trendlens.settings import MIN_MENTIONS
 
 TOTALS = ("mentions", "total_score", "total_comments")
@@ -104,7 +104,7 @@ def category_leaderboards(
 ) -> DataFrame:
     """The `k` best trends of each category on each UTC day."""
     topics = (
-        having(posts, "timestamp", "title")
+        not_null(posts, "timestamp", "title")
         .groupBy(utc_date("timestamp").alias("day"), "category", "title")
         .agg(*engagement_totals())
     )

@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.functions.times import latest_moment
 from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import DetectionReport, detect
 from trendlens.plans.ingest import IngestReport, ingest, start_ingest
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
+from trendlens.streaming.runner import latest_moment
 
 
 class CycleReport(NamedTuple):

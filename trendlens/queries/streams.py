@@ -135,16 +135,16 @@ def stream_topic_bursts(
 
 
 STREAM_TOPIC_BURSTS_SQL = f"""
-WITH pauses AS (
-    SELECT title, timestamp,
+WITH instants AS (
+    SELECT title, timestamp, count(*) AS posts,
            timestamp - lag(timestamp) OVER (PARTITION BY title ORDER BY timestamp) AS pause
-    FROM posts WHERE title IS NOT NULL AND timestamp IS NOT NULL),
+    FROM posts WHERE title IS NOT NULL AND timestamp IS NOT NULL GROUP BY title, timestamp),
 bursts AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+    SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
               OVER (PARTITION BY title ORDER BY timestamp) AS burst
-    FROM pauses)
-SELECT title, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS mentions,
-       {VELOCITY} AS velocity
+    FROM instants)
+SELECT title, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       sum(posts)::BIGINT AS mentions, {VELOCITY} AS velocity
 FROM bursts GROUP BY title, burst HAVING mentions >= 5
 """
 

@@ -43,7 +43,9 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     copy = original.newSession()
     inherited = copy.conf.getAll
     for key, value in {**original.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        # A session may list settings of the application, such as its memory, that it cannot set.
+        can_be_set = not key.startswith("spark.") or copy.conf.isModifiable(key)
+        if can_be_set and inherited.get(key) != value:
             copy.conf.set(key, value)
     # A union belongs to the session of its first part, and an empty part is optimized away.
     return copy.read.schema(rows.schema).parquet().limit(0).union(rows)

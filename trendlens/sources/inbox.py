@@ -1,7 +1,17 @@
-"""The inbox: a folder into which collectors drop batches of posts as JSON files."""
+"""The inbox: a folder into which collectors drop batches of posts as JSON files.
 
-from pyspark.sql import DataFrame, SparkSession
+In the layout `posts`, each line is one post and each file is one batch, numbered by a hash of its
+path. In the layout `feed`, each line is a feed record with the post in its `payload`; a damaged
+record stops the job, since it cannot be assigned to a batch. Either is read as delivered lines,
+with the columns of the post feed.
+
+Files must appear whole and never change. Names that begin with `_` or `.` are ignored, so a
+collector can write under such a name and then rename.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trendlens.schemas import POST_FEED
 from trendlens.sources.tables import file_stream
@@ -9,16 +19,24 @@ from trendlens.sources.tables import file_stream
 LAYOUTS = ("posts", "feed")
 
 
-def stream_inbox(
-    spark: SparkSession, path: str, layout: str = "posts", files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an inbox as a stream of delivered lines, with the columns of the post feed.
+def read_inbox(spark: SparkSession, path: str, layout: str = "posts") -> DataFrame:
+    """All lines of an inbox, to analyse them without storing them."""
+    return _lines(spark.read, path, layout)
+
+
+def stream_inbox(spark: SparkSession, path: str, layout: str = "posts") -> DataFrame:
+    """The lines of an inbox as a stream."""
+    return _lines(file_stream(spark), path, layout)
+
 
-    In the layout `posts`, each line is one post and each file is one batch, numbered by a hash of
-    its path. In the layout `feed`, each line is a feed record with the post in its `payload`; a
-    damaged record stops the job, since it cannot be assigned to a batch.
-    """
-    reader = file_stream(spark, files_per_batch)
+def deliver(lines: DataFrame, path: str) -> None:
+    """Drop feed rows, such as a backlog or repaired quarantine lines, into a `feed` inbox."""
+    lines.select(POST_FEED.names).write.json(
+        path, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    )
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
     if layout == "feed":
         return reader.schema(POST_FEED).json(path, mode="FAILFAST")
     if layout == "posts":
@@ -29,10 +47,3 @@ def stream_inbox(
             F.col("value").alias("payload"),
         )
     raise ValueError(f"an inbox layout is one of {LAYOUTS}, not {layout!r}")
-
-
-def deliver(lines: DataFrame, path: str) -> None:
-    """Drop feed rows, such as a backlog or repaired quarantine lines, into a `feed` inbox."""
-    lines.select(POST_FEED.names).write.json(
-        path, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )

@@ -21,6 +21,7 @@ class Table:
     """
 
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, initial: str | None = None
@@ -63,7 +64,10 @@ class Table:
     def _write(self, rows: DataFrame, name: str, replaces: bool) -> None:
         if self.log.find(name) is None:
             with self.log.begin(name, replaces) as path:
-                self._conform(rows).write.partitionBy(*self.partition_by).parquet(path)
+                rows = self._conform(rows)
+                if self.sort_by:
+                    rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+                rows.write.partitionBy(*self.partition_by).parquet(path)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         schema = StructType([*self._schema, StructField(WRITE_COLUMN, StringType())])
@@ -74,9 +78,10 @@ class Table:
 
 
 class PostTable(Table):
-    """Posts, partitioned by the UTC date of their timestamp so that a look-back reads little."""
+    """Posts, partitioned by UTC date and sorted by time, so that a look-back reads little."""
 
     partition_by = ("post_date",)
+    sort_by = ("timestamp",)
 
     def __init__(self, spark: SparkSession, path: str, initial: str | None = None) -> None:
         super().__init__(spark, path, schemas.STORED_POSTS, initial)

@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.functions.times import latest_moment
 from trendlens.plans.detection import detect
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
-from trendlens.streaming.runner import for_each_batch
+from trendlens.streaming.runner import for_each_batch, latest_moment
 
 
 def start_analysis(

@@ -17,7 +17,7 @@ from trendlens.functions.times import hour_label, hour_number, hour_number_of, h
 from trendlens.operators import summaries
 from trendlens.operators.bursts import extend_bursts, notable_bursts
 from trendlens.operators.keywords import keyword_counts, top_keywords
-from trendlens.operators.posts import having, recent_posts, with_post_key
+from trendlens.operators.posts import not_null, recent_posts, with_post_key
 from trendlens.operators.trend_store import latest_updates, tag_active_posts
 from trendlens.operators.trends import engagement_totals, significant, with_score
 from trendlens.schemas import KEYED_POSTS, TREND_UPDATES
@@ -126,7 +126,7 @@ class SlidingTrends(LiveTable):
     def _from_stream(self, stream: DataFrame) -> DataFrame:
         settings = self._settings
         window = F.window("timestamp", f"{settings.window_hours} hours", "1 hour")
-        topics = having(stream, "title").groupBy(window, "title").agg(*engagement_totals())
+        topics = not_null(stream, "title").groupBy(window, "title").agg(*engagement_totals())
         trends = with_score(significant(topics, settings.min_mentions), settings.scoring)
         return trends.withColumn("window_end", F.col("window.end"))
 
@@ -143,7 +143,7 @@ class HourlyKeywords(LiveTable):
         return top_keywords(super().read(), self._settings.keywords_per_run, ["hour_start"])
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
-        dated = having(stream, "timestamp")
+        dated = not_null(stream, "timestamp")
         dated = dated.withColumn("hour_start", hour_start(hour_number("timestamp")))
         return keyword_counts(dated, self._settings.keywords, within=["hour_start"])
 

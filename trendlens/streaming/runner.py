@@ -3,11 +3,15 @@
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlens.functions.times import moment_at
+
 # Used unless the session sets its own values.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,6 +52,12 @@ def for_each_batch(
         return writer.start()
 
 
+def latest_moment(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest value of a timestamp column, if any: a "now" that a replay does not change."""
+    latest = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if latest is None else moment_at(latest)
+
+
 @contextmanager
 def _temporarily(conf: RuntimeConfig, settings: dict[str, str]) -> Iterator[None]:
     with _STARTING:
