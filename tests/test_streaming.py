@@ -18,7 +18,7 @@ from tests.support import (
 )
 from trendlens.plans.cycle import start_cycle
 from trendlens.plans.dashboard import Dashboard
-from trendlens.plans.ingest import receipts_by_batch, start_ingest
+from trendlens.plans.ingest import start_ingest
 from trendlens.queries import streams
 from trendlens.schemas import POSTS
 from trendlens.settings import Settings
@@ -57,6 +57,11 @@ def assert_holds(result, sql, data_dir):
     assert_same_rows(rows_of(result.select(expected.column_names)), rows_of(expected))
 
 
+def receipts_by_batch(store):
+    receipts = store.receipts.read()
+    return receipts.groupBy("batch_id").sum(*receipts.columns[1:]).toDF(*receipts.columns)
+
+
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [

@@ -28,13 +28,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     On each level, every node joins whichever of itself and its neighbours comes first in a new
     pseudo-random order. Even a long chain takes a logarithmic number of levels, and finished
-    components cost nothing further.
+    components cost nothing further. The first level uses the nodes' own order, which at once
+    finishes any group that is linked to its least member.
     """
     groupings: list[DataFrame] = []
     graph = for_iteration(edges)
     while not groupings or not graph.isEmpty():
         candidates = graph.select("source", F.explode(F.array("source", "target")).alias("label"))
-        first = F.min_by("label", F.xxhash64(F.lit(len(groupings)), "label"))
+        order = F.xxhash64(F.lit(len(groupings)), "label") if groupings else F.col("label")
+        first = F.min_by("label", order)
         labels = candidates.groupBy(F.col("source").alias("node")).agg(first.alias("label"))
         groupings.append(scratch.save(labels))
         smaller = _contract(graph, groupings[-1]).where(F.col("source") != F.col("target"))

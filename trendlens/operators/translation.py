@@ -13,7 +13,7 @@ from trendlens.functions.display import (
     status_label,
 )
 from trendlens.functions.ids import text_key
-from trendlens.functions.words import ascii_words, ascii_words_and_gaps, is_ascii_word
+from trendlens.functions.words import ascii_words, ascii_words_and_gaps, is_ascii_word, split_words
 
 # A glossary up to this size travels inside the query; a larger one is joined.
 INLINE_GLOSSARY_BYTES = 512 * 2**10
@@ -44,11 +44,16 @@ def _translate_inline(text: Column, glossary: DataFrame) -> Column:
     filled = dict(glossary.groupBy(bucket_of(F.col("term"))).agg(entries).collect())
     as_json = ",".join(filled.get(bucket, "{}") for bucket in range(_INLINE_BUCKETS))
     buckets = F.from_json(F.lit(f"[{as_json}]"), "array<map<string, string>>")
-    pieces = F.transform(
-        ascii_words_and_gaps(text),
-        lambda piece: F.coalesce(F.get(buckets, bucket_of(piece))[piece], piece),
-    )
-    return F.array_join(pieces, "")
+
+    def replace_word(word: Column) -> Column:
+        return F.coalesce(F.get(buckets, bucket_of(word))[word], word)
+
+    def replace_within(piece: Column) -> Column:
+        # Most pieces are one plain word, and are spared the costly pattern.
+        mixed = F.array_join(F.transform(ascii_words_and_gaps(piece), replace_word), "")
+        return F.when(piece.rlike(r"\W"), mixed).otherwise(replace_word(piece))
+
+    return F.array_join(F.transform(split_words(text), replace_within), " ")
 
 
 def _translate_by_join(rows: DataFrame, column: str, glossary: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class IngestReport(NamedTuple):
 def store_lines(lines: DataFrame, store: Store, name: str) -> None:
     """Append the readable lines as posts, quarantine the rest, and leave a receipt per batch.
 
-    Nothing is de-duplicated. Each of the three writes happens once per `name`.
+    Nothing is de-duplicated. Each of the three writes happens once per `name`. A collector's batch
+    that arrives in several parts gets a receipt for each.
     """
     post_id = stable_id(F.lit(name), F.col("batch_id"), F.monotonically_increasing_id())
     run_together(
@@ -75,11 +76,5 @@ def ingest(inbox: str, store: Store, layout: str = "posts") -> IngestReport:
     return report
 
 
-def receipts_by_batch(store: Store) -> DataFrame:
-    """One receipt per collector batch, also where its lines arrived in several parts."""
-    figures = [sum_or_zero(name).alias(name) for name in (*IngestReport._fields, "total_score")]
-    return store.receipts.read().groupBy("batch_id").agg(*figures)
-
-
 def _receipt_totals(store: Store) -> IngestReport:
     return IngestReport(*store.receipts.read().agg(*map(sum_or_zero, IngestReport._fields)).first())

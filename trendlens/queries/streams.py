@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.plans.ingest import receipts_by_batch, start_ingest
+from trendlens.operators.feed import batch_receipts
+from trendlens.plans.ingest import start_ingest
 from trendlens.queries.common import (
     FEED_LINES,
     IS_ACTIVE,
@@ -28,10 +29,10 @@ REPLAY_BATCHES = 3
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into an empty post store, and return the receipt of each batch."""
+    """Stream the feed into an empty post store, and count what each batch left where."""
     store = working_store(spark)
     start_ingest(stream_table(spark, data_dir, "post_feed"), store).awaitTermination()
-    return receipts_by_batch(store)
+    return batch_receipts(store.posts.read(), store.quarantine.read())
 
 
 STREAM_INGEST_SQL = f"""
