@@ -1,17 +1,70 @@
 """The corpus operators applied to the tables of a data folder, with production settings."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.backoff_scores import backoff_scores
+from trendlens.llm.chat import format_conversations, read_back
+from trendlens.llm.chat_audit import conversation_digests
 from trendlens.llm.decontamination import find_contamination
+from trendlens.llm.html_extraction import extract_main_text
+from trendlens.llm.jaccard_join import similar_groups
 from trendlens.llm.language_id import learn_languages, predict_language
 from trendlens.llm.licenses import STATEMENTS, scan_licenses
 from trendlens.llm.packing import pack_pieces, tokenize_pieces
+from trendlens.llm.parity_sketch import LinkRule
 from trendlens.llm.tables import read_corpus_table
 from trendlens.llm.tokenization import tokenizer_file
+from trendlens.llm.top_k import quantize, top_k_search
+from trendlens.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_rules
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
+URL_RULES = (
+    ListedRule(BLOCK, "net", "/"),
+    ListedRule(ALLOW, "example.net", "/en/"),
+    ListedRule(BLOCK, "example.com", "/de/"),
+    ListedRule(ALLOW, "org", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def formatting_audit(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest what can be read back from the token ids and masks."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    return conversation_digests(read_back(format_conversations(turns, vocabulary), vocabulary))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked.
+
+    Rules are mined from the URLs whose verdict is known: from a listed rule, or else from the row
+    of `labels` with the page's id, where toxic or low-quality content means blocked.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    labels = labels.groupBy(F.col("doc_id").alias("page_id")).agg(is_bad.alias("is_bad"))
+    blocked = F.coalesce(listed_rule("url", URL_RULES)["verdict"] == BLOCK, "is_bad")
+    labelled = pages.join(labels, "page_id", "left").select("url", blocked.alias("blocked"))
+    return judge_urls(pages, URL_RULES, mine_rules(labelled))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 90% of their three-word shingles."""
+    rule = LinkRule(shingle_words=3, min_similarity=Fraction(9, 10))
+    return similar_groups(read_corpus_table(spark, data_dir, "documents"), rule)
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document."""
+    return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +95,32 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five with the highest inner product in steps of 1/256."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_k_search(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.number, q.vec_id AS query_id, c.vec_id,
+           list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.number <> c.number
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY number ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license labels of every document.
 
