@@ -3,6 +3,8 @@
 import html
 import re
 import zlib
+from collections.abc import Collection
+from itertools import groupby
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -18,37 +20,55 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A name with a letter after a digit was generated, and holds words only by accident.
+_GENERATED = re.compile(r"(?<![^_-])[^_-]*\d[A-Za-z][^_-]*")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*")
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |leave a )?(?:comments?|replies|reply|kommentare|commentaires|comentarios)"
+    r"(?: \(\d+\)|:)?",
+    re.IGNORECASE,
+)
 
 # Element names of the HTML standard, by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset("audio button canvas datalist object select svg template video".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
-_CONTAINERS = _FURNITURE | frozenset("article body center div header main section".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_CONTAINERS = _FURNITURE | frozenset("article center div form header main section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
     _HEADINGS,
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr".split(),
+    "address blockquote body caption dd details dl dt fieldset figcaption figure hgroup hr".split(),
     "legend li ol p pre summary table tbody td tfoot th thead tr ul".split(),
 )
-# Elements whose start ends an open one of the listed kinds, unless a new list or table lies between.
+# Elements whose start ends an open one of the listed kinds within the same list or table.
 _SIBLINGS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr"}
 _SIBLING_SCOPES = frozenset("dl menu ol table ul".split())
 # ARIA roles, and words in class names and ids, that mark what is not the article.
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
-    .split()
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
-# A class name with one of these words describes a state or a subject, as in "has-sidebar".
+# A header whose names have one of these words belongs to the article, not to the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# A name with one of these words describes a state or a subject, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# Within an article, this many links with no other words between them are a menu.
+_MENU_LINKS = 3
+# An end tag is looked for among this many open elements, so that broken pages take linear time.
+_MAX_SEARCH = 256
+_PAGE, _MAIN_AREA, _ARTICLE = range(3)
+
 
 class Block(NamedTuple):
     """A stretch of text between block-level tags.
@@ -63,22 +83,33 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. `scope` is 1 in a main area and 2 in an article."""
+    """An open element, with what it inherits."""
 
     tag: str = ""
     slot: int = 0
-    scope: int = 0
+    scope: int = _PAGE
+    in_article_tag: bool = False
+    in_form: bool = False
     is_furniture: bool = False
     is_invisible: bool = False
     is_link: bool = False
-    is_prose: bool = False
+    block_tag: str = ""
+
+
+class _Found(NamedTuple):
+    """A block, the element that holds it, and its number of links if it has no other words."""
+
+    text: str
+    holder: _Element
+    bare_links: int
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
     Broken markup is tolerated: missing end tags are implied, and stray ones are ignored. If the
-    page declares an article or a main area that has text, whatever lies outside is furniture.
+    page declares an article or a main area, whatever lies outside is furniture. So are lists of
+    links, what follows a "Comments" heading, and an article inside another, as HTML marks replies.
     """
     reader, position = _PageReader(), 0
     for markup in _MARKUP.finditer(page):
@@ -91,24 +122,29 @@ def page_blocks(page: str) -> list[Block]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
-    scope = max((scope for block, scope in reader.blocks if not block.is_furniture), default=0)
-    return [
-        block if own_scope == scope else block._replace(is_furniture=True)
-        for block, own_scope in reader.blocks
-    ]
 
+    scopes = [found.holder.scope for found in reader.found if not found.holder.is_furniture]
+    scope, blocks = max([reader.least_scope, *scopes]), []
+    for _, run in groupby(reader.found, key=lambda found: found.bare_links > 0):
+        run = list(run)
+        links = sum(found.bare_links for found in run)
+        for text, holder, _ in run:
+            is_menu = links >= (_MENU_LINKS if holder.scope == _ARTICLE else 1)
+            is_outside = holder.is_furniture or holder.in_form or holder.scope != scope
+            blocks.append(Block(text, holder.slot, is_menu or is_outside))
+    return blocks
 
-class _PageReader:
-    """Follows the open elements of a page and gathers its blocks, each with its scope."""
 
-    MAX_SEARCH = 256
+class _PageReader:
+    """Follows the open elements of a page and gathers its blocks."""
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[Block, int]] = []
+        self.found: list[_Found] = []
+        self.least_scope = _PAGE
         self._open = [_Element()]
         self._parts: list[str] = []
         self._holder = self._open[0]
-        self._has_plain_word = self._has_link = False
+        self._has_plain_word, self._links = False, 0
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -118,18 +154,19 @@ class _PageReader:
             text = _decode(text)
         self._parts.append(text)
         self._holder = element
-        self._has_link |= element.is_link
+        self._links += element.is_link
         if not (self._has_plain_word or element.is_link):
             self._has_plain_word = any(map(str.isalnum, text))
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             holder = self._holder
-            is_menu = self._has_link and not (self._has_plain_word or holder.is_prose)
-            is_furniture = holder.is_furniture or (is_menu and holder.scope < 2)
-            self.blocks.append((Block(text, holder.slot, is_furniture), holder.scope))
+            is_prose = self._has_plain_word or (holder.block_tag in ("p", "h1") and self._links < 2)
+            if holder.block_tag in _HEADINGS and holder.block_tag != "h1":
+                holder = self._enter_comments() if _COMMENTS_HEADING.fullmatch(text) else holder
+            self.found.append(_Found(text, holder, 0 if is_prose else self._links))
         self._parts.clear()
-        self._has_plain_word = self._has_link = False
+        self._has_plain_word, self._links = False, 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -143,14 +180,18 @@ class _PageReader:
         elif tag == "a":
             self._close_nearest(("a",), _BLOCKS)
         if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
-            self._open.append(_element(self._open[-1], tag, attributes))
+            self._open.append(element := _element(self._open[-1], tag, attributes))
+            if element.scope and not (element.is_furniture or element.is_invisible):
+                self.least_scope = _MAIN_AREA
 
     def close(self, tag: str) -> None:
-        if tag not in ("body", "html"):
+        if tag in _BLOCKS or tag in _INVISIBLE or "-" in tag:
             self._close_nearest(_HEADINGS if tag in _HEADINGS else (tag,), ())
+        else:
+            self._close_nearest((tag,), () if tag == "a" else _CONTAINERS)
 
-    def _close_nearest(self, tags: tuple | list | frozenset, barriers: tuple | frozenset) -> None:
-        for depth in range(len(self._open) - 1, max(len(self._open) - self.MAX_SEARCH, 0), -1):
+    def _close_nearest(self, tags: Collection[str], barriers: Collection[str]) -> None:
+        for depth in range(len(self._open) - 1, max(len(self._open) - _MAX_SEARCH, 0), -1):
             element = self._open[depth]
             if element.tag in tags:
                 if element.tag in _BLOCKS and self._parts and not element.is_invisible:
@@ -160,24 +201,32 @@ class _PageReader:
             if element.tag in barriers:
                 return
 
+    def _enter_comments(self) -> _Element:
+        """Make the rest of the innermost container furniture."""
+        for depth in reversed(range(len(self._open))[-_MAX_SEARCH:]):
+            self._open[depth] = self._open[depth]._replace(is_furniture=True)
+            if self._open[depth].tag in _CONTAINERS:
+                break
+        return self._open[-1]
+
 
 def _element(parent: _Element, tag: str, attributes: str) -> _Element:
     named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    role, classes = named.get("role", "").lower(), named.get("class", "").split()
+    role, names = named.get("role", "").lower(), named.get("class", "").split()
+    # The id of a heading is usually made from its text, and says nothing about its purpose.
+    names += [] if tag in _HEADINGS else named.get("id", "").split()
     is_article = "article" in (tag, role) or named.get("itemprop") == "articleBody"
     is_main = "main" in (tag, role)
-    words = set()
-    if tag not in ("html", "body") and not is_main:
-        # The id of a heading is usually made from its text, and says nothing about its purpose.
-        for name in classes if tag in _HEADINGS else classes + named.get("id", "").split():
-            parts = {part.lower() for part in _NAME_PART.findall(name)}
-            if parts.isdisjoint(_QUALIFIERS):
-                words |= parts
+    # Names in program listings, such as "comment", are about colouring.
+    is_exempt = is_main or tag in ("html", "body") or parent.block_tag == "pre"
+    words = _words([] if is_exempt else names)
+    is_header = (tag == "header" or "header" in words) and words.isdisjoint(_ARTICLE_WORDS)
     is_marked = (
         tag in _FURNITURE
         or role in _FURNITURE_ROLES
         or not words.isdisjoint(_FURNITURE_WORDS)
-        or ((tag == "header" or "header" in words) and not parent.scope and _is_site_wide(words))
+        or (is_header and parent.scope == _PAGE)
+        or (tag == "article" and parent.in_article_tag)
     )
     is_hidden = (
         tag in _INVISIBLE
@@ -186,23 +235,29 @@ def _element(parent: _Element, tag: str, attributes: str) -> _Element:
         or ("style" in named and _HIDING_STYLE.search(named["style"]) is not None)
     )
     slot = parent.slot
-    if tag in _CONTAINERS:
-        name = " ".join([tag, *_NAME_PART.findall(classes[0] if classes and tag != "body" else "")])
-        slot = zlib.crc32(name.encode(), slot)
+    if tag in _CONTAINERS or (names and tag in ("p", "td")):
+        slot = zlib.crc32(_SERIAL_NUMBER.sub("", " ".join([tag, *names[:1]])).encode(), slot)
     return _Element(
         tag,
         slot,
-        scope=max(parent.scope, 2 * is_article, is_main),
+        scope=max(parent.scope, _ARTICLE * is_article, _MAIN_AREA * is_main),
+        in_article_tag=parent.in_article_tag or tag == "article",
         # Some sites wrap the whole page in a form or in a layout named after its sidebar.
+        in_form=tag == "form" or (parent.in_form and not (is_article or is_main)),
         is_furniture=(parent.is_furniture or is_marked) and not is_main,
         is_invisible=parent.is_invisible or is_hidden or (is_marked and tag not in _BLOCKS),
         is_link=parent.is_link or (tag == "a" and "href" in named),
-        is_prose=tag in ("p", "h1") if tag in _BLOCKS else parent.is_prose,
+        block_tag=tag if tag in _BLOCKS else parent.block_tag,
     )
 
 
-def _is_site_wide(header_words: set[str]) -> bool:
-    return header_words.isdisjoint(("article", "entry", "post", "story"))
+def _words(names: list[str]) -> set[str]:
+    words = set()
+    for name in names:
+        parts = {part.lower() for part in _NAME_PART.findall(_GENERATED.sub("", name))}
+        if parts.isdisjoint(_QUALIFIERS):
+            words |= parts
+    return words
 
 
 def _decode(text: str) -> str:

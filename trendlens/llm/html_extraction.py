@@ -25,6 +25,7 @@ from trendlens.llm.batches import (
     owners,
     ranges,
     record_batch,
+    runs,
     spark_schema,
     table_of,
     text_of,
@@ -71,7 +72,7 @@ class BoilerplateRule:
 
 
 def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
-    """For each row (page_id, url, html): `page_id`, `url`, its main `text`, and that's `n_chars`.
+    """For each row (page_id, url, html): `page_id`, `url`, its main `text` and `n_chars`.
 
     Blocks are joined in page order by an empty line. `n_repeated_blocks` were removed as repeats,
     and `n_marked_blocks` more for their markup. Null or empty HTML, and a page without main text,
@@ -144,26 +145,38 @@ def _boilerplate(
     sharers, sizes = _sharing_pages(texts, page, slot, rule.min_tokens)
     starts = bounds_of(sizes)[:-1]
 
-    def covered(min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+    def covered(min_pages: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         """Whether that many pages share a block, and whether they share most of its slot."""
         tokens = np.add.reduceat(sharers >= min_pages, starts, dtype=np.int64)
         mostly = 2 * np.bincount(slot, tokens) >= np.bincount(slot, sizes)
         return tokens >= rule.min_cover * sizes, mostly[slot]
 
-    # A page's main slot is the one of its slots in which the shard has the most distinct text.
     originality = np.add.reduceat(1 / sharers, starts) / sizes
-    distinct_text = np.rint(originality * pc.binary_length(texts).to_numpy() * 1000)
-    volume = np.bincount(slot, distinct_text)[slot] * ~is_furniture
-    greatest = np.zeros(page[-1] + 1)
-    np.maximum.at(greatest, page, volume)
-    in_main_slot = (volume == greatest[page]) & ~is_furniture
-
-    is_repeated, slot_repeats = covered(2)
-    n_pages = len(np.unique(page))
-    is_site_wide, slot_is_fixed = covered(max(rule.site_pages, rule.site_share * n_pages))
+    distinct_text = np.rint(1000 * originality * pc.binary_length(texts).to_numpy())
+    in_main_slot = _in_main_slot(page, slot, distinct_text * ~is_furniture)
+
+    # Where even the articles mostly repeat, boilerplate is what more pages share than the article.
+    is_copied = in_main_slot & covered(2)[1]
+    copies = _greatest_of_page(page, np.maximum.reduceat(sharers, starts) * is_copied)
+    is_repeated, slot_repeats = covered(np.repeat(np.maximum(copies, 1) + 1, sizes))
+    site = max(rule.site_pages, rule.site_share * len(np.unique(page)))
+    is_site_wide, slot_is_fixed = covered(site)
     return (is_repeated & slot_repeats & ~in_main_slot) | (is_site_wide & ~slot_is_fixed)
 
 
+def _in_main_slot(page: np.ndarray, slot: np.ndarray, distinct_text: np.ndarray) -> np.ndarray:
+    """A page's main slot is the one of its slots in which the shard has the most distinct text."""
+    volume = np.bincount(slot, distinct_text)[slot]
+    is_main = (volume == _greatest_of_page(page, volume)) & (volume > 0)
+    # A slot that other pages have beside their article stays a side slot on a page without one.
+    return is_main & (2 * np.bincount(slot, is_main) >= np.bincount(slot))[slot]
+
+
+def _greatest_of_page(page: np.ndarray, values: np.ndarray) -> np.ndarray:
+    starts, sizes = runs(page)
+    return np.repeat(np.maximum.reduceat(values, starts), sizes)
+
+
 def _sharing_pages(
     texts: pa.Array, page: np.ndarray, slot: np.ndarray, min_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
