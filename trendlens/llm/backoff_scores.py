@@ -12,11 +12,11 @@ look-up in a million finds another n-gram's count added to its own.
 """
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -32,11 +32,10 @@ from trendlens.llm.batches import (
 from trendlens.llm.words import ngram_hashes, plain_words
 from trendlens.session import shuffle_partitions
 
-_KEY_BYTES = 5
-_KEY_BITS = 8 * _KEY_BYTES
+_KEY_BITS = 40
 
 _NGRAMS = pa.schema(
-    {"partition": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    {"partition": pa.int64(), "block": pa.int64(), "gaps": pa.binary(), "counts": pa.binary()}
 )
 _COUNTS = pa.schema({"block": pa.int64(), "partition": pa.int64(), "counts": pa.binary()})
 _SCORES = pa.schema(
@@ -56,7 +55,7 @@ def backoff_scores(
     discount: float = 0.4,
     block_bytes: int = 3 * 2**20,
 ) -> DataFrame:
-    """Score the whole `text` of each row against the n-gram counts of all `text` of a corpus.
+    """Score the whole text of each row (doc_id, text) against the n-gram counts of a corpus.
 
     Without a `corpus`, a row is scored against all other rows, so its own words never vouch for it.
     A word scores the relative frequency of its longest known n-gram of at most `order` words, times
@@ -77,8 +76,8 @@ def backoff_scores(
     hashing = _Hashing(order, partitions)
 
     def exploded(blocks: GroupedData, asks: bool, counts: bool) -> DataFrame:
-        explode = partial(_explode, hashing=hashing, asks=asks, counts=counts)
-        return blocks.applyInArrow(lambda block: explode(block), spark_schema(_NGRAMS))
+        schema = spark_schema(_NGRAMS)
+        return blocks.applyInArrow(lambda block: _explode(block, hashing, asks, counts), schema)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(block, answers, hashing, discount, leave_own_out=is_own_corpus)
@@ -125,21 +124,23 @@ class _Hashing(NamedTuple):
 def _explode(block: pa.Table, hashing: _Hashing, asks: bool, counts: bool) -> pa.Table:
     """A block's distinct n-grams by partition. It `asks` for their totals, and `counts` in them."""
     n_words, keys = hashing.keys(block)
-    keys, occurrences = np.unique(np.concatenate([np.zeros(1, np.uint64), *keys]), return_counts=True)
+    keys, occurrences = np.unique(np.concatenate([np.uint64([0]), *keys]), return_counts=True)
     occurrences[0] = n_words.sum()
     starts = run_starts(keys >> _KEY_BITS)
+    gaps = np.diff(keys, prepend=keys[:1])
+    gaps[starts] = keys[starts] & (2**_KEY_BITS - 1)
     return table_of(
         _NGRAMS,
         partition=keys[starts] >> _KEY_BITS,
         block=[block["block"][0].as_py() if asks else None] * len(starts),
-        keys=[_pack(part) for part in np.split(keys & (2**_KEY_BITS - 1), starts[1:])],
+        gaps=[_pack(part) for part in np.split(gaps, starts[1:])],
         counts=[_pack(part) for part in np.split(occurrences * counts, starts[1:])],
     )
 
 
 def _count_and_join(ngrams: pa.Table) -> pa.Table:
     """For each block that asks, the corpus counts of its n-grams in this partition, in its order."""
-    keys = [_unpack(packed) for packed in ngrams["keys"].to_pylist()]
+    keys = [_unpack(packed).cumsum() for packed in ngrams["gaps"].to_pylist()]
     counts = np.concatenate([_unpack(packed) for packed in ngrams["counts"].to_pylist()])
     _, entries = np.unique(np.concatenate(keys), return_inverse=True)
     count_table = np.bincount(entries, weights=counts)
@@ -187,14 +188,15 @@ def _score(
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes as the largest needs, with like bytes together to compress."""
+    """Whole numbers, compressed. Putting like bytes together lets small ones shrink most."""
     numbers = numbers.astype("<u8")
     width = (int(numbers.max()).bit_length() + 7) // 8 or 1
-    return bytes([width]) + numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), level=1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
     numbers[:, : len(planes)] = planes.T
     return numbers.view("<i8").ravel()
