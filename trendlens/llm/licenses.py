@@ -7,7 +7,6 @@ rule out most pairs before any overlap is counted. They rule out no pair that ma
 """
 
 import math
-import re
 import string
 from collections.abc import Sequence
 from fractions import Fraction
@@ -16,13 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_POSTINGS = (
-    "token string, template_place int, label string, notice string, "
-    "phrase array<string>, template_tokens array<string>, needed int"
-)
+_SEPARATORS = "".join(chr(code) for code in range(0x80) if not chr(code).isalnum())
+# One translation lower-cases A-Z and turns separators into spaces, far faster than a pattern.
+_FOLDING = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+_POSTINGS = ("token", "template_place", "label", "notice", "phrase", "template_tokens", "needed")
 
 
 class Template(NamedTuple):
@@ -74,24 +70,25 @@ def scan_licenses(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    phrases = {each: re.findall(WORD, each.notice.translate(_LOWER_CASE)) for each in templates}
+    folded = {each: each.notice.translate(str.maketrans(*_FOLDING)) for each in templates}
+    phrases = {each: list(filter(None, text.split(" "))) for each, text in folded.items()}
     if not phrases or not all(phrases.values()):
         raise ValueError("there must be templates, and each must have a word")
 
     text = F.coalesce("text", F.lit(""))
-    lower_cased = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     texts = documents.select(
         "doc_id",
         F.xxhash64(text).alias("text_hash"),
-        F.regexp_extract_all(lower_cased, F.lit(WORD), 0).alias("words"),
+        F.array_remove(F.split(F.translate(text, *_FOLDING), " "), "").alias("words"),
     )
     vocabulary = _rarest_first(texts, {word for phrase in phrases.values() for word in phrase})
     postings = _prefix_postings(phrases, vocabulary, Fraction(str(min_containment)))
     width = stride + max(map(len, phrases.values())) - 1
     probes = _block_prefixes(texts, vocabulary, stride, width, min(row[-1] for row in postings))
     # The index has at most one row per word of the templates, however large the corpus is.
-    index = F.broadcast(documents.sparkSession.createDataFrame(postings, _POSTINGS))
-    return _per_document(_match(probes, index, stride))
+    rows = F.inline(F.array([F.struct(*map(F.lit, row)) for row in postings]))
+    index = documents.sparkSession.range(1, numPartitions=1).select(rows).toDF(*_POSTINGS)
+    return _per_document(_match(probes, F.broadcast(index), stride))
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
