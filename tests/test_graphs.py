@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, post, rows_of, run_sql
+from trendlens.graphs.embedding import spectral_embedding
 from trendlens.graphs.grouping import communities, connected_components
 from trendlens.graphs.pagerank import pagerank
 from trendlens.graphs.search import nearest_seeds
@@ -109,6 +110,17 @@ def test_communities_find_cliques_that_single_links_join(spark, scratch):
     assert groups_of(rows_of(labels)) == cliques
 
 
+def test_the_embedding_runs_until_it_spans_the_leading_eigenvectors(spark, scratch):
+    edges = undirected((n, n + step, 1) for step in (1, 2, 3) for n in range(70 - step))
+    weights = np.zeros((70, 70))
+    weights[tuple(zip(*edges))[:2]] = 1
+    walk = weights / (weights.sum(axis=1, keepdims=True) + weights.sum() / 70)
+    values, vectors = np.linalg.eig(walk)
+    leading = np.linalg.qr(vectors[:, np.argsort(-values.real)[:3]].real).Q
+    points = np.array(sorted(rows_of(spectral_embedding(edge_table(spark, edges), 2, scratch))))
+    assert np.linalg.norm(leading.T @ points[:, 1:]) >= 0.99 * np.linalg.norm(points[:, 1:])
+
+
 def test_keyword_centrality(spark, data_dir):
     edges = keyword_edges(data_dir)
     weights = defaultdict(list)
@@ -139,6 +151,7 @@ def test_keyword_communities_cover_all_linked_words_with_high_modularity(spark,
     community, edges = dict(found), keyword_edges(sample_dir)
     assert sorted(word for word, _ in found) == sorted({word for word, _, _ in edges})
     assert all(community[name] == name for name in community.values())
+    assert {a for a, b, _ in edges if community[a] == community[b]} == community.keys()
 
     volumes = Counter()
     for a, _, weight in edges:

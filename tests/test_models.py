@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, assert_same_rows, at, frame, post, rows_of, run_sql
 from trendlens.functions.times import DAY, HOUR
+from trendlens.models import virality
 from trendlens.models.categories import predict_categories
 from trendlens.models.comments import predict_comments
 from trendlens.models.similarity import related_words
@@ -229,3 +230,19 @@ def test_words_that_never_meet_are_related_through_the_end_of_long_bodies(spark)
     wanted = frame(spark, [{"keyword": "coffee"}], "keyword string")
     best = related_words(posts, wanted, k=1).first()
     assert (best.word, best.similarity) == ("cocoa", pytest.approx(1))
+
+
+def test_a_word_met_once_is_suggested_after_the_well_attested(spark, posts_on_three_subjects):
+    once = [post(f"rarity{number} tulips compost seeds hedge") for number in range(20)]
+    posts = posts_on_three_subjects.union(frame(spark, once))
+    wanted = frame(spark, [{"keyword": "roses"}], "keyword string")
+    words = [row.word for row in related_words(posts, wanted).orderBy("rank").collect()]
+    assert words[0] == "spade" and any(word.startswith("rarity") for word in words)
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, sample_dir, monkeypatch, caplog):
+    learning.viral_prediction(spark, sample_dir)
+    assert "converge" not in caplog.text
+    monkeypatch.setattr(virality, "MAX_FIT_STEPS", 2)
+    learning.viral_prediction(spark, sample_dir)
+    assert "did not converge in 2 steps" in caplog.text

@@ -1,13 +1,52 @@
-"""Adding up engagement.
+"""Adding up engagement exactly.
 
-Engagement comes from outside, so one absurd value can push a sum beyond 64 bits. Throughout the
-library such a sum counts as missing (`try_sum`) rather than stopping every job that reads the post.
+Engagement comes from outside, so absurd values can push a running sum beyond 64 bits although the
+whole sum fits. The upper and lower halves of the values are therefore added apart, which costs far
+less than decimals, and joined once at the end. A sum that really does not fit is null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HALF = 2**32
+
+
+def subtotal(value: Column | str) -> Column:
+    """The sum of 64-bit integers in two halves, to be merged with others or narrowed."""
+    value = _column(value)
+    return _summed(F.call_function("div", value, F.lit(_HALF)), value % _HALF)
+
+
+def merged_subtotals(parts: Column | str) -> Column:
+    """The subtotal of subtotals."""
+    return _summed(_column(parts)["high"], _column(parts)["low"])
+
+
+def narrowed(parts: Column | str) -> Column:
+    """A subtotal as one integer: null without values, or if it does not fit in 64 bits."""
+    high, low = _column(parts)["high"], _column(parts)["low"]
+    exact = high.cast("decimal(19,0)") * _HALF + low
+    return F.when(high == 0, low).otherwise(exact.try_cast("bigint"))
+
+
+def exact_sum(value: Column | str) -> Column:
+    """The sum of the non-null integers, or null without any."""
+    return narrowed(subtotal(value))
+
 
 def sum_or_zero(value: Column | str) -> Column:
-    """The sum of the non-null values, or 0 if that is missing."""
-    return F.coalesce(F.try_sum(value), F.lit(0))
+    """The sum of the non-null integers, or 0 without any."""
+    return narrowed_or_zero(subtotal(value))
+
+
+def narrowed_or_zero(parts: Column) -> Column:
+    """`narrowed`, but 0 without values."""
+    return F.when(parts["high"].isNull(), 0).otherwise(narrowed(parts))
+
+
+def _summed(high: Column, low: Column) -> Column:
+    return F.struct(F.try_sum(high).alias("high"), F.try_sum(low).alias("low"))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -3,16 +3,19 @@
 Both work in levels. Nodes are put into groups, and the groups are the nodes of the next level.
 """
 
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.pairs import both_ways
 from trendlens.algorithms.skew import HotKeys, salted_join
 from trendlens.graphs.messages import for_iteration, messages
 from trendlens.sources.scratch import Scratch
 
-SWEEPS_PER_LEVEL = 4
+# Some nodes sit each sweep out; otherwise two neighbours could swap groups forever.
+MOVING_SHARE = 0.75
 
 
 class _Level(NamedTuple):
@@ -44,11 +47,12 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return _compose(groupings, scratch)
 
 
-def communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, scratch: Scratch, tolerance: float = 1e-3) -> DataFrame:
     """A `label` for every `node` on an edge, equal within densely linked groups.
 
     This is the Louvain method: on each level, nodes move to the neighbouring group that raises
-    modularity most. It ends when a level gains less than `min_gain`; one that loses is not used.
+    modularity most. Sweeps and levels go on until they gain less than `tolerance`, and a level that
+    loses is not used. In the end each group is connected, and no node with a neighbour is alone.
     """
     groupings: list[DataFrame] = []
     graph = for_iteration(edges)
@@ -56,13 +60,28 @@ def communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> D
     if not level.nodes:
         return edges.selectExpr("source as node", "source as label")
     while True:
-        labels = _move_nodes(graph, level, scratch)
+        labels = _move_nodes(graph, level, scratch, tolerance)
         graph = scratch.save(_contract(graph, labels))
         before, level = level, _measure(graph)
         if level.modularity > before.modularity or not groupings:
             groupings.append(labels)
-        if level.modularity < before.modularity + min_gain:
-            return _compose(groupings, scratch)
+        if level.modularity < before.modularity + tolerance:
+            return _connected_parts(edges, _compose(groupings, scratch), scratch)
+
+
+def _connected_parts(edges: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Split groups that moves have left in pieces. A lone node follows its strongest link."""
+    hubs = HotKeys(edges, ["source"])
+    labelled = hubs.join(edges, labels.toDF("source", "own"))
+    turned = labelled.selectExpr("target as source", "source as target", "weight", "own as other")
+    links = hubs.join(turned, labels.toDF("source", "own")).where("source != target")
+    links = scratch.save(links.selectExpr("source", "target", "weight", "own = other as is_inside"))
+    strongest = F.max_by("target", F.struct("weight", "target")).alias("b")
+    by_node = links.groupBy(F.col("source").alias("a"))
+    lone = by_node.agg(strongest, F.max("is_inside").alias("is_held")).where("not is_held")
+    attachments = both_ways(lone.withColumn("together", F.lit(1)))
+    kept = links.where("is_inside").drop("is_inside").union(attachments)
+    return connected_components(scratch.save(kept), scratch)
 
 
 def _measure(edges: DataFrame) -> _Level:
@@ -79,11 +98,13 @@ def _measure(edges: DataFrame) -> _Level:
     return _Level(nodes, total, inside / total - squares / total**2) if nodes else _Level(0, 0, 0)
 
 
-def _move_nodes(edges: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
+def _move_nodes(edges: DataFrame, level: _Level, scratch: Scratch, tolerance: float) -> DataFrame:
     """One level of the Louvain method, starting with every node in a group of its own.
 
     A node's `strength` is the weight of its edges, and a group's `volume` is that of its members.
-    A group gains from a node what links them, less what would link them by chance.
+    A group gains from a node what links them, less what would link them by chance. Nodes move at
+    the same time and can undo each other's gain, so after a sweep that gains nothing, fewer move.
+    The level ends when those that may move have less than `tolerance` left to gain.
     """
     nodes = scratch.save(
         edges.groupBy(F.col("source").alias("node"))
@@ -94,27 +115,41 @@ def _move_nodes(edges: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
     links = salted_join(links, nodes.selectExpr("node as target", "strength"), ["target"])
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.zeroifnull("weight") - F.col("strength") / level.weight * others
-    best = F.max_by("label", F.struct(gain, "is_own", F.xxhash64("label")))
-    own = F.max(F.when(F.col("is_own"), F.col("label")))
+    gain = (F.zeroifnull("weight") - F.col("strength") / level.weight * others) / level.weight
+    option = F.struct(gain.alias("gain"), "is_own", F.xxhash64("label"), "label")
+    options = [F.max(option).alias("best"), F.max(F.when(F.col("is_own"), option)).alias("own")]
+    # A link counts at both of its ends, so a move raises modularity by twice the mover's gain.
+    progress = [
+        F.sum("own.gain").alias("reached"),
+        F.sum(2 * (F.col("best.gain") - F.col("own.gain"))).alias("left"),
+    ]
+    share, record, moved = MOVING_SHARE, -1.0, None
     with messages(links) as send:
-        for sweep in range(SWEEPS_PER_LEVEL):
+        for sweep in count():
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
             members = HotKeys(nodes, ["label"], known_rows=level.nodes).join(nodes, volumes)
             offers = send(members.drop("strength")).selectExpr(
                 "target as node", "strength", "label", "volume", "weight"
             )
             staying = members.withColumn("is_own", F.lit(True))
-            # Some nodes sit each sweep out; otherwise two neighbours could swap groups forever.
-            sits_out = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(4)) == 0
-            nodes = scratch.save(
+            moves = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(2**32)) < share * 2**32
+            label = F.when(moves, F.col("best.label")).otherwise(F.col("own.label"))
+            observed = Observation()
+            nodes = moved = scratch.advance(
+                moved,
                 offers.unionByName(staying, allowMissingColumns=True)
                 .groupBy("node", "strength", "label", "volume")
                 .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
                 .groupBy("node", "strength")
-                .agg(F.when(sits_out, own).otherwise(best).alias("label"))
+                .agg(*options)
+                .observe(observed, *progress)
+                .select("node", "strength", label.alias("label")),
             )
-    return nodes
+            if observed.get["reached"] < record + tolerance:
+                share /= 2
+            record = max(record, observed.get["reached"])
+            if share * observed.get["left"] < tolerance:
+                return nodes
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,32 +5,40 @@ two words are compared by the cosine of those descriptions. Unlike a trained emb
 only counting and joining, and no model has to fit in memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.pairs import both_ways, count_neighbours
+from trendlens.algorithms.pairs import REACH, both_ways, count_neighbours
 from trendlens.algorithms.ranking import top_k_per_group
 from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, plain_text
 from trendlens.sources.scratch import Scratch
 
-# Words that met only once say little about each other. The keywords asked about keep all their
-# contexts nonetheless, so that rare ones get suggestions too.
-MIN_MEETINGS = 2
 # Raising the counts of contexts to this power keeps rare ones from looking too informative.
 CONTEXT_SMOOTHING = 0.75
+# Evidence counts half at this many meetings of a word and a context, and this many shared contexts.
+HALF_MEETINGS = 2
+HALF_CONTEXTS = 10
 
 
 def related_words(
-    posts: DataFrame, keywords: DataFrame, k: int = 10, rule: KeywordRule = DEFAULT_RULE
+    posts: DataFrame,
+    keywords: DataFrame,
+    k: int = 10,
+    rule: KeywordRule = DEFAULT_RULE,
+    reach: int = REACH,
 ) -> DataFrame:
     """For each `keyword`, the `k` words of titles and bodies whose contexts are most like its own.
 
+    A word's contexts are the keywords at most `reach` places from it. Every meeting counts, so a
+    word seen once can be suggested. Its `similarity` may be high by chance, however, so words are
+    ranked by a `score` that discounts a similarity which rests on few `shared_contexts`.
+
     Only words with a context in common are compared, and each only with the given keywords.
     """
     scratch = Scratch(posts.sparkSession, "similarity")
     wanted = scratch.save(keywords.select("keyword", plain_text("keyword").alias("word")))
-    vectors = scratch.save(_context_weights(scratch.save(_meetings(posts, rule)), wanted, scratch))
+    vectors = scratch.save(_context_weights(scratch.save(_meetings(posts, rule, reach)), scratch))
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     own_vectors = scratch.save(
         lookup_join(vectors, wanted.join(lengths, "word"), ["word"]).selectExpr(
@@ -49,32 +57,34 @@ def related_words(
     similar = products.join(lengths, "word").selectExpr(
         "keyword", "word", "least(product / length, 1d) as similarity", "shared_contexts"
     )
-    return top_k_per_group(similar, ["keyword"], k, F.desc("similarity"), "word")
+    score = F.col("similarity") * _trust("shared_contexts", HALF_CONTEXTS)
+    scored = similar.withColumn("score", score)
+    return top_k_per_group(scored, ["keyword"], k, F.desc("score"), "word")
 
 
-def _meetings(posts: DataFrame, rule: KeywordRule) -> DataFrame:
+def _meetings(posts: DataFrame, rule: KeywordRule, reach: int) -> DataFrame:
     """How often each `word` stands near each `context`. A repeated text counts once."""
     texts = posts.select(F.explode(F.array("title", "content")).alias("text")).distinct()
     words = F.filter(F.split(plain_text("text"), " "), rule.accepts)
-    pairs = count_neighbours(texts.select(words.alias("items")))
+    pairs = count_neighbours(texts.select(words.alias("items")), reach)
     return both_ways(pairs).toDF("word", "context", "count")
 
 
-def _context_weights(meetings: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+def _context_weights(meetings: DataFrame, scratch: Scratch) -> DataFrame:
     """For each word, the contexts that it has more often than by chance, and by how much."""
-    marks = wanted.select("word", F.lit(True).alias("is_wanted")).distinct()
-    totals = meetings.groupBy("word").agg(F.sum("count").alias("total"))
-    totals = scratch.save(totals.join(marks, "word", "left"))
+    totals = scratch.save(meetings.groupBy("word").agg(F.sum("count").alias("total")))
     smoothed = F.col("total") ** CONTEXT_SMOOTHING
     chances = totals.select(
         F.col("word").alias("context"),
         (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
     )
-    is_telling = (F.col("count") >= MIN_MEETINGS) | F.col("is_wanted")
-    telling = lookup_join(meetings, totals, ["word"]).where(is_telling)
     information = F.log(F.col("count") / F.col("total") / F.col("chance"))
     return (
-        lookup_join(telling, chances, ["context"])
-        .select("word", "context", information.alias("weight"))
+        lookup_join(lookup_join(meetings, totals, ["word"]), chances, ["context"])
+        .select("word", "context", (information * _trust("count", HALF_MEETINGS)).alias("weight"))
         .where(F.col("weight") > 0)
     )
+
+
+def _trust(evidence: str, half: int) -> Column:
+    return F.col(evidence) / (F.col(evidence) + half)

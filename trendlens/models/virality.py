@@ -1,13 +1,15 @@
 """Predicting from a topic's first minutes whether it will go viral."""
 
+import logging
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import salted_join
+from trendlens.functions.aggregates import exact_sum
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.times import HOUR, as_utc, micros
 from trendlens.models.features import is_missing, log_above_zero
@@ -16,7 +18,13 @@ from trendlens.operators.trends import engagement_totals, with_score
 from trendlens.settings import MIN_MENTIONS, WINDOW_HOURS
 from trendlens.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 OPENING = timedelta(minutes=30)
+# The fit ends when its loss changes by less than this. Spark also wants a bound on the steps, which
+# lies far beyond what a fit needs; one that reaches it is reported.
+FIT_TOLERANCE = 1e-6
+MAX_FIT_STEPS = 10_000
 
 
 def predict_virality(
@@ -42,13 +50,21 @@ def predict_virality(
 
     viral_share = examples.agg(F.avg("label")).first()[0] or 0.0
     if 0 < viral_share < 1:
-        others = LogisticRegression(regParam=1e-4, maxIter=30).fit(examples).transform(others)
+        others = _fit(examples).transform(others)
         chance = vector_to_array("probability")[1]
     else:
         chance = F.lit(viral_share)
     return others.select("title", "first_seen", "went_viral", chance.alias("probability"))
 
 
+def _fit(examples: DataFrame) -> LogisticRegressionModel:
+    regression = LogisticRegression(regParam=1e-4, tol=FIT_TOLERANCE, maxIter=MAX_FIT_STEPS)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= MAX_FIT_STEPS:
+        logger.warning("the virality model did not converge in %d steps", MAX_FIT_STEPS)
+    return model
+
+
 def _openings_and_outcomes(
     posts: DataFrame, hours: int, min_mentions: int, scoring: Scoring
 ) -> DataFrame:
@@ -74,8 +90,8 @@ def _opening_features(age: Column, scoring: Scoring) -> Column:
         return F.when(age < micros(OPENING), value)
 
     mentions = F.count(early(age))
-    score = F.try_sum(early(F.col("engagement.score")))
-    comments = F.try_sum(early(F.col("engagement.num_comments")))
+    score = exact_sum(early(F.col("engagement.score")))
+    comments = exact_sum(early(F.col("engagement.num_comments")))
     trend_score = scoring.score(score, mentions, comments)
     return F.array(
         F.log(mentions),

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.times import DAY, EPOCH, HOUR, hour_number, hour_number_of, hour_start
 from trendlens.operators.posts import not_null, posts_between
 
@@ -31,7 +30,7 @@ def forecast_volume(posts: DataFrame, day_start: datetime, training_days: int =
         .agg(
             F.count_if(~is_training).alias("actual"),
             F.count_if(is_training).alias("seen"),
-            sum_or_zero(F.when(is_training, day_weight)).alias("trend"),
+            F.zeroifnull(F.sum(F.when(is_training, day_weight))).alias("trend"),
         )
     )
     grid = (
