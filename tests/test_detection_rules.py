@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import NOW, assert_same_rows, at, frame, post, rows_of
+from trendlens.functions.aggregates import subtotal
 from trendlens.functions.scoring import Scoring
 from trendlens.functions.words import KeywordRule
 from trendlens.operators import keywords, summaries, trends
@@ -58,7 +59,8 @@ def test_keywords_count_occurrences_and_keep_punctuation(posts):
 
 
 def test_keywords_from_title_totals_equal_those_from_posts(posts):
-    from_totals = keywords.topic_keyword_counts(trends.topic_metrics(posts))
+    topics = trends.topic_metrics(posts, also=[subtotal("engagement.score").alias("score")])
+    from_totals = keywords.topic_keyword_counts(topics)
     assert_same_rows(rows_of(from_totals), rows_of(keywords.keyword_counts(posts)))
 
 
@@ -110,3 +112,18 @@ def test_an_absurd_score_costs_only_its_own_topic(spark):
         rows_of(found.select("title", "total_score", "trend_score")),
         [("absurd", None, None), ("sane", 1000, 4.15)],
     )
+
+
+def test_repeated_sightings_inflate_a_trend(spark):
+    fetched_again = [
+        post("Echo", score=100 * n, comments=10, url="same", collected_at=at(f"22:0{n}"))
+        for n in range(1, 6)
+    ]
+    genuine = [post("Real", score=100, comments=10, url=f"own{n}") for n in range(5)]
+    assert_same_rows(
+        rows_of(trends.repeat_inflation(frame(spark, fetched_again + genuine))),
+        [
+            ("Echo", 5, 7.5, "rising", 1, 2.3, None),
+            ("Real", 5, 3.5, "emerging", 5, 3.5, "emerging"),
+        ],
+    )

@@ -50,6 +50,17 @@ def test_fixed_point_follows_the_shortest_decimal_form(spark, numbers):
     assert applied(spark, lambda number: fixed_point(number, 2), numbers, "double") == expected
 
 
+def test_large_numbers_show_their_shortest_digits(spark):
+    cases = {
+        2e23: "200000000000000000000000.00",
+        -1e23: "-100000000000000000000000.00",
+        2.0**53: "9007199254740992.00",
+        2.0**63: "9223372036854776000.00",
+        1.2345678901234567e19: "12345678901234567000.00",
+    }
+    assert applied(spark, lambda n: fixed_point(n, 2), cases, "double") == list(cases.values())
+
+
 @few_batches
 @given(moments=st.lists(st.datetimes(), min_size=100))
 @example(moments=[datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2024, 3, 10, 2, 30)])

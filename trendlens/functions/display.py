@@ -22,7 +22,18 @@ def finite_column(field: StructField) -> Column:
 
 def fixed_point(number: Column, decimals: int) -> Column:
     """A finite double as text with that many decimals: halves away from zero, no minus zero."""
-    return F.regexp_replace(F.format_string(f"%.{decimals}f", number), r"^-(?=[0.]+$)", "")
+    small = F.regexp_replace(F.format_string(f"%.{decimals}f", number), r"^-(?=[0.]+$)", "")
+    large = F.concat(_shortest_whole_number(number), F.lit(f"{0:.{decimals}f}"[1:]))
+    return F.when(F.abs(number) < 2.0**53, small).otherwise(large)
+
+
+def _shortest_whole_number(number: Column) -> Column:
+    """A large double by the fewest digits that identify it. Java 17 often prints more."""
+    forms = [F.format_string(f"%.{places}e", F.abs(number)) for places in (14, 15, 16)]
+    exact = [F.when(form.cast("double") == F.abs(number), form) for form in forms[:-1]]
+    parts = F.split(F.coalesce(*exact, forms[-1]), "e")
+    digits = F.rpad(F.translate(parts[0], ".", ""), parts[1].cast("int") + 1, "0")
+    return F.concat(F.when(number < 0, "-").otherwise(""), digits)
 
 
 def compact_count(count: Column) -> Column:

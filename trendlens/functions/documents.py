@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -10,7 +12,10 @@ _LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+_STRING_TAG, _NUMBER_TAG = "s", "n"
+# Everything up to the next number outside of strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+_TAGGED = rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}((?:[^"\\]++|\\.)*+")'
 
 
 def parse_strictly(text: Column, schema: DataType | str) -> Column:
@@ -49,6 +54,24 @@ def tag_strings(document: Column) -> Column:
     return F.regexp_replace(document, _JSON_STRING, f'"{_STRING_TAG}$1"')
 
 
+def members_as_text(document: Column, keys: Sequence[str]) -> Column:
+    """An array with these members of a valid JSON object: a string's content, or else JSON text.
+
+    Spark's reader does the same, but respells numbers such as `1.50` and `1e3`. Here they are
+    carried through it as tagged strings.
+    """
+    tagged = F.regexp_replace(tag_strings(document), _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    members = F.array(parse_strictly(tagged, ", ".join(f"{_STRING_TAG}{k} string" for k in keys)))
+
+    def untagged(value: Column) -> Column:
+        is_tagged = F.left(value, F.lit(1)).isin(_STRING_TAG, _NUMBER_TAG)
+        nested = F.regexp_replace(value, _TAGGED, "$1$2$3")
+        return F.when(is_tagged, F.substr(value, F.lit(2))).otherwise(nested)
+
+    values = F.transform(members, lambda own: F.array([own[_STRING_TAG + key] for key in keys]))
+    return F.transform(F.flatten(values), untagged)
+
+
 def object_members(tagged: Column) -> Column:
     """The members of a JSON object from `tag_strings`, as structs of `key`, `kind` and `value`."""
     return F.transform(

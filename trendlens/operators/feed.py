@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.documents import (
     is_json_object,
+    members_as_text,
     object_members,
     parse_iso_time,
     parse_strictly,
@@ -23,6 +24,9 @@ _PAYLOAD = StructType(
         for field in POST_DOCUMENT
     ]
 )
+_TEXT_FIELDS = [field.name for field in POST_DOCUMENT if field.dataType == StringType()]
+# Only a payload that may have a number in a text field needs the slower way of reading those.
+_MAY_HOLD_NUMBER = rf'"(?:{"|".join(_TEXT_FIELDS)}|\w*+\\u00[\w\\]*+)"\s*:\s*[-\d\[{{]'
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -30,12 +34,15 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
     A field that is absent or has the wrong form is null; it does not cost the post.
     """
+    payload = F.col("payload")
+    texts = F.when(payload.rlike(_MAY_HOLD_NUMBER), members_as_text(payload, _TEXT_FIELDS))
+    as_spelled = {name: F.coalesce(F.get("texts", n), name) for n, name in enumerate(_TEXT_FIELDS)}
     return (
-        lines.where(is_json_object(F.col("payload")))
-        .withColumn("payload", parse_strictly(F.col("payload"), _PAYLOAD))
+        lines.where(is_json_object(payload))
+        .withColumns({"payload": parse_strictly(payload, _PAYLOAD), "texts": texts})
         .select("*", "payload.*")
-        .drop("payload")
-        .withColumns({name: parse_iso_time(F.col(name)) for name in _TIME_FIELDS})
+        .withColumns(as_spelled | {name: parse_iso_time(F.col(name)) for name in _TIME_FIELDS})
+        .drop("payload", "texts")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.algorithms.ranking import top_k, top_k_per_group
 from trendlens.algorithms.skew import lookup_join
+from trendlens.functions.aggregates import merged_subtotals, narrowed, subtotal
 from trendlens.functions.times import hours_before, utc_date
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule, split_words
 from trendlens.operators.posts import not_null, recent_posts
@@ -37,24 +38,35 @@ def keyword_counts(
     posts: DataFrame, rule: KeywordRule = DEFAULT_RULE, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each keyword's occurrences, and the posts' score added once per occurrence."""
+    counts = keyword_subtotals(posts, rule, within)
+    return counts.withColumn("total_engagement", narrowed("score")).drop("score")
+
+
+def keyword_subtotals(
+    posts: DataFrame, rule: KeywordRule = DEFAULT_RULE, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each keyword's `frequency` and subtotal of `score`, for `merged_keyword_counts`."""
     return (
         keyword_tokens(posts.select(*within, "title", "engagement.score"), rule)
         .groupBy(*within, "word")
-        .agg(F.count("*").alias("frequency"), F.try_sum("score").alias("total_engagement"))
+        .agg(F.count("*").alias("frequency"), subtotal("score").alias("score"))
     )
 
 
-def topic_keyword_counts(topics: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
-    """`keyword_counts` from totals per title, which spares a second pass over the posts."""
-    return (
-        keyword_tokens(topics, rule)
-        .groupBy("word")
-        .agg(
-            F.sum("mentions").alias("frequency"), F.try_sum("total_score").alias("total_engagement")
-        )
+def merged_keyword_counts(subtotals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """`keyword_counts` from the `keyword_subtotals` of smaller groups."""
+    return subtotals.groupBy(*within, "word").agg(
+        F.sum("frequency").alias("frequency"),
+        narrowed(merged_subtotals("score")).alias("total_engagement"),
     )
 
 
+def topic_keyword_counts(topics: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
+    """`keyword_counts` from each title's `mentions` and subtotal of `score`, without its posts."""
+    words = keyword_tokens(topics, rule)
+    return merged_keyword_counts(words.withColumnRenamed("mentions", "frequency"))
+
+
 def top_keywords(
     counts: DataFrame, k: int = KEYWORDS_PER_RUN, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,61 +7,89 @@ from trendlens.algorithms.skew import lookup_join
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.times import HOUR, floor_div, micros, moment_at
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
-from trendlens.operators.keywords import keyword_counts, top_keywords
+from trendlens.operators.keywords import keyword_subtotals, merged_keyword_counts, top_keywords
 from trendlens.operators.posts import posts_between
 from trendlens.operators.trends import score_topics, significant, topic_metrics
 from trendlens.settings import KEYWORDS_PER_RUN
 from trendlens.sources.scratch import Scratch
 
-SLOTS_PER_LOOK_BACK = 24
+SHORTEST_SLOT = micros(HOUR) // 4
+# Each level of slots is this many times as long as the one below.
+SLOTS_PER_PARENT = 16
 
 
-class _LookBacks:
+class LookBacks:
     """The look-backs of a schedule, laid on slots of time so that posts find them by an equi-join.
 
-    A run sees the posts from `as_of` minus `window_hours`, inclusive, to `as_of`, exclusive. The
-    slot length follows the longest look-back, so every run lies on a bounded number of slots.
+    A run sees the posts from `as_of` minus `window_hours`, inclusive, to `as_of`, exclusive. It is
+    covered by long slots in its middle and ever shorter ones towards its ends. So it lies on few
+    slots however long it is, and meets no post that is more than a quarter of an hour outside it.
     Times are in microseconds from the epoch.
     """
 
     def __init__(self, schedule: DataFrame) -> None:
         length = F.col("window_hours").cast("bigint") * micros(HOUR)
-        runs = schedule.where(length > 0).withColumns(
+        self._runs = schedule.where(length > 0).withColumns(
             {"start": F.unix_micros("as_of") - length, "end": F.unix_micros("as_of")}
         )
-        first, last, longest = runs.agg(F.min("start"), F.max("end"), F.max(length)).first()
+        first, last, longest = self._runs.agg(F.min("start"), F.max("end"), F.max(length)).first()
         self._span = (moment_at(first or 0), moment_at(last or 0))
-        self._slot_length = (longest or micros(HOUR)) // SLOTS_PER_LOOK_BACK
-        slots = F.sequence(self._slot(F.col("start")), self._slot(F.col("end") - 1))
-        self._runs_by_slot = runs.withColumn("slot", F.explode(slots))
+        self._widths = [1]
+        while self._widths[-1] * SLOTS_PER_PARENT * SHORTEST_SLOT < (longest or 0):
+            self._widths.append(self._widths[-1] * SLOTS_PER_PARENT)
 
     def posts(self, posts: DataFrame, *columns: str) -> DataFrame:
-        """Those columns of the posts that any run may see, with their time `at` and `slot`."""
-        at = F.unix_micros("timestamp")
-        return posts_between(posts, *self._span).select(
-            "post_id", *columns, at.alias("at"), self._slot(at).alias("slot")
-        )
+        """Those columns of the posts that any run may see, with their time `at`."""
+        at = F.unix_micros("timestamp").alias("at")
+        return posts_between(posts, *self._span).select("post_id", *columns, at)
 
-    def snap(self, rows: DataFrame) -> DataFrame:
-        """Move `at` back to the last edge of a slot or look-back; the same runs still see it."""
+    def snap(self, rows: DataFrame, time: str = "at") -> DataFrame:
+        """Move a time back to the last full hour or edge of a look-back; no run can tell."""
         edges = (
-            self._runs_by_slot.select(F.explode(F.array("start", "end")).alias("edge"))
-            .groupBy(self._slot(F.col("edge")).alias("slot"))
+            self._runs.select(F.explode(F.array("start", "end")).alias("edge"))
+            .groupBy(floor_div(F.col("edge"), micros(HOUR)).alias("hour"))
             .agg(F.collect_set("edge").alias("edges"))
         )
-        last_edge = F.array_max(F.filter("edges", lambda edge: edge <= F.col("at")))
+        rows = rows.withColumn("hour", floor_div(F.col(time), micros(HOUR)))
+        last_edge = F.array_max(F.filter("edges", lambda edge: edge <= F.col(time)))
         return (
-            lookup_join(rows, edges, ["slot"], "left")
-            .withColumn("at", F.coalesce(last_edge, F.col("slot") * self._slot_length))
-            .drop("edges")
+            lookup_join(rows, edges, ["hour"], "left")
+            .withColumn(time, F.coalesce(last_edge, F.col("hour") * micros(HOUR)))
+            .drop("hour", "edges")
         )
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every run on whose slots it lies, with the run's settings."""
+        own = [_slot(n, floor_div(F.col("at"), n * SHORTEST_SLOT)) for n in self._widths]
+        covers = [self._cover(width) for width in self._widths]
+        runs = self._runs.select("*", F.inline(F.concat(*covers)))
+        return lookup_join(rows.select("*", F.inline(F.array(own))), runs, ["width", "slot"])
+
     def join(self, rows: DataFrame) -> DataFrame:
         """Each row once for every run that sees it, with the run's settings."""
-        return lookup_join(rows, self._runs_by_slot, ["slot"]).where(_is_seen())
+        return self.candidates(rows).where(_is_seen())
+
+    def _cover(self, width: int) -> Column:
+        """A run's slots of one width, in shortest slots: those inside it whose parent is not."""
+
+        def inside(size: int) -> tuple[Column, Column]:
+            first = floor_div(F.col("start"), SHORTEST_SLOT)
+            last = floor_div(F.col("end") - 1, SHORTEST_SLOT)
+            return floor_div(first + size - 1, size), floor_div(last + 1, size) - 1
+
+        def is_needed(slot: Column) -> Column:
+            parents = inside(width * SLOTS_PER_PARENT) if width < self._widths[-1] else (1, 0)
+            return slot.between(first, last) & ~floor_div(slot, SLOTS_PER_PARENT).between(*parents)
+
+        first, last = inside(width)
+        ends = F.array_union(
+            F.sequence(first, first + SLOTS_PER_PARENT), F.sequence(last - SLOTS_PER_PARENT, last)
+        )
+        return F.transform(F.filter(ends, is_needed), lambda slot: _slot(width, slot))
+
 
-    def _slot(self, at: Column) -> Column:
-        return floor_div(at, self._slot_length)
+def _slot(width: int, number: Column) -> Column:
+    return F.struct(F.lit(width).cast("bigint").alias("width"), number.alias("slot"))
 
 
 def _is_seen() -> Column:
@@ -76,12 +104,13 @@ def last_detections(
     This is what replaying the runs one by one would leave in the trend store. Mentions alone
     decide which run that is, so the other figures are computed only for the posts it sees.
     """
-    look_backs = _LookBacks(schedule)
+    look_backs = LookBacks(schedule)
     run = ("as_of", "run_id", "start", "end")
+    stretches = look_backs.snap(look_backs.posts(posts, "title")).groupBy("title", "at").count()
     counts = (
-        look_backs.join(look_backs.posts(posts, "title"))
+        look_backs.join(stretches)
         .groupBy("title", *run, "min_mentions")
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.sum("count").alias("mentions"))
     )
     last_runs = Scratch(posts.sparkSession, "schedule").save(
         significant(counts, F.col("min_mentions"))
@@ -105,28 +134,27 @@ def scheduled_keywords(
     Titles are split and counted once per stretch of time between two look-back edges. Only those
     counts are repeated for runs that overlap.
     """
-    look_backs = _LookBacks(schedule)
+    look_backs = LookBacks(schedule)
     stretches = look_backs.snap(look_backs.posts(posts, "title", "engagement"))
-    counts = (
-        look_backs.join(keyword_counts(stretches, rule, within=["slot", "at"]))
-        .groupBy("run_id", "as_of", "word")
-        .agg(*[F.try_sum(name).alias(name) for name in ("frequency", "total_engagement")])
-    )
-    return top_keywords(counts, k, within=["run_id", "as_of"])
+    seen = look_backs.join(keyword_subtotals(stretches, rule, within=["at"]))
+    run = ["run_id", "as_of"]
+    return top_keywords(merged_keyword_counts(seen, within=run), k, within=run)
 
 
 def late_post_impact(posts: DataFrame, schedule: DataFrame) -> DataFrame:
     """How many posts and trends each run missed because the posts were collected after it."""
-    look_backs = _LookBacks(schedule)
+    look_backs = LookBacks(schedule)
     mentions, needed = F.col("mentions"), F.col("min_mentions")
     found = mentions - F.col("late") >= needed
+    # A post is late for the runs that end up to the last instant at which it was still missing.
+    dated = look_backs.posts(posts, "title", "collected_at")
+    dated = dated.withColumn("missing_until", F.unix_micros("collected_at") - 1)
+    stretches = look_backs.snap(look_backs.snap(dated), "missing_until")
+    late = F.when(F.col("missing_until") >= F.col("end"), F.col("count")).otherwise(0)
     impact = (
-        look_backs.join(look_backs.posts(posts, "title", "collected_at"))
+        look_backs.join(stretches.groupBy("title", "at", "missing_until").count())
         .groupBy("run_id", "min_mentions", "title")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.count_if(F.col("collected_at") > F.col("as_of")).alias("late"),
-        )
+        .agg(F.sum("count").alias("mentions"), F.sum(late).alias("late"))
         .groupBy("run_id")
         .agg(
             F.sum(mentions).alias("window_posts"),

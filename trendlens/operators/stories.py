@@ -9,7 +9,7 @@ from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.words import DEFAULT_RULE, KeywordRule
 from trendlens.graphs.grouping import connected_components
 from trendlens.operators.posts import not_null
-from trendlens.operators.trends import engagement_totals, merged_totals, significant, with_score
+from trendlens.operators.trends import engagement_subtotals, merged_totals, significant, with_score
 from trendlens.settings import MIN_MENTIONS
 from trendlens.sources.scratch import Scratch
 
@@ -50,7 +50,7 @@ def story_trends(
     `title` is the story's commonest wording. Where its `title_mentions` are below the minimum,
     detection by exact title misses the story altogether.
     """
-    totals = not_null(posts, "title").groupBy("title").agg(*engagement_totals())
+    totals = not_null(posts, "title").groupBy("title").agg(*engagement_subtotals())
     stories = (
         _with_story_label(totals, min_shared, rule)
         .groupBy("label")

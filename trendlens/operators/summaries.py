@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.aggregates import sum_or_zero
+from trendlens.functions.aggregates import merged_subtotals, narrowed_or_zero, subtotal, sum_or_zero
 from trendlens.functions.times import hour_label, hour_number, hour_start, utc_date
 from trendlens.operators.posts import not_null, recent_posts
 
@@ -39,7 +39,17 @@ def source_distribution(posts: DataFrame) -> DataFrame:
 
 def category_distribution(posts: DataFrame) -> DataFrame:
     """Posts per category, largest first."""
-    return posts.groupBy("category").count().orderBy(F.desc("count"), F.asc_nulls_last("category"))
+    return _largest_first(posts.groupBy("category").count())
+
+
+def sources_from_totals(totals: DataFrame) -> DataFrame:
+    """`source_distribution` from rows with a `count` and a subtotal of `score`."""
+    return totals.groupBy("source").agg(*_merged_volume())
+
+
+def categories_from_totals(totals: DataFrame) -> DataFrame:
+    """`category_distribution` from rows with a `count`."""
+    return _largest_first(totals.groupBy("category").agg(F.sum("count").alias("count")))
 
 
 def distributions(posts: DataFrame) -> DataFrame:
@@ -69,15 +79,15 @@ def source_category_totals(posts: DataFrame) -> DataFrame:
         for size in range(len(dimensions) + 1)
         for kept in combinations(dimensions, size)
     ]
-    count, engagement = (sum_or_zero(name).alias(name) for name in ("count", "total_engagement"))
+    count, engagement = _merged_volume()
     return (
         posts.withColumn("day", utc_date("timestamp"))
         .groupBy(*dimensions, "title")
-        .agg(*_volume())
+        .agg(F.count("*").alias("count"), subtotal("engagement.score").alias("score"))
         .repartition("title")
-        .select(F.inline(F.array(*levels)), "title", "count", "total_engagement")
+        .select(F.inline(F.array(*levels)), "title", "count", "score")
         .groupBy("level", *dimensions, "title")
-        .agg(count, engagement)
+        .agg(count, merged_subtotals("score").alias("score"))
         .groupBy("level", *dimensions)
         .agg(count, F.count("title").alias("topics"), engagement)
     )
@@ -114,3 +124,12 @@ def volume_spikes(posts: DataFrame, baseline_hours: int = 24, min_count: int = 5
 
 def _volume(score: str = "engagement.score") -> list[Column]:
     return [F.count("*").alias("count"), sum_or_zero(score).alias("total_engagement")]
+
+
+def _merged_volume() -> list[Column]:
+    engagement = narrowed_or_zero(merged_subtotals("score"))
+    return [F.sum("count").alias("count"), engagement.alias("total_engagement")]
+
+
+def _largest_first(categories: DataFrame) -> DataFrame:
+    return categories.orderBy(F.desc("count"), F.asc_nulls_last("category"))

@@ -7,7 +7,7 @@ from trendlens.algorithms.sequences import running_total
 from trendlens.functions.scoring import DEFAULT_SCORING, Scoring
 from trendlens.functions.times import HOUR, hour_number, hour_start, micros
 from trendlens.operators.posts import not_null
-from trendlens.operators.trends import TOTALS, engagement_totals, significant, with_score
+from trendlens.operators.trends import engagement_subtotals, merged_totals, significant, with_score
 from trendlens.settings import MIN_MENTIONS, WINDOW_HOURS
 
 NOT_DETECTED = "none"
@@ -90,16 +90,15 @@ def _hourly_runs(posts: DataFrame, hours: int, min_mentions: int, scoring: Scori
     one row per title and hour first; everything after that shares one shuffle by title.
     """
     hour, run = F.col("hour"), F.col("run")
-    seen = [F.try_sum(F.when(run <= hour + hours, F.col(name))).alias(name) for name in TOTALS]
     runs = (
         not_null(posts, "timestamp", "title")
         .groupBy("title", hour_number("timestamp").alias("hour"))
-        .agg(*engagement_totals())
+        .agg(*engagement_subtotals())
         .withColumn("all_mentions", F.sum("mentions").over(Window.partitionBy("title")))
         .where(F.col("all_mentions") >= min_mentions)
         .withColumn("run", F.explode(F.sequence(hour + 1, hour + hours + 1)))
         .groupBy("title", "run")
-        .agg(*seen)
+        .agg(*merged_totals(where=run <= hour + hours))
         .fillna(0, subset=["mentions"])
     )
     return with_score(runs, scoring)

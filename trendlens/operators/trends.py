@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlens.algorithms.ranking import top_k, top_k_per_group
 from trendlens.algorithms.skew import null_safe_join
-from trendlens.functions.aggregates import sum_or_zero
+from trendlens.functions.aggregates import exact_sum, merged_subtotals, narrowed, subtotal
 from trendlens.functions.scoring import DEFAULT_SCORING, STATUSES, Scoring, span_hours, velocity
 from trendlens.functions.times import hours_before, utc_date
 from trendlens.functions.words import plain_text
@@ -23,18 +23,36 @@ def engagement_totals() -> list[Column]:
     """The aggregates over posts from which a trend score is computed."""
     return [
         F.count("*").alias("mentions"),
-        F.try_sum("engagement.score").alias("total_score"),
-        F.try_sum("engagement.num_comments").alias("total_comments"),
+        exact_sum("engagement.score").alias("total_score"),
+        exact_sum("engagement.num_comments").alias("total_comments"),
     ]
 
 
-def merged_totals() -> list[Column]:
-    """The aggregates that add up `engagement_totals` of smaller groups."""
-    return [F.try_sum(name).alias(name) for name in TOTALS]
+def engagement_subtotals() -> list[Column]:
+    """`engagement_totals` for groups that `merged_totals` will add up further."""
+    return [
+        F.count("*").alias("mentions"),
+        subtotal("engagement.score").alias("total_score"),
+        subtotal("engagement.num_comments").alias("total_comments"),
+    ]
+
+
+def merged_totals(where: Column | None = None) -> list[Column]:
+    """The `engagement_totals` of all `engagement_subtotals`, or of those that meet a condition."""
+    mentions, score, comments = (
+        F.col(name) if where is None else F.when(where, F.col(name)) for name in TOTALS
+    )
+    return [
+        F.sum(mentions).alias("mentions"),
+        narrowed(merged_subtotals(score)).alias("total_score"),
+        narrowed(merged_subtotals(comments)).alias("total_comments"),
+    ]
 
 
-def topic_metrics(posts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Engagement, reach and time span of each title, or of each title within further columns.
+def topic_metrics(
+    posts: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Engagement, reach, time span and `also` other aggregates of each title, `within` columns.
 
     A hot title is reduced before the shuffle. Its two lists grow with the number of sources and
     subreddits, not with its posts.
@@ -50,6 +68,7 @@ def topic_metrics(posts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.sort_array(F.collect_set("subreddit")).alias("subreddits"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
+        *also,
     )
 
 
@@ -122,7 +141,7 @@ def normalized_trends(
     """
     topics = (
         posts.groupBy("title")
-        .agg(*engagement_totals())
+        .agg(*engagement_subtotals())
         .groupBy(plain_text("title").alias("topic"))
         .agg(
             F.min_by("title", F.struct(-F.col("mentions"), "title")).alias("title"),
@@ -184,8 +203,8 @@ def sweep_settings(
         return F.struct(
             F.lit(hours).alias("window_hours"),
             F.count_if(inside).alias("mentions"),
-            F.try_sum(F.when(inside, F.col("engagement.score"))).alias("total_score"),
-            F.try_sum(F.when(inside, F.col("engagement.num_comments"))).alias("total_comments"),
+            exact_sum(F.when(inside, F.col("engagement.score"))).alias("total_score"),
+            exact_sum(F.when(inside, F.col("engagement.num_comments"))).alias("total_comments"),
         )
 
     windows, minimums = sorted(set(windows)), sorted(set(minimums))
@@ -209,7 +228,7 @@ def sweep_settings(
         .agg(
             F.count("status").alias("trends"),
             *[F.count_if(F.col("status") == status).alias(status) for status in STATUSES],
-            sum_or_zero("mentions").alias("covered_posts"),
+            F.zeroifnull(F.sum("mentions")).alias("covered_posts"),
         )
     )
 
