@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOW
+from tests.support import NOW, at
+from tests.test_upkeep import drop_file
 from trendlens import cli
 from trendlens.queries.catalog import all_queries
 from trendlens.settings import Settings, load_settings
@@ -97,3 +98,41 @@ def test_streams_work_off_a_data_folder(run, spark, tmp_path, odd_dir):
         assert shown in run("follow", table, "--data", odd_dir, *output)
     run("analyze", "--data", odd_dir, "--store", tmp_path / "store")
     assert Store(spark, str(tmp_path / "store")).trends.read().count() > 0
+
+
+def test_queries_and_requests_see_what_was_ingested_and_detected(run, spark, tmp_path, odd_dir):
+    store, inbox = ("--store", tmp_path / "store"), tmp_path / "inbox"
+    drop_file(inbox, "Comet sighted")
+    drop_file(inbox, "Quake felt")
+    drop_file(inbox, "Early bird", posted=at("10:00"))
+    run("ingest", *store, "--inbox", inbox)
+    run("detect", *store, *AS_OF)
+
+    assert "Quake felt" in run("query", "ranked_trends", *store, *AS_OF)
+    best = run("query", "top_stored_trends", *store, "--limit", 1)
+    assert "Comet sighted" in best and "Quake felt" not in best
+    assert "2024-01-30 10:00" in run("query", "hourly_timeline", *store, *AS_OF)
+    assert "2024-01-30 10:00" not in run("query", "hourly_timeline", *store, *AS_OF, "--hours", 6)
+
+    glossary = ("--glossary", f"{odd_dir}/glossary.parquet")
+    refresh = run("serve", *store, "--output", tmp_path / "dashboard", *glossary).strip()
+    assert spark.read.json(f"{refresh}/trending-display").count() == 2
+    archive = ("--archive", tmp_path / "archive", "--hours", 6)
+    assert "5 posts archived" in run("retain", *store, *archive, *AS_OF)
+    assert "post_date=2024-01-30" in run("superseded", *store)
+    run("answer", "sources", *store, "--output", tmp_path / "answer")
+    assert spark.read.json(str(tmp_path / "answer" / "sources")).first()["count"] == 15
+
+
+@pytest.mark.parametrize(
+    ("query", "option"),
+    [
+        ("hourly_timeline", "--window-hours"),
+        ("source_distribution", "--min-mentions"),
+        ("ranked_trends", "--limit"),
+    ],
+)
+def test_an_option_that_a_query_does_not_use_is_refused(run, capsys, odd_dir, query, option):
+    with pytest.raises(SystemExit):
+        run("query", query, "--data", odd_dir, option, 6)
+    assert f"does not use {option}" in capsys.readouterr().err

@@ -9,8 +9,14 @@ from tests.support import NOW, add_file, assert_matches_sql, frame, post, rows_o
 from trendlens.functions.times import DAY
 from trendlens.models.categories import predict_categories
 from trendlens.operators.keyword_graph import KeywordGraph
+from trendlens.operators.schedule import LookBacks
 from trendlens.operators.stories import story_clusters
+from trendlens.plans.detection import detect
 from trendlens.queries.catalog import all_queries, sql_of
+from trendlens.schemas import RUN_SCHEDULE
+from trendlens.settings import Settings
+from trendlens.sources.store import Store
+from trendlens.sources.tables import read_table
 
 # A title of this many different words has over a billion pairs of them.
 HUGE_TITLE = " ".join(f"word{number}" for number in range(50_000))
@@ -46,3 +52,46 @@ def test_a_schedule_with_endless_negative_and_many_overlapping_look_backs(spark,
     add_file(tmp_path, "run_schedule", [run | {"min_mentions": 5} for run in runs])
     query = all_queries()[name]
     assert_matches_sql(query(spark, str(tmp_path)), sql_of(query), tmp_path)
+
+
+def test_long_look_backs_do_not_join_every_post_to_every_run(spark, sample_dir):
+    years = [{"as_of": as_of, "window_hours": 365 * 24} for as_of in (NOW, NOW - 7 * DAY) * 3]
+    schedule = read_table(spark, sample_dir, "run_schedule")
+    look_backs = LookBacks(schedule.union(frame(spark, years, RUN_SCHEDULE)))
+    posts = look_backs.posts(read_table(spark, sample_dir, "posts"))
+    assert look_backs.candidates(posts).count() <= 1.1 * look_backs.join(posts).count()
+
+
+@pytest.fixture(scope="module")
+def overflow_dir(tmp_path_factory):
+    """Scores whose sum fits in 64 bits, although that of the first title and hour does not."""
+    data_dir = tmp_path_factory.mktemp("overflow")
+    first = [post("Huge", "21:10", score) for score in (2**63 - 1, 10)]
+    add_file(data_dir, "posts", first + [post("huge", "22:10", score) for score in (-100, 7, None)])
+    run = {"run_id": 1, "as_of": NOW, "window_hours": 3, "min_mentions": 5}
+    add_file(data_dir, "run_schedule", [run])
+    return str(data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "source_distribution",
+        "source_category_totals",
+        "stream_distributions",
+        "keyword_counts",
+        "keyword_backfill",
+    ],
+)
+def test_a_sum_that_fits_survives_subtotals_that_do_not(spark, overflow_dir, name):
+    totals = all_queries()[name](spark, overflow_dir).select("total_engagement")
+    assert set(rows_of(totals)) == {(2**63 - 84,)}
+
+
+def test_keywords_add_up_from_titles_whose_sums_do_not_fit(spark, overflow_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.posts.append(read_table(spark, overflow_dir, "posts"), "all")
+    report = detect(store, Settings(as_of=NOW, min_mentions=2))
+    assert [entry.total_engagement for entry in report.keywords] == [2**63 - 84]
+    totals = dict(rows_of(store.trends.read().select("topic", "total_score")))
+    assert totals == {"Huge": None, "huge": -93}

@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from trendlens.operators import feed
+from trendlens.plans.ingest import ingest
 from trendlens.schemas import POST_FEED
 from trendlens.sources.inbox import deliver, read_inbox
+from trendlens.sources.store import Store
 from trendlens.sources.tables import read_table
 
 
@@ -96,7 +98,17 @@ def test_readable_means_what_a_standard_parser_accepts(spark):
         (
             '{"author": %s, "engagement": {"num_comments": 3}, "title": "kept"}',
             "author",
-            {'" \\u00e9\\n"': " é\n", "7": "7", "false": "false", '{"a":[1]}': '{"a":[1]}'},
+            {
+                '" \\u00e9\\n"': " é\n",
+                "7": "7",
+                "false": "false",
+                '{"a":[1]}': '{"a":[1]}',
+                "1.50": "1.50",
+                "1e3": "1e3",
+                "-0": "-0",
+                "12345678901234567890.123456789": "12345678901234567890.123456789",
+                '[1.50,"n2.50 \\"s",{"n":-1E+400},true]': '[1.50,"n2.50 \\"s",{"n":-1E+400},true]',
+            },
         ),
     ],
     ids=["integer", "number", "time", "text"],
@@ -149,3 +161,13 @@ def test_plain_json_lines_can_be_read_without_a_store(spark, tmp_path):
     assert rows_of(posts.select("title")) == [("Solar",)]
     with pytest.raises(ValueError, match="layout"):
         read_inbox(spark, str(tmp_path), "xml")
+
+
+def test_a_damaged_feed_record_is_quarantined_and_spares_its_neighbour(spark, tmp_path):
+    record = json.dumps({"line_id": 1, "batch_id": 2, "payload": '{"title": "Solar"}'})
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "batch.json").write_text(f"{record[:40]}\n{record}\n")
+    store = Store(spark, str(tmp_path / "store"))
+    assert ingest(str(tmp_path / "inbox"), store, "feed") == (1, 1)
+    assert rows_of(store.posts.read().select("title", "batch_id")) == [("Solar", 2)]
+    assert rows_of(store.quarantine.read().select("payload")) == [(record[:40],)]

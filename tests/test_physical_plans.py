@@ -11,7 +11,7 @@ from trendlens.algorithms.skew import lookup_join
 from trendlens.graphs.messages import for_iteration, messages
 from trendlens.operators.posts import recent_posts
 from trendlens.queries.catalog import all_queries
-from trendlens.sources.store import PostTable
+from trendlens.sources.post_table import PostTable
 
 
 def plan_of(rows, mode="formatted") -> str:

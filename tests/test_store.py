@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, frame, post, rows_of
 from trendlens.session import with_settings
+from trendlens.sources import written
+from trendlens.sources.post_table import PostTable
 from trendlens.sources.scratch import Scratch, new_folder
-from trendlens.sources.store import KeyedTable, PostTable, Table
+from trendlens.sources.written import KeyedTable, Table
 
 PAIRS = "key string, value bigint"
 
@@ -54,8 +56,8 @@ def test_a_failed_replacement_leaves_the_table_readable(table, pairs):
 
 
 def test_data_without_its_marker_is_never_read(table, pairs):
-    with pytest.raises(KeyboardInterrupt), table.log.begin("cut", replaces=False) as path:
-        pairs(a=1).write.parquet(path)
+    with pytest.raises(KeyboardInterrupt), table.log.begin("cut") as write:
+        pairs(a=1).write.parquet(table.log.path_of(write))
         raise KeyboardInterrupt
     table.append(pairs(a=2), "cut")
     assert content(table) == [("a", 2)]
@@ -71,14 +73,15 @@ def test_pruning_spares_the_previous_state_and_other_processes_writes(spark, tab
     for number in range(1, 5):
         table.replace(pairs(a=number), f"own-{number}")
         table.log.prune()
-    left = [folder.name.partition("-replace-")[2] for folder in Path(table.log.path).iterdir()]
+    left = [folder.name.split("-", 2)[2] for folder in Path(table.log.path).glob("write=*")]
     assert sorted(left) == ["foreign", "own-3", "own-4"]
 
 
 def test_initial_data_counts_until_replaced_and_is_left_alone(spark, tmp_path, pairs):
     initial = str(tmp_path / "initial")
     pairs(a=1).write.parquet(initial)
-    table = Table(spark, str(tmp_path / "table"), StructType.fromDDL(PAIRS), initial)
+    rows = spark.read.parquet(initial)
+    table = Table(spark, str(tmp_path / "table"), StructType.fromDDL(PAIRS), lambda: rows)
     table.append(pairs(b=2), "more")
     assert content(table) == [("a", 1), ("b", 2)]
     table.compact()
@@ -87,9 +90,9 @@ def test_initial_data_counts_until_replaced_and_is_left_alone(spark, tmp_path, p
 
 
 @pytest.mark.parametrize(("version", "expected_a"), [(None, 3), ("value", 9)])
-def test_upserts_survive_compaction(spark, tmp_path, pairs, version, expected_a):
-    schema = StructType.fromDDL(PAIRS)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], version, max_writes=3)
+def test_upserts_survive_compaction(spark, tmp_path, monkeypatch, pairs, version, expected_a):
+    monkeypatch.setattr(written, "MAX_WRITES", 3)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], version)
     for number, rows in enumerate([pairs(a=1, b=1), pairs(a=9), pairs(a=9, c=1), pairs(a=3)]):
         table.append(rows, f"batch-{number}")
     assert content(table) == [("a", expected_a), ("b", 1), ("c", 1)]
@@ -100,7 +103,7 @@ def test_posts_are_partitioned_by_their_utc_date(spark, tmp_path):
     table = PostTable(spark, str(tmp_path))
     posts = frame(spark, [post("early", "00:30"), post("undated", None)])
     table.append(posts, "first")
-    partitions = {folder.name for folder in tmp_path.glob("*/post_date=*")}
+    partitions = {folder.name for folder in tmp_path.glob("post_date=*")}
     assert partitions == {"post_date=2024-01-30", "post_date=__HIVE_DEFAULT_PARTITION__"}
     assert_same_rows(rows_of(table.read().select(posts.columns)), rows_of(posts))
 

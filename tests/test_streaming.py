@@ -1,6 +1,7 @@
 """Streams end in the batch result, however rows are cut into batches and wherever they stop."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -11,21 +12,27 @@ from tests.support import (
     add_file,
     assert_same_rows,
     at,
+    frame,
     post,
     rows_of,
     run_sql,
     stop_at_write,
 )
+from trendlens import settings
+from trendlens.functions.times import HOUR
+from trendlens.operators.summaries import hourly_timeline
 from trendlens.plans.cycle import start_cycle
 from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.ingest import start_ingest
 from trendlens.queries import streams
-from trendlens.schemas import POSTS
+from trendlens.schemas import POSTS, TRENDS
 from trendlens.settings import Settings
+from trendlens.sources import tables
 from trendlens.sources.store import Store
-from trendlens.sources.tables import read_table, stream_table
+from trendlens.sources.tables import read_table, replay_table, stream_table
 from trendlens.streaming import live_tables
 from trendlens.streaming.analysis import start_analysis
+from trendlens.streaming.runner import for_each_batch
 
 SETTINGS = Settings(as_of=NOW)
 
@@ -170,3 +177,61 @@ def test_a_running_query_lets_a_late_post_join_two_bursts(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(bursts.read()) == [("Solar grid", at("10:00"), at("11:00"), 5, 5.0)]
+
+
+def test_a_batch_of_posts_reads_and_writes_only_the_bursts_of_its_days(spark, tmp_path):
+    old = [post("Old", "2024-01-20T10:00") for _ in range(5)]
+    add_file(tmp_path, "posts", old + [post("Solar", "23:50") for _ in range(4)])
+    bursts = live_tables.TopicBursts(spark, str(tmp_path / "live"))
+    bursts.catch_up(stream_table(spark, str(tmp_path), "posts"))
+    add_file(tmp_path, "posts", [post("Solar", "23:55"), post("Solar", "2024-01-31T00:20")])
+    with mock.patch.object(live_tables, "extend_bursts", wraps=live_tables.extend_bursts) as spy:
+        found = bursts.catch_up(stream_table(spark, str(tmp_path), "posts"))
+    assert {file.split("/")[-3] for file in spy.call_args[0][0].inputFiles()} == {"day=2024-01-30"}
+    assert len(list(tmp_path.glob("live/table/day=2024-01-20/write=*"))) == 1
+    assert_same_rows(rows_of(found.select("title", "mentions")), [("Old", 5), ("Solar", 6)])
+
+
+def test_a_trend_expires_while_its_feed_keeps_running(spark, tmp_path, monkeypatch):
+    trends = frame(spark, [{"topic": "Solar", "status": "viral", "detected_at": NOW}], TRENDS)
+    monkeypatch.setattr(settings, "clock", lambda: NOW + 23 * HOUR)
+    add_file(tmp_path, "posts", [post("Solar", "10:00")])
+    feed = live_tables.ActiveTrendPosts(spark, str(tmp_path / "live"), read_trends=lambda: trends)
+    query = feed.follow(stream_table(spark, str(tmp_path), "posts"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        monkeypatch.setattr(settings, "clock", lambda: NOW + 25 * HOUR)
+        add_file(tmp_path, "posts", [post("Solar", "11:00")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(feed.read().select("timestamp")) == [(at("10:00"),)]
+
+
+def test_between_full_hours_the_timeline_shows_its_oldest_hour_whole(spark, tmp_path):
+    as_of = at("2024-01-31T02:30")
+    timeline = live_tables.Timeline(spark, str(tmp_path / "live"), Settings(as_of=as_of))
+    for times in (["01:59", "02:10", "02:40"], ["03:00"]):
+        add_file(tmp_path, "posts", [post("Solar", time) for time in times])
+        hours = rows_of(timeline.catch_up(stream_table(spark, str(tmp_path), "posts")))
+    assert hours == [("2024-01-30 02:00", 2, 20), ("2024-01-30 03:00", 1, 10)]
+    in_batch = hourly_timeline(read_table(spark, str(tmp_path), "posts"), as_of)
+    assert rows_of(in_batch) == [("2024-01-30 02:00", 1, 10), hours[1]]
+    assert spark.read.parquet(str(tmp_path / "live/table/write=*-batch-1")).count() == 1
+
+
+def test_a_replay_keeps_the_bound_on_a_batchs_bytes(spark, tmp_path, monkeypatch):
+    for _ in range(6):
+        add_file(tmp_path, "posts", [post("Solar")])
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    posts, sizes = replay_table(spark, str(tmp_path), "posts", min_batches=2), []
+    progress = str(tmp_path / "progress")
+    for_each_batch(posts, lambda rows, _: sizes.append(rows.count()), progress).awaitTermination()
+    assert sizes == [1] * 6
+
+
+def test_starting_a_stream_never_sets_anything_in_the_callers_session(spark, tmp_path, odd_dir):
+    posts = stream_table(spark, odd_dir, "posts")
+    with mock.patch.object(spark.conf, "set") as spy:
+        live_tables.Distributions(spark, str(tmp_path)).catch_up(posts)
+    spy.assert_not_called()

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.skew import lookup_join
+from trendlens.sources.scratch import Scratch
+
+# Spark numbers a row by its partition, followed by this many bits for its place there.
+_PLACE_BITS = 33
+
 
 def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows, with `rank` from 1.
@@ -16,6 +22,20 @@ def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
+def rank_all(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows in order, with `rank` from 1, without passing them through one task.
+
+    Rows are sorted in ranges and numbered within each. Only the ranges' sizes are added up.
+    """
+    numbered = Scratch(rows.sparkSession, "ranks").save_numbered(rows.orderBy(*order), "_number")
+    numbered = numbered.withColumn("_range", F.shiftright("_number", _PLACE_BITS))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    ranges = numbered.groupBy("_range").count().select("_range", before.alias("_before"))
+    rank = F.col("_before") + F.col("_number") % 2**_PLACE_BITS + 1
+    ranked = lookup_join(numbered, ranges, ["_range"]).select(rank.alias("rank"), *rows.columns)
+    return ranked.orderBy("rank")
+
+
 def top_k_per_group(
     rows: DataFrame, groups: Sequence[str], k: int, *order: Column | str
 ) -> DataFrame:

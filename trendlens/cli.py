@@ -4,18 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from trendlens.plans.backfill import backfill_keywords, backfill_trends
 from trendlens.plans.cycle import run_cycle, start_cycle
 from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import apply_updates, detect
 from trendlens.plans.ingest import ingest, start_ingest
+from trendlens.plans.requests import QUESTIONS, Request, write_answers
+from trendlens.plans.retention import archive_old_posts
 from trendlens.plans.transfer import export_latest_posts, export_store, import_tables
-from trendlens.queries.catalog import all_queries
+from trendlens.queries.catalog import UnusedOption, all_queries, ask
+from trendlens.schemas import GLOSSARY
 from trendlens.session import get_session
 from trendlens.settings import Settings, load_settings
 from trendlens.sources.inbox import LAYOUTS, stream_inbox
+from trendlens.sources.post_table import PostTable
 from trendlens.sources.store import Store
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming import live_tables
@@ -44,17 +51,27 @@ def _detect(args: argparse.Namespace) -> None:
 
 def _serve(args: argparse.Namespace) -> None:
     """Publish the dashboard's six answers as JSON."""
-    print(Dashboard(get_session(), args.output).refresh(_store(args), args.settings.as_of))
+    dashboard = Dashboard(get_session(), args.output, _glossary(args))
+    print(dashboard.refresh(_store(args), args.settings.as_of))
+
+
+def _answer(args: argparse.Namespace) -> None:
+    """Answer one read request from a store, as JSON."""
+    try:
+        requests = {args.question: Request(args.question, args.limit, args.hours)}
+    except ValueError as error:
+        args.refuse(str(error))
+    write_answers(_store(args), requests, args.settings.as_of, args.output, _glossary(args))
 
 
 def _cycle(args: argparse.Namespace) -> None:
     """Ingest, detect and serve, in that order."""
-    store = _store(args)
+    target, glossary = (_store(args), args.output, args.settings), _glossary(args)
     if args.every:
-        lines = stream_inbox(store.spark, args.inbox, args.layout)
-        start_cycle(lines, store, args.output, args.settings, args.every).awaitTermination()
+        lines = stream_inbox(get_session(), args.inbox, args.layout)
+        start_cycle(lines, *target, args.every, glossary).awaitTermination()
     else:
-        print(*run_cycle(args.inbox, store, args.output, args.settings, args.layout), sep="\n")
+        print(*run_cycle(args.inbox, *target, args.layout, glossary), sep="\n")
 
 
 def _upsert(args: argparse.Namespace) -> None:
@@ -81,8 +98,25 @@ def _latest(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite each stored table as few, large files."""
-    _store(args).compact()
+    """Rewrite the stored tables, or only the posts of some dates, as few, large files."""
+    posts, *others = _store(args).tables
+    print(*posts.compact(args.dates), sep="\n")
+    for table in [] if args.dates else others:
+        table.compact()
+
+
+def _retain(args: argparse.Namespace) -> None:
+    """Move the posts from before the last hours to an archive."""
+    store, archive = _store(args), PostTable(get_session(), args.archive)
+    moved = archive_old_posts(store, archive, args.settings.as_of, **_given(args, "hours"))
+    print(f"{moved} posts archived")
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of a store that no longer count, which only their writer removes itself."""
+    for table in _store(args).tables:
+        for path in table.superseded():
+            print(path)
 
 
 def _analyze(args: argparse.Namespace) -> None:
@@ -95,12 +129,10 @@ def _follow(args: argparse.Namespace) -> None:
     """Keep a live table current from the files that arrive in a data folder."""
     spark, kind = get_session(), _LIVE_TABLES[args.table]
     if kind is live_tables.ActiveTrendPosts:
-        table = kind(
-            spark,
-            args.output,
-            args.settings,
-            read_trends=lambda: read_table(spark, args.data, "trending_topics"),
-        )
+        read_trends = partial(read_table, spark, args.trends or args.data, "trending_topics")
+        table = kind(spark, args.output, args.settings, read_trends=read_trends)
+    elif args.trends:
+        args.refuse(f"{args.table} does not use --trends")
     else:
         table = kind(spark, args.output, args.settings)
     table.follow(stream_table(spark, args.data, kind.source), args.every).awaitTermination()
@@ -108,10 +140,12 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a ready-made query over a data folder."""
-    query = all_queries()[args.query]
-    settings = [args.settings] if "settings" in inspect.signature(query).parameters else []
-    result = query(get_session(), args.data, *settings)
+    """Run a ready-made query over a data folder or a store."""
+    options = _given(args, "limit", "hours", "as_of", "window_hours", "min_mentions")
+    try:
+        result = ask(args.query, get_session(), args.data, args.settings, **options)
+    except UnusedOption as error:
+        args.refuse(f"{args.query} does not use --{str(error).replace('_', '-')}")
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -128,6 +162,24 @@ def _store(args: argparse.Namespace) -> Store:
     return Store(get_session(), args.store)
 
 
+def _glossary(args: argparse.Namespace) -> DataFrame | None:
+    return get_session().read.schema(GLOSSARY).parquet(args.glossary) if args.glossary else None
+
+
+def _given(args: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
+def _count(text: str) -> int:
+    if int(text) < 0:
+        raise argparse.ArgumentTypeError("cannot be negative")
+    return int(text)
+
+
+def _post_date(text: str) -> str | None:
+    return None if text == "undated" else date.fromisoformat(text).isoformat()
+
+
 _LIVE_TABLES = {
     "timeline": live_tables.Timeline,
     "distributions": live_tables.Distributions,
@@ -142,6 +194,14 @@ _LIVE_TABLES = {
 _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "a name that `list` shows"},
     "table": {"choices": _LIVE_TABLES, "help": "the table to keep"},
+    "question": {"choices": QUESTIONS, "help": "what to ask"},
+    "--data --store": {"required": True, "help": "folder of input tables, or a store"},
+    "--trends": {"help": "store or data folder with the trends (default: the data folder)"},
+    "--archive": {"required": True, "help": "folder of the archived posts"},
+    "--glossary": {"help": "Parquet table of terms; adds the display table of the trends"},
+    "--dates": {"nargs": "+", "type": _post_date, "help": "dates such as 2024-01-30, or 'undated'"},
+    "--limit": {"type": _count, "help": "how many entries to keep; 0 keeps all"},
+    "--hours": {"type": _count, "help": "how many hours to cover (default: 24)"},
     "--store": {"required": True, "help": "folder of the stored tables"},
     "--data": {"required": True, "help": "folder of input tables, each <name>.parquet"},
     "--inbox": {"required": True, "help": "folder of JSON batches"},
@@ -157,21 +217,25 @@ _ARGUMENTS = {
 }
 
 _SETTINGS = ("--config", "--as-of", "--window-hours", "--min-mentions")
+_PUBLISHING = ("--output", "--glossary")
 
 _COMMANDS = {
     "import": (_import, ("--store", "--data", "--name")),
     "ingest": (_ingest, ("--store", "--inbox", "--layout", "--every")),
     "detect": (_detect, ("--store", *_SETTINGS)),
-    "serve": (_serve, ("--store", "--output", *_SETTINGS)),
-    "cycle": (_cycle, ("--store", "--inbox", "--layout", "--output", "--every", *_SETTINGS)),
+    "serve": (_serve, ("--store", *_PUBLISHING, *_SETTINGS)),
+    "answer": (_answer, ("question", "--store", "--limit", "--hours", *_PUBLISHING, *_SETTINGS)),
+    "cycle": (_cycle, ("--store", "--inbox", "--layout", "--every", *_PUBLISHING, *_SETTINGS)),
     "upsert": (_upsert, ("--store", "--data", "--name", *_SETTINGS)),
     "backfill": (_backfill, ("--store", "--data", "--name", *_SETTINGS)),
     "export": (_export, ("--store", "--output")),
     "latest": (_latest, ("--store", "--output")),
-    "compact": (_compact, ("--store",)),
+    "compact": (_compact, ("--store", "--dates")),
+    "retain": (_retain, ("--store", "--archive", "--hours", *_SETTINGS)),
+    "superseded": (_superseded, ("--store",)),
     "analyze": (_analyze, ("--store", "--data", "--every", *_SETTINGS)),
-    "follow": (_follow, ("table", "--data", "--output", "--every", *_SETTINGS)),
-    "query": (_query, ("query", "--data", "--save", *_SETTINGS)),
+    "follow": (_follow, ("table", "--data", "--trends", "--output", "--every", *_SETTINGS)),
+    "query": (_query, ("query", "--data --store", "--limit", "--hours", "--save", *_SETTINGS)),
     "list": (_list, ()),
 }
 
@@ -183,9 +247,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, refuse=command.error)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            command.add_argument(*argument.split(), **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     if "config" in args:
         try:

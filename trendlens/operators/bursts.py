@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.sequences import merge_spans
-from trendlens.functions.times import micros, time_slot
+from trendlens.functions.times import micros, time_slot, utc_date
 from trendlens.operators.posts import not_null
 from trendlens.operators.trends import significant, with_velocity
 from trendlens.settings import MIN_MENTIONS
@@ -17,32 +17,46 @@ MAX_PAUSE = timedelta(minutes=30)
 def extend_bursts(
     known: DataFrame, posts: DataFrame, max_pause: timedelta = MAX_PAUSE
 ) -> DataFrame:
-    """All bursts of the titles in `posts`, given the bursts `known` from earlier posts.
+    """All bursts of each `day` and title in `posts`, given the bursts `known` from earlier posts.
 
-    Posts in one slot of `max_pause` always share a burst, so they are merged before the shuffle.
-    Even the hottest title then has only one row per slot.
+    A burst ends at midnight UTC at the latest. Posts in one slot of `max_pause` always share a
+    burst, so they are merged before the shuffle. Even the hottest title then has one row per slot.
     """
-    posts = not_null(posts, "timestamp", "title")
-    at = F.unix_micros("timestamp")
-    new_spans = (
-        posts.groupBy("title", time_slot("timestamp", max_pause).alias("slot"))
-        .agg(F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("size"))
+    keys = ["day", "title"]
+    posts = not_null(posts, "timestamp", "title").withColumn("day", utc_date("timestamp"))
+    new = (
+        posts.groupBy(*keys, time_slot("timestamp", max_pause).alias("slot"))
+        .agg(
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.count("*").alias("mentions"),
+        )
         .drop("slot")
     )
-    old_spans = known.join(posts.select("title").distinct(), "title", "left_semi").select(
-        "title",
+    touched = known.join(posts.select(keys).distinct(), keys, "left_semi")
+    return _merge(new.unionByName(touched), keys, max_pause)
+
+
+def join_days(bursts: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Whole bursts, from bursts that were cut at midnight."""
+    return _merge(bursts, ["title"], max_pause)
+
+
+def notable_bursts(bursts: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
+    """The bursts with enough mentions, and their velocity."""
+    return with_velocity(significant(bursts, min_mentions)).drop("time_diff_hours")
+
+
+def _merge(bursts: DataFrame, keys: list[str], max_pause: timedelta) -> DataFrame:
+    spans = bursts.select(
+        *keys,
         F.unix_micros("first_seen").alias("start"),
         F.unix_micros("last_seen").alias("end"),
         F.col("mentions").alias("size"),
     )
-    return merge_spans(new_spans.unionByName(old_spans), ["title"], micros(max_pause)).select(
-        "title",
+    return merge_spans(spans, keys, micros(max_pause)).select(
+        *keys,
         F.timestamp_micros("start").alias("first_seen"),
         F.timestamp_micros("end").alias("last_seen"),
         F.col("size").alias("mentions"),
     )
-
-
-def notable_bursts(bursts: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
-    """The bursts with enough mentions, and their velocity."""
-    return with_velocity(significant(bursts, min_mentions)).drop("time_diff_hours")

@@ -18,9 +18,17 @@ def keyword_records(
 ) -> DataFrame:
     """Shape a run's keywords for the history. The run's name makes their `entry_id` unique."""
     moment = F.lit(as_utc(run_at)) if isinstance(run_at, datetime) else run_at
-    entry_id = stable_id(F.lit(run_name), F.col("keyword"))
     renamed = keywords.withColumnRenamed("word", "keyword")
-    return renamed.select(entry_id.alias("entry_id"), "*", moment.alias("timestamp"))
+    return renamed.select(_entry_id(run_name).alias("entry_id"), "*", moment.alias("timestamp"))
+
+
+def is_entry_of(run_name: str) -> Column:
+    """Whether a row of the history came from the run of that name."""
+    return F.col("entry_id").eqNullSafe(_entry_id(run_name))
+
+
+def _entry_id(run_name: str | Column) -> Column:
+    return stable_id(F.lit(run_name), F.col("keyword"))
 
 
 def latest_keywords(history: DataFrame) -> DataFrame:

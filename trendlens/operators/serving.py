@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.ranking import top_k
+from trendlens.algorithms.ranking import rank_all, top_k
+from trendlens.functions.aggregates import sum_or_zero
 from trendlens.functions.display import finite_column
 from trendlens.functions.times import as_utc, hours_before
 from trendlens.operators.trend_store import is_active
@@ -20,7 +21,7 @@ def sanitize_metrics(rows: DataFrame) -> DataFrame:
 def top_stored_trends(stored: DataFrame, limit: int = 20) -> DataFrame:
     """The stored trends of highest score, however old, with finite figures.
 
-    A NaN score ranks below every number. A limit of 0 returns all rows, in order but unranked.
+    A NaN score ranks below every number. A limit of 0 returns all rows.
     """
     score = F.col("trend_score")
     order = (
@@ -30,16 +31,16 @@ def top_stored_trends(stored: DataFrame, limit: int = 20) -> DataFrame:
         F.asc_nulls_last("topic"),
         "trend_id",
     )
-    return sanitize_metrics(top_k(stored, limit, *order) if limit else stored.orderBy(*order))
+    return sanitize_metrics(top_k(stored, limit, *order) if limit else rank_all(stored, *order))
 
 
 def top_stored_keywords(history: DataFrame, limit: int = 30) -> DataFrame:
     """The history rows of highest frequency; a word can appear once for each run.
 
-    A limit of 0 returns all rows, in order but unranked.
+    A limit of 0 returns all rows.
     """
     order = (F.desc("frequency"), "keyword", F.desc("timestamp"), "entry_id")
-    return top_k(history, limit, *order) if limit else history.orderBy(*order)
+    return top_k(history, limit, *order) if limit else rank_all(history, *order)
 
 
 def store_stats(
@@ -55,14 +56,23 @@ def store_stats(
 
 
 def dashboard_stats(
-    posts: DataFrame, stored: DataFrame, history: DataFrame, as_of: datetime
+    posts: DataFrame,
+    stored: DataFrame,
+    history: DataFrame,
+    as_of: datetime,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """One row with the table sizes, the active trends and the posts of the last hour."""
-    in_last_hour = F.col("timestamp") >= hours_before(as_of, 1)
+    """One row with the table sizes, the active trends and the posts of the last hour.
+
+    Given `totals` whose `count`s cover all posts, `posts` need only hold the last hour.
+    """
+    recent = F.count_if(F.col("timestamp") >= hours_before(as_of, 1)).alias("recent_data")
+    if totals is None:
+        of_posts = [posts.agg(recent, F.count("*").alias("total_documents"))]
+    else:
+        of_posts = [posts.agg(recent), totals.agg(sum_or_zero("count").alias("total_documents"))]
     counts = _side_by_side(
-        posts.agg(
-            F.count("*").alias("total_documents"), F.count_if(in_last_hour).alias("recent_data")
-        ),
+        *of_posts,
         stored.agg(
             F.count("*").alias("total_trends"), F.count_if(is_active(as_of)).alias("active_trends")
         ),

@@ -1,5 +1,7 @@
 """Rewriting headlines word by word with a glossary, and the display tables that use it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +88,12 @@ def glossary_gaps(posts: DataFrame, glossary: DataFrame, k: int = 100) -> DataFr
     return ranked.withColumn("share", F.col("frequency") / all_words)
 
 
-def trend_report(stored: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Each stored trend as the dashboard shows it: translated, labelled and formatted."""
+def trend_report(stored: DataFrame, glossary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each stored trend translated, labelled and formatted, after any columns to `keep`."""
     score, velocity = finite_or_zero(F.col("trend_score")), finite_or_zero(F.col("velocity"))
     per_hour = F.concat(fixed_point(velocity, 1), F.lit("/h"))
     report = stored.select(
+        *keep,
         "trend_id",
         F.coalesce(F.nullif("title", F.lit("")), "topic").alias("headline"),
         status_label(F.col("status")).alias("status_label"),

@@ -39,21 +39,22 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return keyed.groupBy("topic").agg(last.alias("last")).select("last.*")
 
 
-def merge_trends(stored: DataFrame, records: DataFrame, updated_at: datetime) -> DataFrame:
-    """The store after an upsert of `records`, which holds one row per topic.
+def changed_trends(stored: DataFrame, records: DataFrame, updated_at: datetime) -> DataFrame:
+    """The rows that an upsert of `records`, which holds one row per topic, has to write.
 
-    A record replaces all stored rows of its topic and keeps their (least) `trend_id`, so that
-    links to a trend outlive its updates. Other stored rows stay as they are.
+    Each replaces all stored rows of its topic and keeps their (least) `trend_id`, so that links to
+    a trend outlive its updates. Only those two columns of the store are read.
     """
-    kept = salted_join(stored, records.select("topic"), ["topic"], "left_anti")
-    known_ids = stored.groupBy("topic").agg(F.min("trend_id").alias("trend_id"))
+    ids = stored.select("topic", "trend_id")
+    known = null_safe_join(ids, records.select("topic"), ["topic"], "left_semi")
+    known_ids = known.groupBy("topic").agg(F.min("trend_id").alias("trend_id"))
     fresh = null_safe_join(records, known_ids, ["topic"], "left").withColumns(
         {
             "trend_id": F.coalesce("trend_id", new_trend_id()),
             "updated_at": F.lit(as_utc(updated_at)),
         }
     )
-    return kept.select(TRENDS.names).union(fresh.select(TRENDS.names))
+    return fresh.select(TRENDS.names)
 
 
 def new_trend_id() -> Column:

@@ -11,7 +11,8 @@ from trendlens.operators.keyword_history import keyword_records
 from trendlens.operators.schedule import last_detections, scheduled_keywords
 from trendlens.operators.trend_store import new_trend_id, trend_records
 from trendlens.settings import Settings
-from trendlens.sources.store import Store, Table
+from trendlens.sources.store import Store
+from trendlens.sources.written import Table
 
 
 def backfill_trends(

@@ -4,13 +4,17 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trendlens.plans.dashboard import Dashboard
 from trendlens.plans.detection import DetectionReport, detect
 from trendlens.plans.ingest import IngestReport, ingest, start_ingest
+from trendlens.schemas import POST_FEED
 from trendlens.settings import Settings
 from trendlens.sources.store import Store
+from trendlens.sources.written import Table
 from trendlens.streaming.runner import latest_moment
 
 
@@ -23,7 +27,12 @@ class CycleReport(NamedTuple):
 
 
 def run_cycle(
-    inbox: str, store: Store, output: str, settings: Settings, layout: str = "posts"
+    inbox: str,
+    store: Store,
+    output: str,
+    settings: Settings,
+    layout: str = "posts",
+    glossary: DataFrame | None = None,
 ) -> CycleReport:
     """Ingest the waiting batches, detect trends over old and new posts, and publish the answers.
 
@@ -31,25 +40,32 @@ def run_cycle(
     """
     ingested = ingest(inbox, store, layout)
     detected = detect(store, settings)
-    refresh = Dashboard(store.spark, output).refresh(store, settings.as_of)
+    refresh = Dashboard(store.spark, output, glossary).refresh(store, settings.as_of)
     return CycleReport(ingested, detected, refresh)
 
 
 def start_cycle(
-    lines: DataFrame, store: Store, output: str, settings: Settings, every: str | None = None
+    lines: DataFrame,
+    store: Store,
+    output: str,
+    settings: Settings,
+    every: str | None = None,
+    glossary: DataFrame | None = None,
 ) -> StreamingQuery:
     """Run the cycle for each batch of a stream of delivered lines, to keep the dashboard live.
 
-    A batch's `as_of` is the arrival of its last line, not the clock, so a batch that is handed
-    over again after a stop gives the same result.
+    `as_of` is the latest arrival of any line so far. It is kept in the store, so neither an old
+    file nor a restart turns it back, and a batch that is handed over again gives the same result.
     """
-    dashboard = Dashboard(store.spark, output)
+    dashboard = Dashboard(store.spark, output, glossary)
+    clock = Table(store.spark, f"{store.path}/clock", StructType([POST_FEED["received_at"]]))
+    store.posts.count_initial()
 
     def detect_and_serve(batch: DataFrame, name: str) -> None:
-        as_of = latest_moment(batch, "received_at")
-        if as_of is not None:
+        arrivals = batch.select("received_at").union(clock.read())
+        clock.replace(arrivals.agg(F.max("received_at").alias("received_at")), name)
+        if as_of := latest_moment(clock.read(), "received_at"):
             detect(store, replace(settings, as_of=as_of), name)
             dashboard.refresh(store, as_of)
-            store.trends.log.prune()
 
     return start_ingest(lines, store, every, then=detect_and_serve)

@@ -5,46 +5,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.functions.times import as_utc
-from trendlens.operators import serving, summaries
-from trendlens.sources.json_files import write_folders
+from trendlens.plans.requests import QUESTIONS, Request, write_answers
 from trendlens.sources.store import Store
 from trendlens.sources.write_log import WriteLog
 
 SHOWN_TRENDS = 10
+PANELS = {name: Request(name, SHOWN_TRENDS if name == "trending" else None) for name in QUESTIONS}
 
 
-def dashboard_answers(store: Store, as_of: datetime) -> dict[str, DataFrame]:
-    """The answer for each panel, all from one state of the store.
+class Dashboard:
+    """The published answers in an output folder. A refresh is a subfolder with one per panel.
 
-    The panels that read posts need different columns or days, so a shared scan would save little.
+    With a `glossary`, it also holds the display table of the shown trends, as `trending-display`.
     """
-    posts, trends, keywords = store.posts.read(), store.trends.read(), store.keywords.read()
-    return {
-        "stats": serving.dashboard_stats(posts, trends, keywords, as_of),
-        "trending": serving.top_stored_trends(trends, SHOWN_TRENDS),
-        "keywords": serving.top_stored_keywords(keywords),
-        "timeline": summaries.hourly_timeline(posts, as_of),
-        "sources": summaries.source_distribution(posts),
-        "categories": summaries.category_distribution(posts),
-    }
-
-
-class Dashboard:
-    """The published answers in an output folder. A refresh is a subfolder with one per panel."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, glossary: DataFrame | None = None) -> None:
         self._log = WriteLog(spark, output)
+        self._glossary = glossary
 
     def refresh(self, store: Store, as_of: datetime) -> str:
         """Publish a new refresh and return its path.
 
-        It replaces the previous one at once when all six answers are written, so a reader never
-        sees a mixture of two.
+        It replaces the previous one at once when all answers are written, so a reader never sees
+        a mixture of two.
         """
-        with self._log.begin(f"refresh-{as_utc(as_of):%Y%m%dT%H%M%S}", replaces=True) as path:
-            write_folders(store.spark, dashboard_answers(store, as_of), path)
+        with self._log.begin(f"refresh-{as_utc(as_of):%Y%m%dT%H%M%S}", since=0) as write:
+            write_answers(store, PANELS, as_of, self._log.path_of(write), self._glossary)
         self._log.prune()
-        return path
+        return self._log.path_of(write)
 
     def current(self) -> str | None:
         """The path of the newest complete refresh, if there is one."""

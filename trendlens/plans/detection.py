@@ -5,13 +5,14 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from trendlens.functions.aggregates import sum_or_zero
-from trendlens.operators.keyword_history import keyword_records
+from trendlens.functions.aggregates import subtotal, sum_or_zero
+from trendlens.functions.times import hours_before
+from trendlens.operators.keyword_history import is_entry_of, keyword_records
 from trendlens.operators.keywords import top_keywords, topic_keyword_counts
-from trendlens.operators.posts import recent_posts
 from trendlens.operators.serving import top_stored_keywords
-from trendlens.operators.trend_store import latest_updates, merge_trends, trend_records
+from trendlens.operators.trend_store import changed_trends, latest_updates, trend_records
 from trendlens.operators.trends import leaderboard, score_topics, significant, topic_metrics
 from trendlens.session import run_together
 from trendlens.settings import Settings
@@ -42,7 +43,7 @@ class DetectionReport(NamedTuple):
 
 
 def run_name(settings: Settings) -> str:
-    """The name of a run's writes. Runs with the same time and settings are the same run."""
+    """The name of a run. Runs with the same time and settings are the same run."""
     digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
     return f"run-{settings.as_of:%Y%m%dT%H%M%S}-{digest}"
 
@@ -52,17 +53,20 @@ def detect(store: Store, settings: Settings, name: str | None = None) -> Detecti
 
     The posts are read once: trends, keywords and the report all derive from the totals per title.
     Repeating a run, under the same `name` or else the same settings, does only its missing writes.
+    If posts were added since an unnamed run, repeating it replaces what it stored.
     """
-    name = name or run_name(settings)
-    posts = recent_posts(store.posts.read(), settings.as_of, settings.window_hours)
+    run = name or run_name(settings)
+    name = name or f"{run}-{store.posts.version()}"
+    posts = store.posts.since(hours_before(settings.as_of, settings.window_hours))
+    score = subtotal("engagement.score").alias("score")
     report = DetectionReport(0, [], [])
     with Scratch(store.spark, "detection") as scratch:
-        topics = scratch.save(topic_metrics(posts))
+        topics = scratch.save(topic_metrics(posts, also=[score]))
         if post_count := topics.agg(sum_or_zero("mentions")).first()[0]:
             leaders, keywords = run_together(
                 store.spark,
-                lambda: _store_trends(store, topics, settings, name),
-                lambda: _store_keywords(store, topics, settings, name),
+                lambda: _store_trends(store, topics.drop("score"), settings, name),
+                lambda: _store_keywords(store, topics, settings, run, name),
             )
             report = DetectionReport(post_count, leaders, keywords)
     logger.info("detection %s: %s", name, report)
@@ -70,8 +74,8 @@ def detect(store: Store, settings: Settings, name: str | None = None) -> Detecti
 
 
 def upsert_trends(store: Store, records: DataFrame, settings: Settings, name: str) -> None:
-    """Merge one record per topic into the trend store, which stays readable throughout."""
-    store.trends.replace(merge_trends(store.trends.read(), records, settings.as_of), name)
+    """Merge one record per topic into the trend store. Only those topics are written."""
+    store.trends.append(changed_trends(store.trends.all_versions(), records, settings.as_of), name)
 
 
 def apply_updates(store: Store, updates: DataFrame, settings: Settings, name: str) -> None:
@@ -94,6 +98,19 @@ def _store_trends(store: Store, topics: DataFrame, settings: Settings, name: str
     return leaders
 
 
-def _store_keywords(store: Store, topics: DataFrame, settings: Settings, name: str) -> list[Row]:
-    append_keywords(store, topic_keyword_counts(topics, settings.keywords), settings, name)
-    return top_stored_keywords(store.keywords.written_as(name), REPORTED_KEYWORDS).collect()
+def _store_keywords(
+    store: Store, topics: DataFrame, settings: Settings, run: str, name: str
+) -> list[Row]:
+    counts = topic_keyword_counts(topics, settings.keywords)
+    entries = keyword_records(top_keywords(counts, settings.keywords_per_run), settings.as_of, run)
+
+    def with_new_entries(history: DataFrame) -> DataFrame:
+        return history.where(~is_entry_of(run)).union(entries.select(history.columns))
+
+    if earlier := name != run and store.keywords.log.find(run, as_prefix=True):
+        store.keywords.revise(earlier, with_new_entries, name)
+    else:
+        store.keywords.append(entries, name)
+    stored = store.keywords.read() if earlier else store.keywords.written_as(name)
+    own = stored.where((F.col("timestamp") == settings.as_of) & is_entry_of(run))
+    return top_stored_keywords(own, REPORTED_KEYWORDS).collect()

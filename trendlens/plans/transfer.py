@@ -9,7 +9,7 @@ from trendlens.sources.tables import read_table
 
 
 def import_tables(store: Store, data_dir: str, name: str = "import") -> None:
-    """Append the posts, trends and keyword history of a data folder, once per `name`."""
+    """Add a data folder's posts and keyword history and upsert its trends, once per `name`."""
     store.posts.append(read_table(store.spark, data_dir, "posts"), name)
     store.trends.append(read_table(store.spark, data_dir, "trending_topics"), name)
     store.keywords.append(read_table(store.spark, data_dir, "keyword_history"), name)

@@ -2,8 +2,9 @@
 
 import inspect
 from collections.abc import Callable
+from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.queries import (
     dashboard,
@@ -13,12 +14,14 @@ from trendlens.queries import (
     keywords,
     learning,
     networks,
+    operations,
     posts,
     spread,
     streams,
     trends,
     volume,
 )
+from trendlens.settings import Settings
 
 _MODULES = (
     posts,
@@ -33,6 +36,7 @@ _MODULES = (
     estimates,
     learning,
     streams,
+    operations,
 )
 
 
@@ -48,6 +52,37 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+class UnusedOption(ValueError):
+    """An option was given to a query on which it has no effect. The message is its name."""
+
+
+def ask(
+    name: str, spark: SparkSession, data_dir: str, settings: Settings, **options: object
+) -> DataFrame:
+    """Run a query. Each option is one of its arguments, or overrides a setting that it reads."""
+    query, read = all_queries()[name], set()
+    parameters = inspect.signature(query).parameters
+    values = {each.name: getattr(settings, each.name) for each in fields(settings) if each.init}
+    arguments = {option: options.pop(option) for option in list(options) if option in parameters}
+
+    class WatchedSettings(Settings):
+        def __getattribute__(self, attribute: str) -> object:
+            read.add(attribute)
+            return super().__getattribute__(attribute)
+
+    def refuse_all_but(used: set[str]) -> None:
+        if unused := options.keys() - used:
+            raise UnusedOption(min(unused))
+
+    refuse_all_but(set(values) if "settings" in parameters else set())
+    if "settings" in parameters:
+        arguments["settings"] = WatchedSettings(**values | options)
+    read.clear()
+    result = query(spark, data_dir, **arguments)
+    refuse_all_but(read)
+    return result
+
+
 def sql_of(query: Callable[..., DataFrame]) -> str | None:
     """The SQL that states a query's result, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -62,9 +62,9 @@ SELECT (SELECT count(*) FROM posts) AS total_raw_data,
 """
 
 
-def top_stored_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 stored trends with the highest score, however old."""
-    return serving.top_stored_trends(read_table(spark, data_dir, "trending_topics")).select(
+def top_stored_trends(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The `limit` stored trends with the highest score, however old."""
+    return serving.top_stored_trends(read_table(spark, data_dir, "trending_topics"), limit).select(
         "rank",
         "trend_id",
         "topic",
@@ -89,9 +89,9 @@ FROM ranked WHERE rank <= 20
 """
 
 
-def top_stored_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 entries of the keyword history with the highest frequency."""
-    return serving.top_stored_keywords(read_table(spark, data_dir, "keyword_history"))
+def top_stored_keywords(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
+    """The `limit` entries of the keyword history with the highest frequency."""
+    return serving.top_stored_keywords(read_table(spark, data_dir, "keyword_history"), limit)
 
 
 TOP_STORED_KEYWORDS_SQL = """
@@ -101,10 +101,15 @@ FROM keyword_history QUALIFY rank <= 30
 """
 
 
-def active_trends(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
-    """The stored trends that are viral or rising and were detected in the last 24 hours."""
+def active_trends(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT,
+    hours: int = trend_store.ACTIVE_HOURS,
+) -> DataFrame:
+    """The stored trends that are viral or rising and were detected in the last `hours`."""
     stored = read_table(spark, data_dir, "trending_topics")
-    active = trend_store.active_trends(stored, settings.as_of)
+    active = trend_store.active_trends(stored, settings.as_of, hours)
     return active.select("trend_id", "topic", "status", "mentions", "trend_score", "detected_at")
 
 

@@ -8,9 +8,14 @@ from trendlens.settings import Settings
 from trendlens.sources.tables import read_table
 
 
-def hourly_timeline(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
-    """Posts and summed score per clock hour over the last 24 hours."""
-    return summaries.hourly_timeline(read_table(spark, data_dir, "posts"), settings.as_of)
+def hourly_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT,
+    hours: int = summaries.TIMELINE_HOURS,
+) -> DataFrame:
+    """Posts and summed score per clock hour over the last `hours`."""
+    return summaries.hourly_timeline(read_table(spark, data_dir, "posts"), settings.as_of, hours)
 
 
 HOURLY_TIMELINE_SQL = f"""

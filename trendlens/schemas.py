@@ -43,6 +43,16 @@ POSTS = StructType(_fields(post_id=StringType()) + POST_DOCUMENT.fields)
 # batch_id is null for posts that did not come through the inbox.
 STORED_POSTS = StructType(POSTS.fields + _fields(batch_id=LongType(), post_date=DateType()))
 
+# The score is a subtotal in two halves, as `functions.aggregates` makes it.
+POST_TOTALS = StructType(
+    _fields(
+        source=StringType(),
+        category=StringType(),
+        count=LongType(),
+        score=StructType(_fields(high=LongType(), low=LongType())),
+    )
+)
+
 KEYED_POSTS = StructType(POSTS.fields + _fields(post_key=StringType()))
 
 POST_FEED = StructType(

@@ -1,5 +1,6 @@
 """Spark sessions. The library works with the caller's session and leaves its settings as found."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -47,5 +48,12 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         can_be_set = not key.startswith("spark.") or copy.conf.isModifiable(key)
         if can_be_set and inherited.get(key) != value:
             copy.conf.set(key, value)
-    # A union belongs to the session of its first part, and an empty part is optimized away.
-    return copy.read.schema(rows.schema).parquet().limit(0).union(rows)
+    if not rows.isStreaming:
+        # A union belongs to the session of its first part, and an empty part is optimized away.
+        return copy.read.schema(rows.schema).parquet().limit(0).union(rows)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{copy.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        original.catalog.dropGlobalTempView(view)

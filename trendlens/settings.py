@@ -19,7 +19,7 @@ class Settings:
     """What a detection run looks at and how it judges it.
 
     Attributes:
-        as_of: The run's "now". A time without a zone is taken as UTC.
+        as_of: The run's "now", by default the clock's. A time without a zone is taken as UTC.
         window_hours: How far the run looks back from `as_of`.
         min_mentions: How many posts a title needs to count as a trend.
         keywords_per_run: How many keywords the run adds to the keyword history.
@@ -27,14 +27,18 @@ class Settings:
         keywords: Which title words count as keywords.
     """
 
-    as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
+    as_of: datetime | None = None
     window_hours: int = WINDOW_HOURS
     min_mentions: int = MIN_MENTIONS
     keywords_per_run: int = KEYWORDS_PER_RUN
     scoring: Scoring = DEFAULT_SCORING
     keywords: KeywordRule = DEFAULT_RULE
+    _follows_clock: bool = field(default=False, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
+        if self.as_of is None:
+            object.__setattr__(self, "_follows_clock", True)
+            object.__setattr__(self, "as_of", clock())
         if not isinstance(self.as_of, datetime):
             raise ValueError(f"as_of must be a date and time, not {self.as_of!r}")
         object.__setattr__(self, "as_of", as_utc(self.as_of))
@@ -42,6 +46,15 @@ class Settings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
 
+    def now(self) -> datetime:
+        """The time for a job that keeps running: `as_of` if one was given, or else the clock's."""
+        return clock() if self._follows_clock else self.as_of
+
+
+def clock() -> datetime:
+    """The present time."""
+    return datetime.now(UTC)
+
 
 def load_settings(path: str | None = None, **overrides: object) -> Settings:
     """Read settings from a TOML file, if any. Overrides that are not None win over the file."""

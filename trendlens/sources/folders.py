@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
@@ -22,20 +22,38 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        matches = self._files.globStatus(self._locate(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def parent_names(self, pattern: str) -> list[str]:
+        """The sorted names of the folders that hold the matching entries."""
+        return sorted(match.getPath().getParent().getName() for match in self._matches(pattern))
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._locate(name))
 
     def has_file(self, name: str) -> bool:
         """Whether there is a plain file of that name."""
         return self._files.isFile(self._locate(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
         self._files.create(self._locate(name), False).close()
 
+    def make(self, name: str) -> None:
+        """Create a subfolder, unless it exists."""
+        self._files.mkdirs(self._locate(name))
+
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only entries that they have created themselves."""
         self._files.delete(self._locate(name), True)
 
+    def _matches(self, pattern: str) -> list[JavaObject]:
+        return self._files.globStatus(self._locate(pattern)) or []
+
     def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))

@@ -1,9 +1,9 @@
 """The inbox: a folder into which collectors drop batches of posts as JSON files.
 
 In the layout `posts`, each line is one post and each file is one batch, numbered by a hash of its
-path. In the layout `feed`, each line is a feed record with the post in its `payload`; a damaged
-record stops the job, since it cannot be assigned to a batch. Either is read as delivered lines,
-with the columns of the post feed.
+path. In the layout `feed`, each line is a feed record with the post in its `payload`; any other line
+is taken as in `posts`, so a damaged record ends in quarantine with its raw text. Either layout is
+read as delivered lines, with the columns of the post feed.
 
 Files must appear whole and never change. Names that begin with `_` or `.` are ignored, so a
 collector can write under such a name and then rename.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from trendlens.functions.documents import is_json_object, parse_strictly
 from trendlens.schemas import POST_FEED
 from trendlens.sources.tables import file_stream
 
@@ -37,13 +38,22 @@ def deliver(lines: DataFrame, path: str) -> None:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
-    if layout == "feed":
-        return reader.schema(POST_FEED).json(path, mode="FAILFAST")
-    if layout == "posts":
-        return reader.text(path).select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.xxhash64("_metadata.file_path").alias("batch_id"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("payload"),
-        )
-    raise ValueError(f"an inbox layout is one of {LAYOUTS}, not {layout!r}")
+    if layout not in LAYOUTS:
+        raise ValueError(f"an inbox layout is one of {LAYOUTS}, not {layout!r}")
+    lines = reader.text(path).select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+    )
+    return _unwrap_records(lines) if layout == "feed" else lines
+
+
+def _unwrap_records(lines: DataFrame) -> DataFrame:
+    line = F.col("payload")
+    record = F.when(is_json_object(line), parse_strictly(line, POST_FEED))
+    is_record = F.col("record.batch_id").isNotNull() | F.col("record.payload").isNotNull()
+    chosen = F.when(is_record, F.col("record")).otherwise(F.struct(*POST_FEED.names))
+    # Exploding keeps later filters from being pushed below, where each would parse the line again.
+    parsed = lines.withColumn("record", F.explode_outer(F.array(record)))
+    return parsed.select([chosen[name].alias(name) for name in POST_FEED.names])

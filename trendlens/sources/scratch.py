@@ -4,6 +4,7 @@ import atexit
 import tempfile
 import uuid
 from contextlib import suppress
+from functools import cache
 from typing import Self
 
 from py4j.protocol import Py4JError
@@ -82,5 +83,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="trendlens-")

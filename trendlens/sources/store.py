@@ -1,161 +1,61 @@
-"""The written tables: Parquet folders whose named writes take effect once, and whole."""
+"""The store: the tables that collecting and detecting maintain."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens import schemas
-from trendlens.functions.times import utc_date
-from trendlens.sources.tables import table_path
-from trendlens.sources.write_log import WRITE_COLUMN, Write, WriteLog
+from trendlens.sources.folders import Folder
+from trendlens.sources.post_table import PostTable
+from trendlens.sources.written import KeyedTable, Table
 
-
-class Table:
-    """A table to append to or replace. A write whose name is already finished is skipped.
-
-    `initial` is the path of existing Parquet data that the table starts with. It is read in place
-    until the table is first replaced, and is never changed.
-    """
-
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, initial: str | None = None
-    ) -> None:
-        self.log = WriteLog(spark, path)
-        self._spark = spark
-        self._schema = schema
-        self._initial = initial
-
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not show in the result."""
-        writes = self.log.current()
-        rows = self._scan(writes).drop(WRITE_COLUMN)
-        if self._initial is None or (writes and writes[0].replaces):
-            return rows
-        initial = self._conform(self._spark.read.schema(self._schema).parquet(self._initial))
-        return initial.unionByName(rows) if writes else initial
-
-    def written_as(self, name: str) -> DataFrame:
-        """The rows of the write of that name; none if it is not finished."""
-        write = self.log.find(name)
-        return self._scan([write] if write else []).drop(WRITE_COLUMN)
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add rows."""
-        self._write(rows, name, replaces=False)
-
-    def replace(self, rows: DataFrame, name: str) -> None:
-        """Make `rows`, which may be computed from this table, its whole content."""
-        self._write(rows, name, replaces=True)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single write of evenly sized files."""
-        rows = self.read().hint("rebalance", *self.partition_by)
-        self.replace(rows, f"compact-{uuid.uuid4().hex}")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-
-    def _write(self, rows: DataFrame, name: str, replaces: bool) -> None:
-        if self.log.find(name) is None:
-            with self.log.begin(name, replaces) as path:
-                rows = self._conform(rows)
-                if self.sort_by:
-                    rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-                rows.write.partitionBy(*self.partition_by).parquet(path)
-
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(WRITE_COLUMN, StringType())])
-        reader = self._spark.read.schema(schema)
-        if writes:
-            reader = reader.option("basePath", self.log.path)
-        return reader.parquet(*map(self.log.path_of, writes)).select(schema.names)
-
-
-class PostTable(Table):
-    """Posts, partitioned by UTC date and sorted by time, so that a look-back reads little."""
-
-    partition_by = ("post_date",)
-    sort_by = ("timestamp",)
-
-    def __init__(self, spark: SparkSession, path: str, initial: str | None = None) -> None:
-        super().__init__(spark, path, schemas.STORED_POSTS, initial)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if "batch_id" not in rows.columns:
-            rows = rows.withColumn("batch_id", F.lit(None))
-        return super()._conform(rows.withColumn("post_date", utc_date("timestamp")))
-
-
-class KeyedTable(Table):
-    """A table for frequent upserts, each of which writes only the keys that changed.
-
-    Reading keeps, for each key, the rows of its newest write. With a `version` column, the
-    highest version wins instead, whenever it was written. Once `max_writes` writes have piled up
-    they are compacted, which bounds the number of versions of a key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        version: str | None = None,
-        max_writes: int = 32,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._keys = keys
-        self._precedence = [version, WRITE_COLUMN] if version else [WRITE_COLUMN]
-        self._max_writes = max_writes
-
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        writes = self.log.current()
-        rows = self._scan(writes)
-        if len(writes) > 1:
-            newest = Window.partitionBy(*self._keys).orderBy(*map(F.desc, self._precedence))
-            rows = rows.withColumn("_age", F.rank().over(newest)).where(F.col("_age") == 1)
-        return rows.select(self._schema.names)
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Upsert: `rows` holds one version of each of its keys, which supersedes the stored one."""
-        super().append(rows, name)
-        if len(self.log.current()) >= self._max_writes:
-            self.compact()
+# The store's tables, by the names that they have in a data folder.
+_STORED_AS = {"posts": "posts", "trending_topics": "trends", "keyword_history": "keywords"}
 
 
 class Store:
-    """The tables that collecting and detecting maintain, under one folder.
+    """Posts, trends, keyword history, quarantine and receipts, under one folder.
 
     With `start_from`, the posts, trends and keyword history start as the tables of that data
     folder, without being copied. `compact` brings them into the store for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, start_from: str | None = None) -> None:
-        def initial(name: str) -> str | None:
-            return table_path(start_from, name) if start_from else None
+        def initial(name: str) -> Callable[[], DataFrame] | None:
+            return cache(partial(open_table, spark, start_from, name)) if start_from else None
 
         self.spark = spark
         self.path = path
         self.posts = PostTable(spark, f"{path}/posts", initial("posts"))
-        self.trends = Table(spark, f"{path}/trends", schemas.TRENDS, initial("trending_topics"))
+        self.trends = KeyedTable(
+            spark, f"{path}/trends", schemas.TRENDS, ["topic"], initial=initial("trending_topics")
+        )
         self.keywords = Table(
             spark, f"{path}/keywords", schemas.KEYWORD_HISTORY, initial("keyword_history")
         )
         self.quarantine = Table(spark, f"{path}/quarantine", schemas.POST_FEED)
         self.receipts = Table(spark, f"{path}/receipts", schemas.RECEIPTS)
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        """All tables, the posts first."""
+        return self.posts, self.trends, self.keywords, self.quarantine, self.receipts
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job that writes to this store keeps its progress."""
         return f"{self.path}/checkpoints/{job}"
 
-    def compact(self) -> None:
-        """Compact every table, so that readers have few and large files to open."""
-        for table in (self.posts, self.trends, self.keywords, self.quarantine, self.receipts):
-            table.compact()
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `<name>.parquet` of a folder, or if the folder is a store, its own of that kind."""
+    if name in _STORED_AS:
+        entries = Folder(spark, folder)
+        if not entries.has(f"{name}.parquet") and any(map(entries.has, _STORED_AS.values())):
+            return getattr(Store(spark, folder), _STORED_AS[name]).read()
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))

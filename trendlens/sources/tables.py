@@ -8,52 +8,46 @@ from pyspark.sql.streaming import DataStreamReader
 from trendlens.schemas import TABLES
 from trendlens.sources.folders import Folder
 from trendlens.sources.scratch import new_folder
+from trendlens.sources.store import open_table, table_path
 
 # A backlog is worked off in batches of this size per core, so a stop loses little work.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 REPLAY_FILES_PER_BATCH = 4
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema. A store can serve as the data folder of its tables."""
+    return open_table(spark, data_dir, name)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files, whose batches are bounded by file count or else by size."""
+def file_stream(spark: SparkSession, max_bytes: float = math.inf) -> DataStreamReader:
+    """A reader of arriving files, whose batches are bounded by size. A larger file goes alone."""
+    bound = min(max_bytes, spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=int(bound) + 1)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_bytes: float = math.inf
 ) -> DataFrame:
     """Read a table in place as a stream: the files it has, then those that are added to it."""
     path = table_path(data_dir, name)
     if Folder(spark, data_dir).has_file(f"{name}.parquet"):
         # A file stream takes a folder or a pattern, but not the plain path of one file.
         path = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)
+    return file_stream(spark, max_bytes).schema(TABLES[name]).parquet(path)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Replay a table as a stream of about that many batches, for jobs that act after each one.
+def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int) -> DataFrame:
+    """Replay a table as a stream, for jobs that act after each batch.
 
-    A table with enough files is read in place; any other is first cut into smaller files.
+    Batches keep the usual bound on their bytes, and a lower one if the table is so small that it
+    would not make about `min_batches`. A stream cannot split a file, so a table that is a single
+    file is first cut into several.
     """
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < batches:
-        data_dir = new_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / (batches * REPLAY_FILES_PER_BATCH))
+    if Folder(spark, data_dir).has_file(f"{name}.parquet"):
+        table, data_dir = read_table(spark, data_dir, name), new_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / (min_batches * REPLAY_FILES_PER_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, name))
-        table = read_table(spark, data_dir, name)
-    return stream_table(spark, data_dir, name, round(len(table.inputFiles()) / batches))
+    share = Folder(spark, data_dir).size_of(f"{name}.parquet") / min_batches
+    return stream_table(spark, data_dir, name, share * (1 + 1 / REPLAY_FILES_PER_BATCH))

@@ -1,14 +1,17 @@
 """Writes that count only once they are finished.
 
-Every write goes to a new numbered subfolder, which gets a marker file when all its data is in
-place. Readers ignore subfolders without the marker, so a stopped job leaves the previous state
-readable, and a restarted job can tell by name which of its writes are done. Nothing is renamed
-or overwritten, so this also holds on object stores. A folder has one writer at a time.
+Every write puts its data into new numbered subfolders, and gets a marker file when all of it is in
+place. Readers ignore subfolders without a marker, so a stopped job leaves the previous state
+readable, and a restarted job can tell by name which of its writes are done. Markers outlive the
+data. Nothing is overwritten. A folder has one writer at a time.
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,79 +21,123 @@ from trendlens.sources.folders import Folder
 # Subfolders are named like partitions, so Spark shows each row's write in a column of this name.
 WRITE_COLUMN = "write"
 
-_ANY_WRITE = f"{WRITE_COLUMN}=*"
-_MARKER = "_FINISHED"
+_STARTED, _FINISHED = "_started", "_finished"
 
 
 class Write(NamedTuple):
-    """One write. It either adds to the earlier writes or replaces them all."""
+    """One write. Wherever it has a subfolder, it supersedes the writes from number `since` on.
+
+    So `since` is its own number if it only adds rows, and 0 if it replaces everything.
+    """
 
     number: int
-    replaces: bool
+    since: int
     name: str
 
     @classmethod
     def in_subfolder(cls, subfolder: str) -> "Write":
         """The write that a subfolder of this name holds."""
-        number, kind, name = subfolder.removeprefix(f"{WRITE_COLUMN}=").split("-", 2)
-        return cls(int(number), kind == "replace", name)
+        number, since, name = subfolder.removeprefix(f"{WRITE_COLUMN}=").split("-", 2)
+        return cls(int(number), int(since), name)
+
+    @property
+    def label(self) -> str:
+        """What the write's rows show in `WRITE_COLUMN`. Later writes have greater labels."""
+        return f"{self.number:010d}-{self.since}-{self.name}"
 
     @property
     def subfolder(self) -> str:
-        """The name of the write's subfolder. Later writes have greater names."""
-        kind = "replace" if self.replaces else "append"
-        return f"{WRITE_COLUMN}={self.number:010d}-{kind}-{self.name}"
+        """The name of the write's subfolders."""
+        return f"{WRITE_COLUMN}={self.label}"
 
 
 class WriteLog:
-    """The writes in one folder."""
+    """The writes in one folder. Their subfolders lie in it, or in a `part` such as `"day=1/"`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
-        self._own: list[Write] = []
-        self.path = self._folder.path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        self._started = 0
+        self._own: set[Write] = set()
+        self._states: dict[str, list[list[Write]]] = defaultdict(list)
 
-    def path_of(self, write: Write) -> str:
+    def path_of(self, write: Write, part: str = "") -> str:
         """Where the data of a write lies."""
-        return self._folder.path_of(write.subfolder)
-
-    def current(self) -> list[Write]:
-        """The writes that make up the present state: the newest replacement and all after it."""
-        writes = []
-        for write in self._finished_newest_first(_ANY_WRITE):
-            writes.append(write)
-            if write.replaces:
-                break
+        return self.folder.path_of(part + write.subfolder)
+
+    def current(self, part: str = "") -> list[Write]:
+        """The finished writes of a part that no other has superseded, oldest first."""
+        writes: list[Write] = []
+        for write in reversed(self._listed(part)):
+            if (not writes or write.number < writes[-1].since) and self._is_finished(write):
+                writes.append(write)
         return writes[::-1]
 
-    def find(self, name: str) -> Write | None:
-        """The finished write of that name, if any, even if it has been replaced since."""
-        candidates = self._finished_newest_first(f"{_ANY_WRITE}-{_checked(name)}")
-        return next((write for write in candidates if write.name == name), None)
+    def find(self, name: str, as_prefix: bool = False) -> Write | None:
+        """The first finished write of that name, if any, even if it has been superseded since."""
+        names = _checked(name) + ("*" if as_prefix else "")
+        markers = self.folder.names(f"{_FINISHED}/{names}/{WRITE_COLUMN}=*")
+        return Write.in_subfolder(markers[0]) if markers else None
+
+    def start(self, name: str, since: int | None = None, before: Write | None = None) -> Write:
+        """Number a new write. Numbers are even, which leaves a place just `before` each write."""
+        number = before.number - 1 if before else 2 * self._take_turn()
+        write = Write(number, number if since is None else since, _checked(name))
+        self._own.add(write)
+        return write
+
+    def finish(self, write: Write) -> None:
+        """Make a write count."""
+        self.folder.touch(_marker(write))
 
     @contextmanager
-    def begin(self, name: str, replaces: bool) -> Iterator[str]:
-        """Yield the path for a new write, and mark it finished if the block succeeds."""
-        attempts = [Write.in_subfolder(entry) for entry in self._folder.names(_ANY_WRITE)]
-        write = Write(attempts[-1].number + 1 if attempts else 1, replaces, _checked(name))
-        yield self.path_of(write)
-        self._folder.touch(f"{write.subfolder}/{_MARKER}")
-        self._own.append(write)
-
-    def prune(self) -> None:
-        """Remove the writes made through this object that have since been replaced twice.
-
-        The state before the current one stays for readers that are still at work, and writes of
-        other processes are never touched.
+    def begin(
+        self, name: str, since: int | None = None, before: Write | None = None
+    ) -> Iterator[Write]:
+        """Yield a new write, and finish it if the block succeeds."""
+        write = self.start(name, since, before)
+        yield write
+        self.finish(write)
+
+    def superseded(self, part: str = "") -> list[Write]:
+        """The writes of a part whose data no longer counts, or never did."""
+        current = self.current(part)
+        older = [write for write in self._listed(part) if current and write < current[-1]]
+        return [write for write in older if write not in current]
+
+    def prune(self, part: str = "", at_once: bool = False) -> None:
+        """Remove superseded data that was written through this object.
+
+        Unless `at_once`, the state before the latest replacement stays for readers that are still
+        at work. What other processes wrote is never touched.
         """
-        replacements = [write.number for write in self._own if write.replaces]
-        while len(replacements) > 1 and self._own[0].number < replacements[-2]:
-            self._folder.remove(self._own.pop(0).subfolder)
-
-    def _finished_newest_first(self, pattern: str) -> Iterator[Write]:
-        for subfolder in reversed(self._folder.names(pattern)):
-            if self._folder.has_file(f"{subfolder}/{_MARKER}"):
-                yield Write.in_subfolder(subfolder)
+        superseded, states = self.superseded(part), self._states[part]
+        if not states or not set(superseded) <= set(states[-1]):
+            states[:] = [*(states[-1:] or [[]]), superseded]
+        for write in superseded:
+            if write in self._own and (at_once or write in states[0]):
+                self.folder.remove(part + write.subfolder)
+
+    def _take_turn(self) -> int:
+        """Count one more started write. The count so far is found by probing, not by listing."""
+
+        def is_free(turn: int) -> bool:
+            return not self.folder.has(f"{_STARTED}/{turn}")
+
+        free = next(filter(is_free, (self._started + 2**power for power in count())))
+        self._started = bisect_left(range(free), True, lo=self._started + 1, key=is_free)
+        self.folder.make(f"{_STARTED}/{self._started}")
+        return self._started
+
+    def _listed(self, part: str) -> list[Write]:
+        return [Write.in_subfolder(name) for name in self.folder.names(f"{part}{WRITE_COLUMN}=*")]
+
+    def _is_finished(self, write: Write) -> bool:
+        return self.folder.has_file(_marker(write))
+
+
+def _marker(write: Write) -> str:
+    return f"{_FINISHED}/{write.name}/{write.subfolder}"
 
 
 def _checked(name: str) -> str:

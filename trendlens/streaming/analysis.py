@@ -33,6 +33,5 @@ def start_analysis(
             as_of = max(as_of, latest_moment(store.posts.written_as(name), "collected_at") or as_of)
         if as_of is not None:
             detect(store, replace(settings, as_of=as_of), name)
-            store.trends.log.prune()
 
     return for_each_batch(posts, store_and_detect, store.checkpoint_path("analysis"), every)

@@ -5,6 +5,8 @@ A small result is replaced after each batch. A large one gets only the rows that
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendlens.algorithms.skew import drop_nearby_copies
-from trendlens.functions.times import hour_label, hour_number, hour_number_of, hour_start
+from trendlens.functions.times import EPOCH, HOUR, hour_number, hour_number_of, hour_start, utc_date
 from trendlens.operators import summaries
-from trendlens.operators.bursts import extend_bursts, notable_bursts
+from trendlens.operators.bursts import extend_bursts, join_days, notable_bursts
 from trendlens.operators.keywords import keyword_counts, top_keywords
-from trendlens.operators.posts import not_null, recent_posts, with_post_key
+from trendlens.operators.posts import not_null, posts_between, with_post_key
 from trendlens.operators.trend_store import latest_updates, tag_active_posts
 from trendlens.operators.trends import engagement_totals, significant, with_score
 from trendlens.schemas import KEYED_POSTS, TREND_UPDATES
 from trendlens.settings import Settings
-from trendlens.sources.store import KeyedTable, Table
+from trendlens.sources.written import KeyedTable, Table
 from trendlens.streaming.runner import for_each_batch
 
 
@@ -36,29 +38,30 @@ class LiveTable(ABC):
         schema: The columns that are stored.
         keys: If given, a batch's rows replace the stored rows with the same keys.
         version: If given, they do so only if they are not lower in this column.
+        partition_by: If given, the column by whose values the rows are kept apart.
         mode: The stream's output mode. In `complete`, a batch replaces the whole table.
+        small_state: Whether the stream's state has only few rows.
     """
 
     source: ClassVar[str] = "posts"
     schema: ClassVar[StructType | str]
     keys: ClassVar[tuple[str, ...]] = ()
     version: ClassVar[str | None] = None
+    partition_by: ClassVar[str | None] = None
     mode: ClassVar[str] = "append"
+    small_state: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings | None = None) -> None:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         self._settings = settings or Settings()
         self._checkpoint = f"{path}/checkpoint"
-        self._table = (
-            KeyedTable(spark, f"{path}/table", schema, self.keys, self.version)
-            if self.keys
-            else Table(spark, f"{path}/table", schema)
-        )
+        kind = partial(KeyedTable, keys=self.keys, version=self.version) if self.keys else Table
+        self._table = kind(spark, f"{path}/table", schema, partition_by=self.partition_by)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the table current. `every` is as in `for_each_batch`."""
-        rows = self._from_stream(stream)
-        return for_each_batch(rows, self._write, self._checkpoint, every, self.mode)
+        rows, checkpoint = self._from_stream(stream), self._checkpoint
+        return for_each_batch(rows, self._write, checkpoint, every, self.mode, self.small_state)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what has arrived, and return the table."""
@@ -85,23 +88,31 @@ class LiveTable(ABC):
             return
         write = self._table.replace if self.mode == "complete" else self._table.append
         write(self._from_batch(batch), name)
-        self._table.log.prune()
 
 
 class Timeline(LiveTable):
-    """Posts and summed score per hour, from a day before the settings' `as_of` on."""
+    """Posts and summed score per clock hour. A batch writes only the hours that it changes.
+
+    The timeline shows whole hours, from the one in which the last 24 hours begin. Between full
+    hours its oldest row therefore also counts that hour's posts from before the look-back, which
+    `hourly_timeline` leaves out. All other rows agree, and on a full hour that one does too.
+    """
 
     schema = "hour string, count bigint, total_score bigint"
-    mode = "complete"
+    keys = ("hour",)
+    mode = "update"
+    small_state = True
 
     def read(self) -> DataFrame:
         """The hours of the reader's look-back that have a post, oldest first."""
-        first = hour_number_of(self._settings.as_of) - summaries.TIMELINE_HOURS
-        return super().read().where(F.col("hour") >= hour_label(F.lit(first))).orderBy("hour")
+        first = f"{self._first_hour():%Y-%m-%d %H:00}"
+        return super().read().where(F.col("hour") >= first).orderBy("hour")
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
-        recent = recent_posts(stream, self._settings.as_of, summaries.TIMELINE_HOURS)
-        return summaries.hourly_totals(recent)
+        return summaries.hourly_totals(posts_between(stream, self._first_hour()))
+
+    def _first_hour(self) -> datetime:
+        return EPOCH + (hour_number_of(self._settings.now()) - summaries.TIMELINE_HOURS) * HOUR
 
 
 class Distributions(LiveTable):
@@ -109,6 +120,7 @@ class Distributions(LiveTable):
 
     schema = "dimension string, label string, count bigint, total_engagement bigint"
     mode = "complete"
+    small_state = True
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
         return summaries.distributions(stream)
@@ -161,21 +173,24 @@ class TopicBursts(LiveTable):
     """Each title's bursts.
 
     The table itself is the state, small bursts included, because a late post can join any two.
-    A session window without a watermark would write all sessions again after every batch.
+    A session window without a watermark would write all sessions again after every batch. Bursts
+    are stored per day and joined across midnight when read, so a batch touches only its own days.
     """
 
-    schema = "title string, first_seen timestamp, last_seen timestamp, mentions bigint"
-    keys = ("title",)
+    schema = "title string, first_seen timestamp, last_seen timestamp, mentions bigint, day date"
+    keys = ("day", "title")
+    partition_by = "day"
 
     def read(self) -> DataFrame:
         """The bursts with enough mentions, and their velocity."""
-        return notable_bursts(super().read(), self._settings.min_mentions)
+        return notable_bursts(join_days(super().read()), self._settings.min_mentions)
 
     def _from_stream(self, stream: DataFrame) -> DataFrame:
-        return stream.select("title", "timestamp")
+        return not_null(stream.select("title", "timestamp"), "title", "timestamp")
 
     def _from_batch(self, batch: DataFrame) -> DataFrame:
-        return extend_bursts(self._table.read(), batch)
+        days = batch.select(utc_date("timestamp").cast("string")).distinct().collect()
+        return extend_bursts(self._table.read([day for (day,) in days]), batch)
 
 
 class TrendUpserts(LiveTable):
@@ -194,7 +209,11 @@ class TrendUpserts(LiveTable):
 
 
 class ActiveTrendPosts(LiveTable):
-    """A feed of the posts about active trends. `read_trends` is called anew for each batch."""
+    """A feed of the posts about active trends.
+
+    `read_trends` is called anew for each batch. Unless the settings fix `as_of`, so is the clock,
+    and a trend stops being active 24 hours after its detection.
+    """
 
     schema = "post_id string, title string, timestamp timestamp, trend_id string, status string"
 
@@ -213,4 +232,4 @@ class ActiveTrendPosts(LiveTable):
         return stream.select("post_id", "title", "timestamp")
 
     def _from_batch(self, batch: DataFrame) -> DataFrame:
-        return tag_active_posts(batch, self._read_trends(), self._settings.as_of)
+        return tag_active_posts(batch, self._read_trends(), self._settings.now())

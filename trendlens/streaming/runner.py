@@ -1,16 +1,14 @@
 """Starting a stream whose batches are written exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.functions.times import moment_at
+from trendlens.session import with_settings
 
 # Used unless the session sets its own values.
 _STATE_DEFAULTS = {
@@ -19,11 +17,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A result that is small enough to be written whole after every batch needs few state stores.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-_STARTING = threading.Lock()
-
 
 def for_each_batch(
     rows: DataFrame,
@@ -31,44 +26,28 @@ def for_each_batch(
     checkpoint: str,
     every: str | None = None,
     mode: str = "append",
+    small_state: bool = False,
 ) -> StreamingQuery:
-    """Start a query that passes each batch and its number to `write`.
+    """Start a query, in a session of its own, that passes each batch and its number to `write`.
 
     After a stop, Spark hands over the last batch again under the same number, so `write` must name
     its writes after it. With `every`, such as `"30 seconds"`, the query keeps running. Without, it
-    works off what has arrived and ends.
+    works off what has arrived and ends. A query with `small_state` gets only a few state stores.
     """
+    conf = rows.sparkSession.conf
+    settings = {key: conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(mode)
+    return (
+        with_settings(rows, settings | (_SMALL_STATE if small_state else {}))
+        .writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(write)
+        .start()
     )
-    conf = rows.sparkSession.conf
-    settings = {key: conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    # A query copies the session's settings when it starts, so they are needed only until then.
-    with _temporarily(conf, settings | (_SMALL_STATE if mode == "complete" else {})):
-        return writer.start()
 
 
 def latest_moment(rows: DataFrame, column: str) -> datetime | None:
     """The greatest value of a timestamp column, if any: a "now" that a replay does not change."""
     latest = rows.agg(F.unix_micros(F.max(column))).first()[0]
     return None if latest is None else moment_at(latest)
-
-
-@contextmanager
-def _temporarily(conf: RuntimeConfig, settings: dict[str, str]) -> Iterator[None]:
-    with _STARTING:
-        previous = {key: conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    conf.unset(key)
-                else:
-                    conf.set(key, value)
