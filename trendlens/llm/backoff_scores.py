@@ -104,13 +104,13 @@ def _in_blocks(texts: DataFrame, blocks: int) -> GroupedData:
 
 
 class _Hashing(NamedTuple):
-    """Keys of n-grams: the partition, then 40 bits. Key 0 is the empty n-gram, which counts words."""
+    """Keys of n-grams: the partition, then 40 bits. Key 0, the empty n-gram, counts all words."""
 
     order: int
     partitions: int
 
     def keys(self, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The number of words of each text, and for each length the keys of all n-grams in order."""
+        """Each text's number of words, and for each length the keys of all n-grams in order."""
         words = plain_words(block["text"].combine_chunks())
         before = ranges(0, words.counts)
         keys = []
@@ -139,7 +139,7 @@ def _explode(block: pa.Table, hashing: _Hashing, asks: bool, counts: bool) -> pa
 
 
 def _count_and_join(ngrams: pa.Table) -> pa.Table:
-    """For each block that asks, the corpus counts of its n-grams in this partition, in its order."""
+    """For each block that asks, the corpus counts of its n-grams in this partition, in order."""
     keys = [_unpack(packed).cumsum() for packed in ngrams["gaps"].to_pylist()]
     counts = np.concatenate([_unpack(packed) for packed in ngrams["counts"].to_pylist()])
     _, entries = np.unique(np.concatenate(keys), return_inverse=True)

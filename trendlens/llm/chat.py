@@ -90,7 +90,7 @@ class ChatCodec:
         self._needs_backslash = re.compile("|".join([r"\\", *starts]))
 
     def escape(self, text: str) -> str:
-        """Put a backslash after each backslash and after the first character of a control string."""
+        """Double each backslash, and put one after the first character of each control string."""
         return self._needs_backslash.sub(r"\g<0>\\", text)
 
     @staticmethod

@@ -39,7 +39,9 @@ NOTICES = (
     Template("agpl", "gnu affero general public"),
     Template("all-rights-reserved", "all rights reserved"),
     Template("apache-2", "you may not use this file except in compliance with the license"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification"),
+    Template(
+        "bsd", "redistribution and use in source and binary forms with or without modification"
+    ),
     Template("cc-by-nc", "creative commons attribution noncommercial"),
     Template("cc-by-sa", "cc by sa"),
     Template("cc-by-sa", "creative commons attribution sharealike"),

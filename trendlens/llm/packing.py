@@ -96,15 +96,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 50_000
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, `length`, `ids`, and its pieces' `doc_ids`, `offsets`."""
+    """Per `sequence_id`: its `length` and `ids`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), pieces.alias("pieces"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

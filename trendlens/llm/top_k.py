@@ -68,7 +68,8 @@ def top_k_search(
         return _search_tile(tile, k)
 
     candidates = in_tiles(rows, "vector_block", vector_blocks, "query_block", query_blocks)
-    queries = in_tiles(rows.where("asks"), "query_block", query_blocks, "vector_block", vector_blocks)
+    asking = rows.where("asks")
+    queries = in_tiles(asking, "query_block", query_blocks, "vector_block", vector_blocks)
     best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (
         candidates.unionByName(queries)

@@ -50,11 +50,11 @@ def listed_rule(url: Column | str, rules: Sequence[ListedRule]) -> Column:
     fits = [
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return F.coalesce(*fits, F.lit(None)).cast("struct<rule: string, verdict: string>")
 
 
 def mine_rules(
