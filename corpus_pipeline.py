@@ -15,7 +15,7 @@ from trendlens.sources.scratch import Scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages of the corpus."""
     return keep_identified(docs, learn_languages(docs))
 
 
