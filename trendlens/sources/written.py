@@ -136,7 +136,8 @@ class Table:
         return reader.parquet(*paths).select(schema.names)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.select(*[F.col(each.name).cast(each.dataType) for each in self._schema], *extra)
+        casts = [f"cast(`{each.name}` as {each.dataType.simpleString()})" for each in self._schema]
+        return rows.selectExpr(*casts, *extra)
 
     def _write(
         self,
