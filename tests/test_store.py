@@ -139,3 +139,13 @@ def test_other_settings_stay_out_of_the_callers_session(spark):
     tuned = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
     assert tuned.count() == 3 and tuned.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.getAll == before
+
+
+def test_a_merge_that_is_under_way_is_not_listed_as_superseded(table, pairs):
+    for name in "abc":
+        table.append(pairs(a=1), name)
+    first, _, latest = table.log.current()
+    with table.log.begin("merge", first.since, before=latest) as merge:
+        pairs(a=2).write.parquet(table.log.path_of(merge))
+        assert table.superseded() == []
+    assert len(table.superseded()) == 2 and content(table) == [("a", 1), ("a", 2)]

@@ -1,9 +1,9 @@
 """The inbox: a folder into which collectors drop batches of posts as JSON files.
 
 In the layout `posts`, each line is one post and each file is one batch, numbered by a hash of its
-path. In the layout `feed`, each line is a feed record with the post in its `payload`; any other line
-is taken as in `posts`, so a damaged record ends in quarantine with its raw text. Either layout is
-read as delivered lines, with the columns of the post feed.
+path. In the layout `feed`, each line is a feed record with the post in its `payload`; any other
+line is taken as in `posts`, so a damaged record ends in quarantine with its raw text. Either layout
+is read as delivered lines, with the columns of the post feed.
 
 Files must appear whole and never change. Names that begin with `_` or `.` are ignored, so a
 collector can write under such a name and then rename.

@@ -102,7 +102,9 @@ class WriteLog:
     def superseded(self, part: str = "") -> list[Write]:
         """The writes of a part whose data no longer counts, or never did."""
         current = self.current(part)
-        older = [write for write in self._listed(part) if current and write < current[-1]]
+        # A write in the place just before the latest may still be under way.
+        settled = current[-1].number - 1 if current else 0
+        older = [write for write in self._listed(part) if write.number < settled]
         return [write for write in older if write not in current]
 
     def prune(self, part: str = "", at_once: bool = False) -> None:
