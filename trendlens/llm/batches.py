@@ -70,6 +70,13 @@ def text_blocks(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed, which a long-lived worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array, prefix: bytes) -> tuple[bytes, np.ndarray]:

@@ -20,6 +20,7 @@ from trendlens.llm.batches import (
     joined_bytes,
     ranges,
     record_batch,
+    release_memory,
     runs,
     spark_schema,
     text_blocks,
@@ -123,7 +124,9 @@ def predict_language(spark: SparkSession, models: LanguageModels, text: Column |
     @F.arrow_udf(spark_schema(_PREDICTION))
     def predict(texts: pa.Array) -> pa.Array:
         learned = LanguageModels(order, shared.value)
-        return pa.concat_arrays([_predict(learned, texts[rows]) for rows in text_slices(texts)])
+        predictions = [_predict(learned, texts[rows]) for rows in text_slices(texts)]
+        release_memory()
+        return pa.concat_arrays(predictions)
 
     return predict(text_of(text))
 

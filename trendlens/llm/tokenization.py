@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trendlens.llm.batches import block_slices, bounds_of, ranges, text_slices
+from trendlens.llm.batches import block_slices, bounds_of, ranges, release_memory, text_slices
 
 # Repeated words are tokenized once within this much text.
-_SHARING_BYTES = 32 * 2**20
+_SHARING_BYTES = 16 * 2**20
 _WORDS_PER_STEP = 250_000
 _BYTES_PER_CALL = 2**16
 
@@ -51,6 +51,7 @@ class TextEncoder:
         if self.works_by_word:
             for rows in text_slices(texts, _SHARING_BYTES):
                 yield from self._encode_by_word(texts[rows])
+                release_memory()
         else:
             for rows in text_slices(texts):
                 ids = [self._encode_whole(text) for text in texts[rows].to_pylist()]
@@ -61,6 +62,7 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         distinct, which, word_bounds = _distinct_words(texts)
+        release_memory()
         ids, counts = self._encode_words(distinct)
         starts = bounds_of(counts)
         for rows in block_slices(np.diff(word_bounds), _WORDS_PER_STEP):
@@ -71,9 +73,8 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and how many each has. A simple word is encoded in two parts."""
-        parts = pc.extract_regex(words, _SIMPLE_WORD)
-        letters = pc.utf8_lower(pc.struct_field(parts, "letters").fill_null("")).dictionary_encode()
-        rest = pc.coalesce(pc.struct_field(parts, "marks"), words).dictionary_encode()
+        letters, rest = _simple_parts(words)
+        release_memory()
         ids, counts = array("I"), array("q")
         for rows in text_slices(letters.dictionary, _BYTES_PER_CALL):
             self._add_letter_runs(letters.dictionary[rows].to_pylist(), ids, counts)
@@ -102,6 +103,20 @@ class TextEncoder:
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, which of them each word is, and the bounds of each text's words."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), bounds_of(words.value_lengths().to_numpy())
+    blocks, counts = [], []
+    for rows in text_slices(texts):
+        words = pc.ascii_split_whitespace(texts[rows])
+        blocks.append(words.flatten().dictionary_encode())
+        counts.append(words.value_lengths().to_numpy())
+    coded = pa.chunked_array(blocks).unify_dictionaries().chunks
+    which = np.concatenate([block.indices.to_numpy() for block in coded])
+    return coded[0].dictionary, which, bounds_of(np.concatenate(counts))
+
+
+def _simple_parts(words: pa.Array) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
+    """The lower-cased letters of each word that is simple, and whatever else each word has."""
+    parts = pc.extract_regex(words, _SIMPLE_WORD)
+    letters = pc.utf8_lower(pc.struct_field(parts, "letters").fill_null(""))
+    rest = pc.coalesce(pc.struct_field(parts, "marks"), words).dictionary_encode()
+    release_memory()
+    return letters.dictionary_encode(), rest
