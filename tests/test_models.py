@@ -237,7 +237,8 @@ def test_a_word_met_once_is_suggested_after_the_well_attested(spark, posts_on_th
     posts = posts_on_three_subjects.union(frame(spark, once))
     wanted = frame(spark, [{"keyword": "roses"}], "keyword string")
     words = [row.word for row in related_words(posts, wanted).orderBy("rank").collect()]
-    assert words[0] == "spade" and any(word.startswith("rarity") for word in words)
+    assert set(words[:5]) == set(SUBJECTS["garden"]) - {"roses"}
+    assert any(word.startswith("rarity") for word in words[5:])
 
 
 def test_a_fit_that_does_not_converge_is_reported(spark, sample_dir, monkeypatch, caplog):
