@@ -13,40 +13,52 @@ _HALF = 2**32
 
 def subtotal(value: Column | str) -> Column:
     """The sum of 64-bit integers in two halves, to be merged with others or narrowed."""
-    value = _column(value)
-    return _summed(F.call_function("div", value, F.lit(_HALF)), value % _HALF)
+    return _paired(*_half_sums(value))
 
 
 def merged_subtotals(parts: Column | str) -> Column:
     """The subtotal of subtotals."""
-    return _summed(_column(parts)["high"], _column(parts)["low"])
+    return _paired(*map(F.try_sum, _halves(parts)))
 
 
 def narrowed(parts: Column | str) -> Column:
     """A subtotal as one integer: null without values, or if it does not fit in 64 bits."""
-    high, low = _column(parts)["high"], _column(parts)["low"]
-    exact = high.cast("decimal(19,0)") * _HALF + low
-    return F.when(high == 0, low).otherwise(exact.try_cast("bigint"))
+    return _joined(*_halves(parts))
+
+
+def narrowed_or_zero(parts: Column | str) -> Column:
+    """`narrowed`, but 0 without values."""
+    return _joined_or_zero(*_halves(parts))
 
 
 def exact_sum(value: Column | str) -> Column:
     """The sum of the non-null integers, or null without any."""
-    return narrowed(subtotal(value))
+    return _joined(*_half_sums(value))
 
 
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null integers, or 0 without any."""
-    return narrowed_or_zero(subtotal(value))
+    return _joined_or_zero(*_half_sums(value))
 
 
-def narrowed_or_zero(parts: Column) -> Column:
-    """`narrowed`, but 0 without values."""
-    return F.when(parts["high"].isNull(), 0).otherwise(narrowed(parts))
+def _half_sums(value: Column | str) -> list[Column]:
+    half = F.lit(_HALF)
+    return [F.try_sum(F.call_function(name, value, half)) for name in ("div", "mod")]
 
 
-def _summed(high: Column, low: Column) -> Column:
-    return F.struct(F.try_sum(high).alias("high"), F.try_sum(low).alias("low"))
+def _paired(high: Column, low: Column) -> Column:
+    return F.struct(high.alias("high"), low.alias("low"))
+
+
+def _halves(parts: Column | str) -> list[Column]:
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    return [parts["high"], parts["low"]]
+
+
+def _joined(high: Column, low: Column) -> Column:
+    exact = high.cast("decimal(19,0)") * _HALF + low
+    return F.when(high == 0, low).otherwise(exact.try_cast("bigint"))
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _joined_or_zero(high: Column, low: Column) -> Column:
+    return F.when(F.isnull(high), 0).otherwise(_joined(high, low))
