@@ -62,6 +62,22 @@ def test_many_copies_of_a_long_url_do_not_explode(spark):
     assert 0 < len(mine_rules(table(spark, LABELLED, rows))) <= 8
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 3])
+def test_rules_do_not_depend_on_how_the_work_is_divided(spark, examples, mined, basket_tokens):
+    assert mine_rules(table(spark, LABELLED, examples), basket_tokens=basket_tokens) == mined
+
+
+def test_a_rule_is_found_among_many_more_suspicious_tokens(spark):
+    decoys = [f"decoy{letter}" for letter in "abcdefghijkl"]
+    rows = [(f"http://free.example/pills/{'/'.join(decoys)}", True)] * 20
+    for start in ("free.example", "a.example/pills"):
+        rows += [(f"http://{start}/{'/'.join(decoys)}", False)] * 5
+    rows += [(f"http://a.example/{decoy}", False) for decoy in decoys]
+    rows += [("http://free.example/", False), ("http://a.example/pills", False)] * 40
+    (rule,) = mine_rules(table(spark, LABELLED, rows))
+    assert rule == MinedRule(("host:free", "path:pills"), 20, 1.0)
+
+
 @pytest.mark.parametrize("rows", [[], [("http://a.example/", False)] * 20])
 def test_without_blocked_examples_there_are_no_rules(spark, rows):
     assert mine_rules(table(spark, LABELLED, rows)) == []

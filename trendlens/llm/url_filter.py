@@ -4,8 +4,9 @@ FP-growth finds the token combinations that are frequent among URLs labelled as
 enough support and confidence become rules, and URLs meet them through an inverted index.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.skew import lookup_join
 from trendlens.llm.urls import url_host, url_path, url_tokens
 from trendlens.session import shuffle_partitions
 from trendlens.sources.scratch import Scratch
@@ -64,44 +66,42 @@ def mine_rules(
     min_confidence: float = 0.95,
     max_tokens: int = 3,
     basket_tokens: int = 8,
-    vocabulary_size: int = 10_000,
 ) -> list[MinedRule]:
-    """Rules from rows of `url` and boolean `blocked`, the most confident first.
+    """Every rule that rows of `url` and boolean `blocked` bear out, the most confident first.
 
     A rule has at most `max_tokens` tokens, holds for `min_support` of the blocked rows and at least
-    `min_count`, and contains no shorter rule. Support and confidence are counted over all rows.
-    FP-growth takes time exponential in a basket's size, so it sees a URL's `basket_tokens` most
-    suspicious tokens among the `vocabulary_size` most frequent. That also bounds the result, at
-    `2**basket_tokens / min_support` rules.
+    `min_count`, and contains no shorter rule. Of tokens that stand in exactly the same rows, the
+    first by name stands for all. However many rows there are, the candidates number at most the
+    token combinations of an average blocked URL, times `2 / min_support`. `basket_tokens` only
+    divides the work (see `_frequent_combinations`) and does not change the result.
 
     A row without a label is ignored, a null URL has no tokens, and repeated rows count each time.
     Without blocked rows there are no rules.
     """
     spark = labelled.sparkSession
     rows = labelled.where(F.col("blocked").isNotNull())
+    rows = rows.select(url_tokens("url").alias("tokens"), "blocked")
     with Scratch(spark, "urls") as scratch:
-        rows = scratch.save(rows.select(url_tokens("url").alias("tokens"), "blocked"))
-        n_blocked = rows.where("blocked").count()
-        needed = max(min_count, min_support * n_blocked, 1)
-        tokens = _tally(rows, F.col("tokens"), needed).limit(vocabulary_size).collect()
-        if not tokens:
-            return []
-        suspicious = [row.key for row in sorted(tokens, key=lambda row: -row.support / row.rows)]
-        basket = F.slice(F.array_intersect(F.lit(suspicious), "tokens"), 1, basket_tokens)
-        baskets = scratch.save(rows.where("blocked").select(basket.alias("items")))
-        growth = FPGrowth(
-            minSupport=(needed - 0.5) / n_blocked, numPartitions=shuffle_partitions(spark)
-        )
-        itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens).collect()
-
-        frequency = {row.key: (row.rows, row.key) for row in tokens}
-        candidates = sorted(tuple(sorted(row["items"], key=frequency.get)) for row in itemsets)
-        tallies = _tally(rows, _matching(spark, candidates, F.col("tokens")), needed).collect()
+        rows = scratch.save_numbered(rows, "number")
+        needed = math.ceil(max(min_count, min_support * rows.where("blocked").count(), 1))
+        twins = _tally(rows, F.col("tokens"), needed).groupBy("support", "rows", "fingerprint")
+        tokens = twins.agg(F.min("key").alias("key")).collect()
+        counted = [MinedRule((row.key,), row.support, row.support / row.rows) for row in tokens]
+
+        # A token that is a rule by itself is part of no longer one.
+        weak = [rule.tokens[0] for rule in counted if rule.confidence < min_confidence]
+        if len(weak) > 1:
+            basket = F.array_sort(F.filter("tokens", lambda token: token.isin(weak)))
+            baskets = scratch.save(rows.where("blocked").select(basket.alias("items")))
+            found = _frequent_combinations(baskets, needed, max_tokens, basket_tokens, scratch)
+            frequency = {row.key: (row.rows, row.key) for row in tokens}
+            candidates = sorted({tuple(sorted(items, key=frequency.get)) for items in found})
+            tallies = _tally(rows, _matching(spark, candidates, F.col("tokens")), needed)
+            for row in tallies.collect():
+                counted.append(MinedRule(candidates[row.key], row.support, row.support / row.rows))
 
     confident = {
-        frozenset(candidates[key]): MinedRule(candidates[key], support, support / total)
-        for key, support, total in tallies
-        if support / total >= min_confidence
+        frozenset(rule.tokens): rule for rule in counted if rule.confidence >= min_confidence
     }
     rules = [rule for rule in confident.values() if not _has_part_in(rule.tokens, confident)]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
@@ -137,17 +137,68 @@ def judge_urls(
     )
 
 
-def _tally(rows: DataFrame, keys: Column, needed: float) -> DataFrame:
-    """The `key`s that enough blocked rows have, with that `support` and with all their `rows`."""
+def _tally(rows: DataFrame, keys: Column, needed: int) -> DataFrame:
+    """The `key`s that enough blocked rows have, with that `support` and with all their `rows`.
+
+    Keys have the same `fingerprint` if they stand in the same rows.
+    """
     return (
-        rows.select(F.explode_outer(keys).alias("key"), "blocked")
+        rows.select(F.explode_outer(keys).alias("key"), "blocked", "number")
         .groupBy("key")
-        .agg(F.count_if("blocked").alias("support"), F.count("*").alias("rows"))
+        .agg(
+            F.count_if("blocked").alias("support"),
+            F.count("*").alias("rows"),
+            F.bit_xor(F.xxhash64("number")).alias("fingerprint"),
+        )
         .where(F.col("key").isNotNull() & (F.col("support") >= needed))
-        .orderBy(F.desc("support"), "key")
     )
 
 
+def _frequent_combinations(
+    baskets: DataFrame, needed: int, max_tokens: int, basket_tokens: int, scratch: Scratch
+) -> Iterator[list[str]]:
+    """All combinations of 2 to `max_tokens` `items` that `needed` baskets hold, and some others.
+
+    FP-growth takes time exponential in a basket's size, so baskets of over `basket_tokens` are
+    mined level by level. Whatever is frequent has half of its support in one of the two kinds.
+    """
+    is_long = F.size("items") > basket_tokens
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    needed_long = math.ceil(needed / 2)
+    needed_short = needed - min(n_long, needed_long - 1)
+    found = []
+    if n_short >= needed_short:
+        growth = FPGrowth(
+            minSupport=(needed_short - 0.5) / n_short,
+            numPartitions=shuffle_partitions(baskets.sparkSession),
+        )
+        found.append(growth.fit(baskets.where(~is_long)).freqItemsets)
+    if n_long >= needed_long:
+        found.extend(_grow_by_level(baskets.where(is_long), needed_long, max_tokens, scratch))
+    for itemsets in found:
+        for row in itemsets.where(F.size("items").between(2, max_tokens)).collect():
+            yield row["items"]
+
+
+def _grow_by_level(
+    baskets: DataFrame, needed: int, levels: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The frequent `items` of each size. Only those are extended, by a basket's later items."""
+    grown = baskets.groupBy(F.col("items").alias("later")).count()
+    grown = grown.withColumn("items", F.array().cast("array<string>"))
+    for level in range(1, levels + 1):
+        grown = grown.select("*", F.posexplode("later").alias("place", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+            "count",
+        )
+        support = grown.groupBy("items").agg(F.sum("count").alias("support"))
+        frequent = scratch.save(support.where(F.col("support") >= needed).select("items"))
+        yield frequent
+        if level < levels:
+            grown = lookup_join(grown, frequent, ["items"], "left_semi")
+
+
 def _matching(spark: SparkSession, rules: Sequence[tuple[str, ...]], tokens: Column) -> Column:
     """The numbers of the rules that an array of tokens fits. A rule is filed under its rarest."""
     index = defaultdict(list)
