@@ -88,6 +88,14 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, models):
     assert predicted(spark, models, texts) == [("und", 0)] * 3 + [("en", 1)] * 2 + [("de", 1)]
 
 
+def test_a_large_language_does_not_crowd_out_a_small_one(spark):
+    english, german = LABELLED[0][1], LABELLED[3][1]
+    rows = labelled(spark, [("en", " ".join([english] * 1000)), ("de", german)])
+    models = learn_languages(rows, max_nodes=120)
+    assert sum(len(level.grams) for tree in models.trees.values() for level in tree) == 120
+    assert [lang for lang, _ in predicted(spark, models, [english, german])] == ["en", "de"]
+
+
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     twins = learn_languages(labelled(spark, [("b", "same"), ("a", "same")]))
     assert predicted(spark, twins, ["some"]) == [("a", 0.5)]

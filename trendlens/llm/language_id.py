@@ -7,6 +7,7 @@ The statistics stay frozen while a text is coded, and the shortest code names it
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.skew import lookup_join
 from trendlens.llm.batches import (
     find,
     joined_bytes,
@@ -27,6 +29,7 @@ from trendlens.llm.batches import (
     text_of,
     text_slices,
 )
+from trendlens.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -72,8 +75,9 @@ def learn_languages(
     """Learn from the whole `text` of every row that has a `lang`.
 
     `order` is the longest context in bytes, at most 6. All rows are counted, repeated ones as
-    often as they occur. The models, which go to every executor, keep the `max_nodes` most frequent
-    nodes. A language without any text is not learned, so an empty table gives no language.
+    often as they occur. The models, which go to every executor, keep the `max_nodes` nodes that
+    take the greatest share of their own language, so a large language does not crowd out a small
+    one. A language without any text is not learned, so an empty table gives no language.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -89,7 +93,7 @@ def learn_languages(
                     yield record_batch(_COUNTS, lang=langs, gram=gram, count=count)
 
     suffixes = [F.col("gram").bitwiseAND(256 ** (depth + 1) - 1) for depth in range(order + 1)]
-    nodes = (
+    counts = (
         documents.where(F.col("lang").isNotNull())
         .select("lang", text_of("text").alias("text"))
         .mapInArrow(count_grams, spark_schema(_COUNTS))
@@ -98,12 +102,9 @@ def learn_languages(
         .select("lang", F.posexplode(F.array(suffixes)).alias("depth", "gram"), "count")
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("count").alias("count"))
-        # A node is at most as frequent as its suffix, so this order never cuts one off its tree.
-        .orderBy(F.desc("count"), "depth", "lang", "gram")
-        .limit(max_nodes)
-        .toArrow()
-        .sort_by("gram")
     )
+    with Scratch(documents.sparkSession, "grams") as scratch:
+        nodes = _most_used(scratch.save(counts), max_nodes).toArrow().sort_by("gram")
     languages = sorted(nodes["lang"].unique().to_pylist())
     trees = {lang: _grow_tree(nodes.filter(pc.field("lang") == lang), order) for lang in languages}
     return LanguageModels(order, trees)
@@ -147,6 +148,23 @@ def keep_identified(
     return documents.where(is_clear)
 
 
+def _most_used(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """The `max_nodes` nodes with the greatest share of their language's bytes.
+
+    A histogram of the shares shows where the cut falls, so only about that many nodes are ranked.
+    """
+    if nodes.count() <= max_nodes:
+        return nodes
+    sizes = nodes.where(F.col("depth") == 0).groupBy("lang").agg(F.sum("count").alias("bytes"))
+    share = F.col("count") / F.col("bytes")
+    graded = lookup_join(nodes, sizes, ["lang"]).withColumn("grade", F.floor(-8 * F.log2(share)))
+    grades, counts = zip(*sorted(graded.groupBy("grade").count().collect()))
+    last = next(grade for grade, total in zip(grades, accumulate(counts)) if total >= max_nodes)
+    # A node is at most as frequent as its suffix, so this order never cuts one off its tree.
+    ranked = graded.where(F.col("grade") <= last).orderBy(share.desc(), "depth", "lang", "gram")
+    return ranked.limit(max_nodes).select(nodes.columns)
+
+
 def _predict(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
     names = np.array([*models.trees, UNDETERMINED], object)
     best, score, rate = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
