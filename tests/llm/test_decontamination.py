@@ -95,6 +95,17 @@ def test_an_item_is_found_although_most_documents_copy_it(spark):
     assert find_contamination(corpus, items(spark, [(1, QUESTION)])).count() == 5000
 
 
+def test_every_long_excerpt_is_found_however_common_its_words_are(spark):
+    generator = random.Random(4)
+    common = [f"common{n}" for n in range(30)]
+    item = [*(f"rare{n}" for n in range(12)), *common]
+    excerpts = [item[start : start + 13] for start in range(len(item) - 12)]
+    shuffled = [generator.sample(common, 30) for _ in range(2000)]
+    corpus = documents(spark, enumerate(map(" ".join, excerpts + shuffled)))
+    found = find_contamination(corpus, items(spark, [(1, " ".join(item))]))
+    assert sorted(row.doc_id for row in found.collect()) == list(range(len(excerpts)))
+
+
 def test_empty_tables_give_no_match(spark, odd_tables):
     corpus, tests = odd_tables
     assert find_contamination(documents(spark, []), tests).collect() == []

@@ -2,7 +2,9 @@
 
 Rare word n-grams of the items serve as seeds. Where a passage shares two seeds with an item at
 about the right distance, Smith-Waterman alignment scores it. Case and ASCII punctuation are
-ignored. A copy that has lost all but one of its item's seeds is not found.
+ignored. Seeds are spread over each item, so an unchanged excerpt that is long enough to be a copy
+is found however common its words are, unless it is wording that many items share. An edited copy
+that has lost all but one of its item's seeds is not found.
 
 The seeds are the small side of a map-side join, so the corpus is never shuffled. A benchmark too
 large for one broadcast is joined in blocks.
@@ -40,6 +42,7 @@ _FREQUENCY_BITS = 18
 _PRIOR_WORDS = 100_000
 # An item keeps this many seeds, its rarest, however common they are.
 _MIN_SEEDS = 4
+_HITS_NEEDED = 2
 
 _FREQUENCIES = pa.schema({"slot": pa.int32(), "count": pa.int64()})
 _MATCH = pa.schema(
@@ -180,17 +183,19 @@ def _index_items(items: pa.Table, frequencies: np.ndarray, rule: MatchRule) -> _
     words = plain_words(items["text"].combine_chunks())
     places = ranges(words.bounds[:-1], np.maximum(words.counts - rule.seed_words + 1, 0))
     grams = ngram_hashes(words.hashes, rule.seed_words)
+    places = places[np.argsort(grams[places], kind="stable")]
+    shares = frequencies[_leading_bits(words.hashes, _FREQUENCY_BITS)]
+    chance = np.prod([shares[places + shift] for shift in range(rule.seed_words)], axis=0)
+    is_rare = chance < rule.max_seed_chance
+    is_rare[_rarest_of_sections(words, places, chance, rule)] = True
 
     # Of an n-gram that an item repeats, the first occurrence is enough to find the passage.
-    places = places[np.argsort(grams[places], kind="stable")]
-    places = places[np.union1d(run_starts(grams[places]), run_starts(words.text_at(places)))]
+    firsts = np.union1d(run_starts(grams[places]), run_starts(words.text_at(places)))
+    places, chance = places[firsts], chance[firsts]
     owner = words.text_at(places)
     _, holders = runs(grams[places])
     is_shared = np.repeat(holders, holders) > rule.max_seed_items
-    shares = frequencies[_leading_bits(words.hashes, _FREQUENCY_BITS)]
-    chance = np.prod([shares[places + shift] for shift in range(rule.seed_words)], axis=0)
-
-    is_seed = ~is_shared & (chance < rule.max_seed_chance)
+    is_seed = ~is_shared & np.logical_or.reduceat(is_rare, firsts)
     by_rarity = np.lexsort([chance, is_shared, owner])
     is_seed[by_rarity[ranges(0, np.bincount(owner)) < _MIN_SEEDS]] = True
     places, owner = places[is_seed], owner[is_seed]
@@ -204,11 +209,26 @@ def _index_items(items: pa.Table, frequencies: np.ndarray, rule: MatchRule) -> _
         seeds=grams[places],
         seed_items=owner,
         seed_offsets=places - words.bounds[owner],
-        hits_needed=np.minimum(np.bincount(owner), 2),
+        hits_needed=np.minimum(np.bincount(owner), _HITS_NEEDED),
         may_be_seed=may_be_seed,
     )
 
 
+def _rarest_of_sections(
+    words: Words, places: np.ndarray, chance: np.ndarray, rule: MatchRule
+) -> np.ndarray:
+    """Which of the n-grams at these places are the rarest in their section of an item.
+
+    Sections are so short that the least excerpt that counts as a copy holds a whole one.
+    """
+    least_words = [math.ceil(rule.min_score(count) / MATCH) for count in words.counts.tolist()]
+    widths = np.maximum((np.array(least_words, np.int64) - rule.seed_words + 2) // 2, 1)
+    owner = words.text_at(places)
+    section = places - (places - words.bounds[owner]) % widths[owner]
+    order = np.lexsort([chance, section])
+    return order[ranges(0, runs(section[order])[1]) < _HITS_NEEDED]
+
+
 def _matcher(documents: DataFrame, index: _SeedIndex, rule: MatchRule) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(vars(index))
 
