@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import table
 from tests.support import assert_same_rows, rows_of
 from trendlens.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from trendlens.llm.top_k import SortedLists, no_random_access, quantize, top_k_search
+from trendlens.llm.top_k import SortedLists, no_random_access, quantize, shard_size, top_k_search
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -58,6 +58,19 @@ def test_odd_rows_across_blocks(spark, size, block_vectors):
     assert_same_rows(rows_of(found), list(score_all(rows, 5)))
 
 
+def test_ties_across_the_blocks_of_one_tile(spark):
+    generator = random.Random(5)
+    rows = [(n, [generator.randint(-1, 1) for _ in range(4)]) for n in range(400)]
+    found = top_k_search(table(spark, VECTORS, rows), F.col("vec_id") % 3 == 0, 5, block_vectors=3)
+    assert_same_rows(rows_of(found), list(score_all(rows, 5)))
+
+
+def test_shards_grow_with_the_search_until_memory_bounds_them():
+    sizes = [shard_size(rows, rows // 50, 64, 200, 4096) for rows in (0, 10**5, 10**6, 10**9)]
+    assert sizes == [4096, 4096, 10_000, 32_768]
+    assert shard_size(10**9, 10**7, 1024, 200, 4096) == 4096
+
+
 def test_quantizing_rounds_down_and_refuses_what_has_no_score(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
     rows = enumerate([[0.5, -0.001, 0.999], [], *unusable])

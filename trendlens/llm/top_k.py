@@ -5,7 +5,9 @@ both ends since weights have either sign. A component that has not been read lie
 read positions, which gives each vector a lower and an upper score bound. A query stops once no
 outsider's upper bound reaches its k-th lower bound, and only its winners' scores are resolved.
 
-Each block of queries meets each block of vectors in a task, and the blocks' winners are merged.
+Queries and vectors are cut into shards, each pair of which is a tile for one task. A tile searches
+its vectors block by block, where the scores found so far rule out more and more, and the tiles'
+winners are merged.
 """
 
 import math
@@ -16,9 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.batches import owners, ranges, spark_schema, table_of
+from trendlens.llm.batches import owners, ranges, runs, spark_schema, table_of
+from trendlens.session import shuffle_partitions
 from trendlens.sources.scratch import Scratch
 
+# A shard of several blocks has about this many vectors and components at most.
+SHARD_VECTORS = 2**16
+SHARD_COMPONENTS = 2**21
+
 _QUERIES_PER_STEP = 64
 _WINNERS = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score"], pa.int64()))
 
@@ -51,35 +58,45 @@ def top_k_search(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("asks")
     )
     rows = Scratch(vectors.sparkSession, "vectors").save_numbered(usable, "row")
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    vector_blocks, query_blocks = (max(1, math.ceil(count / block_vectors)) for count in counts)
+    *counts, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
+    shard = shard_size(*counts, width or 1, shuffle_partitions(rows.sparkSession), block_vectors)
+    vector_shards, query_shards = (max(1, math.ceil(count / shard)) for count in counts)
 
-    def in_tiles(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+    def in_tiles(side: DataFrame, own: str, shards: int, other: str, others: int) -> DataFrame:
         return side.select(
-            F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias(own),
+            F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-            F.lit(own == "query_block").alias("is_query"),
+            F.lit(own == "query_shard").alias("is_query"),
             "row",
             "vec_id",
             "vector",
         )
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k)
+        return _search_tile(tile, k, block_vectors)
 
-    candidates = in_tiles(rows, "vector_block", vector_blocks, "query_block", query_blocks)
+    candidates = in_tiles(rows, "vector_shard", vector_shards, "query_shard", query_shards)
     asking = rows.where("asks")
-    queries = in_tiles(asking, "query_block", query_blocks, "vector_block", vector_blocks)
+    queries = in_tiles(asking, "query_shard", query_shards, "vector_shard", vector_shards)
     best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (
         candidates.unionByName(queries)
-        .groupBy("query_block", "vector_block")
+        .groupBy("query_shard", "vector_shard")
         .applyInArrow(search, spark_schema(_WINNERS))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def shard_size(vectors: int, queries: int, width: int, tasks: int, block_vectors: int) -> int:
+    """The rows of a shard: as many as memory allows while each of `tasks` still gets a tile.
+
+    A row is shuffled once per shard of the other side, so larger shards shuffle less.
+    """
+    even_split = math.isqrt(vectors * queries // tasks)
+    return max(block_vectors, min(even_split, SHARD_VECTORS, SHARD_COMPONENTS // width))
+
+
 class SortedLists:
     """A block of vectors as one sorted list per dimension."""
 
@@ -105,11 +122,16 @@ class SortedLists:
 
 
 def no_random_access(
-    lists: SortedLists, queries: np.ndarray, own: np.ndarray, k: int
+    lists: SortedLists,
+    queries: np.ndarray,
+    own: np.ndarray,
+    k: int,
+    to_beat: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of query and vector numbers: for each query its `k` best vectors, except its `own`.
 
-    Ties go to the smaller vector number, which is folded into the bounds.
+    Ties go to the smaller vector number, which is folded into the bounds. Vectors are left out as
+    soon as they are known to score no more than their query has `to_beat`.
     """
     groups = None
     for low, high in lists.read():
@@ -122,9 +144,11 @@ def no_random_access(
             middle = queries[asking] @ middles[contenders].T - contenders
             slack = np.abs(queries[asking]) @ widths[contenders].T
             is_other = contenders != own[asking, None]
-            lower = np.where(is_other, middle - slack, -np.inf)
+            lower, upper = np.where(is_other, middle - slack, -np.inf), middle + slack
             place = max(len(contenders) - k, 0)
-            can_win = is_other & (middle + slack >= np.partition(lower, place)[:, [place]])
+            can_win = is_other & (upper >= np.partition(lower, place)[:, [place]])
+            if to_beat is not None:
+                can_win &= upper > 2 * size * to_beat[asking, None]
 
             is_done = can_win.sum(axis=1) <= k
             query, winner = can_win[is_done].nonzero()
@@ -135,7 +159,7 @@ def no_random_access(
             return
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+def _search_tile(tile: pa.Table, k: int, block_vectors: int) -> pa.Table:
     tile = tile.sort_by([("is_query", "ascending"), ("vec_id", "ascending")])
     size = len(tile) - tile["is_query"].combine_chunks().true_count
     if size in (0, len(tile)):
@@ -145,12 +169,21 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     own = np.array([place_of.get(row, -1) for row in rows[size:].tolist()])
 
     # Doubles are fast, and exact as long as every bound stays within their 53 bits.
-    largest_bound = 5 * size * matrix.shape[1] * int(np.abs(matrix).max(initial=0)) ** 2
+    largest_bound = 5 * block_vectors * matrix.shape[1] * int(np.abs(matrix).max(initial=0)) ** 2
     numbers = matrix.astype(np.float64 if largest_bound < 2**53 else object)
-    found = no_random_access(SortedLists(numbers[:size]), numbers[size:], own, k)
-    query, winner = map(np.concatenate, zip(*found))
-    query += size
-    scores = np.einsum("ij,ij->i", matrix[query], matrix[winner])
+    best, to_beat = np.empty((3, 0), np.int64), np.full(len(own), -np.inf, numbers.dtype)
+    for start in range(0, size, block_vectors):
+        lists, found = SortedLists(numbers[start : min(start + block_vectors, size)]), [best]
+        for query, winner in no_random_access(lists, numbers[size:], own - start, k, to_beat):
+            scores = np.einsum("ij,ij->i", matrix[size + query], matrix[start + winner])
+            found.append(np.stack([start + winner, -scores, query]))
+        best = np.concatenate(found, axis=1)
+        best = best[:, np.lexsort(best)]
+        rank = ranges(1, runs(best[2])[1])
+        # Later blocks have no smaller ids, so a tie does not get their vectors in.
+        to_beat[best[2, rank == k]] = -best[1, rank == k]
+        best = best[:, rank <= k]
+    winner, scores, query = best[0], -best[1], size + best[2]
     return table_of(
         _WINNERS, query_row=rows[query], query_id=ids[query], vec_id=ids[winner], score=scores
     )
