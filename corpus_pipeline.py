@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its output is written as Parquet to the folder that
 `spark.checkpoint.dir` names and read back, so a lost executor never repeats an earlier stage.
+
+All stages read whole texts of any length and turn an empty table into an empty one. The first
+three return the rows that they keep unchanged, with any extra columns, whatever those are named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +18,39 @@ from trendlens.sources.scratch import Scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages of the corpus."""
+    """Keep the documents that are clearly in one of the languages of the corpus.
+
+    Null, empty and letterless texts go, as do those on which languages tie. A row with a null
+    `lang` teaches nothing but is judged like any other, so a corpus without any `lang` keeps no
+    row. Repeated rows stay or go together.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    The least `doc_id` of a group stays, once even if its row is repeated. Null and blank texts,
+    and rows with a null `doc_id`, link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no copy of an item of the table `benchmark`."""
+    """Keep the documents that hold no copy of an item of the table `benchmark`.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts stay, and an
+    empty benchmark removes nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4,096 tokens."""
+    """Give each piece of each document its place in a sequence of 4,096 tokens.
+
+    A null or empty text is the end token alone. Every row is packed, also one that is repeated or
+    has a null `doc_id`. Pieces of equal length are interchangeable, and extra columns are dropped.
+    """
     return packing_manifest(docs)
 
 
