@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from trendlens.llm.tables import CORPUS_TABLES
 
 
@@ -39,6 +41,25 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.identify_languages, [4, 4, 5, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2, 3, 4, None]),
+        (corpus_pipeline.decontaminate, [1, 2, 3, 4, 4, 5, None]),
+        (corpus_pipeline.pack, [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, stage, kept):
+    text = " ".join(prose(random.Random(3), 60))
+    rows = [(1, None, None, None, None), (2, "", "xx", "web", 0), (3, " \n", "xx", None, 2)]
+    rows += [(4, text, "xx", "web", len(text))] * 2
+    rows += [(5, text, None, None, None), (None, text, "xx", "web", None)]
+    write_tables(spark, tmp_path, [], [])
+    found = stage(spark, table(spark, CORPUS_TABLES["documents"], rows), str(tmp_path))
+    assert_same_rows(rows_of(found.select("doc_id")), [(doc_id,) for doc_id in kept])
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
