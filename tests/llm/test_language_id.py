@@ -1,6 +1,7 @@
 """PPM code lengths against a byte-by-byte coder. The training texts are made up for the tests."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import pytest
 
 from tests.llm.corpus import documents, table
 from tests.support import assert_same_rows, rows_of
+from trendlens.llm import language_id
 from trendlens.llm.language_id import keep_identified, learn_languages, predict_language
 from trendlens.llm.queries import document_languages
 
@@ -60,13 +62,27 @@ def models(spark):
     return learn_languages(labelled(spark, LABELLED), ORDER)
 
 
-def test_code_lengths_are_exact(models):
+@pytest.mark.parametrize("window_bytes", [1, 7, language_id.WINDOW_BYTES])
+def test_code_lengths_are_exact(spark, monkeypatch, window_bytes):
+    monkeypatch.setattr(language_id, "WINDOW_BYTES", window_bytes)
+    models = learn_languages(labelled(spark, LABELLED), ORDER)
     texts = ["the other garden", "", "über die Katzen", "日本\x00語", "t", "zzz"]
     expected = [[code_length(lang, text) for lang in ("de", "en")] for text in texts]
     assert list(models.trees) == ["de", "en"]
     np.testing.assert_allclose(models.code_lengths(pa.array(texts)), expected)
 
 
+def test_a_huge_text_takes_little_more_memory_than_its_copies(models):
+    text = pa.array(["the weather " * 4_000_000])
+    tracemalloc.start()
+    try:
+        models.code_lengths(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * text.nbytes
+
+
 @pytest.mark.parametrize("max_nodes", [40, 10**6])
 def test_the_next_bytes_probabilities_add_up_to_one(spark, max_nodes):
     models = learn_languages(labelled(spark, LABELLED), max_nodes=max_nodes)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import lookup_join
 from trendlens.llm.batches import (
+    bounds_of,
     find,
     joined_bytes,
-    ranges,
     record_batch,
     release_memory,
     runs,
@@ -32,6 +32,8 @@ from trendlens.llm.batches import (
 from trendlens.sources.scratch import Scratch
 
 UNDETERMINED = "und"
+# Bytes are counted and coded this many at a time, however long a text is.
+WINDOW_BYTES = 3 * 2**20
 
 _COUNTS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 _PREDICTION = pa.schema(
@@ -57,15 +59,14 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
-        grams, starts, sizes = _byte_grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        # Every second stretch between these edges is a text, and the others are padding.
-        edges = np.stack([starts, starts + sizes], axis=1).ravel()
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[:, column] = np.add.reduceat(_gram_bits(tree, distinct)[which], edges)[::2]
-        bits[sizes == 0] = 0
+        for grams, sizes in _byte_grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            rows = np.flatnonzero(sizes)
+            starts = bounds_of(sizes)[rows]
+            for column, tree in enumerate(self.trees.values()):
+                bits[rows, column] += np.add.reduceat(_gram_bits(tree, distinct)[which], starts)
         return bits
 
 
@@ -86,11 +87,10 @@ def learn_languages(
         for batch in batches:
             for lang in batch["lang"].unique():
                 for block in text_blocks([batch.filter(pc.equal(batch["lang"], lang))]):
-                    grams, starts, sizes = _byte_grams(block["text"], order)
-                    grams = np.delete(grams, ranges(starts + sizes, np.full_like(sizes, order + 1)))
-                    gram, count = np.unique(grams, return_counts=True)
-                    langs = pa.repeat(lang.as_py(), len(gram))
-                    yield record_batch(_COUNTS, lang=langs, gram=gram, count=count)
+                    for grams, _ in _byte_grams(block["text"], order):
+                        gram, count = np.unique(grams, return_counts=True)
+                        langs = pa.repeat(lang.as_py(), len(gram))
+                        yield record_batch(_COUNTS, lang=langs, gram=gram, count=count)
 
     suffixes = [F.col("gram").bitwiseAND(256 ** (depth + 1) - 1) for depth in range(order + 1)]
     counts = (
@@ -181,16 +181,22 @@ def _predict(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
     return batch.to_struct_array()
 
 
-def _byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte with the `order` bytes before it, and the start and number of each text's grams.
+def _byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window: each byte with the `order` bytes before it, and how many each text has.
 
-    A text begins in a context of spaces. The `order + 1` grams after each text are padding.
+    A text begins in a context of spaces, and its context carries over from one window to the next.
     """
     padding = order + 1
     joined, bounds = joined_bytes(texts, b" " * padding)
     eight_bytes_at = np.ndarray(len(joined), ">u8", joined[1:] + b" " * 8, strides=(1,))
-    grams = (eight_bytes_at >> (64 - 8 * padding)).view(np.int64)
-    return grams, bounds[:-1], np.diff(bounds) - padding
+    # Every second stretch between these edges is a text, and the others are padding.
+    edges = np.stack([bounds - padding, bounds], axis=1).ravel()[1:]
+    is_text = np.tile([True, False], len(texts))
+    for start in range(0, len(joined), WINDOW_BYTES):
+        end = start + WINDOW_BYTES
+        sizes = np.diff(edges.clip(start, end))
+        grams = (eight_bytes_at[start:end] >> (64 - 8 * padding))[np.repeat(is_text, sizes)]
+        yield grams.view(np.int64), sizes[::2]
 
 
 def _grow_tree(nodes: pa.Table, order: int) -> list[_Level]:
