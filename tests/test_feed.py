@@ -106,6 +106,9 @@ def test_readable_means_what_a_standard_parser_accepts(spark):
                 "1.50": "1.50",
                 "1e3": "1e3",
                 "-0": "-0",
+                "1e400": "1e400",
+                "-1E+400": "-1E+400",
+                '"1.50 a day"': "1.50 a day",
                 "12345678901234567890.123456789": "12345678901234567890.123456789",
                 '[1.50,"n2.50 \\"s",{"n":-1E+400},true]': '[1.50,"n2.50 \\"s",{"n":-1E+400},true]',
             },

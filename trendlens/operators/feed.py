@@ -1,5 +1,8 @@
 """The post feed: delivered lines whose `payload` should be one post as a JSON object."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,6 +30,8 @@ _PAYLOAD = StructType(
 _TEXT_FIELDS = [field.name for field in POST_DOCUMENT if field.dataType == StringType()]
 # Only a payload that may have a number in a text field needs the slower way of reading those.
 _MAY_HOLD_NUMBER = rf'"(?:{"|".join(_TEXT_FIELDS)}|\w*+\\u00[\w\\]*+)"\s*:\s*[-\d\[{{]'
+# How a number, array or object begins when read as text. A huge number reads as `"Infinity"`.
+_VALUE_STARTS = list(b'-0123456789[{"')
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -35,14 +40,17 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     A field that is absent or has the wrong form is null; it does not cost the post.
     """
     payload = F.col("payload")
-    texts = F.when(payload.rlike(_MAY_HOLD_NUMBER), members_as_text(payload, _TEXT_FIELDS))
+    # Searching a payload costs more than parsing it, so the fields' first characters come first.
+    starts = [F.ascii(f"post.{name}").isin(_VALUE_STARTS) for name in _TEXT_FIELDS]
+    may_hold_number = reduce(or_, starts) & payload.rlike(_MAY_HOLD_NUMBER)
     as_spelled = {name: F.coalesce(F.get("texts", n), name) for n, name in enumerate(_TEXT_FIELDS)}
     return (
         lines.where(is_json_object(payload))
-        .withColumns({"payload": parse_strictly(payload, _PAYLOAD), "texts": texts})
-        .select("*", "payload.*")
+        .withColumn("post", parse_strictly(payload, _PAYLOAD))
+        .withColumn("texts", F.when(may_hold_number, members_as_text(payload, _TEXT_FIELDS)))
+        .select("*", "post.*")
         .withColumns(as_spelled | {name: parse_iso_time(F.col(name)) for name in _TIME_FIELDS})
-        .drop("payload", "texts")
+        .drop("payload", "post", "texts")
     )
 
 
