@@ -106,6 +106,24 @@ def test_every_long_excerpt_is_found_however_common_its_words_are(spark):
     assert sorted(row.doc_id for row in found.collect()) == list(range(len(excerpts)))
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 20_000])
+def test_a_passage_is_found_for_all_the_items_that_share_it(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+    generator = random.Random(6)
+    passage = prose(generator, 200)
+    questions = [[f"q{item}x{n}" for n in range(10)] for item in range(60)]
+    tests = [own[: n % 3] + passage + own[n % 3 :] for n, own in enumerate(questions)]
+    texts = [passage, passage[90:103], edited(generator, passage[:60], 6), passage[90:102]]
+    scores = [full_matrix_score(passage, text) for text in texts]
+    assert scores[:2] == [400, 26]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = items(spark, enumerate(map(" ".join, tests)))
+    found = find_contamination(corpus, benchmark).select("doc_id", "item_id", "score")
+    expected = [(n, item_id, scores[n]) for n in range(3) for item_id in range(60)]
+    assert_same_rows(rows_of(found), expected)
+    assert [row.doc_id for row in drop_contaminated(corpus, benchmark).collect()] == [3]
+
+
 def test_empty_tables_give_no_match(spark, odd_tables):
     corpus, tests = odd_tables
     assert find_contamination(documents(spark, []), tests).collect() == []

@@ -3,8 +3,8 @@
 Rare word n-grams of the items serve as seeds. Where a passage shares two seeds with an item at
 about the right distance, Smith-Waterman alignment scores it. Case and ASCII punctuation are
 ignored. Seeds are spread over each item, so an unchanged excerpt that is long enough to be a copy
-is found however common its words are, unless it is wording that many items share. An edited copy
-that has lost all but one of its item's seeds is not found.
+is found however common its words are and however many items share it. An edited copy that has lost
+all but one of its item's seeds is not found.
 
 The seeds are the small side of a map-side join, so the corpus is never shuffled. A benchmark too
 large for one broadcast is joined in blocks.
@@ -21,8 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trendlens.llm.alignment import MATCH, align
+from trendlens.llm.alignment import GAP, MATCH, MISMATCH, align
 from trendlens.llm.batches import (
+    block_slices,
+    bounds_of,
+    find,
+    owners,
     ranges,
     record_batch,
     run_starts,
@@ -32,7 +36,7 @@ from trendlens.llm.batches import (
     text_of,
     text_slices,
 )
-from trendlens.llm.words import Words, ngram_hashes, plain_words
+from trendlens.llm.words import Words, ngram_hashes, plain_words, scramble
 
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
 
@@ -43,6 +47,8 @@ _PRIOR_WORDS = 100_000
 # An item keeps this many seeds, its rarest, however common they are.
 _MIN_SEEDS = 4
 _HITS_NEEDED = 2
+# Hits, and the words of the items hit, are worked through in steps of about this many.
+_STEP_SIZE = 2**19
 
 _FREQUENCIES = pa.schema({"slot": pa.int32(), "count": pa.int64()})
 _MATCH = pa.schema(
@@ -61,7 +67,7 @@ class MatchRule:
     """What counts as a rare seed and as a copy.
 
     A seed has `seed_words` words. It is rare if chance would produce it at under `max_seed_chance`
-    of the corpus's places and at most `max_seed_items` different items hold it.
+    of the corpus's places.
 
     A passage is a copy if it scores `min_similarity` of what the whole item would, or as much as
     `sure_words` equal words. It must in any case score as much as `min_words` equal words, or the
@@ -70,7 +76,6 @@ class MatchRule:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-6
-    max_seed_items: int = 16
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -103,11 +108,14 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows of `documents`, unchanged, in which `find_contamination` finds no item."""
-    is_clean = [F.size(matches) == 0 for matches in _matchers(documents, benchmark, rule)]
+    matchers = _matchers(documents, benchmark, rule, first_only=True)
+    is_clean = [F.size(matches) == 0 for matches in matchers]
     return reduce(DataFrame.where, is_clean, documents)
 
 
-def _matchers(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Iterator[Column]:
+def _matchers(
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule, first_only: bool = False
+) -> Iterator[Column]:
     """For each block of the benchmark, the array of a document's matches with its items."""
     frequencies = _word_frequencies(documents)
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
@@ -116,7 +124,7 @@ def _matchers(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> It
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = _index_items(chosen.distinct().toArrow(), frequencies, rule)
-        yield _matcher(documents, index, rule)
+        yield _matcher(documents, index, rule, first_only)
 
 
 def _word_frequencies(documents: DataFrame) -> np.ndarray:
@@ -144,37 +152,85 @@ def _word_frequencies(documents: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _SeedIndex:
-    """The distinct item texts with their ids, and their seeds sorted by hash."""
+    """The distinct item texts with their ids, and their distinct seeds sorted by hash.
+
+    Seeds that the same items hold at the same distances form a stretch, whose holders are listed
+    once, in the order of the items. A seed stands in an item at its offset plus the holder's shift.
+    """
 
     item_ids: list[list[int | None]]
     item_words: np.ndarray
     item_bounds: np.ndarray
     seeds: np.ndarray
-    seed_items: np.ndarray
+    seed_stretches: np.ndarray
     seed_offsets: np.ndarray
+    holder_items: np.ndarray
+    holder_stretches: np.ndarray
+    holder_shifts: np.ndarray
     hits_needed: np.ndarray
     may_be_seed: np.ndarray
 
-    def passages(self, words: Words, width: int) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, start and end of each stretch of `words` that is worth aligning."""
+    def passages(self, words: Words, width: int) -> Iterator[list[int]]:
+        """Text, item, start, end and highest possible score of each passage with enough hits."""
+        occurrences = np.sort(words.hashes << 32 | np.arange(len(words.hashes), dtype=np.uint64))
+        for texts, items, diagonals, hits in self._item_hits(words, width):
+            lengths = self.item_bounds[items + 1] - self.item_bounds[items]
+            is_apart = (np.diff(texts, prepend=0) != 0) | (np.diff(items, prepend=0) != 0)
+            first, sizes = runs(np.cumsum(is_apart | (np.diff(diagonals, prepend=0) > lengths)))
+            is_supported = np.add.reduceat(hits, first) >= self.hits_needed[items[first]]
+            first, last = first[is_supported], (first + sizes - 1)[is_supported]
+            texts, items, lengths = texts[first], items[first], lengths[first]
+            starts = np.maximum(diagonals[first] - lengths, words.bounds[texts])
+            ends = np.minimum(diagonals[last] + 2 * lengths, words.bounds[texts + 1])
+            for step in block_slices(lengths, _STEP_SIZE):
+                spans = items[step], starts[step], ends[step]
+                ceilings = self._score_ceilings(occurrences, *spans)
+                yield from np.column_stack([texts[step], *spans, ceilings]).tolist()
+
+    def _item_hits(self, words: Words, width: int) -> Iterator[np.ndarray]:
+        """Texts, items, diagonals and their numbers of hits, sorted, for some items at a time."""
         grams = ngram_hashes(words.hashes, width)
         slots = _leading_bits(grams, len(self.may_be_seed).bit_length() - 1)
         places = np.flatnonzero(self.may_be_seed[slots])
-        first = np.searchsorted(self.seeds, grams[places])
-        counts = np.searchsorted(self.seeds, grams[places], side="right") - first
-        hits, places = ranges(first, counts), np.repeat(places, counts)
+        is_seed, seeds = find(self.seeds, grams[places])
+        places = places[is_seed]
 
         # A hit's diagonal is the place at which the item would start if it were copied unchanged.
-        columns = [words.text_at(places), self.seed_items[hits], places - self.seed_offsets[hits]]
-        texts, items, diagonals = np.array(columns)[:, np.lexsort(columns[::-1])]
+        diagonals = places - self.seed_offsets[seeds]
+        columns = np.array([self.seed_stretches[seeds], words.text_at(places), diagonals])
+        columns = columns[:, np.lexsort(columns[::-1])]
+        distinct, hits = runs(np.diff(columns, prepend=0).any(axis=0).cumsum())
+        stretches, texts, diagonals = columns[:, distinct]
+
+        first = np.searchsorted(stretches, self.holder_stretches)
+        counts = np.searchsorted(stretches, self.holder_stretches, side="right") - first
+        bounds = bounds_of(runs(self.holder_items)[1])
+        for step in block_slices(np.add.reduceat(counts, bounds[:-1]), _STEP_SIZE):
+            chosen = np.arange(bounds[step.start], bounds[step.stop])
+            hit, holder = ranges(first[chosen], counts[chosen]), np.repeat(chosen, counts[chosen])
+            shifted = diagonals[hit] - self.holder_shifts[holder]
+            columns = np.array([texts[hit], self.holder_items[holder], shifted, hits[hit]])
+            yield columns[:, np.lexsort(columns[2::-1])]
+
+    def _score_ceilings(
+        self, occurrences: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """What each item would score if every word that its passage has stood in the right place.
+
+        `occurrences` is sorted, and has half of each word's hash in front of the word's place.
+        """
         lengths = self.item_bounds[items + 1] - self.item_bounds[items]
-        is_apart = (np.diff(texts, prepend=0) != 0) | (np.diff(items, prepend=0) != 0)
-        starts, sizes = runs(np.cumsum(is_apart | (np.diff(diagonals, prepend=0) > lengths)))
-        is_supported = sizes >= self.hits_needed[items[starts]]
-        for hit, size in zip(starts[is_supported], sizes[is_supported]):
-            start = max(diagonals[hit] - lengths[hit], words.bounds[texts[hit]])
-            end = min(diagonals[hit + size - 1] + 2 * lengths[hit], words.bounds[texts[hit] + 1])
-            yield int(texts[hit]), int(items[hit]), int(start), int(end)
+        owner = owners(lengths)
+        keys = self.item_words[ranges(self.item_bounds[items], lengths)] << 32
+        before, after = (
+            np.searchsorted(occurrences, keys | places.astype(np.uint64)[owner])
+            for places in (starts, ends)
+        )
+        gains = np.where(after > before, MATCH, -min(MISMATCH, GAP))
+        # Each item's running totals lie below all earlier ones, so the minimum starts anew.
+        totals = gains.cumsum() - owner * np.abs(gains).sum()
+        rises = totals - np.minimum.accumulate(totals - gains)
+        return np.maximum.reduceat(rises, bounds_of(lengths)[:-1])
 
 
 def _index_items(items: pa.Table, frequencies: np.ndarray, rule: MatchRule) -> _SeedIndex:
@@ -193,22 +249,31 @@ def _index_items(items: pa.Table, frequencies: np.ndarray, rule: MatchRule) -> _
     firsts = np.union1d(run_starts(grams[places]), run_starts(words.text_at(places)))
     places, chance = places[firsts], chance[firsts]
     owner = words.text_at(places)
-    _, holders = runs(grams[places])
-    is_shared = np.repeat(holders, holders) > rule.max_seed_items
-    is_seed = ~is_shared & np.logical_or.reduceat(is_rare, firsts)
-    by_rarity = np.lexsort([chance, is_shared, owner])
+    is_seed = np.logical_or.reduceat(is_rare, firsts)
+    by_rarity = np.lexsort([chance, owner])
     is_seed[by_rarity[ranges(0, np.bincount(owner)) < _MIN_SEEDS]] = True
     places, owner = places[is_seed], owner[is_seed]
     filter_bits = max(20, (8 * len(places)).bit_length())
     may_be_seed = np.zeros(2**filter_bits, bool)
     may_be_seed[_leading_bits(grams[places], filter_bits)] = True
+
+    starts, holders = runs(grams[places])
+    offsets = places - words.bounds[owner]
+    shifts = offsets - np.repeat(offsets[starts], holders)
+    layouts = np.add.reduceat(scramble(scramble(owner.astype(np.uint64) + 1), shifts), starts)
+    _, examples, stretches = np.unique(layouts, return_index=True, return_inverse=True)
+    listed = ranges(starts[examples], holders[examples])
+    listed = listed[np.argsort(owner[listed], kind="stable")]
     return _SeedIndex(
         item_ids=items["item_id_list"].to_pylist(),
         item_words=words.hashes,
         item_bounds=words.bounds,
-        seeds=grams[places],
-        seed_items=owner,
-        seed_offsets=places - words.bounds[owner],
+        seeds=grams[places[starts]],
+        seed_stretches=stretches,
+        seed_offsets=offsets[starts],
+        holder_items=owner[listed],
+        holder_stretches=np.repeat(stretches, holders)[listed],
+        holder_shifts=shifts[listed],
         hits_needed=np.minimum(np.bincount(owner), _HITS_NEEDED),
         may_be_seed=may_be_seed,
     )
@@ -229,24 +294,33 @@ def _rarest_of_sections(
     return order[ranges(0, runs(section[order])[1]) < _HITS_NEEDED]
 
 
-def _matcher(documents: DataFrame, index: _SeedIndex, rule: MatchRule) -> Column:
+def _matcher(documents: DataFrame, index: _SeedIndex, rule: MatchRule, first_only: bool) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(vars(index))
 
     @F.arrow_udf(ArrayType(spark_schema(_MATCH)))
     def match_items(texts: pa.Array) -> pa.Array:
         seeds = _SeedIndex(**shared.value)
-        blocks = (_matches(plain_words(texts[rows]), seeds, rule) for rows in text_slices(texts))
+        words = (plain_words(texts[rows]) for rows in text_slices(texts))
+        blocks = (_matches(block, seeds, rule, first_only) for block in words)
         return pa.array([found for block in blocks for found in block], pa.list_(pa.struct(_MATCH)))
 
     return match_items(text_of("text"))
 
 
-def _matches(words: Words, index: _SeedIndex, rule: MatchRule) -> list[list[tuple]]:
-    """For each text, its best match with each item that it copies; of equals, the first."""
+def _matches(
+    words: Words, index: _SeedIndex, rule: MatchRule, first_only: bool
+) -> list[list[tuple]]:
+    """For each text, its best match with each item that it copies; of equals, the first.
+
+    With `first_only`, a text is aligned no further once it has a match.
+    """
     best: list[dict[int | None, tuple]] = [{} for _ in words.counts]
-    for text, item, start, end in index.passages(words, rule.seed_words):
+    for text, item, start, end, ceiling in index.passages(words, rule.seed_words):
+        if first_only and best[text]:
+            continue
         item_words = index.item_words[index.item_bounds[item] : index.item_bounds[item + 1]]
-        found = align(item_words, words.hashes[start:end], rule.min_score(len(item_words)))
+        min_score = rule.min_score(len(item_words))
+        found = ceiling >= min_score and align(item_words, words.hashes[start:end], min_score)
         if not found:
             continue
         shift = start - int(words.bounds[text])
