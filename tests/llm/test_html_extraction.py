@@ -68,6 +68,19 @@ def test_repetition_alone_reveals_the_template(spark, as_if_large, articles, sha
     assert found == ["\n\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("shard_pages", [256, 10, 1])
+def test_sparse_repeats_go_at_any_shard_size(spark, articles, shard_pages):
+    site = [*articles, articles[0], articles[0]]
+    sidebars = [" ".join(f"side{n // 2}x{word}" for word in range(12)) for n in range(len(site))]
+    pages = [
+        f"{unmarked_page(article, n)}<div class=f>{sidebars[n]} seen{n}</div>"
+        for n, article in enumerate(site)
+    ]
+    pages += [f"<div class=b>{NOTICE}</div>", *[None] * 9]
+    found = extracted(spark, pages, BoilerplateRule(shard_pages=shard_pages))
+    assert found == ["\n\n".join(article) for article in site] + [""] * 10
+
+
 def test_copies_and_much_quoted_passages_stay_in_their_articles(spark, articles):
     quoting = [[*article, articles[0][1]] for article in articles[1:8]]
     site = [articles[0]] * 4 + quoting + articles[8:20] + [["Brief", "Very short"]]

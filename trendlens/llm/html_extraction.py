@@ -8,10 +8,14 @@ too, and a host may have only one page.
 Articles repeat as well, through copies and quotations. So a covered block goes only if it lies
 outside the page's main slot, in a slot of the template that mostly repeats, or if nearly the whole
 site has it among otherwise varying text.
+
+A large host is worked on in shards. They add up their page counts for every window of tokens, and
+then their sums for every slot, so each page is judged against the whole host.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,12 @@ from pyspark.sql import functions as F
 from trendlens.algorithms.skew import lookup_join
 from trendlens.llm.batches import (
     bounds_of,
+    find,
     owners,
     ranges,
     record_batch,
+    release_memory,
+    run_starts,
     runs,
     spark_schema,
     table_of,
@@ -34,12 +41,21 @@ from trendlens.llm.batches import (
 from trendlens.llm.html_blocks import page_blocks
 from trendlens.llm.suffix_array import repeating_pages
 from trendlens.llm.urls import url_host
-from trendlens.llm.words import spaced_words
+from trendlens.llm.words import ngram_hashes, scramble, spaced_words
+from trendlens.session import with_settings
 from trendlens.sources.scratch import Scratch
 
 _BLOCK = pa.struct({"text": pa.string(), "slot": pa.int64(), "is_furniture": pa.bool_()})
+_PLACE = {"host": pa.int64(), "shards": pa.int64(), "shard": pa.int64()}
 _PARSED = pa.schema(
-    {"page_id": pa.int64(), "url": pa.string(), "shard": pa.int64(), "blocks": pa.list_(_BLOCK)}
+    {"page_id": pa.int64(), "url": pa.string(), **_PLACE, "blocks": pa.list_(_BLOCK)}
+)
+_SHARD = pa.schema({**_PLACE, "pages": pa.binary()})
+_COUNTS = pa.schema(
+    {"host": pa.int64(), "shard": pa.int64(), "bucket": pa.int64(), "counts": pa.binary()}
+)
+_MEASURED = pa.schema(
+    [*_SHARD, ("host_pages", pa.int64()), ("blocks", pa.binary()), ("sharers", pa.binary())]
 )
 _EXTRACTED = pa.schema(
     {
@@ -51,16 +67,23 @@ _EXTRACTED = pa.schema(
         "n_marked_blocks": pa.int64(),
     }
 )
+# Every page with a block has this key among its windows, so its count is the size of the host.
+_ANY_PAGE = np.uint64(0)
+# How often `_boilerplate` asks for sums over the host.
+_SUM_STEPS = 3
+# Large shuffles are done in passes, one on disk at a time. No pass has fewer shards than this.
+_MAX_PASSES, _PASS_SHARDS = 6, 40
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class BoilerplateRule:
-    """What counts as repeated, and how many pages are compared with each other.
+    """What counts as repeated, and how the work is divided.
 
     A block is covered if `min_cover` of its tokens lie in substrings of `min_tokens` or more that
     another page has. It is site-wide if `site_share` of the pages, and at least `site_pages`, have
-    them. A large host is dealt at random into shards of about `shard_pages` pages and `shard_bytes`
-    of HTML at most, each of which shows the template anew.
+    them. A large host is dealt into shards of about `shard_pages` pages and `shard_bytes` of HTML
+    at most, which does not change the result. Shards compare substrings by their 64-bit hashes.
     """
 
     min_tokens: int = 8
@@ -71,6 +94,18 @@ class BoilerplateRule:
     shard_bytes: int = 8 * 2**20
 
 
+@dataclass(frozen=True)
+class _Repeats:
+    """What a shard's blocks are judged by. `sharers` counts the pages that share each token."""
+
+    page: np.ndarray
+    slots: np.ndarray
+    sizes: np.ndarray
+    unmarked_bytes: np.ndarray
+    sharers: np.ndarray
+    host_pages: int
+
+
 def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
     """For each row (page_id, url, html): `page_id`, `url`, its main `text` and `n_chars`.
 
@@ -87,34 +122,236 @@ def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule(
     large_hosts = Scratch(pages.sparkSession, "hosts").save(hosts.where(F.col("shards") > 1))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("shards"))
 
-    def extract(shard: pa.Table) -> pa.Table:
-        return _extract(shard, rule)
-
-    return (
-        lookup_join(pages, large_hosts, ["host"], "left")
-        .select("page_id", "url", F.xxhash64("host", part).alias("shard"), "html")
-        .mapInArrow(_parse, spark_schema(_PARSED))
-        .groupBy("shard")
-        .applyInArrow(extract, spark_schema(_EXTRACTED))
-    )
+    def extract(host: pa.Table) -> pa.Table:
+        return _extract_whole(host, rule)
+
+    place = F.xxhash64("host").alias("host"), "shards", part.alias("shard")
+    pages = lookup_join(pages, large_hosts, ["host"], "left")
+    pages = pages.select("page_id", "url", *place, "html")
+    small = pages.where(F.col("shards").isNull()).mapInArrow(_parse, spark_schema(_PARSED))
+    texts = small.groupBy("host").applyInArrow(extract, spark_schema(_EXTRACTED))
+    shards = large_hosts.agg(F.sum("shards")).first()[0]
+    if not shards:
+        return texts
+    passes = min(max(shards // _PASS_SHARDS, 1), _MAX_PASSES)
+    return texts.union(_extract_sharded(pages.where(F.col("shards").isNotNull()), passes, rule))
+
+
+def _extract_sharded(pages: DataFrame, passes: int, rule: BoilerplateRule) -> DataFrame:
+    """The texts of the large hosts. A shard travels as one row."""
+
+    def as_row(shard: pa.Table) -> pa.Table:
+        place = {name: shard[name][:1].to_pylist() for name in _PLACE}
+        return table_of(_SHARD, **place, pages=[_pack(shard.drop_columns(list(_PLACE)))])
+
+    def each(rows: DataFrame, step: Callable[[dict], pa.Table], schema: pa.Schema) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from step(batch.slice(row, 1).to_pylist()[0]).to_batches()
+                release_memory()
+
+        return rows.mapInArrow(apply, spark_schema(schema))
+
+    def in_pass(rows: DataFrame, number: int) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64(*keys), F.lit(passes)) == number)
+
+    pages = with_settings(pages, _SHUFFLE_CLEANUP)
+    spark, keys = pages.sparkSession, ["host", "shard"]
+    scratch, parts, counts = Scratch(spark, "shards"), [], []
+    with Scratch(spark, "windows") as interim:
+        for number in range(passes):
+            parsed = in_pass(pages, number).mapInArrow(_parse, spark_schema(_PARSED)).groupBy(keys)
+            parts.append(scratch.save(parsed.applyInArrow(as_row, spark_schema(_SHARD))))
+        for number in range(passes):
+            count = partial(_count_windows, number=number, passes=passes, rule=rule)
+            windows = each(scratch.read(*parts), count, _COUNTS)
+            counts.append(interim.save(_in_other_shards(windows)))
+        for number, part in enumerate(parts):
+            others = _by_shard(in_pass(interim.read(*counts), number), "windows")
+            counted = part.join(others.hint("merge"), keys, "left")
+            measured = each(counted, partial(_measure_shard, rule=rule), _MEASURED)
+            parts[number] = scratch.advance(part, measured)
+
+    shards = scratch.read(*parts)
+    totals = shards.select(keys)
+    for step in range(_SUM_STEPS):
+        known = lookup_join(shards, totals, keys) if step else shards
+        sums = each(known.drop("pages"), partial(_sum_slots, step=step, rule=rule), _COUNTS)
+        others = _by_shard(_in_other_shards(sums), f"sums{step}")
+        totals = scratch.advance(totals, totals.join(others, keys, "left"))
+    return each(lookup_join(shards, totals, keys), partial(_extract_shard, rule=rule), _EXTRACTED)
+
+
+def _in_other_shards(counts: DataFrame) -> DataFrame:
+    """For each `host` and `shard`, what the host's other shards count for its keys, if anything."""
+    return counts.groupBy("host", "bucket").applyInArrow(_add_up, spark_schema(_COUNTS))
+
+
+def _by_shard(counts: DataFrame, name: str) -> DataFrame:
+    return counts.groupBy("host", "shard").agg(F.collect_list("counts").alias(name))
+
+
+def _deal(shard: dict, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A shard's counts, dealt by their hashed keys into as many buckets as the host has shards."""
+    buckets, packed = _counts_by((keys % shard["shards"]).astype(np.int64), keys, counts)
+    place = {name: np.full(len(buckets), shard[name]) for name in ("host", "shard")}
+    return table_of(_COUNTS, **place, bucket=buckets, counts=packed)
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    keys, counts, sizes = _read_counts(bucket["counts"].to_pylist())
+    _, key = np.unique(keys, return_inverse=True)
+    others = _sums(key, counts)[key] - counts
+    is_shared = others > 0
+    shards = np.repeat(bucket["shard"].to_numpy(), sizes)[is_shared]
+    shards, packed = _counts_by(shards, keys[is_shared], others[is_shared])
+    hosts = np.full(len(shards), bucket["host"][0].as_py())
+    return table_of(_COUNTS, host=hosts, shard=shards, counts=packed)
+
+
+def _counts_by(
+    groups: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct groups, each with its keys and then its counts, which compress well apart."""
+    order = np.argsort(groups, kind="stable")
+    packed = np.array([keys[order], counts[order].astype(np.uint64)])
+    starts, sizes = runs(groups[order])
+    parts = [packed[:, start : start + size].tobytes() for start, size in zip(starts, sizes)]
+    return groups[order[starts]], parts
+
+
+def _read_counts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The keys and counts of all parts, and how many each part has."""
+    packed = [np.frombuffer(part, np.uint64).reshape(2, -1) for part in parts]
+    keys, counts = np.hstack(packed)
+    return keys, counts.astype(np.int64), [part.shape[1] for part in packed]
+
+
+def _look_up(parts: list[bytes] | None, keys: np.ndarray) -> np.ndarray:
+    """The counts of these keys in a result of `_in_other_shards`."""
+    known, counts, _ = _read_counts(parts or [b""])
+    order = np.argsort(known)
+    found, places = find(known[order], keys)
+    result = np.zeros(len(keys), np.int64)
+    result[found] = counts[order[places]]
+    return result
+
+
+def _pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["html"]):
-            kept = {name: batch[name][rows] for name in ("page_id", "url", "shard")}
+            kept = {name: batch[name][rows] for name in ("page_id", "url", *_PLACE)}
             blocks = [page_blocks(page) for page in batch["html"][rows].to_pylist()]
             yield record_batch(_PARSED, **kept, blocks=blocks)
 
 
-def _extract(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
+def _count_windows(shard: dict, number: int, passes: int, rule: BoilerplateRule) -> pa.Table:
+    """How many of a shard's pages have each window of `min_tokens` that falls to this pass."""
+    page, texts, slots, _ = _blocks(_unpack(shard["pages"]))
+    if not len(page):
+        return _COUNTS.empty_table()
+    tokens, sizes = _tokens(texts, slots, rule.min_tokens)
+    windows, pages = ngram_hashes(tokens, rule.min_tokens), np.repeat(page, sizes)
+    is_within_page = pages[: len(windows)] == pages[rule.min_tokens - 1 :]
+    chosen = np.flatnonzero(is_within_page & ((windows >> 48) % passes == number))
+    keys, window = np.unique(windows[chosen], return_inverse=True)
+    visits = np.sort(window << 32 | pages[chosen])
+    counts = np.bincount(visits[run_starts(visits)] >> 32)
+    if number == 0:
+        keys, counts = np.append(keys, _ANY_PAGE), np.append(counts, len(run_starts(page)))
+    return _deal(shard, keys, counts)
+
+
+def _measure_shard(shard: dict, rule: BoilerplateRule) -> pa.Table:
+    """A shard with its `_Repeats` in packed form, which are null if it has no block."""
+    page, texts, slots, is_furniture = _blocks(_unpack(shard["pages"]))
+    kept = {name: [shard[name]] for name in _SHARD.names}
+    if not len(page):
+        return table_of(_MEASURED, **kept)
+    repeats = _measure(page, texts, slots, is_furniture, rule.min_tokens, shard["windows"])
+    blocks = {name: vars(repeats)[name] for name in ("page", "slots", "sizes", "unmarked_bytes")}
+    return table_of(
+        _MEASURED,
+        **kept,
+        host_pages=[repeats.host_pages],
+        blocks=[_pack(pa.table(blocks))],
+        sharers=[_pack(pa.table({"sharers": repeats.sharers}))],
+    )
+
+
+def _sum_slots(shard: dict, step: int, rule: BoilerplateRule) -> pa.Table:
+    """A shard's share of the sums that `_boilerplate` asks for at this step."""
+    if shard["blocks"] is None:
+        return _COUNTS.empty_table()
+    sums, slots = _resume(shard, step, rule)
+    return _deal(shard, _sum_keys(slots, len(sums)), sums.ravel())
+
+
+def _resume(shard: dict, steps: int, rule: BoilerplateRule) -> tuple[np.ndarray, np.ndarray]:
+    """What `_boilerplate` yields after that many steps, and the shard's distinct slots."""
+    blocks = _unpack(shard["blocks"])
+    repeats = _Repeats(
+        **{name: blocks[name].to_numpy() for name in blocks.column_names},
+        sharers=_unpack(shard["sharers"])["sharers"].to_numpy(),
+        host_pages=shard["host_pages"],
+    )
+    judging, slots = _boilerplate(repeats, rule), np.unique(repeats.slots)
+    result = next(judging)
+    for step in range(steps):
+        others = _look_up(shard[f"sums{step}"], _sum_keys(slots, len(result)))
+        result = judging.send(result + others.reshape(result.shape))
+    return result, slots
+
+
+def _sum_keys(slots: np.ndarray, rows: int) -> np.ndarray:
+    """A hash for each of that many sums of each slot."""
+    return scramble(np.tile(scramble(slots.view(np.uint64)), rows), owners([len(slots)] * rows))
+
+
+def _extract_shard(shard: dict, rule: BoilerplateRule) -> pa.Table:
+    is_repeated = np.zeros(0, bool)
+    if shard["blocks"] is not None:
+        is_repeated, _ = _resume(shard, _SUM_STEPS, rule)
+    return _without(_unpack(shard["pages"]), is_repeated)
+
+
+def _extract_whole(host: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The texts of a host that is a single shard, whose own sums are thus the host's."""
+    page, texts, slots, is_furniture = _blocks(host)
+    if not len(page) or page[0] == page[-1]:
+        return _without(host, np.zeros(len(page), bool))
+    judging = _boilerplate(_measure(page, texts, slots, is_furniture, rule.min_tokens), rule)
+    result = next(judging)
+    for _ in range(_SUM_STEPS):
+        result = judging.send(result)
+    return _without(host, result)
+
+
+def _blocks(shard: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Each block's page, text and slot, and whether it is furniture, which has slots of its own."""
     nested = shard["blocks"].combine_chunks()
-    page = owners(nested.value_lengths().to_numpy())
     texts, slots, is_furniture = nested.flatten().flatten()
     is_furniture = is_furniture.to_numpy(zero_copy_only=False)
-    is_repeated = np.zeros(len(page), bool)
-    if len(page) and page[0] != page[-1]:
-        is_repeated = _boilerplate(texts, page, slots.to_numpy(), is_furniture, rule)
+    page = owners(nested.value_lengths().to_numpy())
+    return page, texts, 2 * slots.to_numpy() + is_furniture, is_furniture
+
+
+def _without(shard: pa.Table, is_repeated: np.ndarray) -> pa.Table:
+    """The texts of a shard's pages without these blocks and without furniture."""
+    page, texts, _, is_furniture = _blocks(shard)
 
     def per_page(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(page[chosen], minlength=len(shard))
@@ -134,42 +371,49 @@ def _extract(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
 
 
 def _boilerplate(
-    texts: pa.Array,
-    page: np.ndarray,
-    slots: np.ndarray,
-    is_furniture: np.ndarray,
-    rule: BoilerplateRule,
-) -> np.ndarray:
-    """Which blocks of a shard belong to its template."""
-    _, slot = np.unique(2 * slots + is_furniture, return_inverse=True)
-    sharers, sizes = _sharing_pages(texts, page, slot, rule.min_tokens)
+    repeats: _Repeats, rule: BoilerplateRule
+) -> Generator[np.ndarray, np.ndarray, None]:
+    """Yield, in the end, which blocks of a shard belong to the host's template.
+
+    Before that it yields rows of sums by slot `_SUM_STEPS` times, and is sent those of the host.
+    """
+    page, sizes, sharers = repeats.page, repeats.sizes, repeats.sharers
+    _, slot = np.unique(repeats.slots, return_inverse=True)
     starts = bounds_of(sizes)[:-1]
 
-    def covered(min_pages: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """Whether that many pages share a block, and whether they share most of its slot."""
-        tokens = np.add.reduceat(sharers >= min_pages, starts, dtype=np.int64)
-        mostly = 2 * np.bincount(slot, tokens) >= np.bincount(slot, sizes)
-        return tokens >= rule.min_cover * sizes, mostly[slot]
+    def covered(min_pages: np.ndarray | float) -> np.ndarray:
+        """How many tokens of each block that many pages share."""
+        return np.add.reduceat(sharers >= min_pages, starts, dtype=np.int64)
+
+    def by_slot(*values: np.ndarray) -> np.ndarray:
+        return np.array([_sums(slot, each) for each in values])
 
     originality = np.add.reduceat(1 / sharers, starts) / sizes
-    distinct_text = np.rint(1000 * originality * pc.binary_length(texts).to_numpy())
-    in_main_slot = _in_main_slot(page, slot, distinct_text * ~is_furniture)
+    distinct_text = np.rint(1000 * originality * repeats.unmarked_bytes)
+    site_wide = covered(max(rule.site_pages, rule.site_share * repeats.host_pages))
+    sums = yield by_slot(np.ones_like(sizes), sizes, distinct_text, covered(2), site_wide)
+    slot_blocks, slot_size, volume, slot_shared, slot_site_wide = sums[:, slot]
+
+    # A page's main slot is the one of its slots in which the host has the most distinct text.
+    is_main = (volume == _greatest_of_page(page, volume)) & (volume > 0)
+    # A slot that other pages have beside their article stays a side slot on a page without one.
+    sums = yield by_slot(is_main)
+    in_main_slot = is_main & (2 * sums[0, slot] >= slot_blocks)
 
     # Where even the articles mostly repeat, boilerplate is what more pages share than the article.
-    is_copied = in_main_slot & covered(2)[1]
+    is_copied = in_main_slot & (2 * slot_shared >= slot_size)
     copies = _greatest_of_page(page, np.maximum.reduceat(sharers, starts) * is_copied)
-    is_repeated, slot_repeats = covered(np.repeat(np.maximum(copies, 1) + 1, sizes))
-    site = max(rule.site_pages, rule.site_share * len(np.unique(page)))
-    is_site_wide, slot_is_fixed = covered(site)
-    return (is_repeated & slot_repeats & ~in_main_slot) | (is_site_wide & ~slot_is_fixed)
+    repeated = covered(np.repeat(np.maximum(copies, 1) + 1, sizes))
+    sums = yield by_slot(repeated)
+    is_repeated = (repeated >= rule.min_cover * sizes) & (2 * sums[0, slot] >= slot_size)
+    is_site_wide = (site_wide >= rule.min_cover * sizes) & (2 * slot_site_wide < slot_size)
+    yield (is_repeated & ~in_main_slot) | is_site_wide
 
 
-def _in_main_slot(page: np.ndarray, slot: np.ndarray, distinct_text: np.ndarray) -> np.ndarray:
-    """A page's main slot is the one of its slots in which the shard has the most distinct text."""
-    volume = np.bincount(slot, distinct_text)[slot]
-    is_main = (volume == _greatest_of_page(page, volume)) & (volume > 0)
-    # A slot that other pages have beside their article stays a side slot on a page without one.
-    return is_main & (2 * np.bincount(slot, is_main) >= np.bincount(slot))[slot]
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(groups.max() + 1, np.int64)
+    np.add.at(sums, groups, values.astype(np.int64))
+    return sums
 
 
 def _greatest_of_page(page: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -177,21 +421,39 @@ def _greatest_of_page(page: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.repeat(np.maximum.reduceat(values, starts), sizes)
 
 
-def _sharing_pages(
-    texts: pa.Array, page: np.ndarray, slot: np.ndarray, min_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """`repeating_pages` for the tokens of all blocks, and the number of tokens of each block.
+def _tokens(texts: pa.Array, slots: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all blocks, and the number of tokens of each block.
 
     A block is its words behind a token for its slot. That token is repeated in a short block, which
     thus counts as a long substring where it recurs whole in the same slot.
     """
     words = spaced_words(texts)
     sizes = np.maximum(words.counts + 1, min_tokens)
-    tokens = np.repeat(slot, sizes)
-    tokens[ranges(sizes.cumsum() - words.counts, words.counts)] = words.hashes.view(np.int64)
+    tokens = np.repeat(scramble(slots.view(np.uint64)), sizes)
+    tokens[ranges(sizes.cumsum() - words.counts, words.counts)] = words.hashes
+    return tokens, sizes
 
+
+def _measure(
+    page: np.ndarray,
+    texts: pa.Array,
+    slots: np.ndarray,
+    is_furniture: np.ndarray,
+    min_tokens: int,
+    other_shards: list[bytes] | None = None,
+) -> _Repeats:
+    """Count the pages of the host that share each token, here and in `other_shards`."""
+    tokens, sizes = _tokens(texts, slots, min_tokens)
     pages = np.repeat(page, sizes)
     ends = np.flatnonzero(np.diff(pages, append=-1)) + 1
-    stream = np.insert(tokens, ends, -ends)
-    sharers = repeating_pages(stream, np.insert(pages, ends, pages[ends - 1]), min_tokens)
-    return np.delete(sharers, ends + np.arange(len(ends))), sizes
+    stream = np.insert(tokens, ends, scramble((-ends).view(np.uint64)))
+    elsewhere, host_pages = 0, len(ends)
+    if other_shards:
+        counts = _look_up(other_shards, np.append(ngram_hashes(stream, min_tokens), _ANY_PAGE))
+        elsewhere = np.pad(counts[:-1], (0, min_tokens - 1))
+        host_pages += int(counts[-1])
+    pages = np.insert(pages, ends, pages[ends - 1])
+    sharers = repeating_pages(stream, pages, min_tokens, elsewhere)
+    sharers = np.delete(sharers, ends + np.arange(len(ends)))
+    unmarked_bytes = pc.binary_length(texts).to_numpy() * ~is_furniture
+    return _Repeats(page, slots, sizes, unmarked_bytes, sharers, host_pages)

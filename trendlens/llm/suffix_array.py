@@ -26,16 +26,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         width += step
 
 
-def repeating_pages(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
+def repeating_pages(
+    tokens: np.ndarray, pages: np.ndarray, min_length: int, elsewhere: np.ndarray | int = 0
+) -> np.ndarray:
     """For each token, the most pages that share one substring of `min_length` or more around it.
 
     `pages` numbers the page of each token. Each page must end in a token of its own, so that no
     repeat reaches into the next. Any longer repeat is covered by its windows of `min_length`, and
-    the occurrences of a window are one interval of the suffix array.
+    the occurrences of a window are one interval of the suffix array. `elsewhere` gives, by its
+    start, the number of pages beyond these that have a window.
     """
     order, ranks = suffix_array(tokens, min_length)
     visits = np.sort(ranks[order] << 32 | pages[order])
-    by_window = np.bincount(visits[run_starts(visits)] >> 32).astype(np.int32)[ranks]
+    by_window = np.bincount(visits[run_starts(visits)] >> 32).astype(np.int32)[ranks] + elsewhere
     by_token = by_window.copy()
     for shift in range(1, min(min_length, len(tokens))):
         np.maximum(by_token[shift:], by_window[:-shift], out=by_token[shift:])
