@@ -78,6 +78,30 @@ def test_a_rule_is_found_among_many_more_suspicious_tokens(spark):
     assert rule == MinedRule(("host:free", "path:pills"), 20, 1.0)
 
 
+def test_each_of_two_tokens_that_always_come_together_blocks(spark):
+    rows = [("http://best-casino.example/", True), ("http://news.example/", False)] * 20
+    rules = mine_rules(table(spark, LABELLED, rows))
+    urls = [f"http://{host}.example/" for host in ("best", "casino", "best-casino", "news")]
+    found = judge_urls(table(spark, PAGES, enumerate(urls)), [], rules).orderBy("page_id")
+    expected = [("block", "host:best|host:casino")] * 3 + [("allow", None)]
+    assert [(row.verdict, row.mined_rule) for row in found.collect()] == expected
+
+
+@pytest.mark.parametrize("basket_tokens", [8, 0])
+def test_a_rule_may_need_many_tokens(spark, basket_tokens):
+    def url(words):
+        return f"http://site.example/{'/'.join(words)}"
+
+    words = ["a", "b", "c", "d", "e-f"]
+    rows = [(url(words), True)] * 20
+    rows += [(url(fewer), False) for fewer in itertools.combinations(words, 4)] * 5
+    (rule,) = mine_rules(table(spark, LABELLED, rows), basket_tokens=basket_tokens)
+    assert rule[:3] == (tuple(f"path:{word}" for word in "abcde"), 20, 1.0)
+    pages = table(spark, PAGES, enumerate(map(url, ["abcde", "abcdf", "abcd", "bcdef"])))
+    found = judge_urls(pages, [], [rule]).orderBy("page_id")
+    assert [row.verdict for row in found.collect()] == ["block", "block", "allow", "allow"]
+
+
 @pytest.mark.parametrize("rows", [[], [("http://a.example/", False)] * 20])
 def test_without_blocked_examples_there_are_no_rules(spark, rows):
     assert mine_rules(table(spark, LABELLED, rows)) == []

@@ -6,7 +6,7 @@ enough support and confidence become rules, and URLs meet them through an invert
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -15,7 +15,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.algorithms.skew import lookup_join
 from trendlens.llm.urls import url_host, url_path, url_tokens
 from trendlens.session import shuffle_partitions
 from trendlens.sources.scratch import Scratch
@@ -35,12 +34,20 @@ class MinedRule(NamedTuple):
     """Block a URL that has all these tokens, of which the rarest stands first.
 
     `support` is the number of blocked URLs that have them, and `confidence` their share among all
-    labelled URLs that do.
+    labelled URLs that do. `twins` holds groups of tokens that stood in exactly the same labelled
+    URLs. Each starts with one of `tokens`, and any other of the group may take its place.
     """
 
     tokens: tuple[str, ...]
     support: int
     confidence: float
+    twins: tuple[tuple[str, ...], ...] = ()
+
+    @property
+    def choices(self) -> list[tuple[str, ...]]:
+        """Each token with its twins. A URL fits if it has one of each."""
+        groups = {group[0]: group for group in self.twins}
+        return [groups.get(token, (token,)) for token in self.tokens]
 
 
 def listed_rule(url: Column | str, rules: Sequence[ListedRule]) -> Column:
@@ -64,16 +71,15 @@ def mine_rules(
     min_support: float = 0.005,
     min_count: int = 10,
     min_confidence: float = 0.95,
-    max_tokens: int = 3,
     basket_tokens: int = 8,
 ) -> list[MinedRule]:
     """Every rule that rows of `url` and boolean `blocked` bear out, the most confident first.
 
-    A rule has at most `max_tokens` tokens, holds for `min_support` of the blocked rows and at least
-    `min_count`, and contains no shorter rule. Of tokens that stand in exactly the same rows, the
-    first by name stands for all. However many rows there are, the candidates number at most the
-    token combinations of an average blocked URL, times `2 / min_support`. `basket_tokens` only
-    divides the work (see `_frequent_combinations`) and does not change the result.
+    A rule has any number of tokens, holds for `min_support` of the blocked rows and at least
+    `min_count`, and contains no shorter rule. Tokens that stand in exactly the same rows are mined
+    as one and returned as a rule's `twins`. However many rows there are, the candidates number at
+    most the token combinations of an average blocked URL, times `2 / min_support`. `basket_tokens`
+    only divides the work (see `_Candidates`) and does not change the result.
 
     A row without a label is ignored, a null URL has no tokens, and repeated rows count each time.
     Without blocked rows there are no rules.
@@ -85,25 +91,33 @@ def mine_rules(
         rows = scratch.save_numbered(rows, "number")
         needed = math.ceil(max(min_count, min_support * rows.where("blocked").count(), 1))
         twins = _tally(rows, F.col("tokens"), needed).groupBy("support", "rows", "fingerprint")
-        tokens = twins.agg(F.min("key").alias("key")).collect()
-        counted = [MinedRule((row.key,), row.support, row.support / row.rows) for row in tokens]
-
-        # A token that is a rule by itself is part of no longer one.
-        weak = [rule.tokens[0] for rule in counted if rule.confidence < min_confidence]
-        if len(weak) > 1:
-            basket = F.array_sort(F.filter("tokens", lambda token: token.isin(weak)))
-            baskets = scratch.save(rows.where("blocked").select(basket.alias("items")))
-            found = _frequent_combinations(baskets, needed, max_tokens, basket_tokens, scratch)
-            frequency = {row.key: (row.rows, row.key) for row in tokens}
-            candidates = sorted({tuple(sorted(items, key=frequency.get)) for items in found})
-            tallies = _tally(rows, _matching(spark, candidates, F.col("tokens")), needed)
-            for row in tallies.collect():
-                counted.append(MinedRule(candidates[row.key], row.support, row.support / row.rows))
-
-    confident = {
-        frozenset(rule.tokens): rule for rule in counted if rule.confidence >= min_confidence
-    }
-    rules = [rule for rule in confident.values() if not _has_part_in(rule.tokens, confident)]
+        tokens = twins.agg(F.array_sort(F.collect_list("key")).alias("keys")).collect()
+        groups = {row.keys[0]: tuple(row.keys) for row in tokens if len(row.keys) > 1}
+        frequency = {row.keys[0]: (row.rows, row.keys[0]) for row in tokens}
+        counted = {(row.keys[0],): row for row in tokens}
+        rules, weak, candidates = [], {}, None
+        while counted:
+            # Only weak combinations grow; they are kept with their numbers of allowed rows.
+            shorter, weak = weak, {}
+            for items, row in counted.items():
+                allowed = row.rows - row.support
+                if row.support / row.rows >= min_confidence:
+                    own = tuple(groups[token] for token in items if token in groups)
+                    rules.append(MinedRule(items, row.support, row.support / row.rows, own))
+                # A token that excludes no allowed row could be left out of any longer rule.
+                elif all(allowed < shorter[part] for part in _parts(items) if part):
+                    weak[frozenset(items)] = allowed
+            if len(weak) < 2:
+                break
+            if candidates is None:
+                baskets = scratch.save(_baskets(rows, [token for (token,) in weak]))
+                candidates = _Candidates(baskets, needed, basket_tokens)
+            longer = [tuple(sorted(items, key=frequency.get)) for items in candidates.extend(weak)]
+            if not longer:
+                break
+            fitting = _matching(spark, [list(zip(items)) for items in longer], F.col("tokens"))
+            counted = {longer[row.key]: row for row in _tally(rows, fitting, needed).collect()}
+
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -113,16 +127,19 @@ def judge_urls(
     """For each row (page_id, url): `page_id`, `host`, `path`, `rule` and `verdict`.
 
     A listed rule that fits decides, and is named in `rule`. Otherwise a URL is blocked if a mined
-    rule fits. `mined_rule` and `confidence` describe the first such rule in either case. A null URL
-    or one without `://` fits no rule and is allowed. Repeated rows are judged each, and nothing is
-    shuffled.
+    rule fits. `mined_rule` and `confidence` describe the first such rule in either case, with `|`
+    between twins. A null URL or one without `://` fits no rule and is allowed. Repeated rows are
+    judged each, and nothing is shuffled.
     """
     spark = pages.sparkSession
     described = spark.createDataFrame(
-        [(number, " ".join(rule.tokens), rule.confidence) for number, rule in enumerate(mined)],
+        [
+            (number, " ".join(map("|".join, rule.choices)), rule.confidence)
+            for number, rule in enumerate(mined)
+        ],
         "number int, mined_rule string, confidence double",
     )
-    fitting = _matching(spark, [rule.tokens for rule in mined], url_tokens("url"))
+    fitting = _matching(spark, [rule.choices for rule in mined], url_tokens("url"))
     parts = pages.select(
         "page_id",
         url_host("url").alias("host"),
@@ -154,70 +171,83 @@ def _tally(rows: DataFrame, keys: Column, needed: int) -> DataFrame:
     )
 
 
-def _frequent_combinations(
-    baskets: DataFrame, needed: int, max_tokens: int, basket_tokens: int, scratch: Scratch
-) -> Iterator[list[str]]:
-    """All combinations of 2 to `max_tokens` `items` that `needed` baskets hold, and some others.
+def _baskets(rows: DataFrame, tokens: list[str]) -> DataFrame:
+    """Which of these tokens each blocked row has, as its sorted `items`."""
+    basket = F.array_sort(F.filter("tokens", lambda token: token.isin(tokens)))
+    return rows.where("blocked").select(basket.alias("items"))
+
+
+class _Candidates:
+    """Finds all combinations of `items` that `needed` baskets hold, and some others.
 
     FP-growth takes time exponential in a basket's size, so baskets of over `basket_tokens` are
     mined level by level. Whatever is frequent has half of its support in one of the two kinds.
     """
-    is_long = F.size("items") > basket_tokens
-    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
-    needed_long = math.ceil(needed / 2)
-    needed_short = needed - min(n_long, needed_long - 1)
-    found = []
-    if n_short >= needed_short:
-        growth = FPGrowth(
-            minSupport=(needed_short - 0.5) / n_short,
-            numPartitions=shuffle_partitions(baskets.sparkSession),
-        )
-        found.append(growth.fit(baskets.where(~is_long)).freqItemsets)
-    if n_long >= needed_long:
-        found.extend(_grow_by_level(baskets.where(is_long), needed_long, max_tokens, scratch))
-    for itemsets in found:
-        for row in itemsets.where(F.size("items").between(2, max_tokens)).collect():
-            yield row["items"]
-
-
-def _grow_by_level(
-    baskets: DataFrame, needed: int, levels: int, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """The frequent `items` of each size. Only those are extended, by a basket's later items."""
-    grown = baskets.groupBy(F.col("items").alias("later")).count()
-    grown = grown.withColumn("items", F.array().cast("array<string>"))
-    for level in range(1, levels + 1):
-        grown = grown.select("*", F.posexplode("later").alias("place", "item")).select(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
-            "count",
-        )
-        support = grown.groupBy("items").agg(F.sum("count").alias("support"))
-        frequent = scratch.save(support.where(F.col("support") >= needed).select("items"))
-        yield frequent
-        if level < levels:
-            grown = lookup_join(grown, frequent, ["items"], "left_semi")
-
 
-def _matching(spark: SparkSession, rules: Sequence[tuple[str, ...]], tokens: Column) -> Column:
-    """The numbers of the rules that an array of tokens fits. A rule is filed under its rarest."""
+    def __init__(self, baskets: DataFrame, needed: int, basket_tokens: int) -> None:
+        is_long = F.size("items") > basket_tokens
+        n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+        self._needed_long = math.ceil(needed / 2)
+        self._long = baskets.where(is_long) if n_long >= self._needed_long else None
+        self._short_by_size = defaultdict(set)
+        needed_short = needed - min(n_long, self._needed_long - 1)
+        if n_short >= needed_short:
+            growth = FPGrowth(
+                minSupport=(needed_short - 0.5) / n_short,
+                numPartitions=shuffle_partitions(baskets.sparkSession),
+            )
+            for items, _ in growth.fit(baskets.where(~is_long)).freqItemsets.collect():
+                self._short_by_size[len(items)].add(frozenset(items))
+
+    def extend(self, shorter: Collection[frozenset]) -> list[frozenset]:
+        """The candidates that, less any one item, are among these combinations of equal size."""
+        starts = [sorted(items) for items in shorter]
+        found = set(self._short_by_size[len(starts[0]) + 1])
+        if self._long is not None:
+            spark = self._long.sparkSession
+            held = _matching(spark, [list(zip(items)) for items in starts], F.col("items"))
+            ends = [(number, items[-1]) for number, items in enumerate(starts)]
+            grown = (
+                self._long.groupBy("items")
+                .count()
+                .withColumn("start", F.explode_outer(held))
+                .join(F.broadcast(spark.createDataFrame(ends, "start int, last string")), "start")
+                .withColumn("item", F.explode("items"))
+                .where(F.col("item") > F.col("last"))
+                .groupBy("start", "item")
+                .agg(F.sum("count").alias("support"))
+                .where(F.col("support") >= self._needed_long)
+            )
+            found.update(frozenset([*starts[row.start], row.item]) for row in grown.collect())
+        return [items for items in found if all(part in shorter for part in _parts(items))]
+
+
+def _matching(
+    spark: SparkSession, rules: Sequence[Sequence[tuple[str, ...]]], tokens: Column
+) -> Column:
+    """The numbers of the rules of whose every choice an array of tokens has one.
+
+    A rule is filed under each token of its first choice.
+    """
     index = defaultdict(list)
-    for number, rule in enumerate(rules):
-        index[rule[0]].append((number, frozenset(rule)))
+    for number, (first, *rest) in enumerate(rules):
+        for token in first:
+            index[token].append((number, rest))
     shared = spark.sparkContext.broadcast(dict(index))
 
     @F.arrow_udf("array<int>")
     def fitting_rules(urls: pa.Array) -> pa.Array:
         postings = shared.value
-        fitting = [
-            [number for token in url for number, rule in postings.get(token, ()) if rule <= url]
-            for url in map(frozenset, urls.to_pylist())
-        ]
-        return pa.array(fitting, pa.list_(pa.int32()))
+
+        def fitting(url: frozenset) -> list[int]:
+            filed = (posting for token in url for posting in postings.get(token, ()))
+            return list({number for number, rest in filed if not any(map(url.isdisjoint, rest))})
+
+        return pa.array([fitting(frozenset(url)) for url in urls.to_pylist()], pa.list_(pa.int32()))
 
     return fitting_rules(tokens)
 
 
-def _has_part_in(tokens: tuple[str, ...], rules: dict[frozenset, MinedRule]) -> bool:
-    parts = (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
-    return any(frozenset(part) in rules for part in parts)
+def _parts(items: Collection[str]) -> list[frozenset]:
+    """The combinations that have one item less."""
+    return [frozenset(part) for part in combinations(items, len(items) - 1)]
