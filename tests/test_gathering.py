@@ -3,7 +3,9 @@
 import pytest
 
 from tests.support import NOW, assert_same_rows, frame, post, rows_of
+from tests.test_physical_plans import plan_of
 from trendlens.algorithms import gathering, skew
+from trendlens.models.categories import predict_categories
 from trendlens.sources.scratch import Scratch
 
 
@@ -16,3 +18,21 @@ def test_gather_join_equals_a_plain_join(spark, monkeypatch, broadcast_bytes):
     joined = gathering.gather_join(rows, table, "key", "owner", Scratch(spark, "test"))
     plain = rows.join(table, "key")
     assert_same_rows(rows_of(joined.select(plain.columns)), rows_of(plain))
+
+
+def assert_same_without_shuffling_joined_rows(monkeypatch, result_of, summed):
+    """Where only a part of the table fits a broadcast, no shuffle precedes the final sum."""
+    expected = rows_of(result_of())
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 400)
+    result = result_of()
+    tree = plan_of(result, "simple")
+    assert "Exchange" not in tree[tree.index(f"sum({summed}") : tree.index(f"partial_sum({summed}")]
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_category_scores_are_not_shuffled(spark, monkeypatch):
+    examples = [post(f"common word{n}", category=f"kind{n % 3}") for n in range(12)]
+    posts = frame(spark, examples + [post(f"common word{n} again", None) for n in range(14)])
+    assert_same_without_shuffling_joined_rows(
+        monkeypatch, lambda: predict_categories(posts, NOW), "evidence"
+    )

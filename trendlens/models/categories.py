@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.gathering import gather_join
 from trendlens.algorithms.skew import lookup_join, salted_join
 from trendlens.functions.ids import text_key
 from trendlens.functions.times import as_utc
@@ -33,8 +34,8 @@ def predict_categories(
 
     model = scratch.save(_train(_words(examples, rule), scratch))
     others = others.withColumn("key", text_key("text"))
-    texts = others.select("key", "text").distinct().repartition("key")
-    predictions = _classify(_words(texts, rule), model)
+    words = scratch.save(_words(others.select("key", "text").distinct(), rule).drop("text"))
+    predictions = _classify(words, model, scratch)
     return salted_join(others.drop("text"), predictions, ["key"], "left").drop("key")
 
 
@@ -73,10 +74,12 @@ def _train(words: DataFrame, scratch: Scratch) -> DataFrame:
     return evidence.unionByName(commonest, allowMissingColumns=True)
 
 
-def _classify(words: DataFrame, model: DataFrame) -> DataFrame:
+def _classify(words: DataFrame, model: DataFrame, scratch: Scratch) -> DataFrame:
+    # The null word has to match too, and no keyword is a space.
+    words, model = (rows.fillna({"word": " "}) for rows in (words, model))
     score = F.max("log_prior") + F.zeroifnull(F.sum("evidence"))
     return (
-        lookup_join(words.select("key", "word"), model, ["word"])
+        gather_join(words, model, "word", "key", scratch)
         .groupBy("key", "category")
         .agg(score.alias("score"))
         .groupBy("key")
