@@ -102,3 +102,8 @@ def test_a_graph_step_shuffles_the_nodes_but_not_the_edges(spark):
     with messages(for_iteration(edges)) as send:
         tree = plan_of(send(spark.range(1000).toDF("node")), "simple")
     assert "Exchange" not in tree[: tree.index("InMemoryTableScan")]
+
+
+def test_subtotals_keep_no_table_of_titles_by_level(plan):
+    keys = re.findall(r"^Keys \[\d+\]: (.*)", plan("source_category_totals"), re.MULTILINE)
+    assert keys and not [each for each in keys if "title#" in each and "level#" in each]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.aggregates import merged_subtotals, narrowed_or_zero, subtotal, sum_or_zero
 from trendlens.functions.times import hour_label, hour_number, hour_start, utc_date
 from trendlens.operators.posts import not_null, recent_posts
+from trendlens.session import shuffle_partitions
 
 TIMELINE_HOURS = 24
 
@@ -67,29 +68,38 @@ def source_category_totals(posts: DataFrame) -> DataFrame:
     """Posts, distinct titles and score for every combination of day, source and category.
 
     `level` names the columns that a row is grouped by. A cube would shuffle every title once per
-    level to count it. Here each title's rows, one per day, source and category, are brought
-    together first, so it is counted for all levels in place.
+    level to count it. Here each title's rows, one per day, source and category, are sorted, and
+    the first of every group is marked. Titles are then no longer needed: all levels add up the
+    marks of the finest one, and no task holds a table of titles by level.
     """
     dimensions = ("day", "source", "category")
-    levels = [
-        F.struct(
-            F.lit("+".join(kept) or "all").alias("level"),
-            *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in dimensions],
-        )
-        for size in range(len(dimensions) + 1)
-        for kept in combinations(dimensions, size)
-    ]
+    # Every subset of the three dimensions begins one of their rotations.
+    orders = [dimensions[first:] + dimensions[:first] for first in range(len(dimensions))]
+    marks, levels = {}, []
+    for size in range(len(dimensions) + 1):
+        for kept in combinations(dimensions, size):
+            order = next(order for order in orders if set(order[:size]) == set(kept))
+            group = F.struct(F.lit(True), *kept)
+            before = F.lag(group).over(Window.partitionBy("title").orderBy(*order))
+            mark = "_".join(["topics", *kept])
+            marks[mark] = F.col("title").isNotNull() & ~group.eqNullSafe(before)
+            labels = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in dimensions]
+            level = F.lit("+".join(kept) or "all").alias("level")
+            levels.append(F.struct(level, *labels, F.col(mark).alias("topics")))
     count, engagement = _merged_volume()
+    topics = [F.count_if(mark).alias(mark) for mark in marks]
     return (
         posts.withColumn("day", utc_date("timestamp"))
         .groupBy(*dimensions, "title")
         .agg(F.count("*").alias("count"), subtotal("engagement.score").alias("score"))
-        .repartition("title")
-        .select(F.inline(F.array(*levels)), "title", "count", "score")
-        .groupBy("level", *dimensions, "title")
-        .agg(count, merged_subtotals("score").alias("score"))
+        # Sorted rows take many times their shuffled size, so Spark must not pack them by that.
+        .repartition(shuffle_partitions(posts.sparkSession), "title")
+        .withColumns(marks)
+        .groupBy(*dimensions)
+        .agg(count, merged_subtotals("score").alias("score"), *topics)
+        .select(F.inline(F.array(*levels)), "count", "score")
         .groupBy("level", *dimensions)
-        .agg(count, F.count("title").alias("topics"), engagement)
+        .agg(count, F.sum("topics").alias("topics"), engagement)
     )
 
 
