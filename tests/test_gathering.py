@@ -6,6 +6,7 @@ from tests.support import NOW, assert_same_rows, frame, post, rows_of
 from tests.test_physical_plans import plan_of
 from trendlens.algorithms import gathering, skew
 from trendlens.models.categories import predict_categories
+from trendlens.models.similarity import related_words
 from trendlens.sources.scratch import Scratch
 
 
@@ -36,3 +37,11 @@ def test_category_scores_are_not_shuffled(spark, monkeypatch):
     assert_same_without_shuffling_joined_rows(
         monkeypatch, lambda: predict_categories(posts, NOW), "evidence"
     )
+
+
+def test_products_of_related_words_are_not_shuffled(spark, monkeypatch):
+    posts = frame(spark, [post(f"word{n % 5} term{n % 7} name{n % 4}") for n in range(30)])
+    wanted = frame(spark, [{"keyword": k} for k in ("word1", "Word1!", "term2")], "keyword string")
+    assert_same_without_shuffling_joined_rows(
+        monkeypatch, lambda: related_words(posts, wanted, k=20), "(weight"
+    )

@@ -8,6 +8,7 @@ only counting and joining, and no model has to fit in memory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.algorithms.gathering import gather_join
 from trendlens.algorithms.pairs import REACH, both_ways, count_neighbours
 from trendlens.algorithms.ranking import top_k_per_group
 from trendlens.algorithms.skew import lookup_join
@@ -34,54 +35,64 @@ def related_words(
     word seen once can be suggested. Its `similarity` may be high by chance, however, so words are
     ranked by a `score` that discounts a similarity which rests on few `shared_contexts`.
 
-    Only words with a context in common are compared, and each only with the given keywords.
+    Only words with a context in common are compared, and each only with the given keywords. Until
+    they are ranked, words go by their 64-bit hashes, which are much cheaper to join and group.
     """
     scratch = Scratch(posts.sparkSession, "similarity")
-    wanted = scratch.save(keywords.select("keyword", plain_text("keyword").alias("word")))
-    vectors = scratch.save(_context_weights(scratch.save(_meetings(posts, rule, reach)), scratch))
-    lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    own_vectors = scratch.save(
-        lookup_join(vectors, wanted.join(lengths, "word"), ["word"]).selectExpr(
-            "keyword", "word as own_word", "context", "weight / length as own_weight"
-        )
+    texts = posts.select(F.explode(F.array("title", "content")).alias("text")).distinct()
+    words = F.filter(F.split(plain_text("text"), " "), rule.accepts)
+    texts = scratch.save(texts.select(words.alias("words")))
+    vectors = scratch.save(_context_weights(_meetings(texts, reach, scratch), scratch))
+    vocabulary = texts.select(F.explode("words").alias("word")).distinct()
+    lengths = scratch.save(
+        vectors.groupBy("id")
+        .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+        .join(vocabulary.withColumn("id", F.xxhash64("word")), "id")
+    )
+    wanted = keywords.select("keyword", F.xxhash64("keyword").alias("own"))
+    wanted = scratch.save(wanted.withColumn("word", plain_text("keyword")).join(lengths, "word"))
+    own_vectors = lookup_join(vectors, wanted, ["id"]).selectExpr(
+        "own", "context", "weight / length as share"
     )
     products = (
-        lookup_join(vectors, own_vectors, ["context"])
-        .where(F.col("word") != F.col("own_word"))
-        .groupBy("keyword", "word")
+        gather_join(vectors, scratch.save(own_vectors), "context", "id", scratch)
+        .groupBy("id", "own")
         .agg(
-            F.sum(F.col("weight") * F.col("own_weight")).alias("product"),
+            F.sum(F.col("weight") * F.col("share")).alias("product"),
             F.count("*").alias("shared_contexts"),
         )
+        .join(lengths.hint("shuffle_hash"), "id")
     )
-    similar = products.join(lengths, "word").selectExpr(
+    names = wanted.selectExpr("own", "keyword", "id as own_id").distinct()
+    others = lookup_join(products, names, ["own"]).where(F.col("id") != F.col("own_id"))
+    similar = others.selectExpr(
         "keyword", "word", "least(product / length, 1d) as similarity", "shared_contexts"
     )
     score = F.col("similarity") * _trust("shared_contexts", HALF_CONTEXTS)
     scored = similar.withColumn("score", score)
-    return top_k_per_group(scored, ["keyword"], k, F.desc("score"), "word")
+    # The order of a sum's terms shows in its last digits, which must not decide a tie.
+    return top_k_per_group(scored, ["keyword"], k, F.rint(score * 1e12).desc(), "word")
 
 
-def _meetings(posts: DataFrame, rule: KeywordRule, reach: int) -> DataFrame:
-    """How often each `word` stands near each `context`. A repeated text counts once."""
-    texts = posts.select(F.explode(F.array("title", "content")).alias("text")).distinct()
-    words = F.filter(F.split(plain_text("text"), " "), rule.accepts)
-    pairs = count_neighbours(texts.select(words.alias("items")), reach)
-    return both_ways(pairs).toDF("word", "context", "count")
+def _meetings(texts: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """How often the word of each `id` stands near each `context` in the distinct texts."""
+    items = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("items"))
+    return both_ways(scratch.save(count_neighbours(items, reach))).toDF("id", "context", "count")
 
 
 def _context_weights(meetings: DataFrame, scratch: Scratch) -> DataFrame:
     """For each word, the contexts that it has more often than by chance, and by how much."""
-    totals = scratch.save(meetings.groupBy("word").agg(F.sum("count").alias("total")))
+    totals = scratch.save(meetings.groupBy("id").agg(F.sum("count").alias("total")))
     smoothed = F.col("total") ** CONTEXT_SMOOTHING
     chances = totals.select(
-        F.col("word").alias("context"),
+        F.col("id").alias("context"),
         (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
     )
     information = F.log(F.col("count") / F.col("total") / F.col("chance"))
     return (
-        lookup_join(lookup_join(meetings, totals, ["word"]), chances, ["context"])
-        .select("word", "context", (information * _trust("count", HALF_MEETINGS)).alias("weight"))
+        gather_join(meetings, scratch.save(chances), "context", "id", scratch)
+        .join(totals.hint("shuffle_hash"), "id")
+        .select("id", "context", (information * _trust("count", HALF_MEETINGS)).alias("weight"))
         .where(F.col("weight") > 0)
     )
 
