@@ -11,6 +11,7 @@ from trendlens.algorithms.skew import lookup_join
 from trendlens.graphs.messages import for_iteration, messages
 from trendlens.operators.posts import recent_posts
 from trendlens.queries.catalog import all_queries
+from trendlens.session import with_settings
 from trendlens.sources.post_table import PostTable
 
 
@@ -107,3 +108,12 @@ def test_a_graph_step_shuffles_the_nodes_but_not_the_edges(spark):
 def test_subtotals_keep_no_table_of_titles_by_level(plan):
     keys = re.findall(r"^Keys \[\d+\]: (.*)", plan("source_category_totals"), re.MULTILINE)
     assert keys and not [each for each in keys if "title#" in each and "level#" in each]
+
+
+def test_graph_steps_broadcast_nothing_and_take_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    edges = spark.range(500_000 * cores).selectExpr("id % 1000 as source", "id as target")
+    edges = for_iteration(with_settings(edges, {"spark.sql.shuffle.partitions": str(20 * cores)}))
+    labelled = edges.join(spark.range(1000).toDF("source"), "source")
+    assert "Broadcast" not in plan_of(labelled)
+    assert labelled.rdd.getNumPartitions() == cores

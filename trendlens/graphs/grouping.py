@@ -55,7 +55,7 @@ def communities(edges: DataFrame, scratch: Scratch, tolerance: float = 1e-3) ->
     loses is not used. In the end each group is connected, and no node with a neighbour is alone.
     """
     groupings: list[DataFrame] = []
-    graph = for_iteration(edges)
+    graph = whole = for_iteration(edges)
     level = _measure(graph)
     if not level.nodes:
         return edges.selectExpr("source as node", "source as label")
@@ -66,7 +66,7 @@ def communities(edges: DataFrame, scratch: Scratch, tolerance: float = 1e-3) ->
         if level.modularity > before.modularity or not groupings:
             groupings.append(labels)
         if level.modularity < before.modularity + tolerance:
-            return _connected_parts(edges, _compose(groupings, scratch), scratch)
+            return _connected_parts(whole, _compose(groupings, scratch), scratch)
 
 
 def _connected_parts(edges: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
