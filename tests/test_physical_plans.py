@@ -9,6 +9,7 @@ import pytest
 from tests.support import NOW, frame, post
 from trendlens.algorithms.skew import lookup_join
 from trendlens.graphs.messages import for_iteration, messages
+from trendlens.operators.keyword_graph import KeywordGraph
 from trendlens.operators.posts import recent_posts
 from trendlens.queries.catalog import all_queries
 from trendlens.session import with_settings
@@ -117,3 +118,8 @@ def test_graph_steps_broadcast_nothing_and_take_one_task_per_core(spark):
     labelled = edges.join(spark.range(1000).toDF("source"), "source")
     assert "Broadcast" not in plan_of(labelled)
     assert labelled.rdd.getNumPartitions() == cores
+
+
+def test_ranked_words_are_not_broadcast(spark):
+    graph = KeywordGraph(frame(spark, [post("solar power plant") for _ in range(5)]))
+    assert "Broadcast" not in plan_of(graph.centrality())

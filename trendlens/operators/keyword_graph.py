@@ -98,7 +98,8 @@ class KeywordGraph:
         degrees = edges.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("links"), F.sum("weight").alias("strength")
         )
-        return self._words.drop("posts").join(degrees, "node")
+        # These rows only meet others with one row per word, so a broadcast would save nothing.
+        return self._words.drop("posts").join(degrees.hint("merge"), "node").hint("merge")
 
 
 def _word_number() -> Column:
