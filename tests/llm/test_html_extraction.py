@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,10 +13,13 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows, rows_of
+from tests.test_physical_plans import plan_of
+from trendlens.llm import html_extraction
 from trendlens.llm.html_blocks import page_blocks
 from trendlens.llm.html_extraction import BoilerplateRule, extract_main_text
 from trendlens.llm.queries import page_texts
 from trendlens.llm.suffix_array import repeating_pages, suffix_array
+from trendlens.sources.scratch import Scratch
 
 PAGES = "page_id long, url string, html string"
 NOTICE = "We store small files on your device to learn how you use this site"
@@ -81,6 +85,30 @@ def test_sparse_repeats_go_at_any_shard_size(spark, articles, shard_pages):
     assert found == ["\n\n".join(article) for article in site] + [""] * 10
 
 
+def test_windows_of_one_shard_alone_cost_a_short_digest_and_no_count():
+    blocks = [page_blocks(" ".join(f"word{number}" for number in range(20_000)))]
+    pages = pa.table({"blocks": pa.array(blocks, pa.list_(html_extraction._BLOCK))})
+    shard = {"host": 1, "shards": 4, "shard": 0, "pages": html_extraction._pack(pages)}
+    rule = BoilerplateRule()
+    digests = html_extraction._list_digests(shard, 0, 1, rule)["counts"].to_pylist()
+    assert sum(map(len, digests)) < 2.5 * 20_000
+
+    def counted(shared):
+        counts = html_extraction._count_windows(shard | {"digests": shared}, 0, 1, rule)
+        return len(html_extraction._read_counts(counts["counts"].to_pylist())[0])
+
+    assert (counted(None), counted(digests)) == (1, 19_995)
+
+
+def test_bucketed_tables_are_joined_in_place_and_leave_the_catalog_as_it_was(spark):
+    listed = spark.catalog.listTables()
+    with Scratch(spark, "test") as scratch:
+        left, right = (scratch.save_bucketed(spark.range(size), 3, ["id"]) for size in (50, 20))
+        joined = left.join(right.hint("merge"), "id")
+        assert "Exchange" not in plan_of(joined) and joined.count() == 20
+    assert spark.catalog.listTables() == listed
+
+
 def test_copies_and_much_quoted_passages_stay_in_their_articles(spark, articles):
     quoting = [[*article, articles[0][1]] for article in articles[1:8]]
     site = [articles[0]] * 4 + quoting + articles[8:20] + [["Brief", "Very short"]]
