@@ -5,10 +5,12 @@ Each stage takes what the one before it kept. Its output is written as Parquet t
 
 All stages read whole texts of any length and turn an empty table into an empty one. The first
 three return the rows that they keep unchanged, with any extra columns, whatever those are named.
+Texts reach Python in small batches, so an executor's memory does not grow with its partitions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.llm.batches import in_small_batches
 from trendlens.llm.decontamination import drop_contaminated
 from trendlens.llm.jaccard_join import drop_near_duplicates
 from trendlens.llm.language_id import keep_identified, learn_languages
@@ -24,6 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     `lang` teaches nothing but is judged like any other, so a corpus without any `lang` keeps no
     row. Repeated rows stay or go together.
     """
+    docs = in_small_batches(docs)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -33,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The least `doc_id` of a group stays, once even if its row is repeated. Null and blank texts,
     and rows with a null `doc_id`, link with nothing and stay.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Only the text decides, so repeated rows stay or go together. Null and empty texts stay, and an
     empty benchmark removes nothing.
     """
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end token alone. Every row is packed, also one that is repeated or
     has a null `doc_id`. Pieces of equal length are interchangeable, and extra columns are dropped.
     """
-    return packing_manifest(docs)
+    return packing_manifest(in_small_batches(docs))
 
 
 STAGES = [
@@ -68,4 +71,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch.advance(docs, stage(spark, docs, sf_dir))
-    return docs
+    return scratch.read(docs)

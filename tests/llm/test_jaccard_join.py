@@ -17,6 +17,8 @@ from trendlens.llm import jaccard_join
 from trendlens.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from trendlens.llm.parity_sketch import LinkRule, bit_sketches, cell_signatures, hamming_distances
 from trendlens.llm.queries import near_copy_groups
+from trendlens.session import with_settings
+from trendlens.sources.scratch import Scratch
 
 STRICT = LinkRule(3, Fraction(9, 10))
 
@@ -95,6 +97,53 @@ def test_one_whole_row_of_each_group_stays(spark, rows):
     assert kept.schema.names == given.schema.names and kept.exceptAll(given).isEmpty()
 
 
+def near_copy_pairs(count):
+    """Made-up documents in which each odd id is a near copy of the even id before it."""
+    generator = random.Random(7)
+    texts = [" ".join(prose(generator, 100)) for _ in range(count)]
+    return list(enumerate(text + ending for text in texts for ending in ("", " more")))
+
+
+def test_a_partition_is_signed_in_batches_of_bounded_size(spark):
+    rows, limit, sign = near_copy_pairs(150), 4096, jaccard_join._sign
+    oversized, seen = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def measuring_sign(batches, **options):
+        for batch in batches:
+            seen.add(len(batch))
+            oversized.add(int(batch["text"].nbytes > 2 * limit))
+            yield from sign([batch], **options)
+
+    with (
+        mock.patch("trendlens.llm.batches.BLOCK_BYTES", limit),
+        mock.patch.object(jaccard_join, "_sign", measuring_sign),
+    ):
+        found = similar_groups(documents(spark, rows))
+    assert (seen.value, oversized.value) == (len(rows), 0)
+    assert found.sparkSession is spark
+    assert_same_rows(rows_of(found), all_groups(rows, LinkRule()))
+
+
+def test_tables_of_ids_do_not_take_a_file_for_each_task(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, near_copy_pairs(150)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    files, save = [], Scratch.save
+
+    def counting_save(scratch, table):
+        saved = save(scratch, table)
+        if "signatures" not in saved.columns:
+            files.append(len(saved.inputFiles()))
+        return saved
+
+    with mock.patch.object(Scratch, "save", counting_save):
+        found = similar_groups(with_settings(documents(spark, rows), many_tasks))
+    assert max(files) <= cores
+    assert_same_rows(rows_of(found), all_groups(rows, LinkRule()))
+
+
 def test_the_sample_documents(spark, sample_dir):
     sample = rows_of(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]))
     assert_same_rows(rows_of(near_copy_groups(spark, sample_dir)), all_groups(sample, STRICT))

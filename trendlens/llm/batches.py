@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendlens.session import with_settings
+
 # Text is worked on in blocks of about this size, which keeps the arrays of a task small.
 BLOCK_BYTES = 2 * 2**20
 
@@ -24,6 +26,15 @@ def total_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session that sends Python one block of them at a time.
+
+    The JVM builds each batch outside its heap, where no limit of Spark's applies, and the memory
+    of large batches tends to stay with the process.
+    """
+    return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)})
+
+
 def spark_schema(schema: pa.Schema) -> StructType:
     """The Spark schema of Arrow batches."""
     return from_arrow_schema(schema)
@@ -73,6 +84,26 @@ def text_blocks(
         release_memory()
 
 
+def merged_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined as far as they fit `limit` bytes. Larger ones stay as they are."""
+    waiting, size = [], 0
+
+    def merged() -> pa.RecordBatch:
+        nonlocal waiting, size
+        parts, waiting, size = waiting, [], 0
+        return pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            yield merged()
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield merged()
+    if waiting:
+        yield merged()
+
+
 def release_memory() -> None:
     """Hand back what Arrow and NumPy have freed, which a long-lived worker would otherwise keep."""
     pa.default_memory_pool().release_unused()

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.algorithms.skew import lookup_join
@@ -29,6 +29,8 @@ from trendlens.graphs.grouping import connected_components
 from trendlens.llm.batches import (
     batch_of_rows,
     bounds_of,
+    in_small_batches,
+    merged_batches,
     ranges,
     record_batch,
     runs,
@@ -58,6 +60,7 @@ SETS_PER_CELL = 8
 
 _SIGNING_BYTES = 8 * 2**20
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
+_TEXT_BYTES_PER_FILE = 128 * 2**20
 _BANDS = 64
 _ROWS_PER_BATCH = 10_000
 
@@ -94,9 +97,10 @@ def similar_groups(documents: DataFrame, rule: LinkRule = LinkRule()) -> DataFra
     `component_id` is the least `doc_id` that links lead to. Documents already known to be connected
     are not compared, so a group of near copies costs about as much as its size.
     """
-    scratch = Scratch(documents.sparkSession, "similar")
     texts = _texts(documents)
-    sets, members = _find_neighbourhoods(texts, rule, scratch)
+    text_bytes = total_bytes(texts)
+    scratch = _scratch_for_ids(texts.sparkSession, text_bytes)
+    sets, members = _find_neighbourhoods(texts, text_bytes, rule, scratch)
 
     # Each chunk first meets its neighbourhood's hub. Only what stays loose needs the other chunks.
     all_chunks = F.sequence(F.lit(0), F.col("chunks") - 1)
@@ -105,7 +109,7 @@ def similar_groups(documents: DataFrame, rule: LinkRule = LinkRule()) -> DataFra
         "tile", F.explode(F.when(F.col("is_hub"), all_chunks).otherwise(own_chunk))
     )
     connect = partial(_connect, rule=rule)
-    roots = scratch.save(_per_tile(texts, chunks, rule, connect, _ROOTS))
+    roots = _save_gathered(_per_tile(texts, chunks, rule, connect, _ROOTS), "doc_id", scratch)
     split = members.where(F.col("chunks") > 1).join(roots, ["neighbourhood", "doc_id"])
     tiles = _tiles_with_loose(split.dropDuplicates(["neighbourhood", "doc_id"]), scratch)
     if not tiles.isEmpty():
@@ -124,9 +128,10 @@ def similar_pairs(documents: DataFrame, rule: LinkRule = LinkRule()) -> SimilarP
     `links` has `doc_id`, a greater `other_id` and their `similarity`, between representatives.
     `membership` has each row's `doc_id` and its `representative`, the least id with the same set.
     """
-    scratch = Scratch(documents.sparkSession, "similar")
     texts = _texts(documents)
-    sets, members = _find_neighbourhoods(texts, rule, scratch)
+    text_bytes = total_bytes(texts)
+    scratch = _scratch_for_ids(texts.sparkSession, text_bytes)
+    sets, members = _find_neighbourhoods(texts, text_bytes, rule, scratch)
     everyone = members.withColumns({"root": F.col("doc_id"), "loose": F.lit(True)})
     tiles = _tiles_with_loose(everyone, scratch)
     links = _per_tile(texts, tiles, rule, partial(_every_link, rule=rule), _LINKS)
@@ -158,23 +163,39 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
 
 
+def _scratch_for_ids(spark: SparkSession, text_bytes: int) -> Scratch:
+    """Space for tables of ids, which are far smaller than their texts and need fewer files.
+
+    Every file has a cost of its own: on a mounted folder, Hadoop may start several processes.
+    """
+    files = max(spark.sparkContext.defaultParallelism, text_bytes // _TEXT_BYTES_PER_FILE)
+    return Scratch(spark, "similar", files)
+
+
+def _save_gathered(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Save the small result of a costly step through a shuffle, so the step keeps all its tasks."""
+    return scratch.save(rows.repartition(scratch.max_files, key))
+
+
 def _find_neighbourhoods(
-    texts: DataFrame, rule: LinkRule, scratch: Scratch
+    texts: DataFrame, text_bytes: int, rule: LinkRule, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's set with its `representative`, and the representatives of each neighbourhood."""
     spark = texts.sparkSession
-    buckets = max(shuffle_partitions(spark), total_bytes(texts) // _TEXT_BYTES_PER_BUCKET)
+    buckets = max(shuffle_partitions(spark), text_bytes // _TEXT_BYTES_PER_BUCKET)
     sign = partial(_sign, rule=rule, buckets_per_band=buckets)
-    with Scratch(spark, "sketches") as temporary:
-        signed = temporary.save(texts.mapInArrow(sign, spark_schema(_SIGNED)))
+    signed = in_small_batches(texts).mapInArrow(sign, spark_schema(_SIGNED))
+    with Scratch(spark, "sketches") as sketches, _scratch_for_ids(spark, text_bytes) as temporary:
+        signed = sketches.read(sketches.save(signed))
         kind = F.col("kind")
         sets = scratch.save(_with_representatives(signed.where(kind == "set"), temporary))
-        shared = temporary.save(
+        shared = (
             signed.where(kind == "bucket")
             .select("bucket", "signatures", "set_ids")
             .groupBy("bucket")
             .applyInArrow(_shared_cells, spark_schema(_SHARED))
         )
+        shared = _save_gathered(shared, "cell", temporary)
         crowded = shared.where(F.col("frequency") >= SETS_PER_CELL).drop("set_id").distinct()
         crowds = signed.where(kind == "crowd").select("cell", "set_id").distinct()
         shared = shared.unionByName(lookup_join(crowds, temporary.save(crowded), ["cell"]))
@@ -199,7 +220,7 @@ def _sign(
     batches: Iterator[pa.RecordBatch], rule: LinkRule, buckets_per_band: int
 ) -> Iterator[pa.RecordBatch]:
     """Rows of three kinds: each document's set, the cells by bucket, and the crowds."""
-    for block in text_blocks(batches, _SIGNING_BYTES):
+    for block in text_blocks(merged_batches(batches, _SIGNING_BYTES), _SIGNING_BYTES):
         sets = [
             shingles
             for part in text_blocks([block])

@@ -21,6 +21,7 @@ from trendlens.llm.batches import (
     bounds_of,
     find,
     joined_bytes,
+    merged_batches,
     record_batch,
     release_memory,
     runs,
@@ -34,6 +35,8 @@ from trendlens.sources.scratch import Scratch
 UNDETERMINED = "und"
 # Bytes are counted and coded this many at a time, however long a text is.
 WINDOW_BYTES = 3 * 2**20
+# Small batches are joined to this size before they are split by language and counted.
+_COUNTING_BYTES = 8 * 2**20
 
 _COUNTS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 _PREDICTION = pa.schema(
@@ -84,7 +87,7 @@ def learn_languages(
         raise ValueError("order must be between 0 and 6")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged_batches(batches, _COUNTING_BYTES):
             for lang in batch["lang"].unique():
                 for block in text_blocks([batch.filter(pc.equal(batch["lang"], lang))]):
                     for grams, _ in _byte_grams(block["text"], order):

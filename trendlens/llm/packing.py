@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.batches import (
     bounds_of,
+    merged_batches,
     owners,
     ranges,
     record_batch,
@@ -22,7 +23,7 @@ from trendlens.llm.batches import (
     table_of,
     text_of,
 )
-from trendlens.llm.tokenization import TextEncoder
+from trendlens.llm.tokenization import SHARING_BYTES, TextEncoder
 from trendlens.sources.scratch import Scratch
 
 _PIECES = pa.schema(
@@ -52,7 +53,7 @@ def tokenize_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in merged_batches(batches, SHARING_BYTES):
             encoder = encoder or TextEncoder(shared.value)
             doc_ids = batch["doc_id"]
             for ids, counts in encoder.encode(batch["text"]):

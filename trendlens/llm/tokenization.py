@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from trendlens.llm.batches import block_slices, bounds_of, ranges, release_memory, text_slices
 
 # Repeated words are tokenized once within this much text.
-_SHARING_BYTES = 16 * 2**20
+SHARING_BYTES = 16 * 2**20
 _WORDS_PER_STEP = 250_000
 _BYTES_PER_CALL = 2**16
 
@@ -49,7 +49,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive blocks of the texts: all their ids, and how many each text has."""
         if self.works_by_word:
-            for rows in text_slices(texts, _SHARING_BYTES):
+            for rows in text_slices(texts, SHARING_BYTES):
                 yield from self._encode_by_word(texts[rows])
                 release_memory()
         else:
